@@ -89,8 +89,12 @@ def approx_flooding_tags(spark: SparkSession, source: SourceLike, share: float =
             F.expr(f"approx_top_k_accumulate(nfcno, {counters}) AS sketch"),
             F.expr("count(*) AS total"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total) AS total")
-        .where("total > 0")
+        # Unlike a global aggregate, one group has no row to offer when there are no sketches.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.expr("sum(total) AS total"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (nfcno, readings)", "total")
         .where(F.col("readings") >= F.col("total") * (0.75 * share))
     )

@@ -4,6 +4,7 @@ import operator
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(timezone.utc))
 
 
+def local_date(moment: datetime, zone: str) -> date:
+    """The date of a UTC `moment` in `zone`, which is an offset like '+08:00' or a region."""
+    local = datetime.strptime(zone, "%z").tzinfo if zone[0] in "+-" else ZoneInfo(zone)
+    return as_utc(moment).replace(tzinfo=timezone.utc).astimezone(local).date()
+
+
+def dates_between(first: date, last: date) -> list[date]:
+    if first > last:
+        raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """`moment` as a zone-less UTC timestamp, the form in which all times are stored."""
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")

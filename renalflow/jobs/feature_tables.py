@@ -61,6 +61,13 @@ def merge_labs(table: VersionedTable, delivery: DataFrame) -> None:
     table.merge(delivered.where("lab_value IS NOT NULL"), newest)
 
 
+def update_last_labs(spark: SparkSession, source: SourceLike, target: str) -> DataFrame:
+    """Merge the source's lab results, as one delivery, into the stored table and return it."""
+    table = last_labs_table(spark, target)
+    merge_labs(table, read_table(spark, source, "lab_results"))
+    return table.read()
+
+
 def newest_readings_table(spark: SparkSession, target: str) -> VersionedTable:
     """Each tag's newest readings of each day."""
     schema = (

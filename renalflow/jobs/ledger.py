@@ -1,13 +1,13 @@
 """The jobs over a range of dates, with a ledger that a restart continues."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, time, timedelta
+from datetime import date, time
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalflow.functions.times import at_time
+from renalflow.functions.times import at_time, dates_between
 from renalflow.jobs.daily import as_items, select_rows
 from renalflow.jobs.outbox import FAILED, JOBS, Outbox
 from renalflow.service.calls import Service
@@ -37,10 +37,8 @@ def run_date_range(
     A run's outcome is 'empty', 'sent' or, if the service failed any of its requests, 'failed';
     `Outbox.resend_failed` takes those up.
     """
-    if first > last:
-        raise ValueError(f"the range ends on {last}, before it starts on {first}")
     ledger = AppendTable(spark, f"{target}/ledger", _SCHEMA)
-    dates = [first + timedelta(days=n) for n in range((last - first).days + 1)]
+    dates = dates_between(first, last)
     asked_for = F.col("job").isin(*jobs) & F.col("run_date").between(first, last)
     finished = {(row.job, row.run_date) for row in ledger.read().where(asked_for).collect()}
     stamp = at_time("day", time_of_day)

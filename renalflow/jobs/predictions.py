@@ -36,6 +36,24 @@ def copy_predictions(spark: SparkSession, source: SourceLike, target: str) -> No
     predictions_table(spark, target).append(read_table(spark, source, "predictions"), "history")
 
 
+def append_predictions(spark: SparkSession, target: str, batches: DataFrame) -> DataFrame:
+    """Append the predictions of every `batch_id` that is not stored yet; return the run's record.
+
+    The record is also kept under `<target>/append_runs`. It covers the batches that no earlier
+    record does, so those of a run that stopped half-way are counted by the next.
+    """
+    table = predictions_table(spark, target)
+    runs = AppendTable(spark, f"{target}/append_runs", "batches array<string>, rows_appended bigint")
+    table.append_batches(batches)
+    recorded = {batch for run in runs.read().collect() for batch in run.batches}
+    new = sorted(table.batch_ids() - recorded)
+    appended = table.read().where(F.col("batch_id").isin(new))
+    names = F.lit(new).cast("array<string>").alias("batches")
+    run_id = f"{len(runs.batch_ids()) + 1:06d}"
+    runs.append(appended.select(names, F.expr("count(*) AS rows_appended")), run_id)
+    return runs.read(run_id)
+
+
 def as_stored(predictions: DataFrame, *extra: str) -> DataFrame:
     """Unpivoted predictions, with `job`, `reply_id` and `predictiondate`, in the table's form.
 
