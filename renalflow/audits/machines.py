@@ -7,7 +7,9 @@ from renalflow.functions.numbers import finite
 from renalflow.functions.times import midnight_of
 from renalflow.operators.joins import skew_join
 from renalflow.operators.ordered import as_of_join, running
-from renalflow.plans.readings import tag_holders, tagged_readings, treating
+from renalflow.plans.monitor import monitor_rows
+from renalflow.plans.readings import newest_readings, tag_holders, tagged_readings, treating
+from renalflow.session import checkpointed
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.source import SourceLike, open_source, read_table
 
@@ -24,7 +26,7 @@ def machine_unit_audit(
     The lower median is exact. It is read off the running counts of the distinct rates, so no
     machine's readings are ever gathered.
     """
-    rates = (
+    rates = checkpointed(
         treating(read_table(spark, source, "machine_readings"))
         .where(F.col("machineid").isNotNull() & (finite("ufrate") > 0))
         .groupBy("machineid", "ufrate")
@@ -105,3 +107,44 @@ def monitor_resend_audit(
             F.expr("count_if(sends > 1) AS sent_again"),
         )
     )
+
+
+def repeated_message_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Per machine, the rows that repeat a message: as `copies`, or `renumbered` under a new id.
+
+    Both kinds crowd older readings out of a tag's newest, and no job can spot the second by id.
+    """
+    readings = read_table(spark, source, "machine_readings").where("machineid IS NOT NULL")
+    return (
+        readings.groupBy(*readings.drop("id").columns)
+        .agg(F.expr("count(*) AS arrivals"), F.expr("count(DISTINCT id) AS ids"))
+        .groupBy("machineid")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("sum(arrivals - ids) AS copies"),
+            F.expr("sum(ids - 1) AS renumbered"),
+        )
+    )
+
+
+def monitor_staleness_audit(
+    spark: SparkSession, source: SourceLike, near_minutes: int = 60, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per day, the rows of the last monitor run that put unrelated moments together.
+
+    `before_session` counts readings older than the session under which they are sent. `filled`
+    counts those that took a vital sign from a manual record, and `filled_from_afar` those among
+    them whose record is more than `near_minutes` away.
+    """
+    tables = open_source(spark, source)
+    readings = tagged_readings(tables.read("machine_readings"))
+    newest = newest_readings(readings, settings.readings_per_tag)
+    rows = monitor_rows(newest.withColumn("own_pulse", F.col("pulse")), tables, None, settings)
+    filled = "NOT (bps <=> systolic AND bpd <=> diastolic AND pulse <=> own_pulse)"
+    afar = f"abs(record.hddate - transfer_time) > INTERVAL {near_minutes:d} MINUTES"
+    return rows.groupBy("day").agg(
+        F.expr("count(*) AS monitor_rows"),
+        F.expr("count_if(transfer_time < checked_in) AS before_session"),
+        F.expr(f"count_if({filled}) AS filled"),
+        F.expr(f"count_if({filled} AND {afar}) AS filled_from_afar"),
+    )

@@ -10,8 +10,8 @@ from renalflow.plans.sessions import dated
 from renalflow.plans.vitals import VITALS
 from renalflow.sources.source import SourceLike, open_source, read_table
 
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 4000
+# The size of a quantile sketch; ranks are then off by about 0.02% of the number of values.
+QUANTILE_SKETCH_SIZE = 16384
 # Distinct counts use 2**14 registers, for a standard error below 1%.
 HLL_PRECISION = 14
 # The sketches of this many scan tasks are merged together before the final merge.
@@ -21,31 +21,25 @@ TASKS_PER_MERGE = 1000
 def approx_signal_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The 1st, 50th and 99th percentile of every unscaled signal, per machine brand."""
     signals = [*VITALS.values(), *SIGNALS.values()]
-    profiles = [
-        F.expr(
-            f"struct(count({signal}) AS n, percentile_approx({signal}, array(0.01, 0.5, 0.99), "
-            f"{QUANTILE_ACCURACY}) AS at) AS {signal}"
-        )
-        for signal in signals
-    ]
+
+    def sketch(signal: str) -> Column:
+        values = finite(signal).cast("double")
+        return F.kll_sketch_agg_double(values, QUANTILE_SKETCH_SIZE).alias(signal)
+
+    brand = F.expr("upper(regexp_extract(coalesce(machineid, ''), '^[A-Za-z]*', 0))")
+    quantiles = "kll_sketch_get_quantile_double(sketch, array(0.01D, 0.5D, 0.99D))"
     return (
         treating(read_table(spark, source, "machine_readings"))
-        .select(
-            F.expr("upper(regexp_extract(coalesce(machineid, ''), '^[A-Za-z]*', 0)) AS brand"),
-            *(finite(signal).cast("double").alias(signal) for signal in signals),
-        )
-        .groupBy("brand")
-        .agg(*profiles)
-        .unpivot("brand", signals, "signal", "profile")
-        .where("profile.n > 0")
-        .selectExpr(
-            "brand",
-            "signal",
-            "profile.n",
-            "profile.at[0] AS p01",
-            "profile.at[1] AS p50",
-            "profile.at[2] AS p99",
-        )
+        .withColumns({"brand": brand, "tasks": _task_group()})
+        .groupBy("brand", "tasks")
+        .agg(*map(sketch, signals))
+        .unpivot("brand", signals, "signal", "sketch")
+        .groupBy("brand", "signal")
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .where("n > 0")
+        .selectExpr("brand", "signal", "n", f"{quantiles} AS at")
+        .selectExpr("brand", "signal", "n", "at[0] AS p01", "at[1] AS p50", "at[2] AS p99")
     )
 
 
@@ -83,7 +77,7 @@ def approx_flooding_tags(spark: SparkSession, source: SourceLike, share: float =
     return (
         read_table(spark, source, "machine_readings")
         .where("nfcno IS NOT NULL")
-        .selectExpr("nfcno", f"spark_partition_id() DIV {TASKS_PER_MERGE} AS tasks")
+        .withColumn("tasks", _task_group())
         .groupBy("tasks")
         .agg(
             F.expr(f"approx_top_k_accumulate(nfcno, {counters}) AS sketch"),
@@ -100,6 +94,10 @@ def approx_flooding_tags(spark: SparkSession, source: SourceLike, share: float =
     )
 
 
+def _task_group() -> Column:
+    return F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")
+
+
 def _distinct_sketch(column: str) -> Column:
     # The sketch skips empty strings, so it is given hashes.
     return F.hll_sketch_agg(F.expr(f"IF({column} IS NULL, NULL, xxhash64({column}))"), HLL_PRECISION)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from renalflow.functions.clinical import gender_code
 from renalflow.functions.times import day_of
-from renalflow.plans.labs import LAB_TESTS
+from renalflow.plans.labs import LAB_TESTS, newest_results, one_row_per_test
 from renalflow.plans.prescriptions import DRUG_CLASSES, classed_orders
-from renalflow.plans.sessions import current_sessions
+from renalflow.plans.sessions import active_sessions, current_sessions
 from renalflow.sources.source import SourceLike, open_source
 
 # A drug class is the first five characters of an ATC code.
@@ -77,6 +77,33 @@ def payload_default_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def lab_freshness_audit(spark: SparkSession, source: SourceLike, fresh_days: int = 90) -> DataFrame:
+    """Per test, how current the value is that the static job sends for a patient's last session.
+
+    The job takes the last value ever, however old, and lets an undated one hide all dated ones.
+    `stale` counts the patients whose value was more than `fresh_days` old on that session's day.
+    """
+    tables = open_source(spark, source)
+    patients = (
+        active_sessions(tables.read("hd_sessions"))
+        .where("patientid IS NOT NULL")
+        .groupBy("patientid")
+        .agg(F.max("day").alias("day"))
+        .join(newest_results(tables.read("lab_results")), "patientid", "left")
+    )
+    return (
+        one_row_per_test(patients, "day")
+        .groupBy("lab")
+        .agg(
+            F.expr("count(*) AS patients"),
+            F.expr("count_if(lab_value IS NULL) AS never_measured"),
+            F.expr("count_if(lab_value IS NOT NULL AND examdate IS NULL) AS undated"),
+            F.expr(f"count_if(date_diff(day, examdate) > {fresh_days:d}) AS stale"),
+            F.expr("max(date_diff(day, examdate)) AS oldest_days"),
+        )
+    )
+
+
 def drug_flag_near_misses(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Patients whose drug flag stays 0 only because the price list writes the class another way."""
     return (

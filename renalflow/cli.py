@@ -37,6 +37,7 @@ QUERIES = (
     prescriptions.drug_class_flags,
     prescriptions.dialysate_targets,
     prescriptions.net_weights,
+    prescriptions.interdialytic_weight_gain,
     labs.last_known_labs,
     labs.labs_as_of_session,
     readings.latest_readings_by_tag,
@@ -47,12 +48,15 @@ QUERIES = (
     vitals.vitals_carry_forward,
     static_inputs.cohort_join_audit,
     static_inputs.payload_default_audit,
+    static_inputs.lab_freshness_audit,
     static_inputs.drug_flag_near_misses,
     identities.device_tag_audit,
     identities.patient_identity_groups,
     machines.machine_unit_audit,
     machines.machine_manual_agreement,
     machines.monitor_resend_audit,
+    machines.monitor_staleness_audit,
+    machines.repeated_message_audit,
     profiles.approx_signal_quantiles,
     profiles.approx_monitor_reach,
     profiles.approx_flooding_tags,
@@ -64,6 +68,7 @@ QUERIES = (
     alerts.alert_threshold_sweep,
     alerts.prediction_drift,
     outcomes.hypotension_alert_evaluation,
+    outcomes.alert_lead_time,
 )
 # Jobs that keep their own tables under the target.
 BUILDS = (

@@ -86,13 +86,14 @@ def merge_readings(
     def combine(rows: DataFrame) -> DataFrame:
         return newest(rows.groupBy(*_READING_COLUMNS).agg(F.expr("min(was_late) AS was_late")))
 
-    contenders = newest(readings.select(*_READING_COLUMNS).distinct()).drop("rn")
+    contenders = newest(readings.select(*_READING_COLUMNS), distinct=True).drop("rn")
     table.merge(contenders.withColumn("was_late", F.lit(late)), combine)
 
 
 def with_lateness(readings: DataFrame) -> DataFrame:
-    """Mark as `late` the readings that arrived, by id, after a newer one of their tag and day."""
-    seen = running(readings, ["nfcno", "day"], ["id"], maxima={"newest": F.col("hddate")})
+    """Each reading once, `late` if it arrived, by id, after a newer one of its tag and day."""
+    newest = {"newest": F.col("hddate")}
+    seen = running(readings, ["nfcno", "day"], ["id"], maxima=newest, distinct=True)
     return seen.withColumn("late", F.expr("newest > hddate")).drop("newest")
 
 

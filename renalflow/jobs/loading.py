@@ -9,7 +9,7 @@ from renalflow.functions.clinical import is_whole_number
 from renalflow.functions.numbers import digits_and_dots
 from renalflow.functions.times import day_of
 from renalflow.operators.joins import skew_join
-from renalflow.session import persisted, run_together, scratch_folder
+from renalflow.session import run_together, scratch_folder
 from renalflow.sources.schemas import DATED_TABLES, WARD_SCHEMAS
 from renalflow.sources.source import Days, Source, SourceLike, open_source
 from renalflow.sources.versioned_table import VersionedTable
@@ -82,30 +82,29 @@ def validation_rules(name: str) -> dict[str, Column]:
     return rules
 
 
-def checked_table(spark: SparkSession, target: str, name: str, verdict: str) -> VersionedTable:
-    """A table's rows that 'passed', or its 'quarantine' with the `broken_rules` of each row."""
-    extra = ", broken_rules array<string>" if verdict == "quarantine" else ""
-    return VersionedTable(spark, f"{target}/{verdict}/{name}", WARD_SCHEMAS[name] + extra)
+def checked_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
+    """A table's rows with their `broken_rules`, in the two parts 'passed' and 'quarantine'."""
+    schema = f"{WARD_SCHEMAS[name]}, broken_rules array<string>, verdict string"
+    return VersionedTable(spark, f"{target}/checked/{name}", schema, divided_by="verdict")
 
 
 def source_validation(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Set aside the rows that would abort a run or fall out of it, and count them by rule."""
+    """Set aside the rows that would abort a run or fall out of it, and count them by rule.
+
+    One pass over a table writes both parts of its `checked_table`; the counts come from those.
+    """
     tables = open_source(spark, source)
     target = target or scratch_folder(spark, "validation")
 
     def validate(name: str) -> DataFrame:
-        rules = validation_rules(name)
+        rules, checked = validation_rules(name), checked_table(spark, target, name)
         broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
+        verdict = F.expr("IF(size(broken_rules) = 0, 'passed', 'quarantine')")
         rows = _with_lookups(tables, name).withColumn("broken_rules", broken)
-        passed = checked_table(spark, target, name, "passed")
-        quarantine = checked_table(spark, target, name, "quarantine")
-        with persisted(rows):
-            passed.replace(rows.where("size(broken_rules) = 0"))
-            quarantine.replace(rows.where("size(broken_rules) > 0"))
+        checked.replace(rows.withColumn("verdict", verdict))
         failures = [f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in rules]
         return (
-            quarantine.read()
-            .unionByName(passed.read(), allowMissingColumns=True)
+            checked.read()
             .selectExpr(f"'{name}' AS table_name", "count(*) AS checked", *failures)
             .unpivot(["table_name", "checked"], list(rules), "rule", "failed")
         )

@@ -41,9 +41,9 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
     earlier = {batch for batch in predictions.batch_ids() | log.batch_ids() if batch.startswith(prefix)}
     batch_id = f"{prefix}{len(earlier) + 1:06d}"
 
-    replies = read_table(spark, source, "service_replies").where(F.col("job") == job)
+    replies = use_all_cores(read_table(spark, source, "service_replies").where(F.col("job") == job))
     replies = replies.withColumnRenamed("id", "reply_id").join(log.read(), "reply_id", "left_anti")
-    judged = all_or_nothing(with_predictions(use_all_cores(replies), DIALECTS[job])).drop("body")
+    judged = all_or_nothing(with_predictions(replies, DIALECTS[job])).drop("body")
     with persisted(judged):
         unstored = judged
         # An import that stopped before its log entry has stored predictions all the same.

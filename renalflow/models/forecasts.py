@@ -36,7 +36,6 @@ def systolic_forecast_model(
         tagged_readings(read_table(spark, source, "machine_readings"))
         .where("systolic > 0 AND machineid IS NOT NULL")
         .select(*series, "hddate", "id", "systolic", "diastolic", "pulse")
-        .distinct()
     )
     vitals = F.struct("hddate", "systolic", "diastolic", "pulse")
     inputs = {
@@ -45,7 +44,7 @@ def systolic_forecast_model(
         for n in (1, 2, 3)
     } | {"waited": F.log1p(seconds_between("before_1.hddate", "hddate"))}
     examples = checkpointed(
-        with_predecessors(readings, series, ["hddate", "id"], vitals, 3)
+        with_predecessors(readings, series, ["hddate", "id"], vitals, 3, distinct=True)
         .where("before_3 IS NOT NULL")
         .withColumns(inputs)
         .selectExpr("id", "day", "'systolic' AS model", "systolic AS label", *inputs)

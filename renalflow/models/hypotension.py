@@ -48,13 +48,12 @@ def train_risk_model(examples: DataFrame) -> PipelineModel:
     averages = (f"coalesce(avg({name}), 0)" for name in RISK_INPUTS)
     count, rate, *means = examples.selectExpr("count(*)", "avg(label)", *averages).first()
     filled = (f"coalesce({name}, {mean!r}D) AS x_{name}" for name, mean in zip(RISK_INPUTS, means))
+    # The penalty is the sampling noise of a weight, so an input must beat chance to be used.
+    noise = (rate * (1 - rate) / count) ** 0.5
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
         VectorAssembler(inputCols=[f"x_{name}" for name in RISK_INPUTS], outputCol="features"),
-        # The penalty is the sampling noise of a weight, so an input must beat chance to be used.
-        LogisticRegression(
-            regParam=(rate * (1 - rate) / count) ** 0.5, elasticNetParam=1, threshold=rate, tol=1e-4
-        ),
+        LogisticRegression(regParam=noise, elasticNetParam=1, threshold=rate, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(examples)
 

@@ -2,21 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_n_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+def top_n_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, distinct: bool = False
+) -> DataFrame:
     """Each key's `n` rows that are greatest in `order` (nulls least), with their place as `rn`.
 
-    Spark cuts every input partition to `n` rows per key before the shuffle, so a hot key costs
-    no more than any other. It does so only up to a configured `n`, and a greater one is refused.
+    Each copy of a row takes a place, unless `distinct` makes them count once. Spark cuts every
+    input partition to `n` rows per key before the shuffle, so a hot key costs no more than any
+    other. It does so only up to a configured `n`, and a greater one is refused.
     """
     setting = "spark.sql.optimizer.windowGroupLimitThreshold"
     if not 1 <= n <= int(rows.sparkSession.conf.get(setting)):
         raise ValueError(f"n must be from 1 to the value of {setting}, not {n}")
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("rn", F.row_number().over(greatest_first)).where(f"rn <= {n}")
+
+    def first_places(rows: DataFrame, place: Column, groups: Sequence[str]) -> DataFrame:
+        greatest_first = Window.partitionBy(*groups).orderBy(*map(F.desc, order))
+        return rows.withColumn("rn", place.over(greatest_first)).where(f"rn <= {n}")
+
+    if distinct:
+        # Only the rows that lead their own input partition are shuffled to find the copies.
+        parts = rows.withColumn("_part", F.spark_partition_id())
+        rows = first_places(parts, F.dense_rank(), [*keys, "_part"]).drop("_part", "rn").distinct()
+    return first_places(rows, F.row_number(), keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,19 +9,20 @@ Because of that count, calling one of them starts Spark jobs.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from renalflow.operators.latest import top_n_per_key
-from renalflow.session import checkpointed
-
-# A group of up to this many rows is never worth cutting. The session may say otherwise.
-MIN_BLOCK_ROWS_SETTING = "spark.renalflow.minBlockRows"
-MIN_BLOCK_ROWS = 50_000
-# Bounds the list of cuts and the summaries, the only things sent to every task.
-MAX_BLOCKS = 20_000
-# Cuts are chosen among randomly drawn rows, this many to a block.
+
+# A group is cut if it exceeds one core's share of the rows, kept within these bounds.
+GROUP_LIMITS = (200_000, 10_000_000)
+# The session may name a fixed number of rows instead.
+GROUP_LIMIT_SETTING = "spark.renalflow.maxGroupRows"
+# Bounds the list of cuts and their summaries, the only things sent to every task.
+MAX_CUTS = 20_000
+# Cuts are placed by randomly drawn rows, this many to a block.
 DRAWS_PER_BLOCK = 16
 
 
@@ -31,67 +32,70 @@ def running(
     order: Sequence[str],
     maxima: Mapping[str, Column] | None = None,
     sums: Mapping[str, Column] | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add, under the given names, maxima and sums over each group's rows up to and with this one.
 
     Nulls are skipped. The maximum of a struct that starts with the order columns is the last
-    such struct, which is how values are carried forward.
+    such struct, which is how values are carried forward. With `distinct`, copies count once.
     """
-    folds = {name: (F.max, value, F.greatest) for name, value in (maxima or {}).items()}
-    folds |= {name: (F.sum, value, _add) for name, value in (sums or {}).items()}
-
-    def folded(window: WindowSpec) -> dict[str, Column]:
-        return {name: fold(value).over(window) for name, (fold, value, _) in folds.items()}
+    folds = {name: (F.max, value) for name, value in (maxima or {}).items()}
+    folds |= {name: (F.sum, value) for name, value in (sums or {}).items()}
+    folded = {name: fold(value) for name, (fold, value) in folds.items()}
 
-    blocks = _cut_into_blocks(rows, keys, order)
-    if blocks is None:
-        return rows.withColumns(folded(_so_far(keys, order)))
+    cuts = _choose_cuts(rows, keys, order)
+    rows = rows.distinct() if distinct else rows
+    if cuts is None:
+        return rows.withColumns(_over(folded, _so_far(keys, order)))
 
-    # Only a block's last group can continue in the next, so there is one summary per cut.
+    has_value = F.coalesce(*(F.when(value.isNotNull(), True) for _, value in folds.values()))
     summaries = (
-        blocks.where("_continues")
+        cuts.rows_before(rows.where(has_value))
         .groupBy(*keys, "_block")
-        .agg(*(fold(value).alias(name) for name, (fold, value, _) in folds.items()))
-    )
-    earlier_blocks = _so_far(keys, ["_block"])
-    carried = summaries.select(
-        F.struct(*keys).alias("_group"),
-        (F.col("_block") + 1).alias("_block"),
-        *(fold(name).over(earlier_blocks).alias(f"_{name}") for name, (fold, *_) in folds.items()),
-    )
-    return (
-        blocks.withColumns(folded(_so_far([*keys, "_block"], [*order, "_row"])))
-        .withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(carried), ["_group", "_block"], "left")
-        .withColumns({name: join(F.col(name), F.col(f"_{name}")) for name, (*_, join) in folds.items()})
-        .select(*dict.fromkeys([*rows.columns, *folds]))
+        .agg(*(value.alias(f"_{name}") for name, value in folded.items()))
     )
+    so_far = _so_far(keys, ["_block", "_is_cut"])
+    carried = {f"_{name}": fold(f"_{name}").over(so_far) for name, (fold, _) in folds.items()}
+    in_block = cuts.numbered(rows).withColumns(_over(folded, _so_far([*keys, "_block"], order)))
+    totals = {name: F.greatest(name, f"_{name}") for name in maxima or {}}
+    totals |= {name: F.expr(f"coalesce({name} + _{name}, {name}, _{name})") for name in sums or {}}
+    return cuts.carry(summaries, carried, in_block).withColumns(totals).drop(*carried)
 
 
 def with_predecessors(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, count: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    count: int,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add `before_1` to `before_<count>`: `value` in the group's nearest earlier rows, or null."""
-    if not 1 <= count <= DRAWS_PER_BLOCK:
-        raise ValueError(f"count must be from 1 to {DRAWS_PER_BLOCK}, not {count}")
-
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {f"before_{n}": F.lag(value, n).over(window) for n in range(1, count + 1)}
-
-    blocks = _cut_into_blocks(rows, keys, order)
-    if blocks is None:
-        return rows.withColumns(lags(Window.partitionBy(*keys).orderBy(*order)))
-
-    # Each block borrows the end of the one before it, which has at least `count` rows.
-    keys, order = [*keys, "_block"], [*order, "_row"]
-    ends = top_n_per_key(blocks.where("_continues"), keys, order, count)
-    borrowed = ends.withColumn("_block", F.col("_block") + 1).withColumnRenamed("rn", "_borrowed")
-    return (
-        blocks.unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(lags(Window.partitionBy(*keys).orderBy(*order)))
-        .where("_borrowed IS NULL")
-        .drop("_row", "_block", "_continues", "_borrowed")
+    """Add `before_1` to `before_<count>`: `value` in the group's nearest earlier rows, or null.
+
+    `order` must tell a group's rows apart. With `distinct`, copies count once.
+    """
+    steps = range(1, count + 1)
+    lags = {f"before_{n}": F.lag(value, n) for n in steps}
+
+    cuts = _choose_cuts(rows, keys, order)
+    rows = rows.distinct() if distinct else rows
+    if cuts is None:
+        return rows.withColumns(_over(lags, _in_order(keys, order)))
+
+    block_ends = top_n_per_key(cuts.rows_before(rows), [*keys, "_block"], order, count)
+    # Wrapped, a null value still takes a step back; only the markers of earlier cuts are skipped.
+    block_ends = block_ends.withColumn("_end", F.struct(value.alias("value")))
+    across_blocks = _in_order(keys, ["_block", "_is_cut", *order])
+    ends = (F.expr(f"lag(_end, {n}) IGNORE NULLS").over(across_blocks)["value"] for n in steps)
+    carried = {"_before": F.array(*ends)}
+    in_block = cuts.numbered(rows).withColumns(
+        _over(lags | {"_place": F.row_number()}, _in_order([*keys, "_block"], order))
     )
+    completed = {
+        f"before_{n}": F.expr(f"IF(_place > {n}, before_{n}, _before[{n} - _place])") for n in steps
+    }
+    result = cuts.carry(block_ends, carried, in_block)
+    return result.withColumns(completed).drop("_before", "_place")
 
 
 def as_of_join(
@@ -104,51 +108,93 @@ def as_of_join(
     sides are sorted together and never paired, so the work is their sum, not their product.
     """
     events = events.select(*keys, time, value).dropna(subset=[*keys, time])
-    timeline = probes.withColumn("_probe", F.lit(True)).unionByName(
-        events.withColumn("_probe", F.lit(False)), allowMissingColumns=True
-    )
+    # `_probe` sorts a moment's probes after its events. Being the input partition, it also lets a
+    # cut fall between identical probes, which get the same answer on either side.
+    probes = probes.withColumn("_probe", F.spark_partition_id())
+    timeline = probes.unionByName(events, allowMissingColumns=True)
     matched = running(timeline, keys, [time, "_probe"], maxima={value: F.col(value)})
-    return matched.where("_probe").drop("_probe")
+    return matched.where("_probe IS NOT NULL").drop("_probe")
+
+
+class _Cuts(NamedTuple):
+    """A constant, sorted array of `places`. Block n ends at place n, that place included."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    places: Column
+    count: int
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_block`, by a binary search that is unrolled so that it compiles."""
+        block, place = F.col("_block"), F.col("_place")
+        rows = rows.withColumns({"_place": _place(self.keys, self.order), "_block": F.lit(0)})
+        for stride in (2**power for power in reversed(range(self.count.bit_length()))):
+            is_beyond = F.get(self.places, block + (stride - 1)) < place
+            rows = rows.withColumn("_block", block + F.when(is_beyond, stride).otherwise(0))
+        return rows.drop("_place")
+
+    def rows_before(self, rows: DataFrame) -> DataFrame:
+        """The numbered rows whose group is split by the cut that ends their block."""
+        is_split = F.get(self.places, F.col("_block"))["group"] == F.struct(*self.keys)
+        # A filter would be pushed through the search and double in size at each of its steps.
+        return self.numbered(rows).withColumn("_block", F.explode(F.when(is_split, F.array("_block"))))
+
+    def carry(self, before: DataFrame, carried: Mapping[str, Column], rows: DataFrame) -> DataFrame:
+        """Give numbered `rows` the values `carried` over the cut at which their block starts.
+
+        Those are windows over `before`, read at a marker row (`_is_cut`) added for every cut.
+        """
+        cuts = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(self.places))
+        markers = cuts.selectExpr("col.group.*", "pos AS _block", "true AS _is_cut")
+        at_cuts = (
+            before.unionByName(markers, allowMissingColumns=True)
+            .withColumns(carried)
+            .where("_is_cut")
+            .withColumn("_block", F.col("_block") + 1)
+        )
+        # Unlike separate columns, structs match where a key is null.
+        block = F.struct(*self.keys, "_block")
+        # One row per cut, and so no more than MAX_CUTS.
+        at_cuts = F.broadcast(at_cuts.select(block.alias("_into"), *carried))
+        return rows.withColumn("_into", block).join(at_cuts, "_into", "left").drop("_into", "_block")
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Evenly spaced cuts, or None if no group is too large for one task."""
+    spark = rows.sparkSession
+    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
+    if not total:
+        return None
+    share = min(max(total // spark.sparkContext.defaultParallelism, GROUP_LIMITS[0]), GROUP_LIMITS[1])
+    limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(share)))
+    if largest <= limit:
+        return None
 
+    # The draw only decides where the cuts fall; every row is processed either way.
+    blocks = min(4 * total / limit, MAX_CUTS / 2)
+    places = rows.select(_place(keys, order).alias("place"))
+    drawn = places.sample(min(DRAWS_PER_BLOCK * blocks / total, 1.0), seed=1)
+    spaced = drawn.limit(DRAWS_PER_BLOCK * MAX_CUTS).selectExpr(
+        f"filter(sort_array(collect_list(place)), (_, n) -> n % {DRAWS_PER_BLOCK} = 0) AS cuts"
+    )
+    # As JSON the cuts become a constant of the plan, the same for every task and every attempt.
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    text, count = spaced.select(F.to_json("cuts", exact_times), F.size("cuts")).first()
+    constant = F.from_json(F.lit(text), spaced.schema["cuts"].dataType, exact_times)
+    return _Cuts(keys, order, F.sort_array(constant), count)
 
-def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.struct(*keys).alias("group"), *order)
 
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first + second, first, second)
 
+def _in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Number the rows' blocks, or return None if no group is too large for one task.
 
-    Adds `_block`; `_row`, which sets equal rows apart so that copies can be cut too; and
-    `_continues`, which marks the rows of a block's last group.
-    """
-    conf = rows.sparkSession.conf
-    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    wanted_blocks = min(2 * int(conf.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
-    least_rows = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    block_rows = max(least_rows, DRAWS_PER_BLOCK, (total or 0) // wanted_blocks)
-    if not total or largest <= block_rows:
-        return None
+def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return _in_order(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    # Rows and cuts are each read more than once and must not change when a task is repeated.
-    rows = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
-    place = F.struct(F.struct(*keys).alias("group"), *order, "_row")
-    most_cuts = 2 * wanted_blocks
-    drawn = rows.select(place.alias("place")).sample(DRAWS_PER_BLOCK / block_rows, seed=1)
-    evenly_spaced = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, n: (n + 1) % DRAWS_PER_BLOCK == 0
-    )
-    cuts = checkpointed(drawn.limit(most_cuts * DRAWS_PER_BLOCK).select(evenly_spaced)).scalar()
-
-    # A binary search for the number of cuts that lie before the row.
-    block = F.col("_block")
-    rows = rows.withColumns({"_place": place, "_block": F.lit(0)})
-    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
-        beyond = F.get(cuts, block + (step - 1)) < F.col("_place")
-        rows = rows.withColumn("_block", F.when(beyond, block + step).otherwise(block))
-    continues = F.get(cuts, block)["group"] == F.col("_place.group")
-    return rows.withColumn("_continues", continues).drop("_place")
+
+def _over(columns: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: column.over(window) for name, column in columns.items()}

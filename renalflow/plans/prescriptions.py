@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.functions.clinical import is_on, net_weight
-from renalflow.functions.numbers import is_malformed_number, numeric_from_text
+from renalflow.functions.numbers import finite, is_malformed_number, numeric_from_text
 from renalflow.operators.flags import presence_flags
 from renalflow.operators.joins import skew_join
+from renalflow.plans.sessions import current_sessions, dated
 from renalflow.sources.source import Days, SourceLike, open_source, read_table
 
 # The drug classes that the service asks about, by flag column, as ATC codes.
@@ -56,3 +57,32 @@ def net_weights(spark: SparkSession, source: SourceLike, days: Days = None) -> D
         net_weight("postweight", "clothweight2", "wchairweight2").alias("weight_post_dialysis"),
     )
     return weights.selectExpr("*", "weight_pre_dialysis - weight_post_dialysis AS delta_weight")
+
+
+def interdialytic_weight_gain(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The net weight that each patient put on since the end of their previous treatment day.
+
+    It is the fluid that the session has to remove, and unlike `delta_weight` it is known before
+    treatment. Of several weighings the greatest values count. The window has one row per day.
+    """
+    tables = open_source(spark, source)
+    measures = "dry_weight", "weight_pre_dialysis", "weight_post_dialysis"
+    weights = (
+        dated(net_weights(spark, tables))
+        .groupBy("hdid", "day")
+        .agg(*(F.max(finite(measure)).alias(measure) for measure in measures))
+    )
+    by_day = "OVER (PARTITION BY patientid ORDER BY day)"
+    return (
+        current_sessions(tables.read("hd_sessions"))
+        .join(weights, ["hdid", "day"], "left")
+        .withColumn("gain", F.expr(f"weight_pre_dialysis - lag(weight_post_dialysis) {by_day}"))
+        .selectExpr(
+            "patientid",
+            "day",
+            "hdid",
+            f"date_diff(day, lag(day) {by_day}) AS days_since",
+            "gain",
+            "IF(dry_weight > 0, gain / dry_weight, NULL) AS gain_share",
+        )
+    )

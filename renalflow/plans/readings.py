@@ -47,9 +47,9 @@ def with_signal_names(readings: DataFrame) -> DataFrame:
     return readings.withColumnsRenamed({column: feature for feature, column in SIGNALS.items()})
 
 
-def newest_readings(readings: DataFrame, n: int) -> DataFrame:
-    """Of `tagged_readings`, the `n` newest per tag and day. Each copy of a row takes a place."""
-    return top_n_per_key(readings, ["nfcno", "day"], ["hddate", "id"], n)
+def newest_readings(readings: DataFrame, n: int, distinct: bool = False) -> DataFrame:
+    """Of `tagged_readings`, the `n` newest per tag and day; with `distinct`, copies count once."""
+    return top_n_per_key(readings, ["nfcno", "day"], ["hddate", "id"], n, distinct)
 
 
 def latest_readings_by_tag(spark: SparkSession, source: SourceLike, n: int = 5) -> DataFrame:

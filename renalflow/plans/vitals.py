@@ -69,12 +69,13 @@ def vitals_gap_fill(spark: SparkSession, source: SourceLike) -> DataFrame:
 def vitals_carry_forward(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every reading with its tag's last measured vitals of the day, and the age of its systolic."""
     readings = tagged_readings(read_table(spark, source, "machine_readings"))
-    readings = readings.select("id", "nfcno", "day", "hddate", *VITALS.values()).distinct()
+    readings = readings.select("id", "nfcno", "day", "hddate", *VITALS.values())
     measured = {
         f"last_{vital}": F.expr(f"IF({column} IS NULL, NULL, struct(hddate, id, {column} AS value))")
         for vital, column in VITALS.items()
     }
-    return running(readings, ["nfcno", "day"], ["hddate", "id"], maxima=measured).select(
+    carried = running(readings, ["nfcno", "day"], ["hddate", "id"], maxima=measured, distinct=True)
+    return carried.select(
         F.col("id").alias("reading_id"),
         *(F.col(f"last_{vital}.value").alias(vital) for vital in VITALS),
         seconds_between("last_bps.hddate", "hddate").alias("bps_age_seconds"),

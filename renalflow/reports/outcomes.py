@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renalflow.functions.times import seconds_between
 from renalflow.operators.joins import skew_join
 from renalflow.operators.ordered import as_of_join, running
 from renalflow.reports.alerts import model_predictions
@@ -76,3 +77,36 @@ def hypotension_alert_evaluation(
         *(F.expr(f"sum({cell}) AS {cell}") for cell in cells),
         F.expr("try_divide(sum(events * (calm_so_far - calm / 2)), sum(events) * sum(calm)) AS auc"),
     )
+
+
+def alert_lead_time(
+    spark: SparkSession, source: SourceLike, horizon_minutes: int = HORIZON_MINUTES
+) -> DataFrame:
+    """Every charted low pressure with its chart's first alert in the horizon before it, if any.
+
+    The evaluation counts predictions; this counts events, and shows how much time nurses had.
+    Looking for the first alert after a moment is an as-of join with time running backwards.
+    """
+
+    def backwards(moment: str) -> str:
+        return f"TIMESTAMP_NTZ '1970-01-01' - ({moment}) AS backwards"
+
+    alerts = (
+        hypotension_predictions(spark, source)
+        .where("result = '1'")
+        .selectExpr("patientuuid", "predictiondate", backwards("predictiondate"))
+        .withColumn("alert", F.struct("backwards", "predictiondate"))
+    )
+    horizon_start = backwards(f"hddate - INTERVAL {horizon_minutes:d} MINUTES")
+    events = (
+        low_pressure_records(spark, source)
+        .where("hddate IS NOT NULL")
+        .selectExpr("id AS record_id", "hdid", "patientuuid", "hddate", "systolic", horizon_start)
+    )
+    in_time = "IF(alert.predictiondate < hddate, alert.predictiondate, NULL)"
+    return (
+        as_of_join(events, alerts, ["patientuuid"], "backwards", "alert")
+        .withColumn("first_alert", F.expr(in_time))
+        .withColumn("lead_seconds", seconds_between("first_alert", "hddate"))
+        .drop("backwards", "alert")
+    )

@@ -48,6 +48,7 @@ def pack_requests(items: DataFrame, size: int, prefix: str = "request") -> DataF
     of any size is spread over many lanes, so no task numbers or gathers all of it. `items` is
     read twice, once to count the days: checkpoint it first if it is costly.
     """
+    # One row per day: it grows with the calendar, not with the data, and can be broadcast.
     lanes_of_day = items.groupBy("day").agg(
         F.expr(f"ceil(count(*) / {size * REQUESTS_PER_LANE}) AS lanes")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -66,12 +67,12 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores, ahead of heavy work per row.
+    """Spread a scan that has fewer partitions than there are cores, ahead of heavy work per row.
 
     Larger inputs are left as they are, because a shuffle would gain them nothing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < rows.rdd.getNumPartitions() < cores else rows
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -49,12 +49,15 @@ class AppendTable:
 
     def read(self, batch_id: str = "*") -> DataFrame:
         """The rows of one batch, or of those matching a pattern, with their `batch_id`."""
-        leaves = self._folder.glob(self._leaves(batch_id))
+        if batch_id == "*":
+            entries = [""] if self._folder.exists("") else []
+        else:
+            entries = self._folder.glob(self._leaves(batch_id))
         empty = empty_frame(self._spark, self._schema)
-        if not leaves:
+        if not entries:
             return empty
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.root)
-        rows = reader.load([self._folder.path(leaf) for leaf in leaves], self._format)
+        rows = reader.load([self._folder.path(entry) for entry in entries], self._format)
         return rows.select(*empty.columns) if self._divided_by else rows
 
     def append(self, rows: DataFrame, batch_id: str) -> None:

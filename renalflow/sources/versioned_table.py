@@ -14,6 +14,7 @@ from renalflow.sources.folder import Folder
 MAX_UPSERTS = 16
 
 Combine = Callable[[DataFrame], DataFrame]
+Parts = Iterable[date | str | None] | None
 
 
 def days_in(rows: DataFrame) -> list[date | None]:
@@ -26,39 +27,45 @@ class VersionedTable:
     that lists the folders now in force. A stop before that leaves the earlier state as it was.
 
     A table with a column `day` is divided by it, and reading or changing some days touches no
-    others. `key` names the columns by which upserts replace rows; a key must stay on its day.
+    others; `divided_by` can give that role to another column of few, plain values.
+    `key` names the columns by which upserts replace rows; a key must stay on its day.
     A change may carry a rising `delivery` number and is skipped if that was applied already.
     A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        divided_by: str = "day",
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._key = list(key)
         self._empty = empty_frame(spark, schema)
-        self._by_day = "day" in self._empty.columns
+        self._divided_by = divided_by if divided_by in self._empty.columns else None
 
     def exists(self) -> bool:
         return self._version()["number"] > 0
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, days: Parts = None) -> DataFrame:
         """The rows in force, of all days or of those given. `None` among them means undated."""
         parts = self._version()["parts"]
         if days is not None:
-            parts = {part: parts[part] for part in map(_part_of, days) if part in parts}
+            parts = {part: parts[part] for part in map(self._part_of, days) if part in parts}
         return self._read(parts)
 
-    def replace(
-        self, rows: DataFrame, days: Iterable[date | None] | None = None, delivery: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, days: Parts = None, delivery: int | None = None) -> None:
         """Make `rows` the whole table, or the whole of `days`; a day without rows ends empty."""
         version = self._version()
         if _applied(version, delivery):
             return
         number, written = self._write(rows, version)
         if days is not None:
-            replaced = set(map(_part_of, days))
+            replaced = set(map(self._part_of, days))
             if stray := written.keys() - replaced:
                 raise ValueError(f"rows outside the days to replace: {sorted(stray)}")
             written |= {p: writes for p, writes in version["parts"].items() if p not in replaced}
@@ -85,7 +92,7 @@ class VersionedTable:
             self.upsert(combine(rows), delivery)
             return
         with persisted(rows):
-            stored = self.read(days_in(rows) if self._by_day else None)
+            stored = self.read(days_in(rows) if self._divided_by == "day" else None)
             touched = stored.join(rows, self._key, "left_semi").select(*rows.columns)
             self.upsert(combine(touched.unionByName(rows)), delivery)
 
@@ -95,6 +102,9 @@ class VersionedTable:
         needed = _entries(self._version())
         return [self._folder.path(entry) for entry in present if entry not in needed]
 
+    def _part_of(self, day: date | str | None) -> str:
+        return f"{self._divided_by}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
     def _version(self) -> dict:
         files = self._folder.glob("versions/*.json")
         if not files:
@@ -117,12 +127,13 @@ class VersionedTable:
         number = max([version["number"], *taken]) + 1
         entry = f"data/write={number}"
         rows = rows.selectExpr(*self._empty.columns)
-        if not self._by_day:
+        if not self._divided_by:
             rows.write.parquet(self._folder.claim(entry))
             return number, {"": [number]}
         # Rebalancing makes few files of a small day and shares a large one among tasks.
-        rows.hint("rebalance", "day").write.partitionBy("day").parquet(self._folder.claim(entry))
-        days = self._folder.glob(f"{entry}/day=*")
+        writer = rows.hint("rebalance", "day").write if self._divided_by == "day" else rows.write
+        writer.partitionBy(self._divided_by).parquet(self._folder.claim(entry))
+        days = self._folder.glob(f"{entry}/{self._divided_by}=*")
         return number, {day.rpartition("/")[2]: [number] for day in days}
 
     def _commit(self, previous: dict, number: int, parts: dict, delivery: int | None) -> None:
@@ -137,10 +148,6 @@ class VersionedTable:
                 self._folder.discard(entry)
 
 
-def _part_of(day: date | None) -> str:
-    return f"day={day or '__HIVE_DEFAULT_PARTITION__'}"
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 

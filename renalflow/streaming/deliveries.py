@@ -1,14 +1,16 @@
 """Running a stream delivery by delivery, and telling new readings from copies."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from renalflow.operators.joins import skew_join
 from renalflow.session import persisted
 from renalflow.sources.source import SourceLike, open_source
-from renalflow.sources.versioned_table import VersionedTable, days_in
+from renalflow.sources.versioned_table import VersionedTable
 
 
 class Schedule(NamedTuple):
@@ -67,16 +69,20 @@ class SeenReadings:
 
     @contextmanager
     def first_arrivals(self, readings: DataFrame, delivery: int) -> Iterator[DataFrame]:
-        """The readings, with `id` and `day`, that are new; they are noted when the block ends.
+        """The distinct readings, with `id` and `day`, that are new. Those without an id always are.
 
-        Noting them last means that a delivery cut short gets the same new readings again.
+        They are noted only when the block ends, so a delivery cut short gets the same ones again.
         """
-        with persisted(readings.distinct()) as distinct:
-            if not self._ids.exists():
-                yield distinct
-                self._ids.upsert(distinct, delivery)
-                return
-            seen = self._ids.read(days_in(distinct))
-            with persisted(distinct.join(seen, "id", "left_anti")) as new:
-                yield new
-                self._ids.upsert(new, delivery)
+        with ExitStack() as cached:
+            new = cached.enter_context(persisted(readings.distinct()))
+            if self._ids.exists():
+                unseen = skew_join(new, self._that_could_match(new), ["id"], "left_anti")
+                new = cached.enter_context(persisted(unseen))
+            yield new
+            self._ids.upsert(new.where("id IS NOT NULL"), delivery)
+
+    def _that_could_match(self, readings: DataFrame) -> DataFrame:
+        """Ids rise with arrival, so the delivery's own range of them skips most of a day's files."""
+        spans = readings.where("id IS NOT NULL").groupBy("day").agg(F.min("id"), F.max("id")).collect()
+        days, lows, highs = zip(*spans) if spans else ((), (0,), (0,))
+        return self._ids.read(days).where(F.col("id").between(min(lows), max(highs)))

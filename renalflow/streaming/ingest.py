@@ -9,7 +9,7 @@ from renalflow.functions.times import day_of
 from renalflow.jobs.outbox import DIALECTS, FAILED
 from renalflow.jobs.predictions import SUBJECT_COLUMNS
 from renalflow.service.replies import EXACT, SCORES, unpivot_predictions, with_predictions
-from renalflow.session import persisted, scratch_folder
+from renalflow.session import persisted, scratch_folder, use_all_cores
 from renalflow.sources.append_table import AppendTable
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.sources.source import SourceLike
@@ -37,27 +37,32 @@ def ingest_readings(
 
     Messages without an id, a tag or a time, and lines that do not fit the schema, go to a
     quarantine with the `reason`. There `line` keeps the text of those that could not be parsed.
+    Equal lines without a usable id are set aside once per delivery.
     """
     folder = f"{target}/readings_ingest"
     stored = AppendTable(spark, f"{folder}/readings", f"{_MESSAGE}, day date", divided_by="day")
     quarantine = AppendTable(spark, f"{folder}/quarantine", f"{_MESSAGE}, line string, reason string")
     seen = SeenReadings(spark, folder)
-    identified = "line IS NULL AND id IS NOT NULL"
     reason = """CASE WHEN line IS NOT NULL THEN 'unparsable' WHEN id IS NULL THEN 'no_id'
                      WHEN nfcno IS NULL THEN 'no_tag' WHEN hddate IS NULL THEN 'no_time' END"""
 
     def store(messages: DataFrame, delivery: int) -> None:
-        with persisted(messages), seen.first_arrivals(messages.where(identified), delivery) as new:
+        with seen.first_arrivals(messages, delivery) as new:
             batch_id = f"{delivery:09d}"
             stored.append(new.where("reason IS NULL").drop("line", "reason"), batch_id)
-            unusable = new.where("reason IS NOT NULL").unionByName(messages.where(f"NOT ({identified})"))
-            quarantine.append(unusable.drop("day"), batch_id)
+            quarantine.append(new.where("reason IS NOT NULL").drop("day"), batch_id)
 
     reader = spark.readStream.schema(f"{_MESSAGE}, line string")
     if schedule.files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", schedule.files_per_delivery)
-    messages = reader.json(inbox, columnNameOfCorruptRecord="line")
-    messages = messages.withColumns({"reason": F.expr(reason), "day": day_of("hddate")})
+    # The id of a damaged line is not trusted, or it would keep out a sound copy.
+    messages = reader.json(inbox, columnNameOfCorruptRecord="line").withColumns(
+        {
+            "id": F.expr("IF(line IS NULL, id, NULL)"),
+            "reason": F.expr(reason),
+            "day": day_of("hddate"),
+        }
+    )
     run_stream(messages, store, folder, schedule)
     return Intake(stored, quarantine)
 
@@ -74,7 +79,8 @@ def ingest_replies(
     failures = AppendTable(spark, f"{folder}/failures", _FAILURE)
 
     def store(replies: DataFrame, delivery: int) -> None:
-        with persisted(with_predictions(replies, EXACT).drop("body", "fault")) as judged:
+        judged = with_predictions(use_all_cores(replies), EXACT).drop("body", "fault")
+        with persisted(judged):
             batch_id = f"{delivery:09d}"
             rows = unpivot_predictions(judged, "reply_id", "job", "received_at").selectExpr(
                 "reply_id", *SUBJECT_COLUMNS, "category", *SCORES, "received_at AS predictiondate"

@@ -92,7 +92,7 @@ def stream_latest_readings(
 
     def newest(readings: DataFrame) -> DataFrame:
         order = ["hddate", "reading_id"]
-        return top_n_per_key(readings.distinct(), ["nfcno"], order, settings.readings_per_tag)
+        return top_n_per_key(readings, ["nfcno"], order, settings.readings_per_tag, distinct=True)
 
     def merge(readings: DataFrame, delivery: int) -> None:
         table.merge(newest(readings).drop("rn"), newest, delivery)

@@ -10,10 +10,14 @@ from tests.ward import arrow_table, messy_ward, small_ward, write_ward
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs gain nothing from the optimising compiler or from checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -43,7 +47,7 @@ def set_conf(spark):
 @pytest.fixture
 def small_blocks(set_conf):
     """Make the ordered operators cut even the small groups of a test."""
-    set_conf({"spark.renalflow.minBlockRows": "16"})
+    set_conf({"spark.renalflow.maxGroupRows": "16"})
 
 
 @pytest.fixture

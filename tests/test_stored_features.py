@@ -42,9 +42,10 @@ def test_a_load_names_bad_columns_and_writes_nothing(spark, small_tables, tmp_pa
 def test_validation_puts_every_row_on_one_side(spark, messy_tables, target):
     loading.source_validation(spark, messy_tables, target)
     for name in DATED_TABLES:
-        passed = loading.checked_table(spark, target, name, "passed").read()
-        quarantine = loading.checked_table(spark, target, name, "quarantine").read()
-        assert_rows(passed.union(quarantine.drop("broken_rules")), read_table(spark, messy_tables, name))
+        checked = loading.checked_table(spark, target, name)
+        passed, quarantine = checked.read(["passed"]), checked.read(["quarantine"])
+        both = passed.union(quarantine).drop("broken_rules", "verdict")
+        assert_rows(both, read_table(spark, messy_tables, name))
         assert passed.where("hddate IS NULL").isEmpty()
         assert quarantine.where("array_contains(broken_rules, 'no_time') != isnull(hddate)").isEmpty()
 
