@@ -18,7 +18,9 @@ def device_tag_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
         tables.read("device_tags")
         .where("nfcno IS NOT NULL")
         .groupBy("nfcno")
-        .agg(F.expr("count(patientid) AS listings"), F.expr("count(DISTINCT patientid) AS patients"))
+        .agg(
+            F.expr("count(patientid) AS listings"), F.expr("count(DISTINCT patientid) AS patients")
+        )
     )
     used = (
         tables.read("machine_readings")

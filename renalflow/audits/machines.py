@@ -57,7 +57,7 @@ def machine_manual_agreement(
     tables = open_source(spark, source)
     patients = tables.read("hd_sessions").selectExpr("id AS hdid", "patientid")
     records = tables.read("manual_vitals").where("systolic > 0 AND hddate IS NOT NULL")
-    records = skew_join(records, patients.dropna(), ["hdid"]).select("patientid", "hddate", "systolic")
+    records = skew_join(records, patients.dropna(), ["hdid"])
     readings = (
         treating(tables.read("machine_readings"))
         .where("systolic > 0 AND machineid IS NOT NULL")

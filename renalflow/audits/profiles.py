@@ -89,7 +89,9 @@ def approx_flooding_tags(spark: SparkSession, source: SourceLike, share: float =
             F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
             F.expr("sum(total) AS total"),
         )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (nfcno, readings)", "total")
+        .selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {counters})) AS (nfcno, readings)", "total"
+        )
         .where(F.col("readings") >= F.col("total") * (0.75 * share))
     )
 
@@ -100,4 +102,6 @@ def _task_group() -> Column:
 
 def _distinct_sketch(column: str) -> Column:
     # The sketch skips empty strings, so it is given hashes.
-    return F.hll_sketch_agg(F.expr(f"IF({column} IS NULL, NULL, xxhash64({column}))"), HLL_PRECISION)
+    return F.hll_sketch_agg(
+        F.expr(f"IF({column} IS NULL, NULL, xxhash64({column}))"), HLL_PRECISION
+    )

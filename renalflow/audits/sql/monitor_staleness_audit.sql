@@ -5,8 +5,8 @@ SELECT day, count(*) AS monitor_rows, count(*) FILTER (is_early) AS before_sessi
 FROM (
     SELECT f.day, r.hddate < s.hddate AS is_early,
            m.hdid IS NOT NULL
-               AND (r.systolic IS NULL OR r.diastolic IS NULL OR r.pulse IS NULL AND m.pulse NOTNULL)
-               AS is_filled,
+               AND (r.systolic IS NULL OR r.diastolic IS NULL
+                    OR r.pulse IS NULL AND m.pulse IS NOT NULL) AS is_filled,
            abs(epoch_us(m.hddate) - epoch_us(r.hddate)) > 3600000000 AS is_far
     FROM {{monitor_rows}} f
     JOIN (SELECT DISTINCT * FROM machine_readings) r ON r.id = reading_id

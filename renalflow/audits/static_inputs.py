@@ -26,7 +26,10 @@ def cohort_join_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
         .selectExpr("hdid", "hddate", "true AS is_weighing")
         .union(tables.read("hd_plans").selectExpr("hdid", "hddate", "false"))
         .groupBy("hdid", day_of("hddate").alias("entry_day"))
-        .agg(F.expr("count_if(is_weighing) AS weighings"), F.expr("count_if(NOT is_weighing) AS plans"))
+        .agg(
+            F.expr("count_if(is_weighing) AS weighings"),
+            F.expr("count_if(NOT is_weighing) AS plans"),
+        )
     )
     baselines = tables.read("patient_baselines").groupBy("patientid").count()
     counts = (
@@ -44,7 +47,8 @@ def cohort_join_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
     return counts.selectExpr("*", "weighings * plans * baselines AS static_rows").selectExpr(
         "*",
-        "CASE static_rows WHEN 0 THEN 'dropped' WHEN 1 THEN 'single' ELSE 'multiplied' END AS verdict",
+        """CASE static_rows WHEN 0 THEN 'dropped' WHEN 1 THEN 'single'
+                            ELSE 'multiplied' END AS verdict""",
     )
 
 

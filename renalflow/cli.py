@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from renalflow.audits import identities, machines, profiles, static_inputs
-from renalflow.functions.times import dates_between, local_date, timestamp_literal, utc_now
+from renalflow.functions.times import dates_between, local_date, utc_now
 from renalflow.jobs import cohort, daily, feature_tables, ledger, loading, predictions, reply_import
 from renalflow.jobs.outbox import JOBS, Outbox
 from renalflow.models import forecasts, hypotension, imputation
@@ -138,10 +138,10 @@ class Command:
 
     def resend(self) -> int:
         """Send a job's failed requests again."""
-        job, now = self._args.job, utc_now()
+        job = self._args.job
         outbox = Outbox(self._spark, self._args.target, job, self._settings)
-        run_id = f"{job}_resend_{now:%Y%m%dT%H%M%S}"
-        outbox.resend_failed(run_id, self._service(job), timestamp_literal(now))
+        run_id = f"{job}_resend_{utc_now():%Y%m%dT%H%M%S}"
+        outbox.resend_failed(run_id, self._service(job))
         return self._conclude(outbox, run_id)
 
     def catch_up(self) -> int:
@@ -219,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=method)
         option = command.add_argument
         if functions:
-            option("name", choices=[f.__name__ for f in functions], metavar="name", help="%(choices)s")
+            option(
+                "name", choices=[f.__name__ for f in functions], metavar="name", help="%(choices)s"
+            )
         option("--source", required=True, help="where the input is; see --source-kind")
         option(
             "--source-kind",

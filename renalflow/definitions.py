@@ -17,7 +17,8 @@ def definition_of(query: Callable) -> str | None:
 
 def _statement(package: str, name: str) -> str | None:
     def included(match: re.Match) -> str:
-        return "(\n" + (_statement(package, match[1]) or _statement("renalflow.plans", match[1])) + ")"
+        sql = _statement(package, match[1]) or _statement("renalflow.plans", match[1])
+        return f"(\n{sql})"
 
     file = files(package) / "sql" / f"{name}.sql"
     return re.sub(r"\{\{(\w+)\}\}", included, file.read_text("utf-8")) if file.is_file() else None

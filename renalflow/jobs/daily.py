@@ -101,7 +101,8 @@ def run_job(
     run_id = f"{job}_{run_date}_{as_utc(run_time):%Y%m%dT%H%M%S}"
     selected = select_rows(spark, source, job, [run_date], settings)
     stamp = timestamp_literal(run_time)
-    outbox.submit(run_id, as_items(selected.withColumn("run_time", stamp), job, settings), service, stamp)
+    items = as_items(selected.withColumn("run_time", stamp), job, settings)
+    outbox.submit(run_id, items, service, stamp)
     return Run(run_id, selected.drop("day"), outbox)
 
 
@@ -130,7 +131,8 @@ def run_cycle(
         raise ValueError(f"no service for: {', '.join(missing)}")
 
     def record(job: str) -> DataFrame:
-        return run_job(spark, source, target, job, run_date, run_time, services[job], settings).record()
+        run = run_job(spark, source, target, job, run_date, run_time, services[job], settings)
+        return run.record()
 
     static = record("static")
     monitor, cohort = run_together(spark, record, ["monitor", "cohort"])

@@ -101,7 +101,7 @@ def scoring_failure_resume(spark: SparkSession, source: SourceLike) -> DataFrame
     failing = with_outage(cohort_scorer, lambda request: request.day.day % 4 == 0)
     items = as_items(identified_cohort(spark, source), "cohort")
     outbox.submit("first", items, failing, following_night())
-    outbox.resend_failed("second", cohort_scorer, following_night())
+    outbox.resend_failed("second", cohort_scorer)
     return (
         outbox.statuses.read()
         .groupBy("day")
@@ -140,4 +140,5 @@ def _publish(spark: SparkSession, source: SourceLike, job: str) -> Run:
 def _score(spark: SparkSession, source: SourceLike, job: str) -> DataFrame:
     target = scratch_folder(spark, job)
     copy_predictions(spark, source, target)
-    return run_job(spark, source, target, job, RUN_DATE, RUN_TIMES[job], STAND_INS[job]).predictions()
+    run = run_job(spark, source, target, job, RUN_DATE, RUN_TIMES[job], STAND_INS[job])
+    return run.predictions()

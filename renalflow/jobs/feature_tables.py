@@ -98,7 +98,10 @@ def with_lateness(readings: DataFrame) -> DataFrame:
 
 
 def late_readings_merge(
-    spark: SparkSession, source: SourceLike, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the newest punctual readings, repair that table with the late ones, and return it."""
     table = newest_readings_table(spark, target or scratch_folder(spark, "late-readings"))

@@ -49,7 +49,7 @@ def run_date_range(
         if not open_dates:
             return
         # Dates that a stopped call had already packed are finished as they were packed.
-        outbox.finish_open_runs(service, stamp)
+        outbox.finish_open_runs(service, f"{job}_range_")
         packed = {row.day for row in _sent(outbox, job).collect()}
         if new_dates := [run_date for run_date in open_dates if run_date not in packed]:
             rows = select_rows(spark, source, job, new_dates, settings)
@@ -63,7 +63,7 @@ def run_date_range(
                 f"'{job}' AS job",
                 "day AS run_date",
                 "coalesce(items, 0) AS rows_selected",
-                "CASE WHEN items IS NULL THEN 'empty' WHEN failed THEN 'failed' ELSE 'sent' END AS outcome",
+                "IF(items IS NULL, 'empty', IF(failed, 'failed', 'sent')) AS outcome",
             )
         )
         ledger.append(entries, _run_id(job, open_dates))

@@ -35,7 +35,9 @@ class LoadedSource(Source):
         return self.read(name)
 
 
-def source_tables_load(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def source_tables_load(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Copy the ten ward tables unchanged, in place of any earlier copy, and describe the result.
 
     All schemas are checked before anything is written. The description has the rows, null cells
@@ -73,10 +75,13 @@ def validation_rules(name: str) -> dict[str, Column]:
     """By rule name, when a row of the table breaks it. The rows come from `_with_lookups`."""
     rules = {"no_time": F.expr("hddate IS NULL")}
     if name == "hd_sessions":
-        return rules | {"no_patient": F.expr("patientid IS NULL"), "bad_sex": ~is_whole_number("sex")}
-    if name == "machine_readings":
-        return rules | {"no_patient": F.expr("_found IS NULL")}
-    rules |= {"no_session": F.expr("_found IS NULL"), "other_day": day_of("hddate") != F.col("_day")}
+        rules["no_patient"] = F.expr("patientid IS NULL")
+        rules["bad_sex"] = ~is_whole_number("sex")
+    elif name == "machine_readings":
+        rules["no_patient"] = F.expr("_found IS NULL")
+    else:
+        rules["no_session"] = F.expr("_found IS NULL")
+        rules["other_day"] = day_of("hddate") != F.col("_day")
     if name == "hd_plans":
         rules["bad_sodium"] = digits_and_dots("hdliqna").rlike(r"\A\.\z|\.[0-9]*\.")
     return rules
@@ -88,7 +93,9 @@ def checked_table(spark: SparkSession, target: str, name: str) -> VersionedTable
     return VersionedTable(spark, f"{target}/checked/{name}", schema, divided_by="verdict")
 
 
-def source_validation(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def source_validation(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Set aside the rows that would abort a run or fall out of it, and count them by rule.
 
     One pass over a table writes both parts of its `checked_table`; the counts come from those.

@@ -66,13 +66,15 @@ class Outbox:
         def table(name: str, schema: str, **options) -> AppendTable:
             return AppendTable(spark, f"{target}/{job}/{name}", schema, **options)
 
-        content = "body string"
+        content = "predictiondate timestamp_ntz, body string"
         if origin:
             content += f", origins array<struct<subject string, {origin}>>"
         judged = f"{_STATUS}, {content}, predictions {PREDICTIONS_TYPE}"
         self.requests = table("requests", f"{_REQUEST}, {content}", rows_per_file=REQUESTS_PER_TASK)
         self.replies = table("replies", judged, rows_per_file=REQUESTS_PER_TASK)
-        self.payloads = table("payloads", "body string, day date", divided_by="day", file_format="text")
+        self.payloads = table(
+            "payloads", "body string, day date", divided_by="day", file_format="text"
+        )
         self.statuses = table("statuses", f"{_STATUS}, rows_appended int")
         self.runs = table("runs", _RUN)
         self.predictions = predictions_table(spark, target, origin)
@@ -80,21 +82,24 @@ class Outbox:
     def submit(self, run_id: str, items: DataFrame, service: Service | None, stamp: Column) -> None:
         """Pack `items` into requests and send them, or without a service publish them as files.
 
-        `stamp` gives the `predictiondate`, and may use the items' `day`. Without items, nothing
-        is sent and only the run's record is written.
+        `stamp` gives the `predictiondate`, and may use the items' `day`. It is stored with each
+        request and holds however late that is answered. Without items, nothing is sent and only
+        the run's record is written.
         """
         if not self.runs.has(run_id):
-            self.requests.append(pack_requests(items, self._settings.request_size, run_id), run_id)
-            self._finish(run_id, service, stamp)
+            requests = pack_requests(items, self._settings.request_size, run_id)
+            self.requests.append(requests.withColumn("predictiondate", stamp), run_id)
+            self._finish(run_id, service)
 
-    def finish_open_runs(self, service: Service | None, stamp: Column) -> None:
-        """Complete the runs that stored their requests and then stopped."""
+    def finish_open_runs(self, service: Service | None, prefix: str = "") -> None:
+        """Complete the runs, named with `prefix`, that stored their requests and then stopped."""
         for run_id in sorted(self.requests.batch_ids() - self.runs.batch_ids()):
-            self._finish(run_id, service, stamp)
+            if run_id.startswith(prefix):
+                self._finish(run_id, service)
 
-    def resend_failed(self, run_id: str, service: Service, stamp: Column) -> None:
+    def resend_failed(self, run_id: str, service: Service) -> None:
         """Send again, as a new run, the stored requests of which every status is a failure."""
-        self.finish_open_runs(service, stamp)
+        self.finish_open_runs(service)
         if self.runs.has(run_id):
             return
         failed = (
@@ -105,14 +110,14 @@ class Outbox:
         )
         again = self.requests.read().join(failed, ["request_id", "batch_id"], "left_semi")
         self.requests.append(again, run_id)
-        self._finish(run_id, service, stamp)
+        self._finish(run_id, service)
 
-    def _finish(self, run_id: str, service: Service | None, stamp: Column) -> None:
+    def _finish(self, run_id: str, service: Service | None) -> None:
         if self.requests.has(run_id):
             if service is None:
                 self._publish(run_id)
             else:
-                self._exchange(run_id, service, stamp)
+                self._exchange(run_id, service)
         self.runs.append(self._summary(run_id), run_id)
 
     def _publish(self, run_id: str) -> None:
@@ -122,13 +127,13 @@ class Outbox:
         statuses = requests.selectExpr("request_id", "day", "items", *written, "0 AS rows_appended")
         self.statuses.append(statuses, run_id)
 
-    def _exchange(self, run_id: str, service: Service, stamp: Column) -> None:
+    def _exchange(self, run_id: str, service: Service) -> None:
         if not self.replies.has(run_id):
             requests = self._spread(self.requests.read(run_id))
             self.replies.append(self._judge(call_service(requests, service)), run_id)
         replies = self.replies.read(run_id)
         if self._job in DIALECTS:
-            self.predictions.append(self._prediction_rows(replies, stamp), run_id)
+            self.predictions.append(self._prediction_rows(replies), run_id)
         appended = "coalesce(array_size(predictions), 0) AS rows_appended"
         status = "request_id", "day", "items", "http_status", "outcome", "error"
         self.statuses.append(replies.selectExpr(*status, appended), run_id)
@@ -151,23 +156,24 @@ class Outbox:
         if self._traced:
             out_of_turn = """outcome IN ('answered', 'empty') AND (
                 size(array_distinct(predictions.element_no)) != items
-                OR exists(predictions, p -> NOT get(origins, p.element_no).subject <=> p.subject))"""
+                OR exists(predictions,
+                          p -> NOT get(origins, p.element_no).subject <=> p.subject))"""
             fault = f"coalesce(fault, IF({out_of_turn}, 'out_of_turn', NULL))"
             judged = judged.withColumn("fault", F.expr(fault))
         error = "coalesce(error, fault, IF(outcome = 'http_error', 'HTTP ' || http_status, NULL))"
         return all_or_nothing(judged).withColumn("error", F.expr(error)).drop("fault")
 
-    def _prediction_rows(self, replies: DataFrame, stamp: Column) -> DataFrame:
-        replies = replies.withColumn("predictiondate", stamp)
-        if self._traced:
+    def _prediction_rows(self, replies: DataFrame) -> DataFrame:
+        kept = f"'{self._job}' AS job", "request_id AS reply_id", "predictiondate"
+        if not self._traced:
+            return as_stored(unpivot_predictions(replies, *kept))
 
-            def with_origin(prediction: Column) -> Column:
-                origin = F.col("origins")[prediction["element_no"]].dropFields("subject")
-                return prediction.withField("origin", origin)
+        def with_origin(prediction: Column) -> Column:
+            origin = F.col("origins")[prediction["element_no"]].dropFields("subject")
+            return prediction.withField("origin", origin)
 
-            replies = replies.withColumn("predictions", F.transform("predictions", with_origin))
-        kept = f"'{self._job}' AS job", "request_id AS reply_id", "predictiondate"
-        return as_stored(unpivot_predictions(replies, *kept), *(["origin.*"] if self._traced else []))
+        traced = replies.withColumn("predictions", F.transform("predictions", with_origin))
+        return as_stored(unpivot_predictions(traced, *kept), "origin.*")
 
     def _summary(self, run_id: str) -> DataFrame:
         return self.statuses.read(run_id).selectExpr(

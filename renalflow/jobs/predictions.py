@@ -1,6 +1,6 @@
 """The predictions table: its rows, its start from an existing table, and its compaction."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.functions.numbers import stored_number
@@ -43,7 +43,9 @@ def append_predictions(spark: SparkSession, target: str, batches: DataFrame) ->
     record does, so those of a run that stopped half-way are counted by the next.
     """
     table = predictions_table(spark, target)
-    runs = AppendTable(spark, f"{target}/append_runs", "batches array<string>, rows_appended bigint")
+    runs = AppendTable(
+        spark, f"{target}/append_runs", "batches array<string>, rows_appended bigint"
+    )
     table.append_batches(batches)
     recorded = {batch for run in runs.read().collect() for batch in run.batches}
     new = sorted(table.batch_ids() - recorded)

@@ -36,9 +36,12 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
 
     A reply is stored whole or, if the job's rules find any fault in it, not at all.
     """
-    predictions, log = predictions_table(spark, target, "reply_id bigint"), import_log(spark, target, job)
+    predictions = predictions_table(spark, target, "reply_id bigint")
+    log = import_log(spark, target, job)
     prefix = f"{job}_import_"
-    earlier = {batch for batch in predictions.batch_ids() | log.batch_ids() if batch.startswith(prefix)}
+    earlier = {
+        batch for batch in predictions.batch_ids() | log.batch_ids() if batch.startswith(prefix)
+    }
     batch_id = f"{prefix}{len(earlier) + 1:06d}"
 
     replies = use_all_cores(read_table(spark, source, "service_replies").where(F.col("job") == job))
@@ -54,15 +57,21 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
         outcomes = judged.selectExpr("reply_id", "job", "received_at", "outcome", "fault AS reason")
         log.append(outcomes, batch_id)
     subject = "patientid" if job == "cohort" else "patientuuid"
-    return predictions.read(batch_id).select("reply_id", subject, "category", *SCORES, "predictiondate")
+    return predictions.read(batch_id).select(
+        "reply_id", subject, "category", *SCORES, "predictiondate"
+    )
 
 
-def cohort_reply_import(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def cohort_reply_import(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Import the nightly job's replies, which may capitalise names and quote numbers."""
     return import_replies(spark, source, target or scratch_folder(spark, "import"), "cohort")
 
 
-def monitor_reply_import(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def monitor_reply_import(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Import the monitor's replies, which must have lower-case names and bare numbers."""
     return import_replies(spark, source, target or scratch_folder(spark, "import"), "monitor")
 
@@ -82,7 +91,9 @@ def reply_salvage(spark: SparkSession, source: SourceLike, target: str | None =
     return salvaged.read()
 
 
-def reply_outcome_log(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def reply_outcome_log(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Write and return an outcome for every call to the service, without bodies or patient ids."""
     target = target or scratch_folder(spark, "outcomes")
     log = VersionedTable(spark, f"{target}/reply_outcomes", f"{_OUTCOME}, elements int")

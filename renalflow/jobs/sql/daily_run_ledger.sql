@@ -5,7 +5,8 @@ WITH selected AS (
     UNION ALL SELECT 'cohort', day + 1 FROM {{active_sessions}}
 ),
 runs AS (
-    SELECT unnest(['static', 'monitor', 'cohort']) AS job, DATE '2024-02-19' + range::INT AS run_date
+    SELECT unnest(['static', 'monitor', 'cohort']) AS job,
+           DATE '2024-02-19' + range::INT AS run_date
     FROM range(14)
 )
 SELECT runs.job, run_date, count(day) AS rows_selected,

@@ -5,6 +5,7 @@ SELECT patientuuid, category, if(p >= 0.5, '1', '0') AS result,
 FROM (
     SELECT coalesce(patient_uuid, '') AS patientuuid,
            unnest(['hypotension', 'tachycardia']) AS category,
-           least(greatest(unnest([160 - coalesce(bps, 0), coalesce(pulse, 0) - 30]) / 128, 0), 1) AS p
+           unnest([160 - coalesce(bps, 0), coalesce(pulse, 0) - 30]) AS excess,
+           least(greatest(excess / 128, 0), 1) AS p
     FROM {{monitor_features_run}}
 )

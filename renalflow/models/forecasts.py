@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from renalflow.functions.numbers import clamp
 from renalflow.functions.times import seconds_between
-from renalflow.models.inputs import BEFORE_TREATMENT, plausible_labs, session_inputs, with_drug_flags
+from renalflow.models.inputs import (
+    BEFORE_TREATMENT,
+    plausible_labs,
+    session_inputs,
+    with_drug_flags,
+)
 from renalflow.models.linear import fit_and_estimate
 from renalflow.operators.joins import skew_join
 from renalflow.operators.latest import last_non_null_by_day
@@ -51,7 +56,8 @@ def systolic_forecast_model(
     )
     earlier = F.col("day") < train_before
     path = f"{target or scratch_folder(spark, 'models')}/systolic_model"
-    return fit_and_estimate(examples.where(earlier), examples.where(~earlier), inputs, path).selectExpr(
+    estimated = fit_and_estimate(examples.where(earlier), examples.where(~earlier), inputs, path)
+    return estimated.selectExpr(
         "id AS reading_id",
         "label AS actual",
         "systolic_1 AS previous",

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.jobs.predictions import predictions_table
-from renalflow.models.inputs import BEFORE_TREATMENT, plausible_labs, session_inputs, with_drug_flags
+from renalflow.models.inputs import (
+    BEFORE_TREATMENT,
+    plausible_labs,
+    session_inputs,
+    with_drug_flags,
+)
 from renalflow.operators.joins import skew_join
 from renalflow.plans.labs import LAB_TESTS, as_features, results_known_on
 from renalflow.plans.prescriptions import DRUG_CLASSES
@@ -115,7 +120,9 @@ def hypotension_recalibration(
     of fixed size, weighted by those counts.
     """
     schema = "level int, row_count bigint, events bigint, calibrated double"
-    table = VersionedTable(spark, f"{target or scratch_folder(spark, 'models')}/calibration", schema)
+    table = VersionedTable(
+        spark, f"{target or scratch_folder(spark, 'models')}/calibration", schema
+    )
     counts = checkpointed(
         hypotension_outcomes(spark, source)
         .where("probability BETWEEN 0 AND 1")

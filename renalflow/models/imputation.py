@@ -16,7 +16,9 @@ HEIGHTS = (100, 230)
 BIRTH_YEARS = (1900, 2100)
 
 
-def missing_height_model(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def missing_height_model(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Every patient's height in metres: as measured, or estimated from sex, age and dry weight."""
     tables = open_source(spark, source)
     weights = (
@@ -51,7 +53,9 @@ def missing_height_model(spark: SparkSession, source: SourceLike, target: str |
     )
 
 
-def missing_labs_model(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def missing_labs_model(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Every patient's seven lab values: as last measured, or estimated from their other six."""
     labs = read_table(spark, source, "lab_results")
     newest = newest_results(labs.withColumns({test: finite(test) for test in LAB_COLUMNS}))
@@ -61,7 +65,9 @@ def missing_labs_model(spark: SparkSession, source: SourceLike, target: str | No
     tests = ", ".join(f"'{test}', {test}" for test in LAB_COLUMNS)
     rows = patients.selectExpr("*", f"stack({len(LAB_COLUMNS)}, {tests}) AS (model, label)")
     # Each test is hidden from its own model.
-    rows = rows.withColumns({test: F.expr(f"IF(model = '{test}', NULL, {test})") for test in LAB_COLUMNS})
+    rows = rows.withColumns(
+        {test: F.expr(f"IF(model = '{test}', NULL, {test})") for test in LAB_COLUMNS}
+    )
     path = f"{target or scratch_folder(spark, 'models')}/lab_models"
     return fit_and_estimate(rows, rows, LAB_COLUMNS, path, ridge=0.01).selectExpr(
         "patientid",

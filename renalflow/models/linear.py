@@ -36,7 +36,9 @@ def fit_models(examples: DataFrame, inputs: Sequence[str], ridge: float = 1.0) -
 
     def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums = [(model, _cross_products(rows, inputs)) for model, rows in batch.groupby("model")]
+            sums = [
+                (model, _cross_products(rows, inputs)) for model, rows in batch.groupby("model")
+            ]
             yield pd.DataFrame(sums, columns=["model", "cells"])
 
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
@@ -57,7 +59,9 @@ def fit_models(examples: DataFrame, inputs: Sequence[str], ridge: float = 1.0) -
 
 def with_estimates(rows: DataFrame, models: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add the `estimate` of each row's `model`, which is null if no such model was fitted."""
-    terms = (f"coalesce({column} * weights[{n}], when_missing[{n}])" for n, column in enumerate(inputs))
+    terms = (
+        f"coalesce({column} * weights[{n}], when_missing[{n}])" for n, column in enumerate(inputs)
+    )
     fitting = models.where(F.col("inputs") == F.lit(list(inputs)))
     return skew_join(rows, fitting, ["model"], "left").selectExpr(
         *rows.columns, f"intercept + {' + '.join(terms)} AS estimate"
@@ -77,7 +81,9 @@ def _cross_products(rows: pd.DataFrame, inputs: list[str]) -> np.ndarray:
     """All sums of products among a constant, the inputs, their null flags and the label."""
     values = rows[inputs].to_numpy()
     missing = np.isnan(values)
-    columns = np.column_stack([np.ones(len(rows)), np.where(missing, 0, values), missing, rows["label"]])
+    columns = np.column_stack(
+        [np.ones(len(rows)), np.where(missing, 0, values), missing, rows["label"]]
+    )
     return np.einsum("ri,rj->ij", columns, columns).ravel()
 
 

@@ -137,7 +137,8 @@ class _Cuts(NamedTuple):
         """The numbered rows whose group is split by the cut that ends their block."""
         is_split = F.get(self.places, F.col("_block"))["group"] == F.struct(*self.keys)
         # A filter would be pushed through the search and double in size at each of its steps.
-        return self.numbered(rows).withColumn("_block", F.explode(F.when(is_split, F.array("_block"))))
+        once_if_split = F.explode(F.when(is_split, F.array("_block")))
+        return self.numbered(rows).withColumn("_block", once_if_split)
 
     def carry(self, before: DataFrame, carried: Mapping[str, Column], rows: DataFrame) -> DataFrame:
         """Give numbered `rows` the values `carried` over the cut at which their block starts.
@@ -156,7 +157,8 @@ class _Cuts(NamedTuple):
         block = F.struct(*self.keys, "_block")
         # One row per cut, and so no more than MAX_CUTS.
         at_cuts = F.broadcast(at_cuts.select(block.alias("_into"), *carried))
-        return rows.withColumn("_into", block).join(at_cuts, "_into", "left").drop("_into", "_block")
+        joined = rows.withColumn("_into", block).join(at_cuts, "_into", "left")
+        return joined.drop("_into", "_block")
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
@@ -165,7 +167,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
     if not total:
         return None
-    share = min(max(total // spark.sparkContext.defaultParallelism, GROUP_LIMITS[0]), GROUP_LIMITS[1])
+    least, most = GROUP_LIMITS
+    share = min(max(total // spark.sparkContext.defaultParallelism, least), most)
     limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(share)))
     if largest <= limit:
         return None

@@ -55,5 +55,7 @@ def labs_as_of_session(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     sessions = dated(tables.read("hd_sessions")).where("patientid IS NOT NULL")
     known = results_known_on(tables.read("lab_results"), sessions)
-    results = one_row_per_test(skew_join(sessions, known, ["patientid", "day"]), "id AS hdid", "day")
+    results = one_row_per_test(
+        skew_join(sessions, known, ["patientid", "day"]), "id AS hdid", "day"
+    )
     return results.selectExpr("*", "date_diff(day, examdate) AS age_days").drop("day")

@@ -56,7 +56,9 @@ def latest_readings_by_tag(spark: SparkSession, source: SourceLike, n: int = 5)
     """The `n` newest readings of running treatments per tag and day, with their place `rn`."""
     readings = tagged_readings(read_table(spark, source, "machine_readings"))
     values = ["hddate", "machineid", "systolic", "diastolic", "pulse", "ufvolumn", "ufrate"]
-    return newest_readings(readings, n).selectExpr("nfcno", "day", "rn", "id AS reading_id", *values)
+    return newest_readings(readings, n).selectExpr(
+        "nfcno", "day", "rn", "id AS reading_id", *values
+    )
 
 
 def readings_in_common_units(

@@ -9,4 +9,5 @@ WITH days AS (
 )
 SELECT d.patientid, d.day, d.hdid, (d.day - previous.day)::INT AS days_since,
        d.pre - previous.post AS gain, gain / d.dry AS gain_share
-FROM days d ASOF LEFT JOIN days previous ON previous.patientid = d.patientid AND d.day > previous.day
+FROM days d
+ASOF LEFT JOIN days previous ON previous.patientid = d.patientid AND d.day > previous.day

@@ -20,7 +20,9 @@ RECORD = "struct(hddate, id, systolic, diastolic, pulse) AS record"
 
 def complete_records(records: DataFrame) -> DataFrame:
     """The dated manual records of some session that have both pressures."""
-    return dated(records).where("hdid IS NOT NULL AND systolic IS NOT NULL AND diastolic IS NOT NULL")
+    return dated(records).where(
+        "hdid IS NOT NULL AND systolic IS NOT NULL AND diastolic IS NOT NULL"
+    )
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -54,7 +56,9 @@ def vitals_gap_fill(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     sessions = sessions_with_record(tables).select("patientid", "day", "hdid", "record")
     tag_days = skew_join(tables.read("device_tags"), sessions, ["patientid"])
-    readings = skew_join(tagged_readings(tables.read("machine_readings")), tag_days, ["nfcno", "day"])
+    readings = skew_join(
+        tagged_readings(tables.read("machine_readings")), tag_days, ["nfcno", "day"]
+    )
     sources = {
         f"{vital}_source": F.expr(
             f"CASE WHEN {column} IS NOT NULL THEN 'machine' "
@@ -71,7 +75,9 @@ def vitals_carry_forward(spark: SparkSession, source: SourceLike) -> DataFrame:
     readings = tagged_readings(read_table(spark, source, "machine_readings"))
     readings = readings.select("id", "nfcno", "day", "hddate", *VITALS.values())
     measured = {
-        f"last_{vital}": F.expr(f"IF({column} IS NULL, NULL, struct(hddate, id, {column} AS value))")
+        f"last_{vital}": F.expr(
+            f"IF({column} IS NULL, NULL, struct(hddate, id, {column} AS value))"
+        )
         for vital, column in VITALS.items()
     }
     carried = running(readings, ["nfcno", "day"], ["hddate", "id"], maxima=measured, distinct=True)

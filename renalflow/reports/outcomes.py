@@ -75,7 +75,9 @@ def hypotension_alert_evaluation(
     ranked = running(per_probability, ["day"], ["probability"], sums={"calm_so_far": F.col("calm")})
     return ranked.groupBy("day").agg(
         *(F.expr(f"sum({cell}) AS {cell}") for cell in cells),
-        F.expr("try_divide(sum(events * (calm_so_far - calm / 2)), sum(events) * sum(calm)) AS auc"),
+        F.expr(
+            "try_divide(sum(events * (calm_so_far - calm / 2)), sum(events) * sum(calm)) AS auc"
+        ),
     )
 
 

@@ -34,7 +34,9 @@ def prediction_id_bridge(spark: SparkSession, source: SourceLike) -> DataFrame:
         "coalesce(patientid, patientuuid) AS subject",
         "predictiondate",
     )
-    bridged = skew_join(_with_session_day(predictions), candidates, ["job", "subject", "day"], "left")
+    bridged = skew_join(
+        _with_session_day(predictions), candidates, ["job", "subject", "day"], "left"
+    )
     return bridged.selectExpr(
         "prediction_id",
         "job",
@@ -55,7 +57,9 @@ def patient_risk_board(spark: SparkSession, source: SourceLike) -> DataFrame:
         tables.read("predictions").dropna(subset=["category", "result"]), "patientuuid"
     ).withColumnRenamed("id", "prediction_id")
     answers = latest_per_key(answers.drop("patientid"), ["job", "subject", "category"], newest)
-    board = latest_per_key(skew_join(beds, answers, ["job", "subject"]), ["patientid", "category"], newest)
+    board = latest_per_key(
+        skew_join(beds, answers, ["job", "subject"]), ["patientid", "category"], newest
+    )
     shown = ["hdid", "bedno", "prediction_id", "result", "probability", "predictiondate"]
     return board.select("patientid", "category", *shown)
 

@@ -9,8 +9,10 @@ Extra names are ignored, and of repeated names the last counts. Each reply is pa
 within its own row, so refusing one as a whole takes no shuffle.
 """
 
+from functools import lru_cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +70,9 @@ def with_predictions(replies: DataFrame, dialect: Dialect) -> DataFrame:
 
     A prediction's own `problem` is 'missing' if one of its scores is absent, or 'not_number'.
     """
-    answered = with_outcome(replies).withColumn("answers", _answers(F.col("elements"), dialect))
-    predictions = F.flatten(F.transform("answers", lambda answer: _predictions(answer, dialect)))
-    faults = F.array_compact(F.transform("answers", lambda answer: _fault(answer, dialect)))
-    stray_element = F.exists("elements", lambda element: element.isNull() | ~element.startswith("{"))
-    fault = F.when(stray_element, "not_an_object").otherwise(F.get(faults, 0))
-    judged = answered.withColumns({"predictions": predictions, "fault": fault})
-    return judged.drop("elements", "answers")
+    answers, verdicts = _expressions(replies.sparkSession.sparkContext, dialect)
+    answered = with_outcome(replies).withColumn("answers", answers)
+    return answered.withColumns(verdicts).drop("elements", "answers")
 
 
 def all_or_nothing(judged: DataFrame) -> DataFrame:
@@ -100,6 +98,16 @@ def scores_as_text(predictions: DataFrame) -> DataFrame:
     return texts.withColumns(scores).drop("_texts")
 
 
+@lru_cache(maxsize=4)
+def _expressions(context: SparkContext, dialect: Dialect) -> tuple[Column, dict[str, Column]]:
+    """The parser takes a second to spell out, so a stream keeps it for as long as its `context`."""
+    predictions = F.flatten(F.transform("answers", lambda answer: _predictions(answer, dialect)))
+    faults = F.array_compact(F.transform("answers", lambda answer: _fault(answer, dialect)))
+    has_stray = F.exists("elements", lambda element: element.isNull() | ~element.startswith("{"))
+    fault = F.when(has_stray, "not_an_object").otherwise(F.get(faults, 0))
+    return _answers(F.col("elements"), dialect), {"predictions": predictions, "fault": fault}
+
+
 def _answers(elements: Column, dialect: Dialect) -> Column:
     """Per element and subject: `element_no`, `subject`, and the four `maps` with their `texts`."""
 
@@ -139,7 +147,9 @@ def _predictions(answer: Column, dialect: Dialect) -> Column:
     def prediction(model: Column) -> Column:
         index = model["key"]
         absent = F.exists(score_maps, lambda m: m.isNull() | ~F.map_contains_key(m, index))
-        unreadable = F.exists(score_maps, lambda m: m[index].isNotNull() & number(m[index]).isNull())
+        unreadable = F.exists(
+            score_maps, lambda m: m[index].isNotNull() & number(m[index]).isNull()
+        )
         return F.struct(
             answer["element_no"].alias("element_no"),
             answer["subject"].alias("subject"),
@@ -164,7 +174,9 @@ def _fault(answer: Column, dialect: Dialect) -> Column:
         return value.isNotNull() & finite(narrowed).isNull()
 
     def lacks_an_index(scores: Column) -> Column:
-        return F.exists(F.map_keys(models), lambda n: scores.isNull() | ~F.map_contains_key(scores, n))
+        return F.exists(
+            F.map_keys(models), lambda n: scores.isNull() | ~F.map_contains_key(scores, n)
+        )
 
     return (
         F.when(answer["prediction"].isNull(), "no_prediction")

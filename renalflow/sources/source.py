@@ -49,12 +49,22 @@ class Source(ABC):
 
 
 class ParquetSource(Source):
-    """A folder that holds `<table>.parquet` for each table, as a file or a folder of files."""
+    """A folder that holds `<table>.parquet` for each table, as a file or a folder of files.
+
+    A dated table may be partitioned into `day=` folders by the date of `hddate`; a job for some
+    days then opens only those.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
+    def read(self, name: str, days: Days = None) -> DataFrame:
+        rows = super().read(name, days)
+        if "day" not in rows.columns:
+            return rows
+        return (rows if days is None else rows.where(rows["day"].isin(*days))).drop("day")
+
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         reader = self._spark.readStream.schema(SCHEMAS[name])
         if files_per_delivery:

@@ -82,7 +82,8 @@ class SeenReadings:
             self._ids.upsert(new.where("id IS NOT NULL"), delivery)
 
     def _that_could_match(self, readings: DataFrame) -> DataFrame:
-        """Ids rise with arrival, so the delivery's own range of them skips most of a day's files."""
-        spans = readings.where("id IS NOT NULL").groupBy("day").agg(F.min("id"), F.max("id")).collect()
+        """Ids rise with arrival, so the delivery's range of them skips most of a day's files."""
+        by_day = readings.where("id IS NOT NULL").groupBy("day")
+        spans = by_day.agg(F.min("id"), F.max("id")).collect()
         days, lows, highs = zip(*spans) if spans else ((), (0,), (0,))
         return self._ids.read(days).where(F.col("id").between(min(lows), max(highs)))

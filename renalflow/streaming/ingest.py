@@ -41,7 +41,9 @@ def ingest_readings(
     """
     folder = f"{target}/readings_ingest"
     stored = AppendTable(spark, f"{folder}/readings", f"{_MESSAGE}, day date", divided_by="day")
-    quarantine = AppendTable(spark, f"{folder}/quarantine", f"{_MESSAGE}, line string, reason string")
+    quarantine = AppendTable(
+        spark, f"{folder}/quarantine", f"{_MESSAGE}, line string, reason string"
+    )
     seen = SeenReadings(spark, folder)
     reason = """CASE WHEN line IS NOT NULL THEN 'unparsable' WHEN id IS NULL THEN 'no_id'
                      WHEN nfcno IS NULL THEN 'no_tag' WHEN hddate IS NULL THEN 'no_time' END"""
@@ -88,8 +90,9 @@ def ingest_replies(
             predictions.append(rows, batch_id)
             failures.append(judged.where(FAILED).drop("predictions"), batch_id)
 
-    replies = arriving(spark, source, "service_replies", schedule).withColumnRenamed("id", "reply_id")
-    run_stream(replies.where(F.col("job").isin(*DIALECTS)), store, folder, schedule)
+    replies = arriving(spark, source, "service_replies", schedule)
+    replies = replies.where(F.col("job").isin(*DIALECTS)).withColumnRenamed("id", "reply_id")
+    run_stream(replies, store, folder, schedule)
     return Intake(predictions, failures)
 
 

@@ -49,7 +49,8 @@ def run_monitor_stream(
         return newest_readings(readings, settings.readings_per_tag).drop("rn")
 
     def refresh(readings: DataFrame, delivery: int) -> None:
-        with persisted(newest(readings).withColumn("delivery", F.expr(f"{delivery}L"))) as contenders:
+        contenders = newest(readings).withColumn("delivery", F.expr(f"{delivery}L"))
+        with persisted(contenders):
             days = days_in(contenders)
             if not days:
                 return

@@ -109,7 +109,8 @@ def _reaches(days: Sequence[date]) -> Column:
     """Whether a run comes close enough to one of `days` for a reading of that day to join it."""
     gap = f"INTERVAL {RUN_GAP_MINUTES} MINUTES"
     spans = (
-        f"last_time >= TIMESTAMP_NTZ '{first}' - {gap} AND first_time <= TIMESTAMP_NTZ '{end}' + {gap}"
+        f"last_time >= TIMESTAMP_NTZ '{first}' - {gap} "
+        f"AND first_time <= TIMESTAMP_NTZ '{end}' + {gap}"
         for first, end in day_ranges(days)
     )
     return F.expr(" OR ".join(spans))
@@ -136,7 +137,9 @@ def _joined_up(stretches: DataFrame) -> DataFrame:
     in_order = "PARTITION BY machineid ORDER BY first_time, last_time"
     reach = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        stretches.selectExpr("*", f"first_time > {reach} + INTERVAL {RUN_GAP_MINUTES} MINUTES AS gap")
+        stretches.selectExpr(
+            "*", f"first_time > {reach} + INTERVAL {RUN_GAP_MINUTES} MINUTES AS gap"
+        )
         .selectExpr("*", f"count_if(gap) OVER ({in_order}) AS run")
         .groupBy("machineid", "run")
         .agg(

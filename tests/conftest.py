@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tests", "local[*]", conf)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("tests", "local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

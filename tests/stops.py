@@ -17,6 +17,8 @@ def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         patch.setattr(owner, method, stopping)
         yield

@@ -46,10 +46,14 @@ def test_jobs_run_on_a_loaded_copy_with_a_settings_file(command, tmp_path, targe
     command("build source_tables_load")
     options = f"--source-kind loaded --settings {tmp_path}/settings.json"
     _, records = command(f"range monitor --first 2024-03-01 --last 2024-03-02 {options}", target)
-    assert [(r["run_date"], r["rows_selected"]) for r in records] == [("2024-03-01", 4), ("2024-03-02", 0)]
+    assert [(r["run_date"], r["rows_selected"]) for r in records] == [
+        ("2024-03-01", 4), ("2024-03-02", 0)
+    ]
 
 
-def test_only_real_scores_are_written_back_to_a_database(command, spark, small_tables, tmp_path, monkeypatch):
+def test_only_real_scores_are_written_back_to_a_database(
+    command, spark, small_tables, tmp_path, monkeypatch
+):
     options = embedded_database(spark, small_tables, "hd_sessions", "predictions")
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"options": options}))

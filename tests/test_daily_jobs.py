@@ -1,13 +1,15 @@
 """The three daily jobs on the small ward, whose results were worked out by hand."""
 
 import json
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
-from renalflow.jobs.cohort import following_night, score_missed_sessions
+from renalflow.jobs.cohort import score_missed_sessions
 from renalflow.jobs.daily import run_cycle, run_job
 from renalflow.jobs.examples import live_service_scoring
 from renalflow.jobs.ledger import run_date_range
@@ -48,7 +50,9 @@ def test_the_static_job(spark, small_tables, target):
     run = run_job(spark, small_tables, target, "static", TODAY, at("23:00"))
     weights = "weight_post_dialysis", "weight_pre_dialysis", "delta_weight"
     assert_rows(
-        run.selected.select("hdid", "gender", "age", "height", *weights, "hgb", "creat", "arbs_c09ca"),
+        run.selected.select(
+            "hdid", "gender", "age", "height", *weights, "hgb", "creat", "arbs_c09ca"
+        ),
         [
             (102, 0, 74, 1.7, 61.6, 64.0, 2.4, 11.0, 8.0, 1),
             (103, 1, 63, 1.77, None, 55.0, None, 9.0, None, 0),
@@ -61,7 +65,9 @@ def test_the_static_job(spark, small_tables, target):
         [[item[name] for name in shown] for item in published(target, "static")],
         [
             (chart, "2024-03-02 07:00:00", "", gender, lost, "N/A")
-            for chart, gender, lost in [("C1", 0, 2.4), ("C2", 1, 0.0), ("C4", 0, 2.0), ("C4", 0, 2.5)]
+            for chart, gender, lost in [
+                ("C1", 0, 2.4), ("C2", 1, 0.0), ("C4", 0, 2.0), ("C4", 0, 2.5)
+            ]
         ],
     )
     assert_rows(run.record().select(*COUNTS), [("written", 4, 0, 0)])
@@ -71,7 +77,9 @@ def test_the_static_job(spark, small_tables, target):
 def test_the_monitor_job(spark, small_tables, target):
     run = run_job(spark, small_tables, target, "monitor", TODAY, at("14:00"), monitor_scorer)
     assert_rows(
-        run.selected.select("hdid", "transfer_time", "bps", "bpd", "hr", "target_sodium", "total_uf"),
+        run.selected.select(
+            "hdid", "transfer_time", "bps", "bpd", "hr", "target_sodium", "total_uf"
+        ),
         [
             (102, at("13:04"), 150, 81, None, 140.0, 1250.0),
             (102, at("13:03"), 142, 82, 73.0, 140.0, 1250.0),
@@ -113,7 +121,9 @@ def test_the_cohort_job_appends_after_earlier_rows(spark, tmp_path, target):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_an_empty_run_sends_nothing_and_writes_only_its_record(spark, small_tables, tmp_path, target, job):
+def test_an_empty_run_sends_nothing_and_writes_only_its_record(
+    spark, small_tables, tmp_path, target, job
+):
     service = counting(STAND_INS[job], tmp_path / "calls")
     run = run_job(spark, small_tables, target, job, date(2020, 1, 1), at("01:00"), service)
     assert (tmp_path / "calls").read_text() == ""
@@ -126,7 +136,11 @@ def test_an_empty_run_sends_nothing_and_writes_only_its_record(spark, small_tabl
     [
         (Reply(500, json.dumps([answer("P2")])), "http_error", "HTTP 500"),
         (Reply(200, "[{"), "unreadable", None),
-        (Reply(200, json.dumps([answer("P2"), answer("P6", threshold={})])), "refused", "missing_index"),
+        (
+            Reply(200, json.dumps([answer("P2"), answer("P6", threshold={})])),
+            "refused",
+            "missing_index",
+        ),
     ],
 )
 def test_nothing_is_stored_from_a_bad_reply(spark, small_tables, target, reply, outcome, error):
@@ -137,7 +151,9 @@ def test_nothing_is_stored_from_a_bad_reply(spark, small_tables, target, reply,
 
 
 @pytest.mark.parametrize("step", [1, 3, 4, 5])
-def test_a_stopped_run_resumes_without_calling_or_storing_twice(spark, small_tables, tmp_path, target, step):
+def test_a_stopped_run_resumes_without_calling_or_storing_twice(
+    spark, small_tables, tmp_path, target, step
+):
     service = counting(cohort_scorer, tmp_path / "calls")
     arguments = spark, small_tables, target, "cohort", TODAY, at("01:00"), service, ONE_BY_ONE
     with stop_at(Folder, "publish", step):
@@ -155,16 +171,32 @@ def test_only_failed_requests_are_sent_again(spark, small_tables, tmp_path, targ
     assert_rows(run.record().select(*COUNTS), [("partly_failed", 3, 3, 8)])
     outbox, working = Outbox(spark, target, "cohort"), counting(cohort_scorer, tmp_path / "calls")
     for run_id, service in [("still_down", failing), ("back", working), ("once_more", working)]:
-        outbox.resend_failed(run_id, service, following_night())
+        outbox.resend_failed(run_id, service)
     assert len((tmp_path / "calls").read_text().split()) == 1
-    assert_rows(outbox.predictions.read().groupBy("patientid").count(), [("P2", 4), ("P6", 8)])
+    stored = outbox.predictions.read().groupBy("patientid", "predictiondate").count()
+    assert_rows(stored, [("P2", at("01:00"), 4), ("P6", at("01:00"), 8)])
+
+
+def test_a_worker_lost_during_the_calls_doubles_nothing(spark, small_tables, tmp_path, target):
+    def dying(request):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return cohort_scorer(request)
+
+    service = counting(dying, tmp_path / "calls")
+    run = run_job(spark, small_tables, target, "cohort", TODAY, at("01:00"), service)
+    first, second = (tmp_path / "calls").read_text().split()
+    assert first == second
+    assert run.predictions().count() == 12
 
 
 def test_the_cycle_uploads_before_it_scores(spark, small_tables, tmp_path, target):
     services = {job: counting(service, tmp_path / "calls") for job, service in STAND_INS.items()}
     records = run_cycle(spark, small_tables, target, TODAY, at("14:00"), services)
     assert (tmp_path / "calls").read_text().startswith("static")
-    expected = [("static", "sent", 4, 4, 0), ("monitor", "sent", 6, 6, 12), ("cohort", "sent", 3, 3, 12)]
+    expected = [
+        ("static", "sent", 4, 4, 0), ("monitor", "sent", 6, 6, 12), ("cohort", "sent", 3, 3, 12)
+    ]
     assert_rows(records.select("job", *COUNTS), expected)
 
 
@@ -190,7 +222,9 @@ def test_the_ledger_finishes_open_runs_and_repeats_none(spark, small_tables, tar
     with stop_at(Folder, "publish", step):
         run_date_range(spark, small_tables, target, TODAY, after, ["cohort"])
     ledger = run_date_range(spark, small_tables, target, YESTERDAY, later, ["cohort"])
-    expected = [(YESTERDAY, 0, "empty"), (TODAY, 3, "sent"), (after, 4, "sent"), (later, 0, "empty")]
+    expected = [
+        (YESTERDAY, 0, "empty"), (TODAY, 3, "sent"), (after, 4, "sent"), (later, 0, "empty")
+    ]
     assert_rows(ledger.drop("job"), expected)
     assert sorted(published(target, "cohort")) == ["P2", "P6", "P6"]
     assert sorted(published(target, "cohort", after)) == ["P1", "P1", "P2", "P4"]

@@ -3,11 +3,13 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import renalflow
 from renalflow.definitions import definition_of
+from renalflow.operators.ordered import GROUP_LIMIT_SETTING
 from tests.comparison import assert_matches_sql
 
 
@@ -25,18 +27,33 @@ def defined_queries() -> list:
     ]
 
 
-each_query = pytest.mark.parametrize("query", defined_queries(), ids=lambda query: query.__name__)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, messy_tables):
+    """The selected comparisons, run a few at a time because each leaves most cores idle.
 
+    On the messy tables even small groups count as hot, so that they are cut into blocks.
+    """
+    cutting = spark.newSession()
+    cutting.conf.set(GROUP_LIMIT_SETTING, "16")
+    setups = {"sample": (spark, sample_tables), "messy": (cutting, messy_tables)}
 
-def test_the_definitions_are_found():
-    assert len(defined_queries()) > 50
+    def compare(query, tables):
+        session, folder = setups[tables]
+        assert_matches_sql(query(session, folder), folder, definition_of(query))
+
+    selected = [
+        item for item in request.session.items if item.function is test_query_equals_its_sql
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_the_sample_tables(spark, sample_tables, query):
-    assert_matches_sql(query(spark, sample_tables), sample_tables, definition_of(query))
+def test_the_definitions_are_found():
+    assert len(defined_queries()) > 50
 
 
-@each_query
-def test_on_messy_tables_with_hot_groups_cut(spark, messy_tables, small_blocks, query):
-    assert_matches_sql(query(spark, messy_tables), messy_tables, definition_of(query))
+@pytest.mark.parametrize("query", defined_queries(), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_query_equals_its_sql(request, comparisons, query, tables):
+    comparisons[request.node.name].result()

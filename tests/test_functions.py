@@ -129,7 +129,11 @@ def test_periods_include_their_start_but_not_their_end(check):
         at("02:45", skipped_hour): at("02:30", skipped_hour),
     }
     check("timestamp_ntz", lambda moment: times.period_start(moment, 30), cases)
-    check("date", lambda day: times.at_time(day, time(2, 30)), {skipped_hour: at("02:30", skipped_hour)})
+    check(
+        "date",
+        lambda day: times.at_time(day, time(2, 30)),
+        {skipped_hour: at("02:30", skipped_hour)},
+    )
 
 
 def test_days_are_selected_from_midnight_to_midnight(check):
@@ -188,6 +192,8 @@ def test_settings_come_from_a_file_and_are_checked(tmp_path):
     file = tmp_path / "settings.json"
     file.write_text('{"readings_per_tag": 5, "unit_rules": {}}')
     assert (Settings.load(file).readings_per_tag, Settings.load(file).zone) == (5, DEFAULTS.zone)
-    for text in ('{"reading_count": 5}', '{"request_size": 0}', '{"unit_rules": {"A": {"x": "/0"}}}'):
+    for text in (
+        '{"reading_count": 5}', '{"request_size": 0}', '{"unit_rules": {"A": {"x": "/0"}}}'
+    ):
         with pytest.raises(ValueError):
             Settings.from_json(text)

@@ -76,7 +76,9 @@ def test_each_group_gets_its_own_least_squares_fit(frame, target):
     rng = np.random.default_rng(0)
     x, missing = rng.normal(140, 3, (400, 2)), rng.random((400, 2)) < 0.2
     label = np.repeat([1, -2], 200) * x[:, 0] + 0.5 * x[:, 1] + rng.normal(size=400)
-    content = [(n, "ab"[n // 200], *np.where(missing[n], None, x[n]), 7, label[n]) for n in range(400)]
+    content = [
+        (n, "ab"[n // 200], *np.where(missing[n], None, x[n]), 7, label[n]) for n in range(400)
+    ]
     examples = frame("n int, model string, u double, v double, same int, label double", *content)
     fitted = linear.fit_and_estimate(examples, examples, ["u", "v", "same"], target, ridge=0)
     estimates = fitted.orderBy("n").toPandas()["estimate"].to_numpy()
@@ -134,14 +136,19 @@ def test_the_systolic_forecast(spark, tables, sample_tables, small_blocks):
 def test_the_systolic_model_learns_nothing_from_later_days(spark, sample_tables, tmp_path):
     later = {"systolic": "IF(hddate >= '2024-02-28', systolic * 2, systolic)"}
     weights = []
-    for number, source in enumerate([sample_tables, altered(spark, sample_tables, machine_readings=later)]):
+    for number, source in enumerate(
+        [sample_tables, altered(spark, sample_tables, machine_readings=later)]
+    ):
         forecasts.systolic_forecast_model(spark, source, f"{tmp_path}/{number}", date(2024, 2, 28))
-        weights.append(linear.model_table(spark, f"{tmp_path}/{number}/systolic_model").read().first().weights)
+        weights.append(
+            linear.model_table(spark, f"{tmp_path}/{number}/systolic_model").read().first().weights
+        )
     assert weights[0] == pytest.approx(weights[1], abs=1e-6)
 
 
 def test_the_cohort_fallback(spark, tables, sample_tables):
-    result, expected = forecasts.cohort_fallback_model(spark, tables), run_sql(tables, LATER_ANSWERS)
+    result = forecasts.cohort_fallback_model(spark, tables)
+    expected = run_sql(tables, LATER_ANSWERS)
     assert_rows(result.drop("estimate"), expected.select([0, 1, 2]))
     scores, expected = result.toPandas(), expected.to_pandas()
     assert scores.estimate.between(0, 1).all()
@@ -166,7 +173,8 @@ def test_the_lab_models(spark, tables):
     wide = result.toPandas().pivot(index="patientid", columns="lab")
     assert wide.filled.equals(wide.measured.fillna(wide.estimate))
     for lab, actual in wide.measured.items():
-        known, estimates, others = actual.notna(), wide.estimate[lab], wide.measured.drop(columns=lab)
+        known, estimates = actual.notna(), wide.estimate[lab]
+        others = wide.measured.drop(columns=lab)
         if not known.any():
             assert estimates.isna().all()
             continue
@@ -180,7 +188,8 @@ def test_the_lab_models(spark, tables):
 
 def test_the_recalibration_is_the_best_rising_map(spark, tables):
     counted = f"""
-        SELECT floor(probability * 1024)::INT AS level, count(*) AS n, count(*) FILTER (event) AS events
+        SELECT floor(probability * 1024)::INT AS level, count(*) AS n,
+               count(*) FILTER (event) AS events
         FROM ({definition_of(hypotension_outcomes)}) WHERE probability BETWEEN 0 AND 1
         GROUP BY level ORDER BY level"""
     levels = run_sql(tables, counted).to_pandas()

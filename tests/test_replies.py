@@ -27,7 +27,10 @@ MAPS = '"predict":{"0":1},"probability":{"0":0.1},"threshold":{"0":5e-1}'
 ODD_BODIES = [
     *(None, "", " ", "null", " [ ] ", "{}", "3", '"[]"', "<html>", "[1]", "[null]", "[[]]", "[{}]"),
     *(f"[{GOOD}]{rest}" for rest in ("", "\n", " x", "]", ",[]", ',["end"]]', ',"end')),
-    *(f"[{GOOD}{rest}" for rest in ("", ",]", ",NaN]", ",01]", ",'a']", ',"a\nb"]', ",null]", ",7]")),
+    *(
+        f"[{GOOD}{rest}"
+        for rest in ("", ",]", ",NaN]", ",01]", ",'a']", ',"a\nb"]', ",null]", ",7]")
+    ),
     f"[{GOOD},{GOOD}]",
     json.dumps([GOOD]),
     json.dumps([answer("A") | answer("") | answer('病 "\\\U0001f600')], indent=2),
@@ -39,7 +42,10 @@ ODD_BODIES = [
         for maps in (
             *({"model": model} for model in (None, {}, [], "x", {"0": None}, {"0": 5}, {"1": "b"})),
             *({"predict": scores} for scores in (None, {}, [1], 1, {"0": 1, "9": "word"})),
-            *({"probability": {"0": v}} for v in (None, True, [1], {}, "", "NaN", " 1", "0.25", "1e-3")),
+            *(
+                {"probability": {"0": v}}
+                for v in (None, True, [1], {}, "", "NaN", " 1", "0.25", "1e-3")
+            ),
             *({"threshold": {"0": v}} for v in (1e-7, -2, 3e38, 4e38, 10**30, 1e-60, "1e39")),
             {"model": {}, "predict": None},
             {"model": {}, "predict": 3},
@@ -65,7 +71,9 @@ def reply_rows(bodies: list, first_id: int = 0) -> list[dict]:
 @pytest.fixture(scope="module", params=["odd_replies", "messy_tables", "sample_tables"])
 def tables(request, tmp_path_factory) -> str:
     if request.param == "odd_replies":
-        return write_ward(tmp_path_factory.mktemp("odd"), {"service_replies": reply_rows(ODD_BODIES)})
+        return write_ward(
+            tmp_path_factory.mktemp("odd"), {"service_replies": reply_rows(ODD_BODIES)}
+        )
     return request.getfixturevalue(request.param)
 
 
@@ -196,7 +204,9 @@ def test_every_call_gets_an_outcome(spark, tables):
             return "accepted", 0
         if reply["value"] in (None, []):
             return "empty", 0
-        return ("answered", len(reply["value"])) if isinstance(reply["value"], list) else ("unreadable", 0)
+        if isinstance(reply["value"], list):
+            return "answered", len(reply["value"])
+        return "unreadable", 0
 
     expected = [(r["id"], r["job"], r["received_at"], *outcome(r)) for r in recorded(tables)]
     assert_rows(reply_import.reply_outcome_log(spark, tables), expected)

@@ -62,13 +62,17 @@ def test_requests_are_bounded_nearly_full_and_lose_nothing(spark):
 def test_cohort_requests_hold_every_session_once(spark, request, tables):
     source = request.getfixturevalue(tables)
     written = cohort_request_batches(spark, source).collect()
-    assert_rows([row[:2] for row in written], active_cohort(spark, source).select("day", "patientid"))
+    assert_rows(
+        [row[:2] for row in written], active_cohort(spark, source).select("day", "patientid")
+    )
     sizes = Counter((row.request_id, row.day) for row in written)
     assert len(sizes) == len({row.request_id for row in written}) and max(sizes.values()) <= 50
     places = [(request_id, n) for (request_id, _), size in sizes.items() for n in range(size)]
     assert_rows([row[2:] for row in written], places)
     requests_per_day = Counter(day for _, day in sizes)
-    assert all(requests_per_day[day] <= 1 + n / 20 for day, n in Counter(r.day for r in written).items())
+    assert all(
+        requests_per_day[day] <= 1 + n / 20 for day, n in Counter(r.day for r in written).items()
+    )
 
 
 def test_a_failing_call_stops_no_other_and_leaks_no_message(frame):
@@ -77,7 +81,9 @@ def test_a_failing_call_stops_no_other_and_leaks_no_message(frame):
             raise TimeoutError(f"no answer for {request.body}")
         return Reply(201, request.body.upper())
 
-    requests = frame("request_id string, day date, body string", ("bad", TODAY, "p1"), ("ok", TODAY, "p2"))
+    requests = frame(
+        "request_id string, day date, body string", ("bad", TODAY, "p1"), ("ok", TODAY, "p2")
+    )
     assert_rows(
         call_service(requests.coalesce(1), service),
         [("bad", TODAY, None, None, "TimeoutError"), ("ok", TODAY, 201, "P2", None)],
@@ -92,7 +98,9 @@ def test_the_http_client_posts_json_and_reports_any_status(monkeypatch, status):
         posted.append(post)
         headers = Message()
         headers["Location"] = "http://elsewhere.invalid/"
-        response = urllib.response.addinfourl(io.BytesIO("答".encode()), headers, post.full_url, status)
+        response = urllib.response.addinfourl(
+            io.BytesIO("答".encode()), headers, post.full_url, status
+        )
         response.msg = ""
         return response
 

@@ -22,8 +22,12 @@ def test_a_load_is_faithful_and_replaces_the_one_before(spark, small_tables, mes
     copy = loading.LoadedSource(spark, target)
     for name in WARD_SCHEMAS:
         assert_rows(copy.read(name), read_table(spark, messy_tables, name))
-    assert all(f"day={TODAY}" in file for file in copy.read("machine_readings", [TODAY]).inputFiles())
-    assert_rows(monitor_features(spark, copy, [TODAY]), monitor_features(spark, messy_tables, [TODAY]))
+    assert all(
+        f"day={TODAY}" in file for file in copy.read("machine_readings", [TODAY]).inputFiles()
+    )
+    assert_rows(
+        monitor_features(spark, copy, [TODAY]), monitor_features(spark, messy_tables, [TODAY])
+    )
 
 
 def test_a_load_names_bad_columns_and_writes_nothing(spark, small_tables, tmp_path, target):
@@ -47,7 +51,9 @@ def test_validation_puts_every_row_on_one_side(spark, messy_tables, target):
         both = passed.union(quarantine).drop("broken_rules", "verdict")
         assert_rows(both, read_table(spark, messy_tables, name))
         assert passed.where("hddate IS NULL").isEmpty()
-        assert quarantine.where("array_contains(broken_rules, 'no_time') != isnull(hddate)").isEmpty()
+        assert quarantine.where(
+            "array_contains(broken_rules, 'no_time') != isnull(hddate)"
+        ).isEmpty()
 
 
 def test_validation_reports_zeros_for_empty_tables(spark, empty_tables):
@@ -62,7 +68,9 @@ def test_validation_reports_zeros_for_empty_tables(spark, empty_tables):
         (feature_tables.monitor_features_backfill, "date(transfer_time)"),
     ],
 )
-def test_a_backfill_replaces_only_its_days(spark, messy_tables, empty_tables, target, backfill, day):
+def test_a_backfill_replaces_only_its_days(
+    spark, messy_tables, empty_tables, target, backfill, day
+):
     table = backfill(spark, messy_tables, target)
     whole, others = table.toArrow(), table.where(f"{day} != '{TODAY}'").toArrow()
     assert 0 < len(others) < len(whole)
@@ -79,8 +87,12 @@ def test_backfilled_labs_come_from_before_the_day(spark, tmp_path):
 
 def test_lab_deliveries_merge_in_any_order_and_any_number(spark, messy_tables, target):
     labs = read_table(spark, messy_tables, "lab_results")
-    for condition in ["examdate >= '2024-02-29'", "examdate IS NULL", "examdate < '2024-03-01'", "false"]:
-        merged = feature_tables.update_last_labs(spark, {"lab_results": labs.where(condition)}, target)
+    for condition in [
+        "examdate >= '2024-02-29'", "examdate IS NULL", "examdate < '2024-03-01'", "false"
+    ]:
+        merged = feature_tables.update_last_labs(
+            spark, {"lab_results": labs.where(condition)}, target
+        )
     at_once = one_row_per_test(newest_results(labs), "patientid").where("lab_value IS NOT NULL")
     assert_rows(merged, at_once)
 
@@ -95,8 +107,12 @@ def test_merging_the_same_readings_again_changes_nothing(spark, messy_tables, ta
 
 def test_compaction_keeps_the_originals_of_unreadable_rows(spark, frame, target):
     texts = ["0,25", "0,25", " 0.5", " 0.5", None]
-    content = rows("id probability predictiondate", *((n, t, at("01:00")) for n, t in enumerate(texts)))
-    typed = predictions_compaction(spark, {"predictions": frame(SCHEMAS["predictions"], *content)}, target)
+    content = rows(
+        "id probability predictiondate", *((n, t, at("01:00")) for n, t in enumerate(texts))
+    )
+    typed = predictions_compaction(
+        spark, {"predictions": frame(SCHEMAS["predictions"], *content)}, target
+    )
     expected = [(0, 0.25, 2, False), (2, None, 2, True), (4, None, 1, False)]
     assert_rows(typed.select("id", "probability", "copies", "unreadable"), expected)
     assert all(f"day={TODAY}" in file for file in typed.inputFiles())

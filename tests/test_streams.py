@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 from renalflow.definitions import definition_of
-from renalflow.functions.times import timestamp_literal
 from renalflow.jobs.outbox import Outbox
 from renalflow.service.calls import Reply
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
@@ -79,7 +78,9 @@ def test_a_delivery_replayed_after_all_its_writes_counts_once(spark, small_table
 
 def test_the_monitor_scores_only_tags_that_got_a_newer_reading(spark, tmp_path, target):
     source = write_ward(tmp_path / "source", small_ward())
-    for reading in [None, (20, "T1", "M", at("12:00"), "1", 99), (21, "T4", "M", at("09:00"), "1", 99)]:
+    for reading in [
+        None, (20, "T1", "M", at("12:00"), "1", 99), (21, "T4", "M", at("09:00"), "1", 99)
+    ]:
         if reading:
             deliver(source, "machine_readings", rows(READING, reading))
         monitored(spark, source, target, ONE_BY_ONE)
@@ -96,14 +97,16 @@ def test_answers_out_of_turn_are_refused_and_can_be_asked_for_again(spark, small
     assert monitor.run_score_once_stream(spark, small_tables, target, backwards).isEmpty()
     outbox = monitor.score_once_outbox(spark, target)
     assert_rows(outbox.statuses.read().select("outcome", "error"), [("refused", "out_of_turn")])
-    outbox.resend_failed("again", hypotension_scorer, timestamp_literal(at("15:00")))
+    outbox.resend_failed("again", hypotension_scorer)
     scored = outbox.predictions.read().select("reading_id", "hdid")
     assert_rows(scored, [(1, 102), (2, 102), (3, 102), (6, 102), (8, 105)])
 
 
 def test_a_late_reading_joins_two_runs_across_midnight(spark, tmp_path, target):
     moments = [at("23:15", YESTERDAY), at("23:45", YESTERDAY), at("00:45"), at("01:15:00.000001")]
-    readings = rows(READING, *((n, "T", "M", moment, "1", None) for n, moment in enumerate(moments)))
+    readings = rows(
+        READING, *((n, "T", "M", moment, "1", None) for n, moment in enumerate(moments))
+    )
     source = write_ward(tmp_path / "source", {"machine_readings": readings})
     assert trends.stream_machine_runs(spark, source, target).count() == 3
     deliver(source, "machine_readings", rows(READING, (9, "T", "M", at("00:15"), "1", None)))
@@ -126,7 +129,9 @@ def test_a_late_record_corrects_a_stored_reading(spark, tmp_path, target):
 
 def test_ingest_stores_each_message_once_and_quarantines_the_rest(spark, tmp_path, target):
     messages = arrow_table(SCHEMAS["machine_readings"], messy_ward(seed=3)["machine_readings"])
-    lines = [json.dumps(row, default=lambda moment: moment.isoformat()) for row in messages.to_pylist()]
+    lines = [
+        json.dumps(row, default=lambda moment: moment.isoformat()) for row in messages.to_pylist()
+    ]
     # Made up for the test: a cut line, a line of the wrong type and a message without an id.
     broken = ['{"id": 1, "nfc', '{"id": 2, "systolic": "high"}', '{"nfcno": "T"}']
     inbox = tmp_path / "inbox"
@@ -159,10 +164,14 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, tar
             time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(latest.stream_latest_readings, spark, source, target, Schedule("1 second"))
+        running = pool.submit(
+            latest.stream_latest_readings, spark, source, target, Schedule("1 second")
+        )
         try:
             wait_for(0)
-            deliver(source, "machine_readings", rows(READING, (20, "T9", "M", at("12:00"), "1", 99)))
+            deliver(
+                source, "machine_readings", rows(READING, (20, "T9", "M", at("12:00"), "1", 99))
+            )
             wait_for(1)
             assert not running.done()
         finally:

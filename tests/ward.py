@@ -164,12 +164,18 @@ def messy_ward(seed: int) -> dict[str, list[dict]]:
     patients = ["0"] * 8 + ["", " 1", "é", "～", "\U0001f600", 'a"b\\', *map(str, range(1, 11))]
     charts = ["WALKIN"] * 10 + ["", "1", "2", "病\n歷", *(f"K{n}" for n in range(16))]
     tags = ["00"] * 7 + ["", "t1", *(f"T{n}" for n in range(12))]
-    machines = ["NIKKISO-1", "nikkiso-2", " NIKKISO", "X-NIKKISO", "ORTENZA-1", "Velmara_1", "", "7"]
+    machines = [
+        "NIKKISO-1", "nikkiso-2", " NIKKISO", "X-NIKKISO", "ORTENZA-1", "Velmara_1", "", "7"
+    ]
     doses = ["140", "Na 137.5", ".", "1.2.3", "", "-3", "1 2", "１４０", "9" * 45, "9" * 400, "a. 5"]
-    scores = ["0", "1", "0.5", ".35", "0.15", "9E-05", "0,5", " 0.5", "0.5\n", "NaN", "", "1.5", "-1"]
+    scores = [
+        "0", "1", "0.5", ".35", "0.15", "9E-05", "0,5", " 0.5", "0.5\n", "NaN", "", "1.5", "-1"
+    ]
     pressures = [None, 0, -1, 60, 89, 90, 96, 120, 150, 170, 300]
     fees = ["F1", "F2", "F3", "F4", "F5", "F6", "f1", ""]
-    codes = ["C09CA", "C07AG", "C08CA", "A10AB", "c03ca", " C01DA ", "C09CA01", "\tC07AG", "B01", ""]
+    codes = [
+        "C09CA", "C07AG", "C08CA", "A10AB", "c03ca", " C01DA ", "C09CA01", "\tC07AG", "B01", ""
+    ]
 
     def amounts(low: float, high: float) -> list[float]:
         return [NAN, INF, -INF, 0.0, *(round(rng.uniform(low, high), 2) for _ in range(30))]
@@ -177,7 +183,10 @@ def messy_ward(seed: int) -> dict[str, list[dict]]:
     def table(name: str, count: int, other: Sequence = (), **choices: Sequence) -> list[dict]:
         columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
         made = [
-            {c: None if rng.random() < 0.06 else rng.choice(choices.get(c, other or [0])) for c in columns}
+            {
+                c: None if rng.random() < 0.06 else rng.choice(choices.get(c, other or [0]))
+                for c in columns
+            }
             for _ in range(count)
         ]
         for number, row in zip(rng.sample(range(count), count), made):
@@ -186,7 +195,9 @@ def messy_ward(seed: int) -> dict[str, list[dict]]:
             if "predictiondate" in row:
                 row["predictiondate"] = rng.choice(times)
         if name == "predictions":
-            made += [row | {"id": count + n} for n, row in enumerate(rng.choices(made, k=count // 8))]
+            made += [
+                row | {"id": count + n} for n, row in enumerate(rng.choices(made, k=count // 8))
+            ]
         elif name == "machine_readings" or "id" not in columns:
             made += rng.choices(made, k=count // 8)
         return made
