@@ -65,19 +65,21 @@ def number_text(number: ColumnOrName) -> Column:
     reads back equal: 1.0 is '1' and 0.1 is '0.10000000149011612'.
     """
     value = finite(as_column(number).cast("float").cast("double"))
-    shortest = F.java_method(F.lit(_SHORTEST_PRINTER), F.lit("toString"), F.abs(value), F.lit(True))
-    plain = F.transform(F.array(shortest), _without_exponent)[0]
-    return F.when(value >= 0, plain).when(value < 0, F.concat(F.lit("-"), plain))
+    shortest = F.java_method(F.lit(_SHORTEST_PRINTER), F.lit("toString"), value, F.lit(True))
+    return F.when(value.isNotNull(), F.transform(F.array(shortest), _without_exponent)[0])
 
 
 def _without_exponent(text: Column) -> Column:
-    """Unsigned number text with the point moved into place: '1.25E-4' becomes '0.000125'."""
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
+    """Number text with the point moved into place: '1.25E-4' becomes '0.000125'."""
+    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
     point = F.substring_index(text, "E", -1).try_cast("int") + 1
+    unsigned = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+    )
     return (
         F.when(text.endswith(".0"), F.substring_index(text, ".", 1))
         .when(~text.contains("E"), text)
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
-        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+        .otherwise(F.concat(F.regexp_extract(text, "^-?", 0), unsigned))
     )

@@ -44,7 +44,7 @@ def running(
     folded = {name: fold(value) for name, (fold, value) in folds.items()}
 
     cuts = _choose_cuts(rows, keys, order)
-    rows = rows.distinct() if distinct else rows
+    rows = _without_copies(rows, keys, cuts) if distinct else rows
     if cuts is None:
         return rows.withColumns(_over(folded, _so_far(keys, order)))
 
@@ -78,7 +78,7 @@ def with_predecessors(
     lags = {f"before_{n}": F.lag(value, n) for n in steps}
 
     cuts = _choose_cuts(rows, keys, order)
-    rows = rows.distinct() if distinct else rows
+    rows = _without_copies(rows, keys, cuts) if distinct else rows
     if cuts is None:
         return rows.withColumns(_over(lags, _in_order(keys, order)))
 
@@ -187,6 +187,11 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _Cuts(keys, order, F.sort_array(constant), count)
 
 
+def _without_copies(rows: DataFrame, keys: Sequence[str], cuts: _Cuts | None) -> DataFrame:
+    """If no group is hot even with its copies, the window's own shuffle serves to find them."""
+    return (rows.repartition(*keys) if cuts is None else rows).distinct()
+
+
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.struct(*keys).alias("group"), *order)
 

@@ -25,6 +25,7 @@ from renalflow.functions.json_values import (
     json_string,
 )
 from renalflow.functions.numbers import finite, number_text
+from renalflow.service.usual_replies import usual_predictions
 
 
 class Dialect(NamedTuple):
@@ -41,6 +42,8 @@ EXACT = Dialect(any_case=False, quoted_numbers=False)
 MAP_NAMES = ("model", "predict", "probability", "threshold")
 SCORES = ("result", "probability", "threshold")
 
+_SUCCEEDED = "http_status BETWEEN 200 AND 299"
+
 PREDICTIONS_TYPE = (
     "array<struct<element_no int, subject string, model_index string, category string, "
     "result double, probability double, threshold double, problem string>>"
@@ -54,25 +57,20 @@ def with_outcome(replies: DataFrame, is_receipt: Column | None = None) -> DataFr
     `is_receipt` says that the body does not matter), 'empty', 'answered' and 'unreadable'.
     """
     is_receipt = F.lit(False) if is_receipt is None else is_receipt
-    unread = (
-        F.when(F.expr("http_status IS NULL"), "no_answer")
-        .when(F.expr("http_status NOT BETWEEN 200 AND 299"), "http_error")
-        .when(is_receipt, "accepted")
-    )
-    size = F.array_size("elements")
-    outcome = unread.when(size == 0, "empty").when(size > 0, "answered").otherwise("unreadable")
-    parsed = replies.withColumn("elements", F.when(unread.isNull(), json_array("body")))
-    return parsed.withColumn("outcome", outcome)
+    return _with_outcome(replies, F.when(is_receipt, "accepted"))
 
 
 def with_predictions(replies: DataFrame, dialect: Dialect) -> DataFrame:
     """Add `outcome`, the array of all `predictions` that can be made out, and the first `fault`.
 
     A prediction's own `problem` is 'missing' if one of its scores is absent, or 'not_number'.
+    Only replies that are not of the usual form are taken apart level by level.
     """
-    answers, verdicts = _expressions(replies.sparkSession.sparkContext, dialect)
-    answered = with_outcome(replies).withColumn("answers", answers)
-    return answered.withColumns(verdicts).drop("elements", "answers")
+    usual, answers, verdicts = _expressions(replies.sparkSession.sparkContext, dialect)
+    settled = F.when(F.isnotnull("usual"), "answered")
+    answered = _with_outcome(replies.withColumn("usual", usual), settled)
+    judged = answered.withColumn("answers", answers).withColumns(verdicts)
+    return judged.drop("usual", "elements", "answers")
 
 
 def all_or_nothing(judged: DataFrame) -> DataFrame:
@@ -98,14 +96,31 @@ def scores_as_text(predictions: DataFrame) -> DataFrame:
     return texts.withColumns(scores).drop("_texts")
 
 
+def _with_outcome(replies: DataFrame, settled: Column) -> DataFrame:
+    """A successful reply is parsed unless `settled` already gives its outcome."""
+    unread = (
+        F.when(F.expr("http_status IS NULL"), "no_answer")
+        .when(~F.expr(_SUCCEEDED), "http_error")
+        .otherwise(settled)
+    )
+    size = F.array_size("elements")
+    read = F.when(size == 0, "empty").when(size > 0, "answered").otherwise("unreadable")
+    parsed = replies.withColumn("elements", F.when(unread.isNull(), json_array("body")))
+    return parsed.withColumn("outcome", F.coalesce(unread, read))
+
+
 @lru_cache(maxsize=4)
-def _expressions(context: SparkContext, dialect: Dialect) -> tuple[Column, dict[str, Column]]:
-    """The parser takes a second to spell out, so a stream keeps it for as long as its `context`."""
-    predictions = F.flatten(F.transform("answers", lambda answer: _predictions(answer, dialect)))
+def _expressions(context: SparkContext, dialect: Dialect) -> tuple[Column, Column, dict]:
+    """The parser takes a second to spell out, so it is kept for as long as its `context` lives."""
+    found = F.flatten(F.transform("answers", lambda answer: _predictions(answer, dialect)))
     faults = F.array_compact(F.transform("answers", lambda answer: _fault(answer, dialect)))
     has_stray = F.exists("elements", lambda element: element.isNull() | ~element.startswith("{"))
-    fault = F.when(has_stray, "not_an_object").otherwise(F.get(faults, 0))
-    return _answers(F.col("elements"), dialect), {"predictions": predictions, "fault": fault}
+    verdicts = {
+        "predictions": F.coalesce("usual", found),
+        "fault": F.when(has_stray, "not_an_object").otherwise(F.get(faults, 0)),
+    }
+    usual = F.when(F.expr(_SUCCEEDED), usual_predictions(F.col("body")))
+    return usual, _answers(F.col("elements"), dialect), verdicts
 
 
 def _answers(elements: Column, dialect: Dialect) -> Column:

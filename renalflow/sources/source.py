@@ -6,6 +6,7 @@ from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from renalflow.functions.times import on_days
@@ -61,9 +62,9 @@ class ParquetSource(Source):
 
     def read(self, name: str, days: Days = None) -> DataFrame:
         rows = super().read(name, days)
-        if "day" not in rows.columns:
-            return rows
-        return (rows if days is None else rows.where(rows["day"].isin(*days))).drop("day")
+        if "day" in rows.columns:
+            return (rows if days is None else rows.where(rows["day"].isin(*days))).drop("day")
+        return _within_own_ids(rows) if days and name == "machine_readings" else rows
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         reader = self._spark.readStream.schema(SCHEMAS[name])
@@ -92,6 +93,16 @@ class FrameSource(Source):
         return self._frames[name]
 
 
+def _within_own_ids(rows: DataFrame) -> DataFrame:
+    """The same rows, with a condition by which Parquet can skip the other days' row groups.
+
+    Spark skips none by a zone-less timestamp, but does by a number. Ids rise with arrival, so a
+    scan of two columns for their range spares reading all columns of most of the table.
+    """
+    low, high = rows.select(F.min("id"), F.max("id")).first()
+    return rows.where(F.col("id").between(low, high) | F.col("id").isNull())
+
+
 SourceLike = Source | Mapping[str, DataFrame] | str | PathLike
 
 

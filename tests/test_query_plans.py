@@ -16,7 +16,7 @@ from renalflow.service.payloads import pack_requests
 from renalflow.service.replies import LENIENT, all_or_nothing, unpivot_predictions, with_predictions
 from renalflow.sources.source import read_table
 from tests.comparison import assert_rows
-from tests.ward import TODAY
+from tests.ward import TODAY, YESTERDAY, at, deliver, rows
 
 ROWS = 300_000
 
@@ -77,6 +77,17 @@ def test_the_cohort_reads_only_its_own_columns_and_days(spark, small_tables, tmp
     assert_rows(cohort, active_cohort(spark, small_tables, [TODAY]))
 
 
+def test_a_days_readings_are_found_without_reading_most_others(spark, tmp_path):
+    first_days = [(n, at("08:00", YESTERDAY)) for n in range(900)]
+    last_day = [(n, at("08:00")) for n in range(900, 1000)]
+    for part in (first_days, last_day):
+        deliver(tmp_path, "machine_readings", rows("id hddate", *part))
+    readings = read_table(spark, tmp_path, "machine_readings", [TODAY])
+    assert len(readings.collect()) == 100
+    scan = readings._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_readings_are_cut_to_the_newest_before_the_shuffle(spark, small_tables):
     plan = plan_of(latest_readings_by_tag(spark, small_tables))
     assert plan.count("Exchange") == 1

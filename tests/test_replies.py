@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import re
 
 import numpy as np
@@ -62,6 +63,21 @@ ODD_BODIES = [
 ]
 
 
+def mutated_bodies(count: int) -> list[str]:
+    """Made up for the test: a sound reply with a few characters changed at random."""
+    rng = random.Random(0)
+    maps = {name: {"0": 0.25, "1": 10} for name in SCORE_MAPS} | {"model": {"0": "a", "1": "b"}}
+    sound = json.dumps([answer("A", **maps), answer("B")])
+    bodies = [sound, sound.replace('"1"', '"0"'), sound.replace('"0": 0.25, "1"', '"1": 0.25, "0"')]
+    for _ in range(count):
+        text = list(sound)
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(text))
+            text[place : place + rng.randint(0, 1)] = rng.choice(["", *'{}[]",: \t\x0c\\01.eEP-'])
+        bodies.append("".join(text))
+    return bodies
+
+
 def reply_rows(bodies: list, first_id: int = 0) -> list[dict]:
     replies = [(job, at("01:00"), 200, body) for body in bodies for job in ("cohort", "monitor")]
     numbered = ((number, *reply) for number, reply in enumerate(replies, first_id))
@@ -72,7 +88,9 @@ def reply_rows(bodies: list, first_id: int = 0) -> list[dict]:
 def tables(request, tmp_path_factory) -> str:
     if request.param == "odd_replies":
         return write_ward(
-            tmp_path_factory.mktemp("odd"), {"service_replies": reply_rows(ODD_BODIES)}
+            tmp_path_factory.mktemp("odd"), {
+                "service_replies": reply_rows(ODD_BODIES + mutated_bodies(1500))
+            }
         )
     return request.getfixturevalue(request.param)
 
@@ -163,8 +181,8 @@ def test_an_import_stores_whole_replies_and_records_the_rest(spark, tables, targ
     assert_rows(reply_import.import_replies(spark, tables, target, job), expected)
     log = reply_import.import_log(spark, target, job).read()
     refused = log.where("outcome = 'unreadable' OR outcome = 'refused' AND reason IS NOT NULL")
-    bad = [(reply["id"],) for reply in replies if reply not in good and reply["value"] is not None]
-    assert_rows(refused.select("reply_id"), bad)
+    read = {(reply["id"],) for reply in replies if reply["value"] is not None}
+    assert_rows(refused.select("reply_id"), read - {(reply["id"],) for reply in good})
 
 
 def test_salvage_keeps_every_usable_prediction(spark, tables, target):
