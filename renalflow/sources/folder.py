@@ -28,9 +28,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match, sorted."""
-        found = self._fs.globStatus(self._at(pattern)) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(f.getPath().toString().split("/")[-depth:]) for f in found)
+        return [_entry(found, pattern) for found in self._fs.globStatus(self._at(pattern)) or []]
+
+    def last(self, pattern: str) -> str | None:
+        """The last entry that matches, without fetching the others from the JVM."""
+        found = self._fs.globStatus(self._at(pattern))
+        return _entry(found[-1], pattern) if found else None
 
     def claim(self, entry: str) -> str:
         """Reserve an entry that does not exist yet, and return its full path."""
@@ -73,3 +76,8 @@ class Folder:
 
     def _at(self, entry: str):
         return self._hadoop_path(self.path(entry))
+
+
+def _entry(status, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(status.getPath().toString().split("/")[-depth:])

@@ -106,26 +106,28 @@ class VersionedTable:
         return f"{self._divided_by}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
     def _version(self) -> dict:
-        files = self._folder.glob("versions/*.json")
-        if not files:
+        newest = self._folder.last("versions/*.json")
+        if newest is None:
             return {"number": 0, "delivery": None, "parts": {}}
-        return json.loads(self._folder.read_text(files[-1]))
+        return json.loads(self._folder.read_text(newest))
 
     def _read(self, parts: dict[str, list[int]]) -> DataFrame:
         if not parts:
             return self._empty
         data = self._folder.path("data")
         reader = self._spark.read.schema(f"{self._schema}, write int").option("basePath", data)
-        rows = reader.parquet(*(f"{data}/write={n}/{p}" for p in parts for n in parts[p]))
+        entries = [f"{_write_folder(n)}/{part}" for part, writes in parts.items() for n in writes]
+        rows = reader.parquet(*map(self._folder.path, entries))
         if self._key and any(len(writes) > 1 for writes in parts.values()):
             newest_first = Window.partitionBy(*self._key).orderBy(F.desc("write"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.selectExpr(*self._empty.columns)
 
     def _write(self, rows: DataFrame, version: dict) -> tuple[int, dict[str, list[int]]]:
-        taken = [int(entry.rpartition("=")[2]) for entry in self._folder.glob("data/write=*")]
-        number = max([version["number"], *taken]) + 1
-        entry = f"data/write={number}"
+        # A write that was stopped has taken its number, though no version names it.
+        last_write = self._folder.last("data/write=*") or _write_folder(0)
+        number = max(version["number"], int(last_write.rpartition("=")[2])) + 1
+        entry = _write_folder(number)
         rows = rows.selectExpr(*self._empty.columns)
         if not self._divided_by:
             rows.write.parquet(self._folder.claim(entry))
@@ -148,12 +150,16 @@ class VersionedTable:
                 self._folder.discard(entry)
 
 
+def _write_folder(number: int) -> str:
+    return f"data/write={number:09d}"
+
+
 def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
+    return f"versions/{number:09d}.json"
 
 
 def _entries(version: dict) -> set[str]:
-    writes = {f"data/write={n}" for numbers in version["parts"].values() for n in numbers}
+    writes = {_write_folder(n) for numbers in version["parts"].values() for n in numbers}
     return writes | {_version_file(version["number"])}
 
 

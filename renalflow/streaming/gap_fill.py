@@ -33,8 +33,7 @@ def stream_vitals_gap_fill(
 
     def match(arrivals: DataFrame, delivery: int) -> None:
         days = days_in(arrivals)
-        patients = tables.read("hd_sessions").selectExpr("id AS hdid", "patientid").dropna()
-        charted = skew_join(arrivals.where("record IS NOT NULL"), patients, ["hdid"])
+        charted = _with_patient(arrivals.where("record IS NOT NULL"), tables.read("hd_sessions"))
         records.upsert(charted.selectExpr("*", f"{delivery}L AS delivery"), delivery)
 
         known = records.read(days).selectExpr("*", "record.hddate")
@@ -59,3 +58,10 @@ def stream_vitals_gap_fill(
     return fill_vitals(filled.read()).selectExpr(
         "id AS reading_id", "patientid", "record.id AS record_id", *VITALS
     )
+
+
+def _with_patient(records: DataFrame, sessions: DataFrame) -> DataFrame:
+    """A record's session may be of any day, so only the range of their ids narrows the search."""
+    low, high = records.select(F.min("hdid"), F.max("hdid")).first()
+    patients = sessions.where(F.col("id").between(low, high)).selectExpr("id AS hdid", "patientid")
+    return skew_join(records, patients.dropna(), ["hdid"])

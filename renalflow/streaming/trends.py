@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renalflow.functions.numbers import finite
-from renalflow.functions.times import day_of, day_ranges, period_start, seconds_between
+from renalflow.functions.times import day_ranges, period_start, seconds_between
 from renalflow.plans.readings import tagged_readings, treating
 from renalflow.plans.sessions import dated
 from renalflow.session import scratch_folder
@@ -30,8 +30,15 @@ _PERIOD = (
     "pulse_sum bigint, pulse_count bigint, max_uf_rate double, day date"
 )
 _RUN = (
-    "machineid string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint, day date"
+    "machineid string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint, "
+    "reach_from date, reach_to date, day date"
 )
+# The day on which a run starts, and the first and last days on which a reading could join it.
+_RUN_DAYS = {
+    "day": "date(first_time)",
+    "reach_from": f"date(first_time - INTERVAL {RUN_GAP_MINUTES} MINUTES)",
+    "reach_to": f"date(last_time + INTERVAL {RUN_GAP_MINUTES} MINUTES)",
+}
 
 
 def stream_vitals_trend(
@@ -94,7 +101,7 @@ def stream_machine_runs(
         with seen.first_arrivals(readings, delivery) as new:
             if new_days := days_in(new):
                 days = {*new_days, *days_in(table.read().where(_reaches(new_days)))}
-                stretches = _stretches(new).unionByName(table.read(days).drop("day"))
+                stretches = _stretches(new).unionByName(table.read(days).drop(*_RUN_DAYS))
                 table.replace(_joined_up(stretches), days, delivery)
 
     readings = dated(treating(arriving(spark, source, "machine_readings", schedule)))
@@ -102,15 +109,13 @@ def stream_machine_runs(
     run_stream(readings, merge, folder, schedule)
     previous_end = F.lag("last_time").over(Window.partitionBy("machineid").orderBy("first_time"))
     silence = seconds_between(previous_end, "first_time")
-    return table.read().withColumn("silence_seconds", silence).drop("day")
+    return table.read().withColumn("silence_seconds", silence).drop(*_RUN_DAYS)
 
 
 def _reaches(days: Sequence[date]) -> Column:
-    """Whether a run comes close enough to one of `days` for a reading of that day to join it."""
-    gap = f"INTERVAL {RUN_GAP_MINUTES} MINUTES"
+    """Whether a reading of `days` could join a run. Parquet skips files by these dates."""
     spans = (
-        f"last_time >= TIMESTAMP_NTZ '{first}' - {gap} "
-        f"AND first_time <= TIMESTAMP_NTZ '{end}' + {gap}"
+        f"reach_to >= DATE '{first}' AND reach_from < DATE '{end}'"
         for first, end in day_ranges(days)
     )
     return F.expr(" OR ".join(spans))
@@ -147,5 +152,5 @@ def _joined_up(stretches: DataFrame) -> DataFrame:
             F.expr("max(last_time) AS last_time"),
             F.expr("sum(readings) AS readings"),
         )
-        .withColumn("day", day_of("first_time"))
+        .withColumns({name: F.expr(day) for name, day in _RUN_DAYS.items()})
     )

@@ -47,7 +47,7 @@ ODD_BODIES = [
                 {"probability": {"0": v}}
                 for v in (None, True, [1], {}, "", "NaN", " 1", "0.25", "1e-3")
             ),
-            *({"threshold": {"0": v}} for v in (1e-7, -2, 3e38, 4e38, 10**30, 1e-60, "1e39")),
+            *({"threshold": {"0": v}} for v in (1e-7, -2, -0.0, 3e38, 4e38, 10**30, 1e-60, "1e39")),
             {"model": {}, "predict": None},
             {"model": {}, "predict": 3},
             {"extra": [1, {"model": 2}]},
@@ -100,7 +100,7 @@ def recorded(tables: str, *jobs: str) -> list[dict]:
 
     def parsed(body):
         try:
-            return json.loads(body, parse_int=float, parse_constant=int)
+            return json.loads(body, parse_int=lambda text: float(int(text)), parse_constant=int)
         except (TypeError, ValueError):
             return UNREADABLE
 

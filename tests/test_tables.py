@@ -106,7 +106,7 @@ def test_many_upserts_are_folded_and_only_own_files_removed(spark, frame, target
     assert len(table.read().inputFiles()) <= 2
     assert len(list(Path(target, "data").iterdir())) <= 4
     assert earlier_files <= set(Path(target).rglob("*"))
-    assert f"file:{target}/data/write=1" in table.unused_paths()
+    assert f"file:{target}/data/write=000000001" in table.unused_paths()
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
