@@ -24,7 +24,7 @@ from renalflow.service.stand_ins import STAND_INS
 from renalflow.session import build_session, run_together
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.database import Database
-from renalflow.sources.source import ParquetSource, Source
+from renalflow.sources.source import MixedSource, ParquetSource, Source
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
 from renalflow.streaming.deliveries import Schedule
 
@@ -114,7 +114,12 @@ class Command:
         self._spark, self._args = spark, args
         self._settings = Settings.load(args.settings) if args.settings else DEFAULTS
         self._services = STAND_INS if args.stand_in else daily.http_services(self._settings)
-        self._source = _open(spark, args)
+        # A stand-in's scores mean nothing, so they are kept apart and never reach a database.
+        self._target = f"{args.target}/stand_in" if args.stand_in else args.target
+        ward = _open(spark, args)
+        self._database = ward if isinstance(ward, Database) and not args.stand_in else None
+        stored = ParquetSource(spark, args.predictions, suffix="") if args.predictions else ward
+        self._source = MixedSource(ward, predictions=stored)
 
     def run(self) -> int:
         """Run daily jobs for one date. A job without a service publishes its requests as files."""
@@ -127,32 +132,33 @@ class Command:
             run = self._call(
                 daily.run_job, job=job, run_date=run_date, run_time=run_time, service=service
             )
-            status |= self._conclude(run.outbox, run.run_id)
+            status |= self._conclude(run.record(), job)
         return status
 
     def range(self) -> int:
         """Run daily jobs on every date of a range that the ledger lacks."""
         args = self._args
         options = {"first": args.first, "last": args.last, "jobs": args.jobs}
-        return _report(self._call(ledger.run_date_range, services=self._services, **options))
+        entries = self._call(ledger.run_date_range, services=self._services, **options)
+        return self._conclude(entries, *args.jobs)
 
     def resend(self) -> int:
         """Send a job's failed requests again."""
         job = self._args.job
-        outbox = Outbox(self._spark, self._args.target, job, self._settings)
+        outbox = Outbox(self._spark, self._target, job, self._settings)
         run_id = f"{job}_resend_{utc_now():%Y%m%dT%H%M%S}"
         outbox.resend_failed(run_id, self._service(job))
-        return self._conclude(outbox, run_id)
+        return self._conclude(outbox.runs.read(run_id), job)
 
     def catch_up(self) -> int:
         """Score the sessions that the nightly runs missed."""
         service = self._service("cohort")
         run = self._call(cohort.score_missed_sessions, service=service, days=self._days())
-        return self._conclude(run.outbox, run.run_id)
+        return self._conclude(run.record(), "cohort")
 
     def query(self) -> int:
         """Write a feature query, audit or report to the target, which must not exist yet."""
-        self._call(self._named(QUERIES), days=self._days()).write.parquet(self._args.target)
+        self._call(self._named(QUERIES), days=self._days()).write.parquet(self._target)
         return 0
 
     def build(self) -> int:
@@ -174,7 +180,7 @@ class Command:
     def train(self) -> int:
         """Train and save a model, and write its scores beside it."""
         scores = self._call(self._named(MODELS), train_before=self._args.train_before)
-        scores.write.parquet(f"{self._args.target}/{self._args.name}/{utc_now():%Y%m%dT%H%M%S}")
+        scores.write.parquet(f"{self._target}/{self._args.name}/{utc_now():%Y%m%dT%H%M%S}")
         return 0
 
     def _call(self, function: Callable, **options):
@@ -183,7 +189,7 @@ class Command:
         options = {name: value for name, value in options.items() if value is not None}
         if stray := options.keys() - taken.keys():
             raise SystemExit(f"{function.__name__} takes no {', '.join(sorted(stray))}")
-        common = {"source": self._source, "target": self._args.target, "settings": self._settings}
+        common = {"source": self._source, "target": self._target, "settings": self._settings}
         return function(self._spark, **{n: v for n, v in common.items() if n in taken}, **options)
 
     def _named(self, functions: Sequence[Callable]) -> Callable:
@@ -197,11 +203,14 @@ class Command:
             raise SystemExit(f"set service_urls.{job} in the settings, or pass --stand-in")
         return self._services[job]
 
-    def _conclude(self, outbox: Outbox, run_id: str) -> int:
-        # A stand-in's scores mean nothing, so they never reach the ward's database.
-        if isinstance(self._source, Database) and not self._args.stand_in:
-            cohort.store_in_database(outbox, run_id, self._source)
-        return _report(outbox.runs.read(run_id))
+    def _conclude(self, records: DataFrame, *jobs: str) -> int:
+        """Write back to the database, print the records, one per run, and give the exit status."""
+        for job in jobs if self._database else ():
+            cohort.store_in_database(Outbox(self._spark, self._target, job), self._database)
+        rows = sorted(records.collect())
+        for row in rows:
+            print(json.dumps(row.asDict(), default=str))
+        return int(any(row.outcome.endswith("failed") for row in rows))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -231,7 +240,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         option("--target", required=True, help="the folder to write to")
         option("--settings", help="a JSON settings file")
-        option("--stand-in", action="store_true", help="answer by formula instead of the service")
+        option("--predictions", help="read predictions from this earlier target, not the source")
+        option("--stand-in", action="store_true", help="score by formula, into <target>/stand_in")
         return option
 
     day = {"type": date.fromisoformat, "metavar": "DATE"}
@@ -262,11 +272,3 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Source:
         return Database(spark, **json.loads(Path(args.source).read_text(encoding="utf-8")))
     kind = loading.LoadedSource if args.source_kind == "loaded" else ParquetSource
     return kind(spark, args.source)
-
-
-def _report(records: DataFrame) -> int:
-    """Print run records, of which there is one per job and date; return the exit status."""
-    rows = sorted(records.collect())
-    for row in rows:
-        print(json.dumps(row.asDict(), default=str))
-    return int(any(row.outcome.endswith("failed") for row in rows))

@@ -8,7 +8,9 @@ block, and a short summary carries over every cut. The result is exact wherever
 Because of that count, calling one of them starts Spark jobs.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -39,27 +41,9 @@ def running(
     Nulls are skipped. The maximum of a struct that starts with the order columns is the last
     such struct, which is how values are carried forward. With `distinct`, copies count once.
     """
-    folds = {name: (F.max, value) for name, value in (maxima or {}).items()}
-    folds |= {name: (F.sum, value) for name, value in (sums or {}).items()}
-    folded = {name: fold(value) for name, (fold, value) in folds.items()}
-
     cuts = _choose_cuts(rows, keys, order)
     rows = _without_copies(rows, keys, cuts) if distinct else rows
-    if cuts is None:
-        return rows.withColumns(_over(folded, _so_far(keys, order)))
-
-    has_value = F.coalesce(*(F.when(value.isNotNull(), True) for _, value in folds.values()))
-    summaries = (
-        cuts.rows_before(rows.where(has_value))
-        .groupBy(*keys, "_block")
-        .agg(*(value.alias(f"_{name}") for name, value in folded.items()))
-    )
-    so_far = _so_far(keys, ["_block", "_is_cut"])
-    carried = {f"_{name}": fold(f"_{name}").over(so_far) for name, (fold, _) in folds.items()}
-    in_block = cuts.numbered(rows).withColumns(_over(folded, _so_far([*keys, "_block"], order)))
-    totals = {name: F.greatest(name, f"_{name}") for name in maxima or {}}
-    totals |= {name: F.expr(f"coalesce({name} + _{name}, {name}, _{name})") for name in sums or {}}
-    return cuts.carry(summaries, carried, in_block).withColumns(totals).drop(*carried)
+    return _running(rows, keys, order, maxima or {}, sums or {}, cuts)
 
 
 def with_predecessors(
@@ -111,8 +95,13 @@ def as_of_join(
     # `_probe` sorts a moment's probes after its events. Being the input partition, it also lets a
     # cut fall between identical probes, which get the same answer on either side.
     probes = probes.withColumn("_probe", F.spark_partition_id())
+    order = [time, "_probe"]
+    cuts = _choose_cuts(probes.unionByName(events, allowMissingColumns=True), keys, order)
+    if cuts is not None:
+        # No cut can fall between the events of one moment, so they are folded into one.
+        events = events.groupBy(*keys, time).agg(F.max(value).alias(value))
     timeline = probes.unionByName(events, allowMissingColumns=True)
-    matched = running(timeline, keys, [time, "_probe"], maxima={value: F.col(value)})
+    matched = _running(timeline, keys, order, {value: F.col(value)}, {}, cuts)
     return matched.where("_probe IS NOT NULL").drop("_probe")
 
 
@@ -161,6 +150,34 @@ class _Cuts(NamedTuple):
         return joined.drop("_into", "_block")
 
 
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    maxima: Mapping[str, Column],
+    sums: Mapping[str, Column],
+    cuts: _Cuts | None,
+) -> DataFrame:
+    folds = {name: (F.max, value) for name, value in maxima.items()}
+    folds |= {name: (F.sum, value) for name, value in sums.items()}
+    folded = {name: fold(value) for name, (fold, value) in folds.items()}
+    if cuts is None:
+        return rows.withColumns(_over(folded, _so_far(keys, order)))
+
+    has_value = reduce(operator.or_, (value.isNotNull() for _, value in folds.values()))
+    summaries = (
+        cuts.rows_before(rows.where(has_value))
+        .groupBy(*keys, "_block")
+        .agg(*(value.alias(f"_{name}") for name, value in folded.items()))
+    )
+    so_far = _so_far(keys, ["_block", "_is_cut"])
+    carried = {f"_{name}": fold(f"_{name}").over(so_far) for name, (fold, _) in folds.items()}
+    in_block = cuts.numbered(rows).withColumns(_over(folded, _so_far([*keys, "_block"], order)))
+    totals = {name: F.greatest(name, f"_{name}") for name in maxima}
+    totals |= {name: F.expr(f"coalesce({name} + _{name}, {name}, _{name})") for name in sums}
+    return cuts.carry(summaries, carried, in_block).withColumns(totals).drop(*carried)
+
+
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Evenly spaced cuts, or None if no group is too large for one task."""
     spark = rows.sparkSession

@@ -43,3 +43,8 @@ SCHEMAS = WARD_SCHEMAS | {
 
 # The tables whose rows belong to a day, namely the date of their `hddate`.
 DATED_TABLES = ("hd_sessions", "hd_plans", "hd_weights", "manual_vitals", "machine_readings")
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema of simple types."""
+    return [field.split()[0] for field in schema.split(",")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from renalflow.functions.times import on_days
-from renalflow.sources.schemas import SCHEMAS
+from renalflow.sources.schemas import SCHEMAS, column_names
 
 Days = Sequence[date] | None
 
@@ -56,43 +56,76 @@ class ParquetSource(Source):
     days then opens only those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike):
+    def __init__(self, spark: SparkSession, folder: str | PathLike, suffix: str = ".parquet"):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
+        self._suffix = suffix
 
     def read(self, name: str, days: Days = None) -> DataFrame:
         rows = super().read(name, days)
-        if "day" in rows.columns:
-            return (rows if days is None else rows.where(rows["day"].isin(*days))).drop("day")
-        return _within_own_ids(rows) if days and name == "machine_readings" else rows
+        if days and "day" in rows.columns:
+            rows = rows.where(F.col("day").isin(*days))
+        elif days and name == "machine_readings":
+            rows = _within_own_ids(rows)
+        return _without_partitions(rows, name)
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.schema(SCHEMAS[name])
+        reader = self._spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         # A file stream wants a folder or a pattern; the braces make a pattern of a single file.
-        return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self._folder}/{{{name}{self._suffix}}}")
 
     def _table(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _schema(self, name: str) -> StructType:
-        return self._spark.read.parquet(f"{self._folder}/{name}.parquet").schema
+        return self._spark.read.parquet(self._path(name)).schema
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}{self._suffix}"
 
 
 class FrameSource(Source):
-    """Tables that the caller already holds as DataFrames; the others come from `rest`."""
+    """Tables that the caller already holds as DataFrames."""
 
-    def __init__(self, frames: Mapping[str, DataFrame], rest: Source | None = None):
+    def __init__(self, frames: Mapping[str, DataFrame]):
         self._frames = frames
-        self._rest = rest
+
+    def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
+        """A streaming frame, from a message queue for example, is used as it is."""
+        rows = self._frames[name]
+        return rows if rows.isStreaming else super().stream(name)
 
     def _table(self, name: str) -> DataFrame:
-        if name not in self._frames and self._rest is not None:
-            return self._rest.read(name)
         return self._frames[name]
 
 
+class MixedSource(Source):
+    """The tables of `main`, except that each one named as a keyword has its own source."""
+
+    def __init__(self, main: Source, **others: Source):
+        self._sources = dict.fromkeys(SCHEMAS, main) | others
+
+    def read(self, name: str, days: Days = None) -> DataFrame:
+        return self._sources[name].read(name, days)
+
+    def check(self, name: str) -> None:
+        self._sources[name].check(name)
+
+    def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
+        return self._sources[name].stream(name, files_per_delivery)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.read(name)
+
+
+def _without_partitions(rows: DataFrame, name: str) -> DataFrame:
+    """Drop the columns that Spark added from the names of partition folders."""
+    added = set(rows.columns) - set(column_names(SCHEMAS[name]))
+    return rows.drop(*added) if added else rows
+
+
 def _within_own_ids(rows: DataFrame) -> DataFrame:
     """The same rows, with a condition by which Parquet can skip the other days' row groups.
 

@@ -63,6 +63,22 @@ def test_only_real_scores_are_written_back_to_a_database(
     monkeypatch.setattr(cli.daily, "http_services", lambda settings: cli.STAND_INS)
     command(f"{line} --time 2024-03-01T02:00", str(connection))
     assert Database(spark, options).read("predictions").count() == 12
+    line = "range cohort --first 2024-03-02 --last 2024-03-02 --source-kind database"
+    command(line, str(connection))
+    assert Database(spark, options).read("predictions").count() == 12 + 16
+
+
+def test_reports_and_streams_can_read_the_jobs_own_predictions(command, spark, target):
+    command("run cohort --date 2024-03-01 --stand-in")
+    own = f"--predictions {target}/stand_in"
+    # A half-written batch must not be seen.
+    spark.read.parquet(f"{target}/stand_in/predictions").replace("P2", "P9").write.parquet(
+        f"{target}/stand_in/predictions/_staging-stopped", partitionBy="batch_id"
+    )
+    command(f"build predictions_compaction {own}")
+    command(f"stream stream_latest_prediction {own}")
+    for table in ("typed_predictions", "latest_prediction"):
+        assert spark.read.parquet(f"{target}/{table}/data").count() == 2 * 4
 
 
 def test_a_query_is_written_to_the_target(command, spark, target):

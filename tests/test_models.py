@@ -12,7 +12,7 @@ from renalflow.definitions import definition_of
 from renalflow.jobs.predictions import predictions_table
 from renalflow.models import forecasts, hypotension, imputation, linear
 from renalflow.reports.outcomes import hypotension_outcomes
-from renalflow.sources.source import FrameSource, ParquetSource
+from renalflow.sources.source import FrameSource, MixedSource, ParquetSource
 from tests.comparison import assert_rows, run_sql
 
 LATER_SESSIONS = """
@@ -62,14 +62,14 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[events].mean() - (events.sum() + 1) / 2) / (~events).sum()
 
 
-def altered(spark, tables: str, **changes: dict[str, str]) -> FrameSource:
+def altered(spark, tables: str, **changes: dict[str, str]) -> MixedSource:
     """The tables, with some columns replaced by SQL expressions."""
     source = ParquetSource(spark, tables)
     frames = {
         name: source.read(name).withColumns({c: F.expr(value) for c, value in columns.items()})
         for name, columns in changes.items()
     }
-    return FrameSource(frames, source)
+    return MixedSource(source, **dict.fromkeys(frames, FrameSource(frames)))
 
 
 def test_each_group_gets_its_own_least_squares_fit(frame, target):

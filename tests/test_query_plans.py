@@ -118,6 +118,14 @@ def test_identical_probes_are_shared_among_tasks(skewed, like_a_cluster):
     assert largest_task_share(matched, "value") < 0.15
 
 
+def test_events_of_one_moment_do_not_pile_up(skewed, like_a_cluster):
+    events = skewed.selectExpr("key", "50L AS time", "id AS value")
+    probes = skewed.where("id < 4").selectExpr("key", "50L AS time")
+    matched = ordered.as_of_join(probes, events, ["key"], "time", "value")
+    assert "partial_max(value" in plan_of(matched).partition("BroadcastExchange")[0]
+    assert_rows(matched.select("value"), [(ROWS - 3,), (None,), (2,), (ROWS - 3,)])
+
+
 def test_identical_items_of_one_day_are_packed_by_many_tasks(skewed, like_a_cluster):
     items = skewed.select(F.lit(TODAY).alias("day"), F.expr("nvl(string(key), '1') AS element"))
     assert largest_task_share(pack_requests(items, 50), "body") < 0.15

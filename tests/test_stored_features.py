@@ -10,7 +10,13 @@ from renalflow.plans.labs import newest_results, one_row_per_test
 from renalflow.plans.monitor import monitor_features
 from renalflow.plans.readings import tagged_readings
 from renalflow.sources.schemas import DATED_TABLES, SCHEMAS, WARD_SCHEMAS
-from renalflow.sources.source import FrameSource, ParquetSource, SchemaError, read_table
+from renalflow.sources.source import (
+    FrameSource,
+    MixedSource,
+    ParquetSource,
+    SchemaError,
+    read_table,
+)
 from renalflow.sources.versioned_table import VersionedTable
 from tests.comparison import assert_rows
 from tests.ward import TODAY, at, rows, small_ward, write_ward
@@ -36,7 +42,8 @@ def test_a_load_names_bad_columns_and_writes_nothing(spark, small_tables, tmp_pa
     message = "patientid is missing, expected string; sexamheight is string, expected int"
     with pytest.raises(SchemaError, match=message):
         ParquetSource(spark, tmp_path).check("patient_baselines")
-    source = FrameSource({"patient_baselines": wrong}, ParquetSource(spark, small_tables))
+    baselines = FrameSource({"patient_baselines": wrong})
+    source = MixedSource(ParquetSource(spark, small_tables), patient_baselines=baselines)
     with pytest.raises(SchemaError, match=message):
         loading.source_tables_load(spark, source, target)
     with pytest.raises(FileNotFoundError):

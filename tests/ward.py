@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from renalflow.sources.schemas import SCHEMAS
+from renalflow.sources.schemas import SCHEMAS, column_names
 
 Tables = Mapping[str, Sequence[dict]]
 
@@ -181,7 +181,7 @@ def messy_ward(seed: int) -> dict[str, list[dict]]:
         return [NAN, INF, -INF, 0.0, *(round(rng.uniform(low, high), 2) for _ in range(30))]
 
     def table(name: str, count: int, other: Sequence = (), **choices: Sequence) -> list[dict]:
-        columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+        columns = column_names(SCHEMAS[name])
         made = [
             {
                 c: None if rng.random() < 0.06 else rng.choice(choices.get(c, other or [0]))
