@@ -44,9 +44,11 @@ def pack_requests(items: DataFrame, size: int, prefix: str = "request") -> DataF
     """Pack JSON texts into arrays of at most `size`, never mixing days.
 
     `items` has `day` and `element`. The result has `request_id`, `day`, `items` (how many) and
-    `body`; if items have an `origin`, then `origins` lists those in the order of the body. A day
-    of any size is spread over many lanes, so no task numbers or gathers all of it. `items` is
-    read twice, once to count the days: checkpoint it first if it is costly.
+    `body`. If items have an `origin`, then `origins` lists those in the order of the body; if they
+    have an `hdid`, a session's items go to the same lane unless there are very many.
+
+    A day of any size is spread over many lanes, so no task numbers or gathers all of it. `items`
+    is read twice, once to count the days: checkpoint it first if it is costly.
     """
     # One row per day: it grows with the calendar, not with the data, and can be broadcast.
     lanes_of_day = items.groupBy("day").agg(
@@ -55,7 +57,8 @@ def pack_requests(items: DataFrame, size: int, prefix: str = "request") -> DataF
     content = [column for column in ("element", "origin") if column in items.columns]
     # The input partition spreads identical items and, unlike a random number, is the same again
     # when a task is repeated.
-    lane = F.pmod(F.xxhash64(*items.columns, F.spark_partition_id()), "lanes")
+    dealt_by = ["hdid"] if "hdid" in items.columns else content
+    lane = F.pmod(F.xxhash64(*dealt_by, F.spark_partition_id()), "lanes")
     place = f"row_number() OVER (PARTITION BY day, lane ORDER BY {', '.join(content)}) - 1"
     packed = (
         items.join(F.broadcast(lanes_of_day), "day")
