@@ -21,18 +21,15 @@ TASKS_PER_MERGE = 1000
 def approx_signal_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The 1st, 50th and 99th percentile of every unscaled signal, per machine brand."""
     signals = [*VITALS.values(), *SIGNALS.values()]
-
-    def sketch(signal: str) -> Column:
-        values = finite(signal).cast("double")
-        return F.kll_sketch_agg_double(values, QUANTILE_SKETCH_SIZE).alias(signal)
-
+    values = {signal: finite(signal).cast("double") for signal in signals}
+    sketches = [F.kll_sketch_agg_double(s, QUANTILE_SKETCH_SIZE).alias(s) for s in signals]
     brand = F.expr("upper(regexp_extract(coalesce(machineid, ''), '^[A-Za-z]*', 0))")
     quantiles = "kll_sketch_get_quantile_double(sketch, array(0.01D, 0.5D, 0.99D))"
     return (
         treating(read_table(spark, source, "machine_readings"))
-        .withColumns({"brand": brand, "tasks": _task_group()})
+        .withColumns(values | {"brand": brand, "tasks": _task_group()})
         .groupBy("brand", "tasks")
-        .agg(*map(sketch, signals))
+        .agg(*sketches)
         .unpivot("brand", signals, "signal", "sketch")
         .groupBy("brand", "signal")
         .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))

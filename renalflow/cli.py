@@ -21,12 +21,12 @@ from renalflow.plans import labs, prescriptions, readings, sessions, vitals
 from renalflow.reports import alerts, outcomes, subjects
 from renalflow.service.calls import Service
 from renalflow.service.stand_ins import STAND_INS
-from renalflow.session import build_session, run_together
+from renalflow.session import build_session
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.database import Database
 from renalflow.sources.source import MixedSource, ParquetSource, Source
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
-from renalflow.streaming.deliveries import Schedule
+from renalflow.streaming.deliveries import DRAIN, Schedule
 
 # Queries whose result the command writes to a new Parquet folder.
 QUERIES = (
@@ -127,7 +127,6 @@ class Command:
         run_time = args.time or utc_now()
         run_date = args.date or local_date(run_time, self._settings.zone)
         for job in (job for job in JOBS if job in args.jobs):
-            run_together(self._spark, self._source.check, daily.JOB_TABLES[job])
             service = self._services.get(job)
             run = self._call(
                 daily.run_job, job=job, run_date=run_date, run_time=run_time, service=service
@@ -262,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Command.build, BUILDS)("--days", **days)
     option = add(Command.stream, STREAMS)
     option("--interval", help="such as '3 minutes'; default: drain and end")
-    option("--files-per-delivery", type=int)
+    option("--files-per-delivery", type=int, default=DRAIN.files_per_delivery)
     add(Command.train, MODELS)("--train-before", **day, help="the first day to score")
     return parser
 

@@ -24,7 +24,7 @@ from renalflow.service.formats import MONITOR_FORMAT, STATIC_FORMAT
 from renalflow.service.payloads import bare_json, payload_json
 from renalflow.session import checkpointed, run_together
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.source import SourceLike
+from renalflow.sources.source import SourceLike, open_source
 
 # The tables that each job reads.
 JOB_TABLES = {
@@ -62,7 +62,12 @@ class Run(NamedTuple):
 def select_rows(
     spark: SparkSession, source: SourceLike, job: str, run_dates: Sequence[date], settings: Settings
 ) -> DataFrame:
-    """What `job` sends on each of `run_dates`, which is given as `day`. Computed once."""
+    """What `job` sends on each of `run_dates`, which is given as `day`. Computed once.
+
+    The schemas are checked first, or a column that has gone missing would be sent as zeros.
+    """
+    source = open_source(spark, source)
+    run_together(spark, source.check, JOB_TABLES[job])
     if job == "static":
         rows = static_features(spark, source, run_dates)
     elif job == "monitor":

@@ -2,18 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, time
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.functions.times import at_time, dates_between
 from renalflow.jobs.daily import as_items, select_rows
-from renalflow.jobs.outbox import FAILED, JOBS, Outbox
+from renalflow.jobs.outbox import JOBS, Outbox
 from renalflow.service.calls import Service
 from renalflow.session import run_together
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.append_table import AppendTable
+from renalflow.sources.append_table import AppendTable, next_in_series
 from renalflow.sources.source import SourceLike
 
 _SCHEMA = "job string, run_date date, rows_selected bigint, outcome string"
@@ -30,59 +29,62 @@ def run_date_range(
     time_of_day: time = time(23),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run `jobs` on the dates from `first` to `last` that the ledger lacks; return its entries.
+    """Run `jobs` on the dates from `first` to `last` that are still open; return their ledger.
 
     A job takes all its open dates in one pass over the tables. Payloads go to
     `<target>/<job>/payloads/day=<date>` or, if the job has one in `services`, to the service.
-    A run's outcome is 'empty', 'sent' or, if the service failed any of its requests, 'failed';
-    `Outbox.resend_failed` takes those up.
+    A run's outcome is 'empty', 'sent' or, if the service failed any of its requests, 'failed'.
+    A failed date stays open: the next call sends just those requests again.
     """
     ledger = AppendTable(spark, f"{target}/ledger", _SCHEMA)
-    dates = dates_between(first, last)
-    asked_for = F.col("job").isin(*jobs) & F.col("run_date").between(first, last)
-    finished = {(row.job, row.run_date) for row in ledger.read().where(asked_for).collect()}
+    dates, services = dates_between(first, last), services or {}
     stamp = at_time("day", time_of_day)
 
+    def entries() -> DataFrame:
+        # A date's entry can only change from 'failed' to 'sent', which is the greater text.
+        return (
+            ledger.read()
+            .where(F.col("job").isin(*jobs) & F.col("run_date").between(first, last))
+            .groupBy("job", "run_date", "rows_selected")
+            .agg(F.expr("max(outcome) AS outcome"))
+        )
+
     def catch_up(job: str) -> None:
-        outbox, service = Outbox(spark, target, job, settings), (services or {}).get(job)
+        outbox, prefix = Outbox(spark, target, job, settings), f"{job}_range_"
+        service = services.get(job)
         open_dates = [run_date for run_date in dates if (job, run_date) not in finished]
         if not open_dates:
             return
-        # Dates that a stopped call had already packed are finished as they were packed.
-        outbox.finish_open_runs(service, f"{job}_range_")
-        packed = {row.day for row in _sent(outbox, job).collect()}
+        # Dates that an earlier call had already packed are finished as they were packed.
+        outbox.finish_open_runs(service, prefix)
+        packed = {row.day: row.failed for row in _by_date(outbox, prefix).collect()}
+        if service and any(packed.values()):
+            outbox.resend_failed(next_in_series(prefix, outbox.runs.batch_ids()), service, prefix)
         if new_dates := [run_date for run_date in open_dates if run_date not in packed]:
             rows = select_rows(spark, source, job, new_dates, settings)
             items = as_items(rows.withColumn("run_time", stamp), job, settings)
-            outbox.submit(_run_id(job, new_dates), items, service, stamp)
-        entries = (
-            spark.range(1, numPartitions=1)
-            .select(F.explode(F.lit(open_dates)).alias("day"))
-            .join(_sent(outbox, job), "day", "left")
-            .selectExpr(
-                f"'{job}' AS job",
-                "day AS run_date",
-                "coalesce(items, 0) AS rows_selected",
-                "IF(items IS NULL, 'empty', IF(failed, 'failed', 'sent')) AS outcome",
-            )
-        )
-        ledger.append(entries, _run_id(job, open_dates))
+            outbox.submit(next_in_series(prefix, outbox.runs.batch_ids()), items, service, stamp)
+        outcomes = _outcomes(job, open_dates, _by_date(outbox, prefix))
+        ledger.append(outcomes, next_in_series(prefix, ledger.batch_ids()))
 
+    finished = {(row.job, row.run_date) for row in entries().where("outcome != 'failed'").collect()}
     # A service must hold the static features before it scores; files can be written in any order.
-    first_jobs = {"static"} & set(jobs) & set(services or {})
+    first_jobs = {"static"} & set(jobs) & set(services)
     run_together(spark, catch_up, first_jobs)
     run_together(spark, catch_up, set(jobs) - first_jobs)
-    return ledger.read().where(asked_for).drop("batch_id")
+    return entries()
 
 
-def _run_id(job: str, dates: Sequence[date]) -> str:
-    digest = sha256(" ".join(map(str, dates)).encode()).hexdigest()[:8]
-    return f"{job}_range_{dates[0]}_{dates[-1]}_{digest}"
+def _by_date(outbox: Outbox, prefix: str) -> DataFrame:
+    totals = F.expr("sum(items) AS items"), F.expr("bool_or(failed) AS failed")
+    return outbox.standing(prefix).groupBy("day").agg(*totals)
 
 
-def _sent(outbox: Outbox, job: str) -> DataFrame:
-    return (
-        outbox.statuses.read(f"{job}_range_*")
-        .groupBy("day")
-        .agg(F.expr("sum(items) AS items"), F.expr(f"bool_or({FAILED}) AS failed"))
+def _outcomes(job: str, dates: list[date], sent: DataFrame) -> DataFrame:
+    due = sent.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(dates)).alias("day"))
+    return due.join(sent, "day", "left").selectExpr(
+        f"'{job}' AS job",
+        "day AS run_date",
+        "coalesce(items, 0) AS rows_selected",
+        "IF(items IS NULL, 'empty', IF(failed, 'failed', 'sent')) AS outcome",
     )

@@ -14,6 +14,8 @@ from renalflow.sources.schemas import DATED_TABLES, WARD_SCHEMAS
 from renalflow.sources.source import Days, Source, SourceLike, open_source
 from renalflow.sources.versioned_table import VersionedTable
 
+MAX_FILES_PER_TASK = 16
+
 
 class LoadedSource(Source):
     """The copy that `source_tables_load` keeps. A job for one day opens only that day's files."""
@@ -48,7 +50,11 @@ def source_tables_load(
 
     def load(name: str) -> DataFrame:
         rows, stored = tables.read(name), copy.stored(name)
-        stored.replace(rows.withColumn("day", day_of("hddate")) if name in DATED_TABLES else rows)
+        if name in DATED_TABLES:
+            by_day = rows.withColumn("day", day_of("hddate"))
+            stored.replace(by_day, gather=_days_are_scattered(by_day))
+        else:
+            stored.replace(rows)
         nulls = [f"int({column} IS NULL)" for column in rows.columns]
         empties = [f"int({column} <=> '')" for column, kind in rows.dtypes if kind == "string"]
         return stored.read().selectExpr(
@@ -108,7 +114,7 @@ def source_validation(
         broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in rules.items())))
         verdict = F.expr("IF(size(broken_rules) = 0, 'passed', 'quarantine')")
         rows = _with_lookups(tables, name).withColumn("broken_rules", broken)
-        checked.replace(rows.withColumn("verdict", verdict))
+        checked.replace(rows.withColumn("verdict", verdict), gather=False)
         failures = [f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in rules]
         return (
             checked.read()
@@ -122,6 +128,13 @@ def source_validation(
     return report.read()
 
 
+def _days_are_scattered(rows: DataFrame) -> bool:
+    """Whether copying without a shuffle would make too many files; not so in order of arrival."""
+    files = rows.select(F.spark_partition_id().alias("task"), "day").distinct()
+    per_task = files.groupBy("task").count().select(F.avg("count")).first()[0]
+    return (per_task or 0) > MAX_FILES_PER_TASK
+
+
 def _with_lookups(tables: Source, name: str) -> DataFrame:
     """The table with `_found` where its tag or session exists, and the session's `_day`."""
     rows = tables.read(name)

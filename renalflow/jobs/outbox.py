@@ -97,17 +97,21 @@ class Outbox:
             if run_id.startswith(prefix):
                 self._finish(run_id, service)
 
-    def resend_failed(self, run_id: str, service: Service) -> None:
-        """Send again, as a new run, the stored requests of which every status is a failure."""
-        self.finish_open_runs(service)
-        if self.runs.has(run_id):
-            return
-        failed = (
+    def standing(self, prefix: str = "") -> DataFrame:
+        """Each request of the runs named with `prefix`, and whether it `failed` every time."""
+        return (
             self.statuses.read()
-            .groupBy("request_id")
+            .where(F.col("request_id").startswith(prefix))
+            .groupBy("request_id", "day", "items")
             .agg(F.expr(f"bool_and({FAILED}) AS failed"), F.expr("max(batch_id) AS batch_id"))
-            .where("failed")
         )
+
+    def resend_failed(self, run_id: str, service: Service, prefix: str = "") -> None:
+        """Send again, as a new run, the stored requests of which every status is a failure."""
+        self.finish_open_runs(service, prefix)
+        if self.runs.has(run_id):
+            return
+        failed = self.standing(prefix).where("failed")
         again = self.requests.read().join(failed, ["request_id", "batch_id"], "left_semi")
         self.requests.append(again, run_id)
         self._finish(run_id, service)

@@ -7,7 +7,7 @@ from renalflow.functions.numbers import stored_number
 from renalflow.functions.times import day_of
 from renalflow.service.replies import SCORES, scores_as_text
 from renalflow.session import scratch_folder
-from renalflow.sources.append_table import AppendTable
+from renalflow.sources.append_table import AppendTable, next_in_series
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.sources.source import SourceLike, read_table
 from renalflow.sources.versioned_table import VersionedTable
@@ -51,7 +51,7 @@ def append_predictions(spark: SparkSession, target: str, batches: DataFrame) ->
     new = sorted(table.batch_ids() - recorded)
     appended = table.read().where(F.col("batch_id").isin(new))
     names = F.lit(new).cast("array<string>").alias("batches")
-    run_id = f"{len(runs.batch_ids()) + 1:06d}"
+    run_id = next_in_series("append_", runs.batch_ids())
     runs.append(appended.select(names, F.expr("count(*) AS rows_appended")), run_id)
     return runs.read(run_id)
 

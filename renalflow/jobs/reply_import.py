@@ -14,7 +14,7 @@ from renalflow.service.replies import (
     with_predictions,
 )
 from renalflow.session import persisted, scratch_folder, use_all_cores
-from renalflow.sources.append_table import AppendTable
+from renalflow.sources.append_table import AppendTable, next_in_series
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.sources.source import SourceLike, read_table
 from renalflow.sources.versioned_table import VersionedTable
@@ -42,7 +42,7 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
     earlier = {
         batch for batch in predictions.batch_ids() | log.batch_ids() if batch.startswith(prefix)
     }
-    batch_id = f"{prefix}{len(earlier) + 1:06d}"
+    batch_id = next_in_series(prefix, earlier)
 
     replies = use_all_cores(read_table(spark, source, "service_replies").where(F.col("job") == job))
     replies = replies.withColumnRenamed("id", "reply_id").join(log.read(), "reply_id", "left_anti")

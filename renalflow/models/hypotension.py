@@ -24,6 +24,7 @@ from renalflow.plans.sessions import active_sessions
 from renalflow.reports.outcomes import LOW_SYSTOLIC, hypotension_outcomes
 from renalflow.service.replies import SCORES, scores_as_text
 from renalflow.session import checkpointed, scratch_folder
+from renalflow.sources.append_table import next_in_series
 from renalflow.sources.folder import Folder
 from renalflow.sources.source import Source, SourceLike, open_source
 from renalflow.sources.versioned_table import VersionedTable
@@ -95,7 +96,7 @@ def hypotension_risk_model(
     earlier = F.col("day") < train_before
 
     models = Folder(spark, f"{target}/risk_models")
-    name = f"risk_model_{len(models.glob('risk_model_*')) + 1:04d}"
+    name = next_in_series("risk_model_", models.glob("risk_model_*"))
     train_risk_model(examples.where(earlier)).save(models.path(name))
     scores = score_risk(PipelineModel.load(models.path(name)), examples.where(~earlier))
 

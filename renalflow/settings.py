@@ -20,6 +20,7 @@ class Settings:
     zone: the time zone shown in payloads, as an offset or a region name.
     request_size: the most rows or ids in one request.
     parallel_requests: the most requests in flight at once; None leaves it to the cluster's size.
+        A low limit makes long tasks, and a lost task sends all its requests again.
     service_urls: the service's address for each of the jobs 'static', 'monitor' and 'cohort'.
     timeout_seconds: how long to wait for the service.
     token_variable: the executors' environment variable with the service's bearer token, if any.

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from renalflow.sources.folder import Folder
 _BATCH_ID = "[A-Za-z0-9][A-Za-z0-9_.-]*"
 
 
+def next_in_series(prefix: str, taken: Iterable[str]) -> str:
+    """`prefix` with a number above all those that follow it among the names `taken`."""
+    numbers = (int(name.removeprefix(prefix)) for name in taken if name.startswith(prefix))
+    return f"{prefix}{max(numbers, default=0) + 1:06d}"
+
+
 class AppendTable:
     """An ordinary partitioned folder, `[<divided_by>=.../]batch_id=...`, that any reader can open.
 
@@ -65,7 +72,7 @@ class AppendTable:
         if not re.fullmatch(_BATCH_ID, batch_id):
             raise ValueError(f"batch id {batch_id!r} does not match {_BATCH_ID}")
         if self._divided_by or not self.has(batch_id):
-            self._write(rows.withColumn("batch_id", F.lit(batch_id)), self._divided_by)
+            self._write(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def append_batches(self, rows: DataFrame) -> None:
         """Store many batches in one pass. Each row names its own in the column `batch_id`."""
@@ -74,12 +81,10 @@ class AppendTable:
         rows = rows.withColumn("batch_id", F.when(valid, F.col("batch_id")).otherwise(refusal))
         if not self._divided_by:
             rows = rows.where(~F.col("batch_id").isin(sorted(self.batch_ids())))
-        self._write(rows, [*self._divided_by, "batch_id"])
+        # Rebalancing makes few files of a small batch and shares a large one among tasks.
+        self._write(rows.hint("rebalance", *self._divided_by, "batch_id"))
 
-    def _write(self, rows: DataFrame, gather_by: list[str]) -> None:
-        if gather_by:
-            # Rebalancing makes few files of a small folder and shares a large one among tasks.
-            rows = rows.hint("rebalance", *gather_by)
+    def _write(self, rows: DataFrame) -> None:
         staging = f"_staging-{uuid.uuid4().hex}"
         path = self._folder.claim(staging)
         try:

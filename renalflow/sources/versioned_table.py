@@ -58,12 +58,17 @@ class VersionedTable:
             parts = {part: parts[part] for part in map(self._part_of, days) if part in parts}
         return self._read(parts)
 
-    def replace(self, rows: DataFrame, days: Parts = None, delivery: int | None = None) -> None:
-        """Make `rows` the whole table, or the whole of `days`; a day without rows ends empty."""
+    def replace(
+        self, rows: DataFrame, days: Parts = None, delivery: int | None = None, gather: bool = True
+    ) -> None:
+        """Make `rows` the whole table, or the whole of `days`; a day without rows ends empty.
+
+        If each partition of `rows` holds only a few days, `gather=False` saves a shuffle.
+        """
         version = self._version()
         if _applied(version, delivery):
             return
-        number, written = self._write(rows, version)
+        number, written = self._write(rows, version, gather)
         if days is not None:
             replaced = set(map(self._part_of, days))
             if stray := written.keys() - replaced:
@@ -123,7 +128,7 @@ class VersionedTable:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.selectExpr(*self._empty.columns)
 
-    def _write(self, rows: DataFrame, version: dict) -> tuple[int, dict[str, list[int]]]:
+    def _write(self, rows: DataFrame, version: dict, gather: bool = True) -> tuple[int, dict]:
         # A write that was stopped has taken its number, though no version names it.
         last_write = self._folder.last("data/write=*") or _write_folder(0)
         number = max(version["number"], int(last_write.rpartition("=")[2])) + 1
@@ -133,8 +138,8 @@ class VersionedTable:
             rows.write.parquet(self._folder.claim(entry))
             return number, {"": [number]}
         # Rebalancing makes few files of a small day and shares a large one among tasks.
-        writer = rows.hint("rebalance", "day").write if self._divided_by == "day" else rows.write
-        writer.partitionBy(self._divided_by).parquet(self._folder.claim(entry))
+        rows = rows.hint("rebalance", self._divided_by) if gather else rows
+        rows.write.partitionBy(self._divided_by).parquet(self._folder.claim(entry))
         days = self._folder.glob(f"{entry}/{self._divided_by}=*")
         return number, {day.rpartition("/")[2]: [number] for day in days}
 

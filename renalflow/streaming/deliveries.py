@@ -21,7 +21,7 @@ class Schedule(NamedTuple):
     """
 
     interval: str | None = None
-    files_per_delivery: int | None = None
+    files_per_delivery: int = 1000
 
 
 DRAIN = Schedule()

@@ -51,12 +51,12 @@ def ingest_readings(
     def store(messages: DataFrame, delivery: int) -> None:
         with seen.first_arrivals(messages, delivery) as new:
             batch_id = f"{delivery:09d}"
-            stored.append(new.where("reason IS NULL").drop("line", "reason"), batch_id)
+            usable = new.where("reason IS NULL").drop("line", "reason")
+            stored.append(usable.hint("rebalance", "day"), batch_id)
             quarantine.append(new.where("reason IS NOT NULL").drop("day"), batch_id)
 
     reader = spark.readStream.schema(f"{_MESSAGE}, line string")
-    if schedule.files_per_delivery:
-        reader = reader.option("maxFilesPerTrigger", schedule.files_per_delivery)
+    reader = reader.option("maxFilesPerTrigger", schedule.files_per_delivery)
     # The id of a damaged line is not trusted, or it would keep out a sound copy.
     messages = reader.json(inbox, columnNameOfCorruptRecord="line").withColumns(
         {

@@ -20,7 +20,7 @@ from renalflow.service.calls import Reply
 from renalflow.service.stand_ins import STAND_INS, cohort_scorer, monitor_scorer, with_outage
 from renalflow.settings import DEFAULTS
 from renalflow.sources.folder import Folder
-from renalflow.sources.source import read_table
+from renalflow.sources.source import SchemaError, read_table
 from tests.comparison import assert_rows
 from tests.stops import stop_at
 from tests.ward import TODAY, YESTERDAY, answer, at, rows, small_ward, write_ward
@@ -234,11 +234,24 @@ def test_the_ledger_finishes_open_runs_and_repeats_none(spark, small_tables, tar
     assert set(Path(target).rglob("*")) == files
 
 
-def test_the_ledger_shows_a_failed_date(spark, small_tables, target):
-    services = {"cohort": with_outage(cohort_scorer, lambda request: request.day.day == 1)}
+def test_a_failed_date_stays_open_in_the_ledger(spark, small_tables, tmp_path, target):
     after = date(2024, 3, 2)
-    ledger = run_date_range(spark, small_tables, target, TODAY, after, ["cohort"], services)
-    assert_rows(ledger.select("run_date", "outcome"), [(TODAY, "failed"), (after, "sent")])
+    failing = with_outage(cohort_scorer, lambda request: request.day.day == 1)
+    working = counting(cohort_scorer, tmp_path / "calls")
+    for service, outcome in [(failing, "failed"), (working, "sent")]:
+        services = {"cohort": service}
+        ledger = run_date_range(spark, small_tables, target, TODAY, after, ["cohort"], services)
+        assert_rows(ledger.drop("job"), [(TODAY, 3, outcome), (after, 4, "sent")])
+    assert len((tmp_path / "calls").read_text().split()) == 1
+    assert predictions_table(spark, target).read().count() == 7 * 4
+
+
+def test_a_missing_column_stops_a_job_before_it_sends(spark, small_tables, tmp_path, target):
+    sessions = read_table(spark, small_tables, "hd_sessions").drop("patientid")
+    sessions.write.parquet(str(tmp_path / "hd_sessions.parquet"))
+    with pytest.raises(SchemaError, match="patientid is missing"):
+        run_job(spark, tmp_path, target, "cohort", TODAY, at("01:00"), cohort_scorer)
+    assert not Path(target).exists()
 
 
 def test_appending_batches_records_each_runs_rows(spark, messy_tables, target):

@@ -102,7 +102,7 @@ def test_the_risk_model(spark, tables, sample_tables, target):
     assert_rows(result.select("hdid", "label"), expected.select([0, 1]))
     assert scores.probability.between(0, 1).all()
     assert (scores.result == (scores.probability >= scores.threshold)).all()
-    saved = PipelineModel.load(f"{target}/risk_models/risk_model_0001")
+    saved = PipelineModel.load(f"{target}/risk_models/risk_model_000001")
     assert set(scores.threshold) == {saved.stages[-1].getThreshold()}
     assert predictions_table(spark, target).read().count() == len(scores)
     if tables == sample_tables:

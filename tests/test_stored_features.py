@@ -36,6 +36,20 @@ def test_a_load_is_faithful_and_replaces_the_one_before(spark, small_tables, mes
     )
 
 
+def test_a_load_gathers_days_that_are_scattered_over_its_input(spark, small_tables, target):
+    plans = spark.range(0, 400, 1, 4).selectExpr(
+        "id AS hdid",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id % 20)) AS hddate",
+        "'2' AS hdliqk",
+        "'140' AS hdliqna",
+        "60F AS dryweight",
+    )
+    scattered = FrameSource({"hd_plans": plans})
+    source = MixedSource(ParquetSource(spark, small_tables), hd_plans=scattered)
+    loading.source_tables_load(spark, source, target)
+    assert len(loading.LoadedSource(spark, target).read("hd_plans").inputFiles()) == 20
+
+
 def test_a_load_names_bad_columns_and_writes_nothing(spark, small_tables, tmp_path, target):
     wrong = spark.sql("SELECT 'tall' AS sexamheight")
     wrong.write.parquet(str(tmp_path / "patient_baselines.parquet"))
