@@ -115,15 +115,13 @@ def repeated_message_audit(spark: SparkSession, source: SourceLike) -> DataFrame
     Both kinds crowd older readings out of a tag's newest, and no job can spot the second by id.
     """
     readings = read_table(spark, source, "machine_readings").where("machineid IS NOT NULL")
-    return (
-        readings.groupBy(*readings.drop("id").columns)
-        .agg(F.expr("count(*) AS arrivals"), F.expr("count(DISTINCT id) AS ids"))
-        .groupBy("machineid")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("sum(arrivals - ids) AS copies"),
-            F.expr("sum(ids - 1) AS renumbered"),
-        )
+    contents = readings.drop("id").distinct()
+    messages = contents.groupBy("machineid").agg(F.expr("count(*) AS messages"))
+    arrivals = readings.groupBy("machineid").agg(
+        F.expr("count(*) AS arrivals"), F.expr("count(DISTINCT id) AS ids")
+    )
+    return messages.join(arrivals, "machineid").selectExpr(
+        "machineid", "messages", "arrivals - ids AS copies", "ids - messages AS renumbered"
     )
 
 

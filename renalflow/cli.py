@@ -143,8 +143,11 @@ class Command:
 
     def resend(self) -> int:
         """Send a job's failed requests again."""
-        job = self._args.job
-        outbox = Outbox(self._spark, self._target, job, self._settings)
+        job, place = self._args.job, (self._spark, self._target)
+        if job == "score_once":
+            job, outbox = "monitor", monitor.score_once_outbox(*place, self._settings)
+        else:
+            outbox = Outbox(*place, job, self._settings)
         run_id = f"{job}_resend_{utc_now():%Y%m%dT%H%M%S}"
         outbox.resend_failed(run_id, self._service(job))
         return self._conclude(outbox.runs.read(run_id), job)
@@ -255,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     option("jobs", **jobs)
     option("--first", **day, required=True)
     option("--last", **day, required=True)
-    add(Command.resend)("job", choices=JOBS)
+    add(Command.resend)("job", choices=[*JOBS, "score_once"])
     add(Command.catch_up)("--days", **days)
     add(Command.query, QUERIES)("--days", **days)
     add(Command.build, BUILDS)("--days", **days)

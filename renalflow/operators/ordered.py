@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from renalflow.operators.latest import top_n_per_key
 
 # A group is cut if it exceeds one core's share of the rows, kept within these bounds.
-GROUP_LIMITS = (200_000, 10_000_000)
+GROUP_LIMITS = (50_000, 10_000_000)
 # The session may name a fixed number of rows instead.
 GROUP_LIMIT_SETTING = "spark.renalflow.maxGroupRows"
 # Bounds the list of cuts and their summaries, the only things sent to every task.

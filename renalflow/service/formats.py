@@ -85,3 +85,9 @@ MONITOR_FORMAT = (
 READING_FORMAT = tuple(
     field for field in MONITOR_FORMAT if field.column not in (None, "dry_weight", "target_sodium")
 )
+# All that a model of the vital signs alone needs to be told.
+VITALS_FORMAT = tuple(
+    field
+    for field in MONITOR_FORMAT
+    if field.column in ("patient_uuid", "transfer_time", "bps", "bpd", "pulse")
+)

@@ -1,5 +1,7 @@
 """Scoring machine readings as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from renalflow.jobs.daily import as_items
 from renalflow.jobs.outbox import Outbox
 from renalflow.operators.joins import skew_join
 from renalflow.plans.monitor import MONITOR_SCHEMA, SESSION_DETAILS, monitor_rows, reading_features
-from renalflow.plans.readings import newest_readings, tag_holders, tagged_readings
+from renalflow.plans.readings import SIGNALS, newest_readings, tag_holders, tagged_readings
 from renalflow.plans.sessions import current_sessions
 from renalflow.plans.vitals import VITALS
 from renalflow.service.calls import Service
-from renalflow.service.formats import READING_FORMAT
+from renalflow.service.formats import READING_FORMAT, VITALS_FORMAT, Field
 from renalflow.service.payloads import payload_json
 from renalflow.service.replies import SCORES
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
@@ -74,11 +76,13 @@ def run_score_once_stream(
     service: Service,
     schedule: Schedule = DRAIN,
     settings: Settings = DEFAULTS,
+    fields: Sequence[Field] = READING_FORMAT,
 ) -> DataFrame:
     """Score every reading with a systolic pressure once; return all predictions made this way.
 
     A reading is scored for each holder of its tag who has an active session on its day at the time
     it arrives. Predictions carry `reading_id` and `hdid`, and are stamped with the write time.
+    Only `fields` are sent, and only their columns are read.
     """
     tables, folder = open_source(spark, source), f"{target}/score_once"
     seen = SeenReadings(spark, folder)
@@ -93,12 +97,14 @@ def run_score_once_stream(
             rows = rows.withColumnsRenamed({column: vital for vital, column in VITALS.items()})
             items = reading_features(rows, settings).select(
                 "day",
-                payload_json(READING_FORMAT, settings.zone).alias("element"),
+                payload_json(fields, settings.zone).alias("element"),
                 F.expr("struct(nvl(patient_uuid, '') AS subject, reading_id, hdid) AS origin"),
             )
             outbox.submit(f"score_once_{delivery:09d}", items, service, _now())
 
     readings = tagged_readings(arriving(spark, tables, "machine_readings", schedule))
+    unsent = SIGNALS.keys() - {field.column for field in fields}
+    readings = readings.withColumns({SIGNALS[signal]: F.expr("float(NULL)") for signal in unsent})
     run_stream(readings.where("systolic IS NOT NULL"), score, folder, schedule)
     return outbox.predictions.read()
 
@@ -119,7 +125,9 @@ def monitor_stream(spark: SparkSession, source: SourceLike) -> DataFrame:
 def stream_score_once(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Score every reading that has arrived once with a stand-in, and return the predictions."""
     target = scratch_folder(spark, "stream")
-    predictions = run_score_once_stream(spark, source, target, hypotension_scorer)
+    predictions = run_score_once_stream(
+        spark, source, target, hypotension_scorer, fields=VITALS_FORMAT
+    )
     return predictions.select("reading_id", "hdid", "patientuuid", "category", *SCORES)
 
 

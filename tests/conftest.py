@@ -6,6 +6,17 @@ import pytest
 from renalflow.session import build_session
 from tests.ward import arrow_table, messy_ward, small_ward, write_ward
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, from checksum files, or from
+# fresh workers and class loaders for every stream.
+QUICK_STARTS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,15 +25,12 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs gain nothing from the optimising compiler or from checksum files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with summer time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
     # As on a cluster, a failed task is tried again.
-    session = build_session("tests", "local[*,2]", conf)
+    session = build_session("tests", "local[*,2]", QUICK_STARTS | conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -89,7 +89,13 @@ def test_a_query_is_written_to_the_target(command, spark, target):
 
 
 @pytest.mark.parametrize(
-    "line", ["stream stream_latest_readings", "train missing_height_model", "catch-up --stand-in"]
+    "line",
+    [
+        "stream stream_latest_readings",
+        "train missing_height_model",
+        "catch-up --stand-in",
+        "resend score_once --stand-in",
+    ],
 )
 def test_the_other_commands_run(command, line):
     assert command(line)[0] == 0
