@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from renalflow.session import build_session
+from renalflow.sources.folder import Folder
+from tests.stops import publish_unless_stopped
 from tests.ward import arrow_table, messy_ward, small_ward, write_ward
 
 # Thousands of tiny jobs gain nothing from the optimising compiler, from checksum files, or from
@@ -35,6 +37,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish", publish_unless_stopped)
+        yield
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -2,23 +2,31 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import pytest
 
+from renalflow.sources.folder import Folder
+
+_publish = Folder.publish
+_writes_left: dict[str, int] = {}
+
+
+def publish_unless_stopped(folder: Folder, entry: str, destination: str) -> None:
+    """Takes the place of `Folder.publish`, by which every write becomes visible."""
+    for target in list(_writes_left):
+        if target in folder.root:
+            if not _writes_left[target]:
+                raise RuntimeError("stopped by the test")
+            _writes_left[target] -= 1
+    _publish(folder, entry, destination)
+
 
 @contextmanager
-def stop_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
-    """Expect the block to be cut short just before its `call`-th use of `owner.method`."""
-    original, calls = getattr(owner, method), count(1)
-
-    def stopping(*args, **kwargs):
-        if next(calls) >= call:
-            raise RuntimeError("stopped by the test")
-        return original(*args, **kwargs)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(
-        Exception, match="stopped by the test"
-    ):
-        patch.setattr(owner, method, stopping)
-        yield
+def stop_at(target: str, write: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short just before its `write`-th write under `target` shows."""
+    _writes_left[target] = write - 1
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        del _writes_left[target]

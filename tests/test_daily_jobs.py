@@ -19,7 +19,6 @@ from renalflow.operators.units import UnitRules
 from renalflow.service.calls import Reply
 from renalflow.service.stand_ins import STAND_INS, cohort_scorer, monitor_scorer, with_outage
 from renalflow.settings import DEFAULTS
-from renalflow.sources.folder import Folder
 from renalflow.sources.source import SchemaError, read_table
 from tests.comparison import assert_rows
 from tests.stops import stop_at
@@ -156,7 +155,7 @@ def test_a_stopped_run_resumes_without_calling_or_storing_twice(
 ):
     service = counting(cohort_scorer, tmp_path / "calls")
     arguments = spark, small_tables, target, "cohort", TODAY, at("01:00"), service, ONE_BY_ONE
-    with stop_at(Folder, "publish", step):
+    with stop_at(target, step):
         run_job(*arguments)
     run_job(*arguments)
     run = run_job(*arguments)
@@ -219,7 +218,7 @@ def test_catching_up_twice_appends_once(spark, tmp_path, target):
 @pytest.mark.parametrize("step", [2, 3, 6])
 def test_the_ledger_finishes_open_runs_and_repeats_none(spark, small_tables, target, step):
     after, later = date(2024, 3, 2), date(2024, 3, 3)
-    with stop_at(Folder, "publish", step):
+    with stop_at(target, step):
         run_date_range(spark, small_tables, target, TODAY, after, ["cohort"])
     ledger = run_date_range(spark, small_tables, target, YESTERDAY, later, ["cohort"])
     expected = [
@@ -257,7 +256,7 @@ def test_a_missing_column_stops_a_job_before_it_sends(spark, small_tables, tmp_p
 def test_appending_batches_records_each_runs_rows(spark, messy_tables, target):
     predictions = read_table(spark, messy_tables, "predictions")
     batches = predictions.selectExpr("*", "string(date(predictiondate)) AS batch_id")
-    with stop_at(Folder, "publish", call=3):
+    with stop_at(target, write=3):
         append_predictions(spark, target, batches)
     counts = [append_predictions(spark, target, batches).first().rows_appended for _ in range(2)]
     assert counts == [predictions.count(), 0]

@@ -3,7 +3,6 @@
 import importlib
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +10,7 @@ import renalflow
 from renalflow.definitions import definition_of
 from renalflow.operators.ordered import GROUP_LIMIT_SETTING
 from tests.comparison import assert_matches_sql
+from tests.side_by_side import side_by_side
 
 
 def defined_queries() -> list:
@@ -29,10 +29,7 @@ def defined_queries() -> list:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_tables, messy_tables):
-    """The selected comparisons, run a few at a time because each leaves most cores idle.
-
-    On the messy tables even small groups count as hot, so that they are cut into blocks.
-    """
+    """On the messy tables even small groups count as hot, so that they are cut into blocks."""
     cutting = spark.newSession()
     cutting.conf.set(GROUP_LIMIT_SETTING, "16")
     setups = {"sample": (spark, sample_tables), "messy": (cutting, messy_tables)}
@@ -41,12 +38,7 @@ def comparisons(request, spark, sample_tables, messy_tables):
         session, folder = setups[tables]
         assert_matches_sql(query(session, folder), folder, definition_of(query))
 
-    selected = [
-        item for item in request.session.items if item.function is test_query_equals_its_sql
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, test_query_equals_its_sql, compare)
 
 
 def test_the_definitions_are_found():

@@ -10,7 +10,6 @@ import pytest
 
 from renalflow.jobs import reply_import
 from renalflow.jobs.predictions import predictions_table
-from renalflow.sources.folder import Folder
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.sources.versioned_table import VersionedTable
 from renalflow.streaming.deliveries import Schedule
@@ -232,7 +231,7 @@ def test_every_call_gets_an_outcome(spark, tables):
 
 def test_imports_take_each_reply_once_across_stops_and_new_arrivals(spark, tmp_path, target):
     source = write_ward(tmp_path / "source", {"service_replies": reply_rows([f"[{GOOD}]"])})
-    with stop_at(Folder, "publish", call=2):
+    with stop_at(target, write=2):
         reply_import.cohort_reply_import(spark, source, target)
     deliver(source, "service_replies", reply_rows([f"[{GOOD}]"], first_id=10))
     assert_rows(reply_import.cohort_reply_import(spark, source, target).select("reply_id"), [(10,)])
@@ -246,7 +245,7 @@ def test_the_reply_stream_resumes_and_records_failures(spark, tmp_path, target):
     source = write_ward(tmp_path / "source", {"service_replies": reply_rows([f"[{GOOD}]", "[{"])})
     deliver(source, "service_replies", reply_rows([f"[{GOOD}]"], first_id=10))
     one_by_one = Schedule(files_per_delivery=1)
-    with stop_at(Folder, "publish", call=2):
+    with stop_at(target, write=2):
         ingest_replies(spark, source, target, one_by_one)
     intake = ingest_replies(spark, source, target, one_by_one)
     assert_rows(intake.stored.read().select("reply_id"), [(0,), (1,), (10,), (11,)])

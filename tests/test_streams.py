@@ -13,11 +13,11 @@ from renalflow.jobs.outbox import Outbox
 from renalflow.service.calls import Reply
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
 from renalflow.sources import versioned_table
-from renalflow.sources.folder import Folder
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
 from renalflow.streaming.deliveries import Schedule
 from tests.comparison import assert_rows, run_sql
+from tests.side_by_side import side_by_side
 from tests.stops import stop_at
 from tests.ward import YESTERDAY, arrow_table, at, deliver, messy_ward, rows, small_ward, write_ward
 
@@ -34,39 +34,50 @@ def scored_once(spark, source, target, schedule):
     return monitor.run_score_once_stream(spark, source, target, hypotension_scorer, schedule)
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    def check(query, run, streamed, writes_per_delivery):
+        ward, run = messy_ward(seed=2), run or query
+        for name in streamed:
+            random.Random(0).shuffle(ward[name])
+        first_third = {name: ward[name][0::3] for name in streamed}
+        source = write_ward(tmp_path_factory.mktemp(query.__name__), ward | first_third)
+        target = f"{source}/target"
+        run(spark, source, target, ONE_BY_ONE)
+        for name in streamed:
+            deliver(source, name, ward[name][1::3])
+            deliver(source, name, ward[name][2::3])
+            deliver(source, name, [])
+        # Every start gets one write further than the one before, so each write is once the last.
+        for write in [1] + [2] * writes_per_delivery:
+            with stop_at(target, write):
+                run(spark, source, target, ONE_BY_ONE)
+        expected = run_sql(source, definition_of(query))
+        assert_rows(run(spark, source, target, ONE_BY_ONE).select(*expected.schema.names), expected)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(versioned_table, "MAX_UPSERTS", 2)
+        yield from side_by_side(request, test_cuts_and_stops_change_nothing, check)
+
+
 @pytest.mark.parametrize(
     "query, run, streamed, writes_per_delivery",
     [
-        (latest.stream_current_session, None, ["hd_sessions"], 1),
-        (latest.stream_latest_prediction, None, ["predictions"], 1),
-        (latest.stream_latest_readings, None, READINGS, 1),
-        (trends.stream_vitals_trend, None, READINGS, 2),
-        (trends.stream_machine_runs, None, READINGS, 2),
-        (gap_fill.stream_vitals_gap_fill, None, [*READINGS, "manual_vitals"], 2),
         (monitor.monitor_stream, monitored, READINGS, 7),
         (monitor.stream_score_once, scored_once, READINGS, 6),
+        (gap_fill.stream_vitals_gap_fill, None, [*READINGS, "manual_vitals"], 2),
+        (trends.stream_vitals_trend, None, READINGS, 2),
+        (trends.stream_machine_runs, None, READINGS, 2),
+        (latest.stream_latest_readings, None, READINGS, 1),
+        (latest.stream_current_session, None, ["hd_sessions"], 1),
+        (latest.stream_latest_prediction, None, ["predictions"], 1),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_cuts_and_stops_change_nothing(
-    spark, tmp_path, target, monkeypatch, query, run, streamed, writes_per_delivery
+    request, interrupted_runs, query, run, streamed, writes_per_delivery
 ):
-    monkeypatch.setattr(versioned_table, "MAX_UPSERTS", 2)
-    ward, run = messy_ward(seed=2), run or query
-    for name in streamed:
-        random.Random(0).shuffle(ward[name])
-    source = write_ward(tmp_path / "source", ward | {name: ward[name][0::3] for name in streamed})
-    run(spark, source, target, ONE_BY_ONE)
-    for name in streamed:
-        deliver(source, name, ward[name][1::3])
-        deliver(source, name, ward[name][2::3])
-        deliver(source, name, [])
-    # Every start gets one write further than the one before, so each write is once the last.
-    for call in [1] + [2] * writes_per_delivery:
-        with stop_at(Folder, "publish", call):
-            run(spark, source, target, ONE_BY_ONE)
-    expected = run_sql(source, definition_of(query))
-    assert_rows(run(spark, source, target, ONE_BY_ONE).select(*expected.schema.names), expected)
+    interrupted_runs[request.node.name].result()
 
 
 def test_a_delivery_replayed_after_all_its_writes_counts_once(spark, small_tables, target):
@@ -138,8 +149,8 @@ def test_ingest_stores_each_message_once_and_quarantines_the_rest(spark, tmp_pat
     inbox.mkdir()
     for number, part in enumerate([lines[0::2] + broken, lines[1::2], lines[0::3]]):
         (inbox / f"{number}.json").write_text("\n".join(part))
-    for call in (3, 4, 2):
-        with stop_at(Folder, "publish", call):
+    for write in (3, 4, 2):
+        with stop_at(target, write):
             ingest.ingest_readings(spark, str(inbox), target, ONE_BY_ONE)
     intake = ingest.ingest_readings(spark, str(inbox), target, ONE_BY_ONE)
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from renalflow.session import scratch_folder, shared_folder
 from renalflow.sources import versioned_table
 from renalflow.sources.append_table import AppendTable
-from renalflow.sources.folder import Folder
 from renalflow.sources.versioned_table import VersionedTable
 from tests.comparison import assert_rows
 from tests.stops import stop_at
@@ -43,7 +42,7 @@ def test_a_batch_whose_tasks_fail_leaves_no_trace(spark, target):
 
 def test_a_half_published_batch_ends_complete_and_single(spark, frame, target):
     batch = frame(DAILY, ("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 3, None))
-    with stop_at(Folder, "publish", call=2):
+    with stop_at(target, write=2):
         AppendTable(spark, target, DAILY, divided_by="day").append(batch, "a")
     table = AppendTable(spark, target, DAILY, divided_by="day")
     assert table.read().count() == 1
@@ -87,7 +86,7 @@ def test_a_stop_during_a_merge_leaves_the_earlier_state(spark, frame, target):
         return VersionedTable(spark, target, DAILY, key=["key"])
 
     reopened().merge(frame(DAILY, ("a", 1, MONDAY), ("b", 1, MONDAY)), total, delivery=0)
-    with stop_at(Folder, "publish"):
+    with stop_at(target):
         reopened().merge(frame(DAILY, ("a", 2, MONDAY)), total, delivery=1)
     assert_rows(reopened().read(), [("a", 1, MONDAY), ("b", 1, MONDAY)])
     for _ in range(2):

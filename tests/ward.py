@@ -1,6 +1,8 @@
 """Ward tables for tests. Every person, id and value in them is made up."""
 
+import itertools
 import json
+import os
 import random
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -17,6 +19,7 @@ TODAY = date(2024, 3, 1)
 YESTERDAY = date(2024, 2, 29)
 NAN, INF = float("nan"), float("inf")
 
+_ARRIVAL_TIMES = itertools.count(1_700_000_000)
 _TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -49,6 +52,9 @@ def deliver(folder: str | Path, name: str, content: Sequence[dict]) -> None:
     table.mkdir(parents=True, exist_ok=True)
     file = table / f"part-{len(list(table.iterdir())):03d}.parquet"
     pq.write_table(arrow_table(SCHEMAS[name], content), table / "_arriving")
+    # Streams take files in order of their time, which must differ even when written in a burst.
+    moment = next(_ARRIVAL_TIMES)
+    os.utime(table / "_arriving", (moment, moment))
     (table / "_arriving").rename(file)
 
 
