@@ -53,20 +53,33 @@ def machine_manual_agreement(
     """Per machine, how far its systolic pressure lies from the manual records that fill its gaps.
 
     Each record is compared with its patient's newest reading of the last `within_minutes`.
+
+    Readings and records meet on a channel: the patient, for tags that are theirs alone, and the
+    tag itself if it is shared. So no reading is repeated for the holders of a shared tag, and no
+    record for the tags of a patient who has many.
     """
     tables = open_source(spark, source)
-    patients = tables.read("hd_sessions").selectExpr("id AS hdid", "patientid")
+    holders = tag_holders(tables.read("device_tags"))
+    tag_channels = holders.groupBy("nfcno").agg(
+        F.expr("IF(count(*) = 1, 'patient:' || max(patientid), 'tag:' || nfcno) AS channel")
+    )
+    patient_channels = skew_join(holders, tag_channels, ["nfcno"]).drop("nfcno").distinct()
+    sessions = tables.read("hd_sessions").selectExpr("id AS hdid", "patientid")
+    session_channels = skew_join(sessions, patient_channels, ["patientid"])
+
     records = tables.read("manual_vitals").where("systolic > 0 AND hddate IS NOT NULL")
-    records = skew_join(records, patients.dropna(), ["hdid"])
+    records = skew_join(records, session_channels, ["hdid"])
     readings = (
         treating(tables.read("machine_readings"))
         .where("systolic > 0 AND machineid IS NOT NULL")
         .selectExpr("nfcno", "hddate", "struct(hddate, id, machineid, systolic) AS reading")
     )
-    readings = skew_join(readings, tag_holders(tables.read("device_tags")), ["nfcno"])
+    readings = skew_join(readings, tag_channels, ["nfcno"])
     return (
-        as_of_join(records, readings, ["patientid"], "hddate", "reading")
+        as_of_join(records, readings, ["channel"], "hddate", "reading")
         .where(f"reading.hddate >= hddate - INTERVAL {within_minutes:d} MINUTES")
+        .groupBy("id", "systolic")
+        .agg(F.max("reading").alias("reading"))
         .groupBy("reading.machineid")
         .agg(
             F.expr("count(*) AS pairs"),

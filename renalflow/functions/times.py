@@ -54,19 +54,21 @@ def at_time(day: ColumnOrName, clock: time) -> Column:
 
 
 def day_ranges(days: Iterable[date]) -> list[tuple[date, date]]:
-    """The unbroken stretches of `days`, each as its first day and the day after its last."""
-    days = set(days)
-    firsts = sorted(day for day in days if day - ONE_DAY not in days)
-    ends = sorted(day + ONE_DAY for day in days if day + ONE_DAY not in days)
-    return list(zip(firsts, ends))
+    """The unbroken stretches of `days`, each as its first and last day."""
+    # Day numbers have neighbours even at the ends of the calendar, where broken clocks land.
+    numbers = {day.toordinal() for day in days}
+    firsts = sorted(date.fromordinal(n) for n in numbers if n - 1 not in numbers)
+    lasts = sorted(date.fromordinal(n) for n in numbers if n + 1 not in numbers)
+    return list(zip(firsts, lasts))
 
 
 def on_days(moment: ColumnOrName, days: Iterable[date]) -> Column:
     """Whether a timestamp falls on one of `days`, as ranges that reach the file or database."""
     moment = as_column(moment)
     ranges = [
-        (moment >= F.expr(f"TIMESTAMP_NTZ '{first}'")) & (moment < F.expr(f"TIMESTAMP_NTZ '{end}'"))
-        for first, end in day_ranges(days)
+        (moment >= F.expr(f"TIMESTAMP_NTZ '{first}'"))
+        & (moment < F.expr(f"TIMESTAMP_NTZ '{last}' + INTERVAL 1 DAY"))
+        for first, last in day_ranges(days)
     ]
     return reduce(operator.or_, ranges) if ranges else F.lit(False)
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from renalflow.operators.latest import top_n_per_key
 
@@ -27,6 +28,8 @@ MAX_CUTS = 20_000
 # Cuts are placed by randomly drawn rows, this many to a block.
 DRAWS_PER_BLOCK = 16
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def running(
     rows: DataFrame,
@@ -106,35 +109,47 @@ def as_of_join(
 
 
 class _Cuts(NamedTuple):
-    """A constant, sorted array of `places`. Block n ends at place n, that place included."""
+    """Sorted `places`, each as JSON text. Block n ends at place n, that place included.
+
+    As text they become constants of the plan, the same for every task and every attempt.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    places: Column
-    count: int
+    places: list[str]
+    place_type: DataType
+
+    def constant(self, places: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type), _EXACT_TIMES)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `_block`, by a binary search that is unrolled so that it compiles."""
+        """Add each row's `_block`, by a binary search that is unrolled so that it compiles.
+
+        Each step adds one bit to the number, and holds only the places it can be asked about.
+        """
         block, place = F.col("_block"), F.col("_place")
         rows = rows.withColumns({"_place": _place(self.keys, self.order), "_block": F.lit(0)})
-        for stride in (2**power for power in reversed(range(self.count.bit_length()))):
-            is_beyond = F.get(self.places, block + (stride - 1)) < place
-            rows = rows.withColumn("_block", block + F.when(is_beyond, stride).otherwise(0))
+        for power in reversed(range(len(self.places).bit_length())):
+            pivots = self.constant(self.places[2**power - 1 :: 2 ** (power + 1)])
+            advanced = block * 2 + F.when(F.get(pivots, block) < place, 1).otherwise(0)
+            # The optimizer expands each step into the next, which doubles the expression every
+            # time. It cannot look through a generator, so every fourth step ends in one.
+            sealed = F.explode(F.array(advanced))
+            rows = rows.withColumn("_block", advanced if power % 4 else sealed)
         return rows.drop("_place")
 
     def rows_before(self, rows: DataFrame) -> DataFrame:
         """The numbered rows whose group is split by the cut that ends their block."""
-        is_split = F.get(self.places, F.col("_block"))["group"] == F.struct(*self.keys)
-        # A filter would be pushed through the search and double in size at each of its steps.
-        once_if_split = F.explode(F.when(is_split, F.array("_block")))
-        return self.numbered(rows).withColumn("_block", once_if_split)
+        split_group = F.get(self.constant(self.places), F.col("_block"))["group"]
+        return self.numbered(rows).where(split_group == F.struct(*self.keys))
 
     def carry(self, before: DataFrame, carried: Mapping[str, Column], rows: DataFrame) -> DataFrame:
         """Give numbered `rows` the values `carried` over the cut at which their block starts.
 
         Those are windows over `before`, read at a marker row (`_is_cut`) added for every cut.
         """
-        cuts = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(self.places))
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        cuts = one_row.select(F.posexplode(self.constant(self.places)))
         markers = cuts.selectExpr("col.group.*", "pos AS _block", "true AS _is_cut")
         at_cuts = (
             before.unionByName(markers, allowMissingColumns=True)
@@ -193,15 +208,20 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     # The draw only decides where the cuts fall; every row is processed either way.
     blocks = min(4 * total / limit, MAX_CUTS / 2)
     places = rows.select(_place(keys, order).alias("place"))
+    place_type = places.schema["place"].dataType
     drawn = places.sample(min(DRAWS_PER_BLOCK * blocks / total, 1.0), seed=1)
-    spaced = drawn.limit(DRAWS_PER_BLOCK * MAX_CUTS).selectExpr(
-        f"filter(sort_array(collect_list(place)), (_, n) -> n % {DRAWS_PER_BLOCK} = 0) AS cuts"
+    # The places are sorted as they will read back from text.
+    read_back = F.from_json(F.to_json("place", _EXACT_TIMES), place_type, _EXACT_TIMES)
+    evenly_spaced = f"filter(sort_array(collect_list(place)), (_, n) -> n % {DRAWS_PER_BLOCK} = 0)"
+    in_large_groups = "filter(cuts, (c, n) -> c.group = get(cuts, n + 1).group)"
+    [texts] = (
+        drawn.limit(DRAWS_PER_BLOCK * MAX_CUTS)
+        .select(read_back.alias("place"))
+        .selectExpr(f"{evenly_spaced} AS cuts")
+        .select(F.transform(F.expr(in_large_groups), lambda cut: F.to_json(cut, _EXACT_TIMES)))
+        .first()
     )
-    # As JSON the cuts become a constant of the plan, the same for every task and every attempt.
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    text, count = spaced.select(F.to_json("cuts", exact_times), F.size("cuts")).first()
-    constant = F.from_json(F.lit(text), spaced.schema["cuts"].dataType, exact_times)
-    return _Cuts(keys, order, F.sort_array(constant), count)
+    return _Cuts(keys, order, texts, place_type) if texts else None
 
 
 def _without_copies(rows: DataFrame, keys: Sequence[str], cuts: _Cuts | None) -> DataFrame:

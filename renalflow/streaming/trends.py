@@ -115,8 +115,8 @@ def stream_machine_runs(
 def _reaches(days: Sequence[date]) -> Column:
     """Whether a reading of `days` could join a run. Parquet skips files by these dates."""
     spans = (
-        f"reach_to >= DATE '{first}' AND reach_from < DATE '{end}'"
-        for first, end in day_ranges(days)
+        f"reach_to >= DATE '{first}' AND reach_from <= DATE '{last}'"
+        for first, last in day_ranges(days)
     )
     return F.expr(" OR ".join(spans))
 

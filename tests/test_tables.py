@@ -1,5 +1,6 @@
 """The stored tables: what a stop, a repeat or a second run does to them."""
 
+import tempfile
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -113,6 +114,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_a_local_session_makes_up_its_own_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+    assert Path(chosen[0]).parent == tmp_path
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

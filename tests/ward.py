@@ -247,7 +247,7 @@ def messy_ward(seed: int) -> dict[str, list[dict]]:
             amounts(0.1, 20),
             nfcno=tags,
             machineid=machines,
-            hddate=[*times, datetime(2000, 1, 1)],
+            hddate=times + [datetime(2000, 1, 1), datetime.min, datetime.max] * 3,
             startflag=["1"] * 8 + ["0", "1 "],
             **dict.fromkeys(["systolic", "diastolic", "pulse"], pressures + [None] * 5),
         ),
