@@ -142,6 +142,8 @@ def _word_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     raw = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
     is_cut = np.zeros(len(raw) + 1, bool)
     is_cut[:-2] = _IS_SPACE[raw[:-1]] & ~_MAY_START_SPACE[raw[1:]]
+    # White space that ends a text is not ahead of the next text's first word.
+    is_cut[edges - edges[0] - 1] = False
     is_cut[edges - edges[0]] = True
     cuts = np.flatnonzero(is_cut) + edges[0]
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
