@@ -1,6 +1,7 @@
 """Removing repeated passages: runs of sentences that have occurred earlier in the corpus."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -29,29 +30,32 @@ _CLEANED = "struct<text:string, n_sentences:long, n_removed_sentences:long, n_re
 class SpanRule:
     """Which runs of sentences are compared.
 
-    From every sentence starts a span of `sentences`, extended until it has `min_words`, because a
-    few very short sentences recur by chance. Fewer sentences are a span too if they already hold
-    `enough_words`, so that a passage of one or two long sentences is not missed.
+    Every run of `sentences` is a span. One with fewer than `min_words` could recur by chance, so it
+    is extended until it has them, once forwards and once backwards. Fewer sentences are a span too
+    if they already hold `enough_words`, so that a passage of one or two long ones is not missed.
     """
 
     sentences: int = 3
     min_words: int = 15
     enough_words: int = 20
 
-    def runs(self, word_counts: list[int]) -> Iterator[tuple[int, int]]:
-        """The first sentence of each span, and the one after its last."""
+    def runs(self, word_counts: list[int]) -> list[tuple[int, int]]:
+        """The first sentence of each span and the one after its last, in order."""
         before, total = list(accumulate(word_counts, initial=0)), len(word_counts)
+        found = set()
         for start in range(total):
-            for end in range(start + 1, total + 1):
-                words = before[end] - before[start]
-                if end - start >= self.sentences:
-                    if words >= self.min_words:
-                        yield start, end
-                        break
-                elif words >= self.enough_words and (
-                    words - min(word_counts[start], word_counts[end - 1]) < self.enough_words
-                ):
-                    yield start, end
+            end = bisect_left(before, before[start] + self.enough_words)
+            is_short = end <= min(start + self.sentences - 1, total)
+            if is_short and before[end] - before[start + 1] < self.enough_words:
+                found.add((start, end))
+            if (end := start + self.sentences) > total:
+                continue
+            if before[end] - before[start] >= self.min_words:
+                found.add((start, end))
+            else:
+                found.add((start, bisect_left(before, before[start] + self.min_words)))
+                found.add((bisect_right(before, before[end] - self.min_words) - 1, end))
+        return sorted((start, end) for start, end in found if 0 <= start and end <= total)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
