@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 from renalflow.llm.batches import per_batch, text_slices, whole_text
 from renalflow.llm.guess_cost import COMMON_WORDS, WORD_LENGTHS, guess_cost
+from renalflow.llm.tables import stored
 
 # By kind: a pattern whose last group is the secret value, and the least length of that value.
 BASE_PATTERNS = {
@@ -38,6 +39,7 @@ CREDENTIAL_CONTEXT = r"""(?ix)
 KINDS = (*BASE_PATTERNS, "credential")
 MIN_GUESS_COST = 8.0
 DICTIONARY_WORDS = 30_000
+RAREST_WORD = 1_000_000
 REDACTION = "[REDACTED]"
 
 # Every match of the patterns above holds one of these, and a text is searched for them quickly.
@@ -90,10 +92,15 @@ def redact_secrets(
 
 
 def frequent_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The `count` most frequent words of letters over all texts, in lower case."""
+    """The `count` most frequent words of letters over all texts, in lower case.
+
+    Words rarer than one in RAREST_WORD are no guesser's words, so at most that many are ranked.
+    """
     tallies = docs.select(whole_text("text")).mapInArrow(_tally_words, "word string, n long")
-    totals = tallies.groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.desc("n"), "word").limit(count).collect()]
+    totals = stored(tallies.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    all_words = totals.agg(F.sum("n")).first()[0] or 0
+    usual = totals.where(F.col("n") >= all_words / RAREST_WORD)
+    return [row.word for row in usual.orderBy(F.desc("n"), "word").take(count)]
 
 
 def listed_spans(secrets: Column) -> Column:
@@ -146,7 +153,8 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     usable = rf"^\pL{{{WORD_LENGTHS[0]},{WORD_LENGTHS[-1]}}}$"
     for batch in batches:
         for part in text_slices(batch[0]):
-            raw, counts = pc.ascii_split_whitespace(batch[0][part]).flatten().value_counts().flatten()
+            chunks = pc.ascii_split_whitespace(batch[0][part]).flatten()
+            raw, counts = chunks.value_counts().flatten()
             words = pc.utf8_lower(pc.ascii_trim(raw, ".,;:!?\"'()"))
             tally = pa.table({"word": words, "n": counts})
             tally = tally.filter(pc.match_substring_regex(words, usable))
