@@ -1,10 +1,13 @@
-"""An equi-join whose hot keys Spark can always split."""
+"""Equi-joins in which one key may hold much of the left side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This many keys are salted, so no other can have a greater share of the rows than one in as many.
+SALTED_KEYS = 100
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,3 +25,22 @@ def skew_join(
     copies = {f"_{key}": F.expr(f"IF(`{key}` IS NULL, NULL, `{key}`)") for key in keys}
     lookup = right.withColumns(copies).drop(*keys)
     return left.withColumns(copies).join(lookup, list(copies), how).drop(*copies)
+
+
+def busy_key_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `skew_join` that does not leave the busiest keys of `left` to adaptive execution.
+
+    That judges by compressed bytes, and overlooks a key whose rows are copies. So the keys are
+    counted first, which reads the key columns of `left` once more. The rows of the SALTED_KEYS
+    busiest keep their input partition as a salt, and their matches are copied to every salt.
+    """
+    key = F.xxhash64(*keys)
+    busiest = left.groupBy(key).count().orderBy(F.desc("count")).take(SALTED_KEYS)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = ", ".join(f"{hashed}L" for hashed, _ in busiest) or "NULL"
+    salts = F.expr(f"IF(xxhash64({', '.join(keys)}) IN ({hashes}), {tasks}, 1)")
+    left = left.withColumn("salt", F.spark_partition_id() % salts)
+    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, right, [*keys, "salt"], how).drop("salt")

@@ -11,23 +11,23 @@ def top_n_per_key(
 ) -> DataFrame:
     """Each key's `n` rows that are greatest in `order` (nulls least), with their place as `rn`.
 
-    Each copy of a row takes a place, unless `distinct` makes them count once. Spark cuts every
-    input partition to `n` rows per key before the shuffle, so a hot key costs no more than any
-    other. It does so only up to a configured `n`, and a greater one is refused.
+    Each copy of a row takes a place, unless `distinct` makes them count once. Every input partition
+    is cut to `n` rows per key before a key's rows meet, so a hot key costs no more than any other.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if not 1 <= n <= int(rows.sparkSession.conf.get(setting)):
-        raise ValueError(f"n must be from 1 to the value of {setting}, not {n}")
+    if n < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
 
     def first_places(rows: DataFrame, place: Column, groups: Sequence[str]) -> DataFrame:
         greatest_first = Window.partitionBy(*groups).orderBy(*map(F.desc, order))
         return rows.withColumn("rn", place.over(greatest_first)).where(f"rn <= {n}")
 
-    if distinct:
-        # Only the rows that lead their own input partition are shuffled to find the copies.
+    # Up to this `n`, Spark makes that cut by itself, and without a shuffle.
+    cut_by_spark = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if distinct or n > cut_by_spark:
         parts = rows.withColumn("_part", F.spark_partition_id())
-        rows = first_places(parts, F.dense_rank(), [*keys, "_part"]).drop("_part", "rn").distinct()
-    return first_places(rows, F.row_number(), keys)
+        place = F.dense_rank() if distinct else F.row_number()
+        rows = first_places(parts, place, [*keys, "_part"]).drop("_part", "rn")
+    return first_places(rows.distinct() if distinct else rows, F.row_number(), keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

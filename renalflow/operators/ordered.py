@@ -1,34 +1,28 @@
-"""Running values, predecessors and as-of joins over groups of any size.
+"""Running values, predecessors, as-of joins and row numbers over groups of any size.
 
 A window sends each group to one task, which fails when a spare tag or a placeholder patient has
-a third of all rows. These operators therefore count the groups first. If all are small, they are
-a plain window. Otherwise the ordered rows are cut into even blocks, the window runs within each
-block, and a short summary carries over every cut. The result is exact wherever the cuts fall.
-
-Because of that count, calling one of them starts Spark jobs.
+a third of all rows. Here every group is cut into blocks, fixed ranges of its first order column,
+and the window runs within each block. What a block must know of the earlier ones is worked out
+from one summary per block, and put before its rows as a seed. The plan is the same at every size,
+and the result is exact whatever the width of the blocks.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import NamedTuple
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import FractionalType, IntegralType, TimestampNTZType
 
+from renalflow.operators.joins import skew_join
 from renalflow.operators.latest import top_n_per_key
+from renalflow.session import checkpointed, run_together
 
-# A group is cut if it exceeds one core's share of the rows, kept within these bounds.
-GROUP_LIMITS = (50_000, 10_000_000)
-# The session may name a fixed number of rows instead.
-GROUP_LIMIT_SETTING = "spark.renalflow.maxGroupRows"
-# Bounds the list of cuts and their summaries, the only things sent to every task.
-MAX_CUTS = 20_000
-# Cuts are placed by randomly drawn rows, this many to a block.
-DRAWS_PER_BLOCK = 16
-
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Session settings, with their defaults, for the width of a block of times and of whole numbers.
+BLOCK_SECONDS = ("spark.renalflow.blockSeconds", "1800")
+BLOCK_IDS = ("spark.renalflow.blockIds", "16384")
+# The probes of one block are shared among at most this many tasks.
+MAX_LANES = 64
 
 
 def running(
@@ -43,10 +37,18 @@ def running(
 
     Nulls are skipped. The maximum of a struct that starts with the order columns is the last
     such struct, which is how values are carried forward. With `distinct`, copies count once.
+    `rows` is read again for the summaries: checkpoint it first if it is more than a scan.
     """
-    cuts = _choose_cuts(rows, keys, order)
-    rows = _without_copies(rows, keys, cuts) if distinct else rows
-    return _running(rows, keys, order, maxima or {}, sums or {}, cuts)
+    maxima, sums = maxima or {}, sums or {}
+    folded = {name: F.max(name) for name in maxima} | {name: F.sum(name) for name in sums}
+    rows = _with_block(rows.distinct() if distinct else rows, order[0])
+    rows = rows.withColumns({**maxima, **sums})
+    totals = rows.groupBy(*keys, "_block").agg(*(fold.alias(n) for n, fold in folded.items()))
+    seeds = totals.withColumns(_over(folded, _so_far(keys, ["_block"], until=-1)))
+    timeline = _together(rows, seeds.withColumn("_seed", F.lit(1)))
+    in_block = _so_far([*keys, "_block"], [F.desc("_seed"), *order])
+    result = timeline.withColumns(_over(folded, in_block))
+    return result.where("_seed IS NULL").drop("_seed", "_block")
 
 
 def with_predecessors(
@@ -61,28 +63,19 @@ def with_predecessors(
 
     `order` must tell a group's rows apart. With `distinct`, copies count once.
     """
-    steps = range(1, count + 1)
-    lags = {f"before_{n}": F.lag(value, n) for n in steps}
-
-    cuts = _choose_cuts(rows, keys, order)
-    rows = _without_copies(rows, keys, cuts) if distinct else rows
-    if cuts is None:
-        return rows.withColumns(_over(lags, _in_order(keys, order)))
-
-    block_ends = top_n_per_key(cuts.rows_before(rows), [*keys, "_block"], order, count)
-    # Wrapped, a null value still takes a step back; only the markers of earlier cuts are skipped.
-    block_ends = block_ends.withColumn("_end", F.struct(value.alias("value")))
-    across_blocks = _in_order(keys, ["_block", "_is_cut", *order])
-    ends = (F.expr(f"lag(_end, {n}) IGNORE NULLS").over(across_blocks)["value"] for n in steps)
-    carried = {"_before": F.array(*ends)}
-    in_block = cuts.numbered(rows).withColumns(
-        _over(lags | {"_place": F.row_number()}, _in_order([*keys, "_block"], order))
+    lags = {f"before_{n}": F.lag("_value", n) for n in range(1, count + 1)}
+    rows = _with_block(rows.distinct() if distinct else rows, order[0]).withColumn("_value", value)
+    # Among the last rows of all blocks, those ahead of a block's first are its predecessors.
+    across_blocks = _in_order(keys, order)
+    seeds = (
+        top_n_per_key(rows, [*keys, "_block"], order, count)
+        .withColumns(_over(lags | {"_block_before": F.lag("_block")}, across_blocks))
+        .where("NOT _block_before <=> _block")
+        .select(*keys, "_block", F.posexplode(F.array(*lags)).alias("_seed", "_value"))
     )
-    completed = {
-        f"before_{n}": F.expr(f"IF(_place > {n}, before_{n}, _before[{n} - _place])") for n in steps
-    }
-    result = cuts.carry(block_ends, carried, in_block)
-    return result.withColumns(completed).drop("_before", "_place")
+    in_block = _in_order([*keys, "_block"], [F.desc("_seed"), *order])
+    result = _together(rows, seeds).withColumns(_over(lags, in_block))
+    return result.where("_seed IS NULL").drop("_seed", "_block", "_value")
 
 
 def as_of_join(
@@ -93,152 +86,67 @@ def as_of_join(
     Both sides have the columns `keys` and `time`. For the newest event, let `value` be a struct
     that starts with the time. Every probe comes out once; null keys and times match nothing. The
     sides are sorted together and never paired, so the work is their sum, not their product.
+
+    Each side is computed once, by this call. No block can part the probes of one moment, so they
+    also keep their input partition as a lane, and a block's events are copied to its lanes.
     """
-    events = events.select(*keys, time, value).dropna(subset=[*keys, time])
-    # `_probe` sorts a moment's probes after its events. Being the input partition, it also lets a
-    # cut fall between identical probes, which get the same answer on either side.
-    probes = probes.withColumn("_probe", F.spark_partition_id())
-    order = [time, "_probe"]
-    cuts = _choose_cuts(probes.unionByName(events, allowMissingColumns=True), keys, order)
-    if cuts is not None:
-        # No cut can fall between the events of one moment, so they are folded into one.
-        events = events.groupBy(*keys, time).agg(F.max(value).alias(value))
-    timeline = probes.unionByName(events, allowMissingColumns=True)
-    matched = _running(timeline, keys, order, {value: F.col(value)}, {}, cuts)
-    return matched.where("_probe IS NOT NULL").drop("_probe")
-
-
-class _Cuts(NamedTuple):
-    """Sorted `places`, each as JSON text. Block n ends at place n, that place included.
-
-    As text they become constants of the plan, the same for every task and every attempt.
+    block = [*keys, "_block"]
+    greatest = F.max(value).alias(value)
+    sides = [
+        probes.withColumn("_lane", F.spark_partition_id() % MAX_LANES),
+        events.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(greatest),
+    ]
+    sides = run_together(probes.sparkSession, checkpointed, sides)
+    probes, moments = (_with_block(side, time) for side in sides)
+
+    lanes = probes.select(*block, "_lane").distinct()
+    before_own_block = _so_far(keys, ["_block", F.asc_nulls_last("_lane")])
+    seeds = _together(lanes, moments.groupBy(*block).agg(greatest))
+    seeds = seeds.withColumn(value, F.max(value).over(before_own_block)).where("_lane IS NOT NULL")
+    known = _together(skew_join(moments, lanes, block), seeds)
+    timeline = _together(probes.withColumn("_probe", F.lit(True)), known)
+    in_lane = _so_far([*block, "_lane"], [time, "_probe"])
+    matched = timeline.withColumn(value, F.max(value).over(in_lane))
+    return matched.where("_probe").drop("_probe", "_block", "_lane")
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
+    """Number all rows in `order`, from `first`. Computed once, by this call.
+
+    Each partition of a distributed sort numbers its own rows, and only their counts are collected.
     """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    places: list[str]
-    place_type: DataType
-
-    def constant(self, places: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.place_type), _EXACT_TIMES)
-
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `_block`, by a binary search that is unrolled so that it compiles.
-
-        Each step adds one bit to the number, and holds only the places it can be asked about.
-        """
-        block, place = F.col("_block"), F.col("_place")
-        rows = rows.withColumns({"_place": _place(self.keys, self.order), "_block": F.lit(0)})
-        for power in reversed(range(len(self.places).bit_length())):
-            pivots = self.constant(self.places[2**power - 1 :: 2 ** (power + 1)])
-            advanced = block * 2 + F.when(F.get(pivots, block) < place, 1).otherwise(0)
-            # The optimizer expands each step into the next, which doubles the expression every
-            # time. It cannot look through a generator, so every fourth step ends in one.
-            sealed = F.explode(F.array(advanced))
-            rows = rows.withColumn("_block", advanced if power % 4 else sealed)
-        return rows.drop("_place")
-
-    def rows_before(self, rows: DataFrame) -> DataFrame:
-        """The numbered rows whose group is split by the cut that ends their block."""
-        split_group = F.get(self.constant(self.places), F.col("_block"))["group"]
-        return self.numbered(rows).where(split_group == F.struct(*self.keys))
-
-    def carry(self, before: DataFrame, carried: Mapping[str, Column], rows: DataFrame) -> DataFrame:
-        """Give numbered `rows` the values `carried` over the cut at which their block starts.
-
-        Those are windows over `before`, read at a marker row (`_is_cut`) added for every cut.
-        """
-        one_row = rows.sparkSession.range(1, numPartitions=1)
-        cuts = one_row.select(F.posexplode(self.constant(self.places)))
-        markers = cuts.selectExpr("col.group.*", "pos AS _block", "true AS _is_cut")
-        at_cuts = (
-            before.unionByName(markers, allowMissingColumns=True)
-            .withColumns(carried)
-            .where("_is_cut")
-            .withColumn("_block", F.col("_block") + 1)
-        )
-        # Unlike separate columns, structs match where a key is null.
-        block = F.struct(*self.keys, "_block")
-        # One row per cut, and so no more than MAX_CUTS.
-        at_cuts = F.broadcast(at_cuts.select(block.alias("_into"), *carried))
-        joined = rows.withColumn("_into", block).join(at_cuts, "_into", "left")
-        return joined.drop("_into", "_block")
-
-
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    maxima: Mapping[str, Column],
-    sums: Mapping[str, Column],
-    cuts: _Cuts | None,
-) -> DataFrame:
-    folds = {name: (F.max, value) for name, value in maxima.items()}
-    folds |= {name: (F.sum, value) for name, value in sums.items()}
-    folded = {name: fold(value) for name, (fold, value) in folds.items()}
-    if cuts is None:
-        return rows.withColumns(_over(folded, _so_far(keys, order)))
-
-    has_value = reduce(operator.or_, (value.isNotNull() for _, value in folds.values()))
-    summaries = (
-        cuts.rows_before(rows.where(has_value))
-        .groupBy(*keys, "_block")
-        .agg(*(value.alias(f"_{name}") for name, value in folded.items()))
-    )
-    so_far = _so_far(keys, ["_block", "_is_cut"])
-    carried = {f"_{name}": fold(f"_{name}").over(so_far) for name, (fold, _) in folds.items()}
-    in_block = cuts.numbered(rows).withColumns(_over(folded, _so_far([*keys, "_block"], order)))
-    totals = {name: F.greatest(name, f"_{name}") for name in maxima}
-    totals |= {name: F.expr(f"coalesce({name} + _{name}, {name}, _{name})") for name in sums}
-    return cuts.carry(summaries, carried, in_block).withColumns(totals).drop(*carried)
-
-
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Evenly spaced cuts, or None if no group is too large for one task."""
-    spark = rows.sparkSession
-    total, largest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    if not total:
-        return None
-    least, most = GROUP_LIMITS
-    share = min(max(total // spark.sparkContext.defaultParallelism, least), most)
-    limit = int(spark.conf.get(GROUP_LIMIT_SETTING, str(share)))
-    if largest <= limit:
-        return None
-
-    # The draw only decides where the cuts fall; every row is processed either way.
-    blocks = min(4 * total / limit, MAX_CUTS / 2)
-    places = rows.select(_place(keys, order).alias("place"))
-    place_type = places.schema["place"].dataType
-    drawn = places.sample(min(DRAWS_PER_BLOCK * blocks / total, 1.0), seed=1)
-    # The places are sorted as they will read back from text.
-    read_back = F.from_json(F.to_json("place", _EXACT_TIMES), place_type, _EXACT_TIMES)
-    evenly_spaced = f"filter(sort_array(collect_list(place)), (_, n) -> n % {DRAWS_PER_BLOCK} = 0)"
-    in_large_groups = "filter(cuts, (c, n) -> c.group = get(cuts, n + 1).group)"
-    [texts] = (
-        drawn.limit(DRAWS_PER_BLOCK * MAX_CUTS)
-        .select(read_back.alias("place"))
-        .selectExpr(f"{evenly_spaced} AS cuts")
-        .select(F.transform(F.expr(in_large_groups), lambda cut: F.to_json(cut, _EXACT_TIMES)))
-        .first()
-    )
-    return _Cuts(keys, order, texts, place_type) if texts else None
+    own_places = {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id() % 2**33}
+    rows = checkpointed(rows.orderBy(*order).withColumns(own_places))
+    counts = dict(rows.groupBy("_part").count().collect())
+    earlier = (counts.get(part, 0) for part in range(max(counts, default=0)))
+    starts = F.lit(list(accumulate(earlier, initial=first)))
+    return rows.withColumn(name, starts[F.col("_part")] + F.col(name)).drop("_part")
 
 
-def _without_copies(rows: DataFrame, keys: Sequence[str], cuts: _Cuts | None) -> DataFrame:
-    """If no group is hot even with its copies, the window's own shuffle serves to find them."""
-    return (rows.repartition(*keys) if cuts is None else rows).distinct()
+def _with_block(rows: DataFrame, column: str) -> DataFrame:
+    """Add `_block`, which never falls as `column` rises."""
+    kind, value, conf = rows.schema[column].dataType, F.col(column), rows.sparkSession.conf
+    if isinstance(kind, FractionalType):
+        # Steps of about a hundredth near zero, and of a per cent far from it.
+        block = F.rint(F.signum(value) * F.log1p(F.abs(value)) * 100)
+    elif isinstance(kind, IntegralType):
+        block = F.floor(value / int(conf.get(*BLOCK_IDS)))
+    else:
+        span = value - F.expr("TIMESTAMP_NTZ '1970-01-01'") if kind == TimestampNTZType() else value
+        block = F.floor(span.cast("bigint") / int(conf.get(*BLOCK_SECONDS)))
+    return rows.withColumn("_block", block)
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("group"), *order)
+def _together(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.unionByName(others, allowMissingColumns=True)
 
 
-def _in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _in_order(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 
 
-def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return _in_order(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _so_far(keys: Sequence[str], order: Sequence[Column | str], until: int = 0) -> WindowSpec:
+    return _in_order(keys, order).rowsBetween(Window.unboundedPreceding, until)
 
 
 def _over(columns: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:

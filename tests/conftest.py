@@ -65,7 +65,7 @@ def set_conf(spark):
 @pytest.fixture
 def small_blocks(set_conf):
     """Make the ordered operators cut even the small groups of a test."""
-    set_conf({"spark.renalflow.maxGroupRows": "16"})
+    set_conf({"spark.renalflow.blockIds": "3", "spark.renalflow.blockSeconds": "60"})
 
 
 @pytest.fixture
@@ -76,6 +76,8 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -94,6 +96,12 @@ def empty_tables(tmp_path_factory) -> str:
     return write_ward(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def ward(tmp_path):
+    """Write the tables given by name, and all others empty; return their folder."""
+    return lambda **tables: write_ward(tmp_path / "ward", tables)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

@@ -8,7 +8,7 @@ import pytest
 
 import renalflow
 from renalflow.definitions import definition_of
-from renalflow.operators.ordered import GROUP_LIMIT_SETTING
+from renalflow.operators.ordered import BLOCK_IDS
 from tests.comparison import assert_matches_sql
 from tests.side_by_side import side_by_side
 
@@ -29,9 +29,9 @@ def defined_queries() -> list:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_tables, messy_tables):
-    """On the messy tables even small groups count as hot, so that they are cut into blocks."""
+    """The messy tables have few ids, so their blocks are made narrow."""
     cutting = spark.newSession()
-    cutting.conf.set(GROUP_LIMIT_SETTING, "16")
+    cutting.conf.set(BLOCK_IDS[0], "16")
     setups = {"sample": (spark, sample_tables), "messy": (cutting, messy_tables)}
 
     def compare(query, tables):
