@@ -17,6 +17,7 @@ Tables = Mapping[str, Sequence[dict]]
 
 TODAY = date(2024, 3, 1)
 YESTERDAY = date(2024, 2, 29)
+TOMORROW = date(2024, 3, 2)
 NAN, INF = float("nan"), float("inf")
 
 _ARRIVAL_TIMES = itertools.count(1_700_000_000)
@@ -268,4 +269,6 @@ def messy_ward(seed: int) -> dict[str, list[dict]]:
             http_status=[200, 200, 200, 299, 199, 300, 503],
             body=["null", "", "<html>", "{}", "[{", *(body() for _ in range(15))],
         ),
+        "reading_arrivals": table("reading_arrivals", 900, times, reading_id=range(950)),
+        "record_arrivals": table("record_arrivals", 900, times, record_id=range(950)),
     }
