@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from renalflow.functions.numbers import finite
 from renalflow.functions.times import midnight_of
-from renalflow.operators.joins import skew_join
+from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.operators.ordered import as_of_join, running
 from renalflow.plans.monitor import monitor_rows
 from renalflow.plans.readings import newest_readings, tag_holders, tagged_readings, treating
@@ -74,7 +74,7 @@ def machine_manual_agreement(
         .where("systolic > 0 AND machineid IS NOT NULL")
         .selectExpr("nfcno", "hddate", "struct(hddate, id, machineid, systolic) AS reading")
     )
-    readings = skew_join(readings, tag_channels, ["nfcno"])
+    readings = busy_key_join(readings, tag_channels, ["nfcno"])
     return (
         as_of_join(records, readings, ["channel"], "hddate", "reading")
         .where(f"reading.hddate >= hddate - INTERVAL {within_minutes:d} MINUTES")

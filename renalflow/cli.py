@@ -7,14 +7,24 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from renalflow.audits import identities, machines, profiles, static_inputs
-from renalflow.functions.times import dates_between, local_date, utc_now
-from renalflow.jobs import cohort, daily, feature_tables, ledger, loading, predictions, reply_import
+from renalflow.audits import identities, lateness, machines, profiles, static_inputs
+from renalflow.functions.times import as_utc, dates_between, utc_now
+from renalflow.jobs import (
+    cohort,
+    daily,
+    feature_tables,
+    ledger,
+    loading,
+    polling,
+    predictions,
+    reply_import,
+    request_log,
+)
 from renalflow.jobs.outbox import JOBS, Outbox
 from renalflow.models import forecasts, hypotension, imputation
 from renalflow.plans import labs, prescriptions, readings, sessions, vitals
@@ -25,6 +35,7 @@ from renalflow.session import build_session
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.database import Database
 from renalflow.sources.source import MixedSource, ParquetSource, Source
+from renalflow.sources.versioned_table import unused_paths_under
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
 from renalflow.streaming.deliveries import DRAIN, Schedule
 
@@ -57,6 +68,8 @@ QUERIES = (
     machines.monitor_resend_audit,
     machines.monitor_staleness_audit,
     machines.repeated_message_audit,
+    lateness.arrival_lateness_report,
+    request_log.served_feature_skew,
     profiles.approx_signal_quantiles,
     profiles.approx_monitor_reach,
     profiles.approx_flooding_tags,
@@ -83,6 +96,8 @@ BUILDS = (
     reply_import.monitor_reply_import,
     reply_import.reply_salvage,
     reply_import.reply_outcome_log,
+    request_log.monitor_inference_log,
+    request_log.request_reply_reconciliation,
     predictions.predictions_compaction,
 )
 STREAMS = (
@@ -125,15 +140,42 @@ class Command:
         """Run daily jobs for one date. A job without a service publishes its requests as files."""
         args, status = self._args, 0
         run_time = args.time or utc_now()
-        run_date = args.date or local_date(run_time, self._settings.zone)
+        run_date = args.date or as_utc(run_time).date()
         for job in (job for job in JOBS if job in args.jobs):
             service = self._services.get(job)
             run = self._call(
                 daily.run_job, job=job, run_date=run_date, run_time=run_time, service=service
             )
-            status |= self._conclude(run.record(), job)
+            status |= self._conclude(run.record(), job, run_id=run.run_id)
         return status
 
+    def poll(self) -> int:
+        """Run the monitor at an interval, reading the source anew; report its last run."""
+        args = self._args
+        options = {"service": self._service("monitor"), "write_back": self._database}
+        times = {"interval": args.minutes, "first": args.first, "last": args.last}
+        records = self._call(polling.poll_monitor, **options, **times)
+        return self._conclude(records.orderBy(records.batch_id.desc()).limit(1))
+
+    def prepare_database(self) -> int:
+        """Create the two helper tables that writing predictions back needs."""
+        if not self._database:
+            raise SystemExit("this needs --source-kind database, without --stand-in")
+        self._database.prepare("predictions")
+        return 0
+
+    def replay(self) -> int:
+        """Rebuild the rows of every monitor run of a past day."""
+        args = self._args
+        self._call(feature_tables.replay_monitor_runs, day=args.date, interval=args.minutes)
+        return 0
+
+    def unused(self) -> int:
+        """List what the tables under the target no longer need. Nothing is removed."""
+        for path in unused_paths_under(self._spark, self._target):
+            print(json.dumps({"path": path}))
+        return 0
+
     def range(self) -> int:
         """Run daily jobs on every date of a range that the ledger lacks."""
         args = self._args
@@ -205,10 +247,10 @@ class Command:
             raise SystemExit(f"set service_urls.{job} in the settings, or pass --stand-in")
         return self._services[job]
 
-    def _conclude(self, records: DataFrame, *jobs: str) -> int:
+    def _conclude(self, records: DataFrame, *jobs: str, run_id: str | None = None) -> int:
         """Write back to the database, print the records, one per run, and give the exit status."""
         for job in jobs if self._database else ():
-            cohort.store_in_database(Outbox(self._spark, self._target, job), self._database)
+            cohort.store_in_database(Outbox(self._spark, self._target, job), self._database, run_id)
         rows = sorted(records.collect())
         for row in rows:
             print(json.dumps(row.asDict(), default=str))
@@ -248,12 +290,22 @@ def _parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "DATE"}
     days = {**day, "nargs": 2, "help": "the first and last day; default: all"}
+    minutes = {"type": lambda text: timedelta(minutes=int(text)), "help": "between runs; default: 3"}
     jobs = {"nargs": "+", "choices": JOBS}
 
     option = add(Command.run)
     option("jobs", **jobs)
-    option("--date", **day, help="default: the run time's date in the settings' zone")
+    option("--date", **day, help="default: the run time's date, in UTC like the tables")
     option("--time", type=datetime.fromisoformat, help="in UTC; default: now. Repeat it to resume")
+    option = add(Command.poll)
+    option("--minutes", **minutes)
+    option("--first", type=datetime.fromisoformat, help="in UTC; default: now")
+    option("--last", type=datetime.fromisoformat, help="in UTC; default: run until stopped")
+    add(Command.prepare_database)
+    option = add(Command.replay)
+    option("--date", **day, required=True)
+    option("--minutes", **minutes)
+    add(Command.unused)
     option = add(Command.range)
     option("jobs", **jobs)
     option("--first", **day, required=True)

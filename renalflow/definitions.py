@@ -12,7 +12,8 @@ from importlib.resources import files
 
 def definition_of(query: Callable) -> str | None:
     """The SQL for a query function, or None if its result cannot be stated exactly."""
-    return _statement(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return _statement(package, query.__name__) if package else None
 
 
 def _statement(package: str, name: str) -> str | None:

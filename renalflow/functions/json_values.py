@@ -59,6 +59,11 @@ def json_object(value: Column) -> Column:
     return F.transform(F.array(json_members(value)), last_wins)[0]
 
 
+def json_field(members: Column, name: str) -> Column:
+    """The value that a `json_object` has under exactly this name."""
+    return members[_MARK + name]
+
+
 def json_string(value: Column) -> Column:
     """The text of a string or of a member's name; null for other values."""
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))

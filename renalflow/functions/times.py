@@ -4,7 +4,6 @@ import operator
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,12 +22,6 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(timezone.utc))
 
 
-def local_date(moment: datetime, zone: str) -> date:
-    """The date of a UTC `moment` in `zone`, which is an offset like '+08:00' or a region."""
-    local = datetime.strptime(zone, "%z").tzinfo if zone[0] in "+-" else ZoneInfo(zone)
-    return as_utc(moment).replace(tzinfo=timezone.utc).astimezone(local).date()
-
-
 def dates_between(first: date, last: date) -> list[date]:
     if first > last:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
@@ -78,6 +71,11 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
+def exact_seconds(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The seconds from one timestamp to another, as a decimal with their fraction."""
+    return (as_column(later) - as_column(earlier)).cast("decimal(19, 6)")
+
+
 def period_start(moment: ColumnOrName, minutes: int) -> Column:
     """The start of the period that holds `moment`, periods being counted from midnight."""
     minute = F.hour(moment) * 60 + F.minute(moment)

@@ -24,7 +24,7 @@ from renalflow.service.formats import MONITOR_FORMAT, STATIC_FORMAT
 from renalflow.service.payloads import bare_json, payload_json
 from renalflow.session import checkpointed, run_together
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.source import SourceLike, open_source
+from renalflow.sources.source import SourceLike, checked_source
 
 # The tables that each job reads.
 JOB_TABLES = {
@@ -66,8 +66,7 @@ def select_rows(
 
     The schemas are checked first, or a column that has gone missing would be sent as zeros.
     """
-    source = open_source(spark, source)
-    run_together(spark, source.check, JOB_TABLES[job])
+    source = checked_source(spark, source, *JOB_TABLES[job])
     if job == "static":
         rows = static_features(spark, source, run_dates)
     elif job == "monitor":
@@ -81,10 +80,10 @@ def select_rows(
 def as_items(rows: DataFrame, job: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each selected row as the JSON `element` that is sent. Static rows need a `run_time`."""
     if job == "cohort":
-        element = bare_json("patientid")
-    else:
-        element = payload_json(STATIC_FORMAT if job == "static" else MONITOR_FORMAT, settings.zone)
-    return rows.select("day", "hdid", element.alias("element"))
+        return rows.select("day", bare_json("patientid").alias("element"))
+    element = payload_json(STATIC_FORMAT if job == "static" else MONITOR_FORMAT, settings.zone)
+    moment = [F.col("transfer_time").alias("moment")] if job == "monitor" else []
+    return rows.select("day", "hdid", *moment, element.alias("element"))
 
 
 def run_job(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.jobs.cohort import following_night, identified_cohort, score_missed_sessions
-from renalflow.jobs.daily import Run, as_items, http_services, run_cycle, run_job
+from renalflow.jobs.daily import Run, as_items, run_job
+from renalflow.jobs.feature_tables import replay_monitor_runs
 from renalflow.jobs.ledger import run_date_range
 from renalflow.jobs.outbox import Outbox
 from renalflow.jobs.predictions import copy_predictions
@@ -21,8 +22,8 @@ from renalflow.service.payloads import payload_fields
 from renalflow.service.replies import SCORES
 from renalflow.service.stand_ins import STAND_INS, cohort_scorer, with_outage
 from renalflow.session import scratch_folder
-from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.source import SourceLike
+from renalflow.settings import Settings
+from renalflow.sources.source import SourceLike, checked_source
 
 RUN_DATE = date(2024, 3, 1)
 RUN_TIMES = {
@@ -66,19 +67,9 @@ def cohort_scoring_daily(spark: SparkSession, source: SourceLike) -> DataFrame:
     return _score(spark, source, "cohort").select("patientid", *_PREDICTION)
 
 
-def live_service_scoring(
-    spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Run all three jobs against the service at `settings.service_urls`; return their records.
-
-    If no address is set the stand-ins answer instead, and the column `service` says so.
-    """
-    target = scratch_folder(spark, "cycle")
-    copy_predictions(spark, source, target)
-    live = http_services(settings)
-    services = live or STAND_INS
-    records = run_cycle(spark, source, target, RUN_DATE, RUN_TIMES["monitor"], services, settings)
-    return records.drop("batch_id").withColumn("service", F.lit("http" if live else "stand-in"))
+def monitor_run_replay(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Rebuild and return the rows of all the day's monitor runs."""
+    return replay_monitor_runs(spark, source, scratch_folder(spark, "replay"), RUN_DATE)
 
 
 def daily_run_ledger(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -99,7 +90,7 @@ def scoring_failure_resume(spark: SparkSession, source: SourceLike) -> DataFrame
     """
     outbox = Outbox(spark, scratch_folder(spark, "outage"), "cohort")
     failing = with_outage(cohort_scorer, lambda request: request.day.day % 4 == 0)
-    items = as_items(identified_cohort(spark, source), "cohort")
+    items = as_items(identified_cohort(spark, checked_source(spark, source)), "cohort")
     outbox.submit("first", items, failing, following_night())
     outbox.resend_failed("second", cohort_scorer)
     return (

@@ -1,19 +1,23 @@
 """Stored feature tables: rebuilt by day, or kept current by merging deliveries."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renalflow.jobs.daily import JOB_TABLES
+from renalflow.jobs.polling import MONITOR_INTERVAL
 from renalflow.operators.latest import last_non_null
 from renalflow.operators.ordered import running
+from renalflow.plans.arrivals import replayed_runs
 from renalflow.plans.labs import newest_results, one_row_per_test
 from renalflow.plans.monitor import monitor_history
 from renalflow.plans.readings import newest_readings, tagged_readings
 from renalflow.plans.static import static_features
 from renalflow.session import persisted, scratch_folder
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.source import Days, SourceLike, read_table
+from renalflow.sources.source import Days, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
 _READING_COLUMNS = ("nfcno", "day", "id", "hddate", "systolic", "diastolic")
@@ -26,7 +30,8 @@ def static_features_backfill(
 
     Each day sees only the lab results dated by then.
     """
-    features = static_features(spark, source, days, labs_as_of_day=True)
+    tables = checked_source(spark, source, *JOB_TABLES["static"])
+    features = static_features(spark, tables, days, labs_as_of_day=True)
     return _replace_days(features, target, "static_features", days)
 
 
@@ -38,10 +43,25 @@ def monitor_features_backfill(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rebuild the features of every reading of `days`, or of all days; return the whole table."""
-    features = monitor_history(spark, source, days, settings)
+    tables = checked_source(spark, source, *JOB_TABLES["monitor"])
+    features = monitor_history(spark, tables, days, settings)
     return _replace_days(features, target, "monitor_features", days).drop("day")
 
 
+def replay_monitor_runs(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str,
+    day: date,
+    interval: timedelta = MONITOR_INTERVAL,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store and return the rows of every monitor run of a past day, as each run would see them."""
+    tables = checked_source(spark, source, *JOB_TABLES["monitor"])
+    rows = replayed_runs(spark, tables, day, interval, settings)
+    return _replace_days(rows, target, "monitor_runs", [day]).where(F.col("day") == day).drop("day")
+
+
 def last_labs_table(spark: SparkSession, target: str) -> VersionedTable:
     """Each patient's last value of each lab test."""
     schema = "patientid string, lab string, lab_value double, examdate date"
@@ -64,7 +84,7 @@ def merge_labs(table: VersionedTable, delivery: DataFrame) -> None:
 def update_last_labs(spark: SparkSession, source: SourceLike, target: str) -> DataFrame:
     """Merge the source's lab results, as one delivery, into the stored table and return it."""
     table = last_labs_table(spark, target)
-    merge_labs(table, read_table(spark, source, "lab_results"))
+    merge_labs(table, checked_source(spark, source).read("lab_results"))
     return table.read()
 
 
@@ -105,7 +125,7 @@ def late_readings_merge(
 ) -> DataFrame:
     """Store the newest punctual readings, repair that table with the late ones, and return it."""
     table = newest_readings_table(spark, target or scratch_folder(spark, "late-readings"))
-    readings = tagged_readings(read_table(spark, source, "machine_readings"))
+    readings = tagged_readings(checked_source(spark, source).read("machine_readings"))
     with persisted(with_lateness(readings.select(*_READING_COLUMNS))) as marked:
         merge_readings(table, marked.where("NOT late"), late=False, settings=settings)
         merge_readings(table, marked.where("late"), late=True, settings=settings)
@@ -113,8 +133,7 @@ def late_readings_merge(
 
 
 def _replace_days(features: DataFrame, target: str | None, name: str, days: Days) -> DataFrame:
-    spark = features.sparkSession
-    path = f"{target or scratch_folder(spark, 'backfill')}/{name}"
-    table = VersionedTable(spark, path, ", ".join(map(" ".join, features.dtypes)))
+    target = target or scratch_folder(features.sparkSession, "backfill")
+    table = VersionedTable.like(features, f"{target}/{name}")
     table.replace(features, days)
     return table.read()

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from renalflow.functions.clinical import is_whole_number
 from renalflow.functions.numbers import digits_and_dots
 from renalflow.functions.times import day_of
-from renalflow.operators.joins import skew_join
+from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.session import run_together, scratch_folder
 from renalflow.sources.schemas import DATED_TABLES, WARD_SCHEMAS
-from renalflow.sources.source import Days, Source, SourceLike, open_source
+from renalflow.sources.source import Days, Source, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
-MAX_FILES_PER_TASK = 16
-
 
 class LoadedSource(Source):
     """The copy that `source_tables_load` keeps. A job for one day opens only that day's files."""
@@ -45,16 +43,12 @@ def source_tables_load(
     All schemas are checked before anything is written. The description has the rows, null cells
     and empty texts per table and day, where the day 'none' holds what is undated.
     """
-    tables = open_source(spark, source)
+    tables = checked_source(spark, source, *WARD_SCHEMAS)
     copy = LoadedSource(spark, target or scratch_folder(spark, "tables"))
 
     def load(name: str) -> DataFrame:
         rows, stored = tables.read(name), copy.stored(name)
-        if name in DATED_TABLES:
-            by_day = rows.withColumn("day", day_of("hddate"))
-            stored.replace(by_day, gather=_days_are_scattered(by_day))
-        else:
-            stored.replace(rows)
+        stored.replace(rows.withColumn("day", day_of("hddate")) if name in DATED_TABLES else rows)
         nulls = [f"int({column} IS NULL)" for column in rows.columns]
         empties = [f"int({column} <=> '')" for column, kind in rows.dtypes if kind == "string"]
         return stored.read().selectExpr(
@@ -64,7 +58,6 @@ def source_tables_load(
             f"{' + '.join(empties) or 0} AS empties",
         )
 
-    run_together(spark, tables.check, WARD_SCHEMAS)
     return (
         reduce(DataFrame.union, run_together(spark, load, WARD_SCHEMAS))
         .groupBy("table_name", "day")
@@ -106,7 +99,7 @@ def source_validation(
 
     One pass over a table writes both parts of its `checked_table`; the counts come from those.
     """
-    tables = open_source(spark, source)
+    tables = checked_source(spark, source, *DATED_TABLES, "device_tags")
     target = target or scratch_folder(spark, "validation")
 
     def validate(name: str) -> DataFrame:
@@ -128,13 +121,6 @@ def source_validation(
     return report.read()
 
 
-def _days_are_scattered(rows: DataFrame) -> bool:
-    """Whether copying without a shuffle would make too many files; not so in order of arrival."""
-    files = rows.select(F.spark_partition_id().alias("task"), "day").distinct()
-    per_task = files.groupBy("task").count().select(F.avg("count")).first()[0]
-    return (per_task or 0) > MAX_FILES_PER_TASK
-
-
 def _with_lookups(tables: Source, name: str) -> DataFrame:
     """The table with `_found` where its tag or session exists, and the session's `_day`."""
     rows = tables.read(name)
@@ -142,7 +128,7 @@ def _with_lookups(tables: Source, name: str) -> DataFrame:
         return rows
     if name == "machine_readings":
         held = tables.read("device_tags").dropna().selectExpr("nfcno", "true AS _found")
-        return skew_join(rows, held.distinct(), ["nfcno"], "left")
+        return busy_key_join(rows, held.distinct(), ["nfcno"], "left")
     sessions = tables.read("hd_sessions")
     sessions = sessions.selectExpr("id AS hdid", "date(hddate) AS _day", "true AS _found")
     return skew_join(rows, sessions, ["hdid"], "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalflow.jobs.predictions import as_stored, predictions_table
+from renalflow.jobs.predictions import as_stored, first_prediction_id, predictions_table
 from renalflow.service.calls import Service, call_service
 from renalflow.service.payloads import pack_requests
 from renalflow.service.replies import (
@@ -60,13 +60,13 @@ class Outbox:
     ):
         if job not in JOBS:
             raise ValueError(f"unknown job {job!r}; the jobs are {', '.join(JOBS)}")
-        self._spark, self._job, self._settings = spark, job, settings
+        self._spark, self._target, self._job, self._settings = spark, target, job, settings
         self._traced = origin is not None
 
         def table(name: str, schema: str, **options) -> AppendTable:
             return AppendTable(spark, f"{target}/{job}/{name}", schema, **options)
 
-        content = "predictiondate timestamp_ntz, body string"
+        content = "predictiondate timestamp_ntz, body string, moments array<timestamp_ntz>"
         if origin:
             content += f", origins array<struct<subject string, {origin}>>"
         judged = f"{_STATUS}, {content}, predictions {PREDICTIONS_TYPE}"
@@ -137,7 +137,7 @@ class Outbox:
             self.replies.append(self._judge(call_service(requests, service)), run_id)
         replies = self.replies.read(run_id)
         if self._job in DIALECTS:
-            self.predictions.append(self._prediction_rows(replies), run_id)
+            self.predictions.append(self._prediction_rows(replies, run_id), run_id)
         appended = "coalesce(array_size(predictions), 0) AS rows_appended"
         status = "request_id", "day", "items", "http_status", "outcome", "error"
         self.statuses.append(replies.selectExpr(*status, appended), run_id)
@@ -167,17 +167,19 @@ class Outbox:
         error = "coalesce(error, fault, IF(outcome = 'http_error', 'HTTP ' || http_status, NULL))"
         return all_or_nothing(judged).withColumn("error", F.expr(error)).drop("fault")
 
-    def _prediction_rows(self, replies: DataFrame) -> DataFrame:
-        kept = f"'{self._job}' AS job", "request_id AS reply_id", "predictiondate"
-        if not self._traced:
-            return as_stored(unpivot_predictions(replies, *kept))
-
-        def with_origin(prediction: Column) -> Column:
-            origin = F.col("origins")[prediction["element_no"]].dropFields("subject")
-            return prediction.withField("origin", origin)
+    def _prediction_rows(self, replies: DataFrame, run_id: str) -> DataFrame:
+        def with_item(prediction: Column) -> Column:
+            item = prediction["element_no"]
+            if self._traced:
+                origin = F.get("origins", item).dropFields("subject")
+                prediction = prediction.withField("origin", origin)
+            return prediction.withField("moment", F.get("moments", item))
 
-        traced = replies.withColumn("predictions", F.transform("predictions", with_origin))
-        return as_stored(unpivot_predictions(traced, *kept), "origin.*")
+        replies = replies.withColumn("predictions", F.transform("predictions", with_item))
+        kept = f"'{self._job}' AS job", "request_id AS reply_id", "predictiondate"
+        first_id = first_prediction_id(self._spark, self._target, run_id)
+        extra = ["origin.*"] if self._traced else []
+        return as_stored(unpivot_predictions(replies, *kept), first_id, *extra)
 
     def _summary(self, run_id: str) -> DataFrame:
         return self.statuses.read(run_id).selectExpr(

@@ -1,15 +1,20 @@
 """The predictions table: its rows, its start from an existing table, and its compaction."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.functions.numbers import stored_number
 from renalflow.functions.times import day_of
+from renalflow.operators.ordered import numbered
 from renalflow.service.replies import SCORES, scores_as_text
 from renalflow.session import scratch_folder
-from renalflow.sources.append_table import AppendTable, next_in_series
+from renalflow.sources.append_table import AppendTable
+from renalflow.sources.folder import Folder
 from renalflow.sources.schemas import SCHEMAS
-from renalflow.sources.source import SourceLike, read_table
+from renalflow.sources.sequence import batch_number
+from renalflow.sources.source import SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
 # The nightly job's subjects are patient ids and the monitor's are chart ids.
@@ -18,6 +23,10 @@ SUBJECT_COLUMNS = (
     "IF(job = 'monitor', subject, NULL) AS patientuuid",
 )
 
+# The jobs' ids start above any that a database's sequence has given to the copied predictions.
+FIRST_ID = 2**62
+IDS_PER_BATCH = 2**38
+
 _TYPED_SCHEMA = (
     "id bigint, patientid string, patientuuid string, category string, result double, "
     "probability double, threshold double, predictiondate timestamp_ntz, copies bigint, "
@@ -28,42 +37,52 @@ _TYPED_SCHEMA = (
 def predictions_table(spark: SparkSession, target: str, extra: str | None = None) -> AppendTable:
     """The table under `target` to which all jobs append, with the `extra` columns if any."""
     schema = ", ".join(filter(None, [SCHEMAS["predictions"], extra]))
-    return AppendTable(spark, f"{target}/predictions", schema)
+    return AppendTable(spark, f"{target}/predictions", schema, dated_by="predictiondate")
 
 
 def copy_predictions(spark: SparkSession, source: SourceLike, target: str) -> None:
     """Start the table under `target` with the source's predictions, as the batch 'history'."""
-    predictions_table(spark, target).append(read_table(spark, source, "predictions"), "history")
+    notes = _batch_notes(spark, target)
+    if not notes.exists("history_copied"):
+        history = checked_source(spark, source).read("predictions")
+        predictions_table(spark, target).append(history, "history")
+        notes.write_text("history_copied", "")
+
+
+def first_prediction_id(spark: SparkSession, target: str, batch_id: str) -> int:
+    """The start of a batch's own range of ids, which lies above those of all earlier batches."""
+    return FIRST_ID + IDS_PER_BATCH * batch_number(_batch_notes(spark, target), batch_id)
 
 
 def append_predictions(spark: SparkSession, target: str, batches: DataFrame) -> DataFrame:
     """Append the predictions of every `batch_id` that is not stored yet; return the run's record.
 
-    The record is also kept under `<target>/append_runs`. It covers the batches that no earlier
-    record does, so those of a run that stopped half-way are counted by the next.
+    The record is also kept under `<target>/append_runs`. It covers the submitted batches that no
+    earlier record does, so those of a run that stopped half-way are counted when it is repeated.
     """
     table = predictions_table(spark, target)
     runs = AppendTable(
         spark, f"{target}/append_runs", "batches array<string>, rows_appended bigint"
     )
     table.append_batches(batches)
-    recorded = {batch for run in runs.read().collect() for batch in run.batches}
-    new = sorted(table.batch_ids() - recorded)
-    appended = table.read().where(F.col("batch_id").isin(new))
-    names = F.lit(new).cast("array<string>").alias("batches")
-    run_id = next_in_series("append_", runs.batch_ids())
-    runs.append(appended.select(names, F.expr("count(*) AS rows_appended")), run_id)
+    recorded = runs.read().selectExpr("explode(batches) AS batch_id")
+    new = batches.groupBy("batch_id").count().join(recorded, "batch_id", "left_anti")
+    record = "sort_array(collect_list(batch_id)) AS batches", "nvl(sum(count), 0) AS rows_appended"
+    run_id = f"append_{uuid.uuid4().hex}"
+    runs.append(new.selectExpr(*record), run_id)
     return runs.read(run_id)
 
 
-def as_stored(predictions: DataFrame, *extra: str) -> DataFrame:
-    """Unpivoted predictions, with `job`, `reply_id` and `predictiondate`, in the table's form.
+def as_stored(predictions: DataFrame, first_id: int, *extra: str) -> DataFrame:
+    """Unpivoted predictions, with `job`, `reply_id`, `predictiondate` and `moment`, as stored.
 
-    Files have no sequence to draw ids from, so `id` is a hash of the prediction's place in its
-    reply. It is the same when a task is repeated and serves to break ties.
+    Ids count up from `first_id` by `moment`, the time of what was scored, and then by the place in
+    the reply. So among predictions of one date, that of the newest reading has the greatest id,
+    and a repeated attempt gives the same ids.
     """
-    return scores_as_text(predictions).selectExpr(
-        "xxhash64(job, reply_id, element_no, subject, model_index) AS id",
+    order = ["moment", "reply_id", "element_no", "subject", "model_index"]
+    return scores_as_text(numbered(predictions, order, "id", first_id)).selectExpr(
+        "id",
         *SUBJECT_COLUMNS,
         "category",
         *SCORES,
@@ -81,7 +100,7 @@ def predictions_compaction(
     and their originals go to a quarantine.
     """
     target = target or scratch_folder(spark, "compaction")
-    predictions = read_table(spark, source, "predictions")
+    predictions = checked_source(spark, source).read("predictions")
     numbers = {score: stored_number(F.translate(score, ",", ".")) for score in SCORES}
     unreadable = F.greatest(*(F.isnotnull(text) & n.isNull() for text, n in numbers.items()))
     folded = (
@@ -94,3 +113,7 @@ def predictions_compaction(
     typed = VersionedTable(spark, f"{target}/typed_predictions", _TYPED_SCHEMA)
     typed.replace(folded)
     return typed.read().drop("day")
+
+
+def _batch_notes(spark: SparkSession, target: str) -> Folder:
+    return Folder(spark, f"{target}/prediction_batches")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.jobs.outbox import DIALECTS
-from renalflow.jobs.predictions import as_stored, predictions_table
+from renalflow.jobs.predictions import as_stored, first_prediction_id, predictions_table
 from renalflow.service.replies import (
     LENIENT,
     SCORES,
@@ -16,7 +16,7 @@ from renalflow.service.replies import (
 from renalflow.session import persisted, scratch_folder, use_all_cores
 from renalflow.sources.append_table import AppendTable, next_in_series
 from renalflow.sources.schemas import SCHEMAS
-from renalflow.sources.source import SourceLike, read_table
+from renalflow.sources.source import SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
 _OUTCOME = "reply_id bigint, job string, received_at timestamp_ntz, outcome string"
@@ -44,7 +44,7 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
     }
     batch_id = next_in_series(prefix, earlier)
 
-    replies = use_all_cores(read_table(spark, source, "service_replies").where(F.col("job") == job))
+    replies = use_all_cores(_recorded_replies(spark, source).where(F.col("job") == job))
     replies = replies.withColumnRenamed("id", "reply_id").join(log.read(), "reply_id", "left_anti")
     judged = all_or_nothing(with_predictions(replies, DIALECTS[job])).drop("body")
     with persisted(judged):
@@ -52,8 +52,10 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
         # An import that stopped before its log entry has stored predictions all the same.
         for stopped in earlier - log.batch_ids():
             unstored = unstored.join(predictions.read(stopped), "reply_id", "left_anti")
-        rows = unpivot_predictions(unstored, "job", "reply_id", "received_at AS predictiondate")
-        predictions.append(as_stored(rows, "reply_id"), batch_id)
+        times = "received_at AS predictiondate", "received_at AS moment"
+        rows = unpivot_predictions(unstored, "job", "reply_id", *times)
+        first_id = first_prediction_id(spark, target, batch_id)
+        predictions.append(as_stored(rows, first_id, "reply_id"), batch_id)
         outcomes = judged.selectExpr("reply_id", "job", "received_at", "outcome", "fault AS reason")
         log.append(outcomes, batch_id)
     subject = "patientid" if job == "cohort" else "patientuuid"
@@ -84,7 +86,7 @@ def reply_salvage(spark: SparkSession, source: SourceLike, target: str | None =
     target = target or scratch_folder(spark, "salvage")
     salvaged = VersionedTable(spark, f"{target}/salvaged_predictions", _SALVAGED)
     quarantine = VersionedTable(spark, f"{target}/unreadable_replies", SCHEMAS["service_replies"])
-    replies = read_table(spark, source, "service_replies").where(F.col("job").isin(*DIALECTS))
+    replies = _recorded_replies(spark, source).where(F.col("job").isin(*DIALECTS))
     with persisted(with_predictions(use_all_cores(replies), LENIENT).drop("fault")) as judged:
         salvaged.replace(unpivot_predictions(judged, "id AS reply_id", "job"))
         quarantine.replace(judged.where("outcome = 'unreadable'"))
@@ -97,7 +99,11 @@ def reply_outcome_log(
     """Write and return an outcome for every call to the service, without bodies or patient ids."""
     target = target or scratch_folder(spark, "outcomes")
     log = VersionedTable(spark, f"{target}/reply_outcomes", f"{_OUTCOME}, elements int")
-    replies = read_table(spark, source, "service_replies").withColumnRenamed("id", "reply_id")
+    replies = _recorded_replies(spark, source).withColumnRenamed("id", "reply_id")
     outcomes = with_outcome(replies, is_receipt=F.col("job") == "static")
     log.replace(outcomes.withColumn("elements", F.expr("coalesce(array_size(elements), 0)")))
     return log.read()
+
+
+def _recorded_replies(spark: SparkSession, source: SourceLike) -> DataFrame:
+    return checked_source(spark, source).read("service_replies")

@@ -22,7 +22,7 @@ from renalflow.plans.prescriptions import DRUG_CLASSES
 from renalflow.plans.readings import tagged_readings
 from renalflow.reports.alerts import model_predictions
 from renalflow.session import checkpointed, scratch_folder
-from renalflow.sources.source import SourceLike, open_source, read_table
+from renalflow.sources.source import SourceLike, checked_source
 
 
 def systolic_forecast_model(
@@ -38,7 +38,7 @@ def systolic_forecast_model(
     """
     series = ["nfcno", "machineid", "day"]
     readings = (
-        tagged_readings(read_table(spark, source, "machine_readings"))
+        tagged_readings(checked_source(spark, source).read("machine_readings"))
         .where("systolic > 0 AND machineid IS NOT NULL")
         .select(*series, "hddate", "id", "systolic", "diastolic", "pulse")
     )
@@ -75,7 +75,7 @@ def cohort_fallback_model(
 
     The inputs are each measure's last value from before the prediction's day.
     """
-    tables = open_source(spark, source)
+    tables = checked_source(spark, source)
     answers = (
         model_predictions(spark, tables)
         .where("patientid IS NOT NULL AND probability BETWEEN 0 AND 1")

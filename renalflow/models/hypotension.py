@@ -10,7 +10,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalflow.jobs.predictions import predictions_table
+from renalflow.jobs.predictions import first_prediction_id, predictions_table
 from renalflow.models.inputs import (
     BEFORE_TREATMENT,
     plausible_labs,
@@ -18,6 +18,7 @@ from renalflow.models.inputs import (
     with_drug_flags,
 )
 from renalflow.operators.joins import skew_join
+from renalflow.operators.ordered import numbered
 from renalflow.plans.labs import LAB_TESTS, as_features, results_known_on
 from renalflow.plans.prescriptions import DRUG_CLASSES
 from renalflow.plans.sessions import active_sessions
@@ -26,7 +27,7 @@ from renalflow.service.replies import SCORES, scores_as_text
 from renalflow.session import checkpointed, scratch_folder
 from renalflow.sources.append_table import next_in_series
 from renalflow.sources.folder import Folder
-from renalflow.sources.source import Source, SourceLike, open_source
+from renalflow.sources.source import Source, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
 RISK_INPUTS = (*BEFORE_TREATMENT, *LAB_TESTS, *DRUG_CLASSES)
@@ -85,7 +86,7 @@ def hypotension_risk_model(
     Each call saves a new numbered model under `<target>/risk_models`, scores with it as reloaded,
     and appends the scores to the predictions table under the chart id and check-in time.
     """
-    tables, target = open_source(spark, source), target or scratch_folder(spark, "models")
+    tables, target = checked_source(spark, source), target or scratch_folder(spark, "models")
     labels = (
         tables.read("manual_vitals")
         .where("systolic > 0")
@@ -100,8 +101,9 @@ def hypotension_risk_model(
     train_risk_model(examples.where(earlier)).save(models.path(name))
     scores = score_risk(PipelineModel.load(models.path(name)), examples.where(~earlier))
 
+    scores = numbered(scores, ["hddate", "hdid"], "id", first_prediction_id(spark, target, name))
     stored = scores_as_text(scores).selectExpr(
-        f"xxhash64('{name}', hdid) AS id",
+        "id",
         "string(NULL) AS patientid",
         "nvl(chartid, '') AS patientuuid",
         f"'{RISK_CATEGORY}' AS category",
@@ -125,7 +127,7 @@ def hypotension_recalibration(
         spark, f"{target or scratch_folder(spark, 'models')}/calibration", schema
     )
     counts = checkpointed(
-        hypotension_outcomes(spark, source)
+        hypotension_outcomes(spark, checked_source(spark, source))
         .where("probability BETWEEN 0 AND 1")
         .groupBy(F.expr(f"int(floor(probability * {levels:d})) AS level"))
         .agg(F.expr("count(*) AS row_count"), F.expr("count_if(event) AS events"))

@@ -9,7 +9,7 @@ from renalflow.models.inputs import BODY_WEIGHTS
 from renalflow.models.linear import fit_and_estimate
 from renalflow.plans.labs import LAB_COLUMNS, newest_results
 from renalflow.session import checkpointed, scratch_folder
-from renalflow.sources.source import SourceLike, open_source, read_table
+from renalflow.sources.source import SourceLike, checked_source
 
 # Heights outside this range, in centimetres, are zeros or millimetres.
 HEIGHTS = (100, 230)
@@ -20,7 +20,7 @@ def missing_height_model(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:
     """Every patient's height in metres: as measured, or estimated from sex, age and dry weight."""
-    tables = open_source(spark, source)
+    tables = checked_source(spark, source)
     weights = (
         tables.read("hd_weights")
         .groupBy(F.col("hdid").alias("id"))
@@ -57,7 +57,7 @@ def missing_labs_model(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:
     """Every patient's seven lab values: as last measured, or estimated from their other six."""
-    labs = read_table(spark, source, "lab_results")
+    labs = checked_source(spark, source).read("lab_results")
     newest = newest_results(labs.withColumns({test: finite(test) for test in LAB_COLUMNS}))
     patients = checkpointed(
         newest.selectExpr("patientid", *(f"{test}.value AS {test}" for test in LAB_COLUMNS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.functions.times import seconds_between
-from renalflow.operators.joins import skew_join
+from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.operators.latest import latest_per_key
 from renalflow.operators.ordered import running
 from renalflow.plans.readings import tagged_readings
@@ -56,7 +56,7 @@ def vitals_gap_fill(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     sessions = sessions_with_record(tables).select("patientid", "day", "hdid", "record")
     tag_days = skew_join(tables.read("device_tags"), sessions, ["patientid"])
-    readings = skew_join(
+    readings = busy_key_join(
         tagged_readings(tables.read("machine_readings")), tag_days, ["nfcno", "day"]
     )
     sources = {

@@ -80,14 +80,3 @@ MONITOR_FORMAT = (
     Field("UFRate", "float", "uf_rate", 0),
     Field("VenousPressure", "float", "venous_pressure", 0),
 )
-
-# A reading scored on its own has no plan beside it, and leaves out what it cannot fill.
-READING_FORMAT = tuple(
-    field for field in MONITOR_FORMAT if field.column not in (None, "dry_weight", "target_sodium")
-)
-# All that a model of the vital signs alone needs to be told.
-VITALS_FORMAT = tuple(
-    field
-    for field in MONITOR_FORMAT
-    if field.column in ("patient_uuid", "transfer_time", "bps", "bpd", "pulse")
-)

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renalflow.functions.columns import ColumnOrName
-from renalflow.functions.json_values import json_array, json_members, json_number, json_string
+from renalflow.functions.json_values import (
+    json_array,
+    json_field,
+    json_members,
+    json_number,
+    json_string,
+)
 from renalflow.functions.numbers import finite
-from renalflow.functions.times import local_time_text
+from renalflow.functions.times import local_time_text, parse_time_text
+from renalflow.operators.joins import skew_join
 from renalflow.service.formats import Field
 
-# Elements are dealt to lanes of about this many requests; only a lane's last can be part full.
+# Elements are dealt to lanes of about this many requests.
 REQUESTS_PER_LANE = 20
 
 
@@ -29,6 +36,18 @@ def wire_value(field: Field, zone: str) -> Column:
     return value.alias(field.name)
 
 
+def sent_value(field: Field, members: Column, zone: str) -> Column:
+    """`field` read back from a `json_object`, under its column's name; null if it is not valid."""
+    value = json_field(members, field.name)
+    text = json_string(value)
+    if field.kind == "string":
+        return text.alias(field.column)
+    if field.kind == "time":
+        local = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), parse_time_text(text))
+        return F.convert_timezone(F.lit(zone), F.lit("UTC"), local).alias(field.column)
+    return finite(json_number(value).cast("float")).alias(field.column)
+
+
 def payload_json(fields: Sequence[Field], zone: str) -> Column:
     """A row as one JSON object with exactly these fields, in order, nulls written out."""
     values = F.struct(*(wire_value(field, zone) for field in fields))
@@ -44,36 +63,62 @@ def pack_requests(items: DataFrame, size: int, prefix: str = "request") -> DataF
     """Pack JSON texts into arrays of at most `size`, never mixing days.
 
     `items` has `day` and `element`. The result has `request_id`, `day`, `items` (how many) and
-    `body`. If items have an `origin`, then `origins` lists those in the order of the body; if they
-    have an `hdid`, a session's items go to the same lane unless there are very many.
+    `body`. If items have a `moment` or an `origin`, then `moments` and `origins` list those in the
+    order of the body. If they have an `hdid`, a session's items lie together in one request, by
+    their moments, unless they are more than `size`.
 
     A day of any size is spread over many lanes, so no task numbers or gathers all of it. `items`
-    is read twice, once to count the days: checkpoint it first if it is costly.
+    is also read to count the days and sessions: checkpoint it first if it is costly.
     """
     # One row per day: it grows with the calendar, not with the data, and can be broadcast.
     lanes_of_day = items.groupBy("day").agg(
         F.expr(f"ceil(count(*) / {size * REQUESTS_PER_LANE}) AS lanes")
     )
-    content = [column for column in ("element", "origin") if column in items.columns]
+    content = [column for column in ("moment", "element", "origin") if column in items.columns]
     # The input partition spreads identical items and, unlike a random number, is the same again
     # when a task is repeated.
-    dealt_by = ["hdid"] if "hdid" in items.columns else content
-    lane = F.pmod(F.xxhash64(*dealt_by, F.spark_partition_id()), "lanes")
-    place = f"row_number() OVER (PARTITION BY day, lane ORDER BY {', '.join(content)}) - 1"
+    loose = F.xxhash64(*content, F.spark_partition_id())
+    lane = F.pmod(F.when(F.isnull("bundle"), loose).otherwise(F.xxhash64("bundle")), "lanes")
+    dealt = _bundled(items, size).join(F.broadcast(lanes_of_day), "day")
     packed = (
-        items.join(F.broadcast(lanes_of_day), "day")
-        .select("day", lane.alias("lane"), *content)
-        .withColumn("number", F.expr(f"({place}) DIV {size}"))
+        _with_request_number(dealt.select("day", lane.alias("lane"), "bundle", *content), size)
         .groupBy("day", "lane", "number")
-        .agg(F.sort_array(F.collect_list(F.struct(*content))).alias("content"))
+        .agg(F.sort_array(F.collect_list(F.struct("bundle", *content))).alias("content"))
     )
     return packed.select(
         F.concat_ws("_", F.lit(prefix), "day", "lane", "number").alias("request_id"),
         "day",
         F.expr("size(content) AS items"),
         F.expr("concat('[', array_join(content.element, ','), ']') AS body"),
-        *([F.expr("content.origin AS origins")] if "origin" in content else []),
+        *(F.expr(f"content.{column} AS {column}s") for column in content if column != "element"),
+    )
+
+
+def _bundled(items: DataFrame, size: int) -> DataFrame:
+    """Add `bundle`: the session of the items that are to stay together, and null for the others."""
+    if "hdid" not in items.columns:
+        return items.withColumn("bundle", F.expr("bigint(NULL)"))
+    oversized = items.groupBy("day", "hdid").count().where(F.col("count") > size)
+    marked = skew_join(items, oversized, ["day", "hdid"], "left")
+    return marked.withColumn("bundle", F.expr("IF(count IS NULL, hdid, NULL)"))
+
+
+def _with_request_number(items: DataFrame, size: int) -> DataFrame:
+    """A bundle joins the request in which it starts, which leaves room for the lane's widest.
+
+    One that fills more than half a request gets its own, so that it does not thin out the others.
+    """
+    in_lane = "PARTITION BY day, lane"
+    by_bundle = f"{in_lane} ORDER BY bundle"
+    own_place = f"row_number() OVER ({in_lane} ORDER BY {', '.join(items.columns[2:])})"
+    placed = items.selectExpr(
+        "*",
+        f"IF(bundle IS NULL, {own_place}, rank() OVER ({by_bundle})) - 1 AS start",
+        f"IF(bundle IS NULL, 1, count(*) OVER ({by_bundle} RANGE CURRENT ROW)) AS width",
     )
+    widest = f"max(IF(2 * width > {size}, 1, width)) OVER ({in_lane})"
+    number = f"IF(2 * width > {size}, 'at' || start, string(start DIV ({size} + 1 - {widest})))"
+    return placed.withColumn("number", F.expr(number))
 
 
 def payload_fields(payloads: DataFrame, **labels: str) -> DataFrame:

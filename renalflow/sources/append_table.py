@@ -3,10 +3,12 @@
 import re
 import uuid
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renalflow.functions.times import day_of
 from renalflow.session import empty_frame
 from renalflow.sources.folder import Folder
 
@@ -28,6 +30,7 @@ class AppendTable:
     each division of a batch: after a stop, submitting it again adds the divisions still missing.
     This needs a file system that renames folders atomically, and one writer per batch.
 
+    A table that is `dated_by` a timestamp is divided by its date, as `day`, without that column.
     `rows_per_file` is for tables of very large rows; it bounds what a reader holds at a time.
     """
 
@@ -39,11 +42,13 @@ class AppendTable:
         divided_by: str | None = None,
         file_format: str = "parquet",
         rows_per_file: int = 0,
+        dated_by: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, batch_id string"
-        self._divided_by = [divided_by] if divided_by else []
+        self._dated_by = dated_by
+        self._divided_by = ["day"] if dated_by else [divided_by] if divided_by else []
         self._format = file_format
         self._rows_per_file = rows_per_file
 
@@ -60,29 +65,39 @@ class AppendTable:
             entries = [""] if self._folder.exists("") else []
         else:
             entries = self._folder.glob(self._leaves(batch_id))
-        empty = empty_frame(self._spark, self._schema)
-        if not entries:
-            return empty
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.root)
-        rows = reader.load([self._folder.path(entry) for entry in entries], self._format)
-        return rows.select(*empty.columns) if self._divided_by else rows
+        return self._read(entries)
+
+    def read_days(self, days: Iterable[date] | None) -> DataFrame:
+        """The rows of some days, or of all, of a table that is divided by day."""
+        if days is None:
+            return self.read()
+        return self._read([f"day={day}" for day in days if self._folder.exists(f"day={day}")])
 
     def append(self, rows: DataFrame, batch_id: str) -> None:
         """Store `rows` as one batch, unless that batch is stored already."""
         if not re.fullmatch(_BATCH_ID, batch_id):
             raise ValueError(f"batch id {batch_id!r} does not match {_BATCH_ID}")
         if self._divided_by or not self.has(batch_id):
-            self._write(rows.withColumn("batch_id", F.lit(batch_id)))
+            self._write(self._dated(rows).withColumn("batch_id", F.lit(batch_id)))
 
     def append_batches(self, rows: DataFrame) -> None:
         """Store many batches in one pass. Each row names its own in the column `batch_id`."""
         valid = F.col("batch_id").rlike(rf"\A{_BATCH_ID}\z")
         refusal = F.raise_error(f"a batch id does not match {_BATCH_ID}")
         rows = rows.withColumn("batch_id", F.when(valid, F.col("batch_id")).otherwise(refusal))
-        if not self._divided_by:
-            rows = rows.where(~F.col("batch_id").isin(sorted(self.batch_ids())))
         # Rebalancing makes few files of a small batch and shares a large one among tasks.
-        self._write(rows.hint("rebalance", *self._divided_by, "batch_id"))
+        self._write(self._dated(rows).hint("rebalance", *self._divided_by, "batch_id"))
+
+    def _read(self, entries: list[str]) -> DataFrame:
+        empty = empty_frame(self._spark, self._schema)
+        if not entries:
+            return empty
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.root)
+        rows = reader.load([self._folder.path(entry) for entry in entries], self._format)
+        return rows.select(*empty.columns) if self._divided_by else rows
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", day_of(self._dated_by)) if self._dated_by else rows
 
     def _write(self, rows: DataFrame) -> None:
         staging = f"_staging-{uuid.uuid4().hex}"

@@ -39,12 +39,20 @@ SCHEMAS = WARD_SCHEMAS | {
     "service_replies": (
         "id bigint, job string, received_at timestamp_ntz, http_status int, body string"
     ),
+    "service_requests": "id bigint, job string, sent_at timestamp_ntz, reply_id bigint, body string",
+    "reading_arrivals": "reading_id bigint, arrived_at timestamp_ntz",
+    "record_arrivals": "record_id bigint, arrived_at timestamp_ntz",
 }
 
 # The tables whose rows belong to a day, namely the date of their `hddate`.
 DATED_TABLES = ("hd_sessions", "hd_plans", "hd_weights", "manual_vitals", "machine_readings")
 
 
+def time_column(name: str) -> str:
+    """The column by whose date a table is read for some days."""
+    return "predictiondate" if name == "predictions" else "hddate"
+
+
 def column_names(schema: str) -> list[str]:
     """The names in a schema of simple types."""
     return [field.split()[0] for field in schema.split(",")]

@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from renalflow.functions.times import on_days
-from renalflow.sources.schemas import SCHEMAS, column_names
+from renalflow.session import run_together
+from renalflow.sources.schemas import SCHEMAS, column_names, time_column
 
 Days = Sequence[date] | None
 
@@ -25,7 +27,7 @@ class Source(ABC):
     def read(self, name: str, days: Days = None) -> DataFrame:
         """The whole table or, for a dated table, only its rows of `days`."""
         rows = self._table(name)
-        return rows if days is None else rows.where(on_days("hddate", days))
+        return rows if days is None else rows.where(on_days(time_column(name), days))
 
     def check(self, name: str) -> None:
         """Raise `SchemaError`, naming every column in which the table is not as declared."""
@@ -38,9 +40,12 @@ class Source(ABC):
         if problems:
             raise SchemaError(f"table {name}: {'; '.join(problems)}")
 
+    def can_stream(self, name: str) -> bool:
+        return False
+
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """The table's rows as they arrive."""
-        raise TypeError(f"{type(self).__name__} cannot be read as a stream")
+        raise TypeError(f"{type(self).__name__} cannot be read as a stream; the monitor can poll it")
 
     @abstractmethod
     def _table(self, name: str) -> DataFrame: ...
@@ -69,6 +74,9 @@ class ParquetSource(Source):
             rows = _within_own_ids(rows)
         return _without_partitions(rows, name)
 
+    def can_stream(self, name: str) -> bool:
+        return True
+
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         reader = self._spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_delivery:
@@ -80,7 +88,13 @@ class ParquetSource(Source):
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _schema(self, name: str) -> StructType:
-        return self._spark.read.parquet(self._path(name)).schema
+        try:
+            return self._spark.read.parquet(self._path(name)).schema
+        except AnalysisException as failure:
+            # A folder to which nothing has been delivered yet has no columns to be wrong.
+            if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return StructType.fromDDL(SCHEMAS[name])
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}{self._suffix}"
@@ -92,6 +106,9 @@ class FrameSource(Source):
     def __init__(self, frames: Mapping[str, DataFrame]):
         self._frames = frames
 
+    def can_stream(self, name: str) -> bool:
+        return self._frames[name].isStreaming
+
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """A streaming frame, from a message queue for example, is used as it is."""
         rows = self._frames[name]
@@ -113,6 +130,9 @@ class MixedSource(Source):
     def check(self, name: str) -> None:
         self._sources[name].check(name)
 
+    def can_stream(self, name: str) -> bool:
+        return self._sources[name].can_stream(name)
+
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         return self._sources[name].stream(name, files_per_delivery)
 
@@ -120,6 +140,27 @@ class MixedSource(Source):
         return self.read(name)
 
 
+class CheckedSource(MixedSource):
+    """Checks each table before its first use; a column that has gone missing would read as nulls."""
+
+    def __init__(self, source: Source):
+        super().__init__(source)
+        self._sound: set[str] = set()
+
+    def check(self, name: str) -> None:
+        if name not in self._sound:
+            super().check(name)
+            self._sound.add(name)
+
+    def read(self, name: str, days: Days = None) -> DataFrame:
+        self.check(name)
+        return super().read(name, days)
+
+    def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
+        self.check(name)
+        return super().stream(name, files_per_delivery)
+
+
 def _without_partitions(rows: DataFrame, name: str) -> DataFrame:
     """Drop the columns that Spark added from the names of partition folders."""
     added = set(rows.columns) - set(column_names(SCHEMAS[name]))
@@ -146,5 +187,13 @@ def open_source(spark: SparkSession, source: SourceLike) -> Source:
     return FrameSource(source) if isinstance(source, Mapping) else ParquetSource(spark, source)
 
 
+def checked_source(spark: SparkSession, source: SourceLike, *names: str) -> Source:
+    """`open_source` for a job that writes or sends. The tables named are checked right away."""
+    tables = open_source(spark, source)
+    tables = tables if isinstance(tables, CheckedSource) else CheckedSource(tables)
+    run_together(spark, tables.check, names)
+    return tables
+
+
 def read_table(spark: SparkSession, source: SourceLike, name: str, days: Days = None) -> DataFrame:
     return open_source(spark, source).read(name, days)

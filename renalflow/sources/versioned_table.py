@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from renalflow.operators.joins import skew_join
 from renalflow.session import empty_frame, persisted
 from renalflow.sources.folder import Folder
 
@@ -14,7 +15,7 @@ from renalflow.sources.folder import Folder
 MAX_UPSERTS = 16
 
 Combine = Callable[[DataFrame], DataFrame]
-Parts = Iterable[date | str | None] | None
+Parts = Iterable[date | str | int | None] | None
 
 
 def days_in(rows: DataFrame) -> list[date | None]:
@@ -48,15 +49,24 @@ class VersionedTable:
         self._empty = empty_frame(spark, schema)
         self._divided_by = divided_by if divided_by in self._empty.columns else None
 
+    @classmethod
+    def like(cls, rows: DataFrame, path: str) -> "VersionedTable":
+        """The table at `path`, with the columns of `rows`."""
+        return cls(rows.sparkSession, path, ", ".join(map(" ".join, rows.dtypes)))
+
     def exists(self) -> bool:
         return self._version()["number"] > 0
 
-    def read(self, days: Parts = None) -> DataFrame:
-        """The rows in force, of all days or of those given. `None` among them means undated."""
+    def read(self, days: Parts = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows in force, of all days or of those given. `None` among them means undated.
+
+        `among` keeps the rows that match it in its columns, on which all rows of a key must agree.
+        It applies first, so that only those rows are searched for their newest write.
+        """
         parts = self._version()["parts"]
         if days is not None:
             parts = {part: parts[part] for part in map(self._part_of, days) if part in parts}
-        return self._read(parts)
+        return self._read(parts, among)
 
     def replace(
         self, rows: DataFrame, days: Parts = None, delivery: int | None = None, gather: bool = True
@@ -97,8 +107,8 @@ class VersionedTable:
             self.upsert(combine(rows), delivery)
             return
         with persisted(rows):
-            stored = self.read(days_in(rows) if self._divided_by == "day" else None)
-            touched = stored.join(rows, self._key, "left_semi").select(*rows.columns)
+            days = days_in(rows) if self._divided_by == "day" else None
+            touched = self.read(days, among=rows.select(*self._key)).select(*rows.columns)
             self.upsert(combine(touched.unionByName(rows)), delivery)
 
     def unused_paths(self) -> list[str]:
@@ -107,8 +117,8 @@ class VersionedTable:
         needed = _entries(self._version())
         return [self._folder.path(entry) for entry in present if entry not in needed]
 
-    def _part_of(self, day: date | str | None) -> str:
-        return f"{self._divided_by}={day or '__HIVE_DEFAULT_PARTITION__'}"
+    def _part_of(self, day: date | str | int | None) -> str:
+        return f"{self._divided_by}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
 
     def _version(self) -> dict:
         newest = self._folder.last("versions/*.json")
@@ -116,13 +126,15 @@ class VersionedTable:
             return {"number": 0, "delivery": None, "parts": {}}
         return json.loads(self._folder.read_text(newest))
 
-    def _read(self, parts: dict[str, list[int]]) -> DataFrame:
+    def _read(self, parts: dict[str, list[int]], among: DataFrame | None = None) -> DataFrame:
         if not parts:
             return self._empty
         data = self._folder.path("data")
         reader = self._spark.read.schema(f"{self._schema}, write int").option("basePath", data)
         entries = [f"{_write_folder(n)}/{part}" for part, writes in parts.items() for n in writes]
         rows = reader.parquet(*map(self._folder.path, entries))
+        if among is not None:
+            rows = skew_join(rows, among.distinct(), among.columns, "left_semi")
         if self._key and any(len(writes) > 1 for writes in parts.values()):
             newest_first = Window.partitionBy(*self._key).orderBy(F.desc("write"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
@@ -155,6 +167,14 @@ class VersionedTable:
                 self._folder.discard(entry)
 
 
+def unused_paths_under(spark: SparkSession, target: str) -> list[str]:
+    """`unused_paths` of all the tables that the jobs keep under `target`."""
+    folder = Folder(spark, target)
+    found = [entry for depth in (1, 2) for entry in folder.glob("*/" * depth + "versions")]
+    tables = (folder.path(entry.removesuffix("/versions")) for entry in found)
+    return [path for t in tables for path in VersionedTable(spark, t, "day date").unused_paths()]
+
+
 def _write_folder(number: int) -> str:
     return f"data/write={number:09d}"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from renalflow.operators.joins import skew_join
 from renalflow.session import persisted
-from renalflow.sources.source import SourceLike, open_source
+from renalflow.sources.source import SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
 
@@ -28,8 +28,8 @@ DRAIN = Schedule()
 
 
 def arriving(spark: SparkSession, source: SourceLike, name: str, schedule: Schedule) -> DataFrame:
-    """A source table as a stream, with its declared schema."""
-    return open_source(spark, source).stream(name, schedule.files_per_delivery)
+    """A source table as a stream, once it is found to have its declared schema."""
+    return checked_source(spark, source).stream(name, schedule.files_per_delivery)
 
 
 def run_stream(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalflow.operators.joins import skew_join
+from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.operators.ordered import as_of_join
 from renalflow.plans.readings import tag_holders, tagged_readings
 from renalflow.plans.vitals import RECORD, VITALS, complete_records, fill_vitals
 from renalflow.session import persisted, scratch_folder
-from renalflow.sources.source import SourceLike, open_source
+from renalflow.sources.source import SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable, days_in
 from renalflow.streaming.deliveries import DRAIN, Schedule, arriving, run_stream
 
@@ -26,26 +26,27 @@ def stream_vitals_gap_fill(
     arrives, the stored readings of its patient and day that it could concern are matched again.
     A join of two streams could not take back a row like that. Returns the table when it ends.
     """
-    tables = open_source(spark, source)
+    tables = checked_source(spark, source, "hd_sessions", "device_tags")
     folder = f"{target or scratch_folder(spark, 'stream')}/vitals_gap_fill"
     records = VersionedTable(spark, f"{folder}/records", _RECORDS)
     filled = VersionedTable(spark, f"{folder}/readings", _FILLED, key=["id", "patientid"])
+    key = ["patientid", "day"]
 
     def match(arrivals: DataFrame, delivery: int) -> None:
         days = days_in(arrivals)
         charted = _with_patient(arrivals.where("record IS NOT NULL"), tables.read("hd_sessions"))
         records.upsert(charted.selectExpr("*", f"{delivery}L AS delivery"), delivery)
 
-        known = records.read(days).selectExpr("*", "record.hddate")
-        news = known.where(f"delivery = {delivery}").groupBy("patientid", "day")
-        news = news.agg(F.expr("min(hddate) AS since"))
-        stale = skew_join(filled.read(days), news, ["patientid", "day"]).where("hddate >= since")
+        news = records.read(days).where(f"delivery = {delivery}").groupBy(*key)
+        news = news.agg(F.expr("min(record.hddate) AS since"))
+        stale = skew_join(filled.read(days, among=news.select(*key)), news, key)
         holders = tag_holders(tables.read("device_tags"))
-        new = skew_join(arrivals.where("record IS NULL"), holders, ["nfcno"])
-        columns = "patientid", "day", "hddate", "id", *VITALS.values()
-        with persisted(new.select(*columns).union(stale.select(*columns)).distinct()) as readings:
-            matched = as_of_join(readings, known, ["patientid", "day"], "hddate", "record")
-            filled.upsert(matched, delivery)
+        new = busy_key_join(arrivals.where("record IS NULL"), holders, ["nfcno"])
+        columns = *key, "hddate", "id", *VITALS.values()
+        due = new.select(*columns).union(stale.where("hddate >= since").select(*columns))
+        with persisted(due.distinct()) as readings:
+            known = records.read(days, among=readings.select(*key)).selectExpr("*", "record.hddate")
+            filled.upsert(as_of_join(readings, known, key, "hddate", "record"), delivery)
 
     gaps = (
         tagged_readings(arriving(spark, tables, "machine_readings", schedule))

@@ -11,7 +11,7 @@ from renalflow.operators.latest import top_n_per_key
 from renalflow.plans.readings import tagged_readings
 from renalflow.plans.sessions import active_sessions
 from renalflow.plans.vitals import VITALS
-from renalflow.session import scratch_folder
+from renalflow.session import persisted, scratch_folder
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.source import SourceLike
 from renalflow.sources.versioned_table import VersionedTable
@@ -27,8 +27,10 @@ _PREDICTION = (
 )
 _READING = (
     "nfcno string, rn int, reading_id bigint, hddate timestamp_ntz, systolic int, diastolic int, "
-    "pulse int, total_uf float, uf_rate float"
+    "pulse int, total_uf float, uf_rate float, bucket int"
 )
+# The newest readings are stored in this many buckets of tags. A stored table depends on the number.
+TAG_BUCKETS = 32
 
 
 def stream_current_session(
@@ -85,17 +87,21 @@ def stream_latest_readings(
     """Each tag's newest readings over all days, in common units.
 
     The table is the only memory: a copy of a kept reading folds into it, and a copy of one that
-    lost its place loses again.
+    lost its place loses again. A delivery rewrites the buckets of its tags, so the files in force
+    hold no reading that has lost its place.
     """
     folder = f"{target or scratch_folder(spark, 'stream')}/latest_readings"
-    table = VersionedTable(spark, folder, _READING, key=["nfcno"])
+    table = VersionedTable(spark, folder, _READING, divided_by="bucket")
 
     def newest(readings: DataFrame) -> DataFrame:
         order = ["hddate", "reading_id"]
         return top_n_per_key(readings, ["nfcno"], order, settings.readings_per_tag, distinct=True)
 
     def merge(readings: DataFrame, delivery: int) -> None:
-        table.merge(newest(readings).drop("rn"), newest, delivery)
+        with persisted(newest(readings)) as contenders:
+            buckets = [row.bucket for row in contenders.select("bucket").distinct().collect()]
+            together = contenders.unionByName(table.read(buckets)).drop("rn")
+            table.replace(newest(together), buckets, delivery)
 
     readings = tagged_readings(arriving(spark, source, "machine_readings", schedule)).select(
         "nfcno",
@@ -104,6 +110,7 @@ def stream_latest_readings(
         *VITALS.values(),
         settings.unit_rules.convert("total_uf", F.col("ufvolumn")).alias("total_uf"),
         settings.unit_rules.convert("uf_rate", F.col("ufrate")).alias("uf_rate"),
+        F.pmod(F.hash("nfcno"), F.lit(TAG_BUCKETS)).alias("bucket"),
     )
     run_stream(readings, merge, folder, schedule)
-    return table.read()
+    return table.read().drop("bucket")

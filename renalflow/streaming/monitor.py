@@ -1,30 +1,38 @@
 """Scoring machine readings as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renalflow.functions.times import timestamp_literal, utc_now
-from renalflow.jobs.daily import as_items
+from renalflow.jobs.daily import JOB_TABLES, as_items
 from renalflow.jobs.outbox import Outbox
-from renalflow.operators.joins import skew_join
-from renalflow.plans.monitor import MONITOR_SCHEMA, SESSION_DETAILS, monitor_rows, reading_features
-from renalflow.plans.readings import SIGNALS, newest_readings, tag_holders, tagged_readings
-from renalflow.plans.sessions import current_sessions
+from renalflow.operators.joins import busy_key_join, skew_join
+from renalflow.operators.latest import latest_per_key
+from renalflow.plans.monitor import (
+    MONITOR_SCHEMA,
+    SESSION_DETAILS,
+    monitor_rows,
+    plan_targets,
+    reading_features,
+)
+from renalflow.plans.readings import newest_readings, tag_holders, tagged_readings
+from renalflow.plans.sessions import active_sessions, current_sessions
 from renalflow.plans.vitals import VITALS
 from renalflow.service.calls import Service
-from renalflow.service.formats import READING_FORMAT, VITALS_FORMAT, Field
+from renalflow.service.formats import MONITOR_FORMAT
 from renalflow.service.payloads import payload_json
 from renalflow.service.replies import SCORES
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
 from renalflow.session import persisted, scratch_folder
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.schemas import SCHEMAS
-from renalflow.sources.source import SourceLike, open_source
+from renalflow.sources.schemas import SCHEMAS, column_names
+from renalflow.sources.source import Days, Source, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable, days_in
 from renalflow.streaming.deliveries import DRAIN, Schedule, SeenReadings, arriving, run_stream
 
+_READING = f"{SCHEMAS['machine_readings']}, day date"
+_TAG_DAY, _PATIENT_DAY, _PAIR = ["nfcno", "day"], ["patientid", "day"], ["id", "patientid"]
+
 
 def run_monitor_stream(
     spark: SparkSession,
@@ -37,14 +45,15 @@ def run_monitor_stream(
     """Run the monitor job continuously; when the stream ends, return every day's monitor rows.
 
     Each delivery is merged into the stored newest readings per tag and day, so no earlier reading
-    is read again. The snapshot of the days that it touches is then rebuilt, and the rows of the
-    tags that got a newer reading are scored. Late readings count.
+    is read again. Only the snapshot rows of its own tags and days are then rebuilt, and those of
+    the tags that got a newer reading are scored. Late readings count.
     """
-    tables, folder = open_source(spark, source), f"{target}/monitor_stream"
-    kept_schema = f"{SCHEMAS['machine_readings']}, day date, delivery bigint"
-    kept = VersionedTable(spark, f"{folder}/newest_readings", kept_schema, key=["nfcno", "day"])
-    snapshot_schema = f"day date, reading_id bigint, {MONITOR_SCHEMA}, refreshed_by bigint"
-    snapshot = VersionedTable(spark, f"{folder}/snapshot", snapshot_schema)
+    tables = checked_source(spark, source, *JOB_TABLES["monitor"])
+    folder = f"{target}/monitor_stream"
+    columns = f"{_READING}, delivery bigint"
+    kept = VersionedTable(spark, f"{folder}/newest_readings", columns, _TAG_DAY)
+    columns = f"nfcno string, day date, reading_id bigint, {MONITOR_SCHEMA}, refreshed_by bigint"
+    snapshot = VersionedTable(spark, f"{folder}/snapshot", columns, _TAG_DAY)
     outbox = Outbox(spark, target, "monitor", settings)
 
     def newest(readings: DataFrame) -> DataFrame:
@@ -53,20 +62,22 @@ def run_monitor_stream(
     def refresh(readings: DataFrame, delivery: int) -> None:
         contenders = newest(readings).withColumn("delivery", F.expr(f"{delivery}L"))
         with persisted(contenders):
-            days = days_in(contenders)
+            days, touched = days_in(contenders), contenders.select(*_TAG_DAY)
             if not days:
                 return
             kept.merge(contenders, newest, delivery)
-        last_change = "max(delivery) OVER (PARTITION BY nfcno, day) AS refreshed_by"
-        rows = monitor_rows(kept.read(days).selectExpr("*", last_change), tables, days, settings)
-        snapshot.replace(rows, days, delivery)
-        refreshed = snapshot.read(days).where(f"refreshed_by = {delivery}")
-        items = as_items(refreshed, "monitor", settings)
-        outbox.submit(f"monitor_stream_{delivery:09d}", items, service, _now())
+            last_change = "max(delivery) OVER (PARTITION BY nfcno, day) AS refreshed_by"
+            current = kept.read(days, among=touched).selectExpr("*", last_change)
+            rows = monitor_rows(current, tables, days, settings)
+            # A blank row for each key replaces its earlier rows even if it has none now.
+            snapshot.upsert(rows.unionByName(touched.distinct(), allowMissingColumns=True), delivery)
+            refreshed = snapshot.read(days, among=touched).where(f"refreshed_by = {delivery}")
+            with persisted(as_items(refreshed, "monitor", settings)) as items:
+                outbox.submit(f"monitor_stream_{delivery:09d}", items, service, _now())
 
     readings = tagged_readings(arriving(spark, tables, "machine_readings", schedule))
     run_stream(readings, refresh, folder, schedule)
-    return snapshot.read().drop("refreshed_by")
+    return snapshot.read().where("hdid IS NOT NULL").drop("nfcno", "refreshed_by")
 
 
 def run_score_once_stream(
@@ -76,36 +87,55 @@ def run_score_once_stream(
     service: Service,
     schedule: Schedule = DRAIN,
     settings: Settings = DEFAULTS,
-    fields: Sequence[Field] = READING_FORMAT,
 ) -> DataFrame:
     """Score every reading with a systolic pressure once; return all predictions made this way.
 
-    A reading is scored for each holder of its tag who has an active session on its day at the time
-    it arrives. Predictions carry `reading_id` and `hdid`, and are stamped with the write time.
-    Only `fields` are sent, and only their columns are read.
+    A reading is sent, in the monitor's full format, for each holder of its tag who has an active
+    session on its day, with that session's newest plan. For a holder without one it waits in a
+    table, until a delivery of that day's sessions or readings finds the session entered.
+    Predictions carry `reading_id` and `hdid`, and are stamped with the write time.
     """
-    tables, folder = open_source(spark, source), f"{target}/score_once"
+    tables = checked_source(spark, source, "hd_sessions", "hd_plans", "device_tags")
+    folder = f"{target}/score_once"
     seen = SeenReadings(spark, folder)
+    columns = f"{_READING}, patientid string, released_by bigint"
+    waiting = VersionedTable(spark, f"{folder}/waiting", columns, _PAIR)
     outbox = score_once_outbox(spark, target, settings)
 
-    def score(readings: DataFrame, delivery: int) -> None:
-        with seen.first_arrivals(readings, delivery) as new:
-            sessions = current_sessions(tables.read("hd_sessions", days_in(new)))
-            sessions = sessions.selectExpr("patientid", "day", *SESSION_DETAILS)
-            tag_days = skew_join(tag_holders(tables.read("device_tags")), sessions, ["patientid"])
-            rows = skew_join(new, tag_days, ["nfcno", "day"])
+    def ready(pairs: DataFrame, sessions: DataFrame, days: Days, delivery: int) -> DataFrame:
+        """Who waits is stored before anything is sent, so a repeated delivery decides the same."""
+        early = skew_join(pairs, sessions, _PATIENT_DAY, "left_anti")
+        due = waiting.read(days, among=sessions).where("released_by IS NULL")
+        due = due.withColumn("released_by", F.expr(f"{delivery}L"))
+        waiting.upsert(due.unionByName(early, allowMissingColumns=True), delivery)
+        held = waiting.read(days, among=sessions)
+        released = held.where(f"released_by = {delivery}").drop("released_by")
+        return pairs.join(held, _PAIR, "left_anti").unionByName(released)
+
+    def score(arrivals: DataFrame, delivery: int) -> None:
+        days = days_in(arrivals)
+        with (
+            seen.first_arrivals(arrivals.where("nfcno IS NOT NULL"), delivery) as new,
+            persisted(_treatments(tables, days)) as treatments,
+        ):
+            pairs = busy_key_join(new, tag_holders(tables.read("device_tags")), ["nfcno"])
+            pairs = ready(pairs, treatments.select(*_PATIENT_DAY), days, delivery)
+            rows = skew_join(pairs, treatments, _PATIENT_DAY)
             rows = rows.withColumnsRenamed({column: vital for vital, column in VITALS.items()})
             items = reading_features(rows, settings).select(
                 "day",
-                payload_json(fields, settings.zone).alias("element"),
+                F.col("transfer_time").alias("moment"),
+                payload_json(MONITOR_FORMAT, settings.zone).alias("element"),
                 F.expr("struct(nvl(patient_uuid, '') AS subject, reading_id, hdid) AS origin"),
             )
             outbox.submit(f"score_once_{delivery:09d}", items, service, _now())
 
     readings = tagged_readings(arriving(spark, tables, "machine_readings", schedule))
-    unsent = SIGNALS.keys() - {field.column for field in fields}
-    readings = readings.withColumns({SIGNALS[signal]: F.expr("float(NULL)") for signal in unsent})
-    run_stream(readings.where("systolic IS NOT NULL"), score, folder, schedule)
+    arrivals = readings.where("systolic IS NOT NULL").select(*column_names(_READING))
+    if tables.can_stream("hd_sessions"):
+        entered = active_sessions(arriving(spark, tables, "hd_sessions", schedule))
+        arrivals = arrivals.unionByName(entered.select("day"), allowMissingColumns=True)
+    run_stream(arrivals, score, folder, schedule)
     return outbox.predictions.read()
 
 
@@ -125,11 +155,17 @@ def monitor_stream(spark: SparkSession, source: SourceLike) -> DataFrame:
 def stream_score_once(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Score every reading that has arrived once with a stand-in, and return the predictions."""
     target = scratch_folder(spark, "stream")
-    predictions = run_score_once_stream(
-        spark, source, target, hypotension_scorer, fields=VITALS_FORMAT
-    )
+    predictions = run_score_once_stream(spark, source, target, hypotension_scorer)
     return predictions.select("reading_id", "hdid", "patientuuid", "category", *SCORES)
 
 
+def _treatments(tables: Source, days: Days) -> DataFrame:
+    """Each patient's current session of each of `days`, with its newest plan if it has any."""
+    sessions = current_sessions(tables.read("hd_sessions", days))
+    order = ["planned_at", "dry_weight", "target_sodium"]
+    plans = latest_per_key(plan_targets(tables, days), ["hdid", "day"], order)
+    return sessions.selectExpr(*_PATIENT_DAY, *SESSION_DETAILS).join(plans, ["hdid", "day"], "left")
+
+
 def _now() -> Column:
     return timestamp_literal(utc_now())

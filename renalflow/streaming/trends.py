@@ -15,7 +15,7 @@ from renalflow.functions.numbers import finite
 from renalflow.functions.times import day_ranges, period_start, seconds_between
 from renalflow.plans.readings import tagged_readings, treating
 from renalflow.plans.sessions import dated
-from renalflow.session import scratch_folder
+from renalflow.session import persisted, scratch_folder
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.source import SourceLike
 from renalflow.sources.versioned_table import VersionedTable, days_in
@@ -30,15 +30,10 @@ _PERIOD = (
     "pulse_sum bigint, pulse_count bigint, max_uf_rate double, day date"
 )
 _RUN = (
-    "machineid string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint, "
-    "reach_from date, reach_to date, day date"
+    "machineid string, first_time timestamp_ntz, last_time timestamp_ntz, readings bigint, day date"
 )
-# The day on which a run starts, and the first and last days on which a reading could join it.
-_RUN_DAYS = {
-    "day": "date(first_time)",
-    "reach_from": f"date(first_time - INTERVAL {RUN_GAP_MINUTES} MINUTES)",
-    "reach_to": f"date(last_time + INTERVAL {RUN_GAP_MINUTES} MINUTES)",
-}
+# For the runs that start on a day, the first and last days on which a reading could join one.
+_REACH = "start_day date, reach_from date, reach_to date"
 
 
 def stream_vitals_trend(
@@ -90,30 +85,45 @@ def stream_machine_runs(
 ) -> DataFrame:
     """Each machine's unbroken runs of readings, and the silence before each.
 
-    Runs are stored under the day they start. A delivery rewrites its own days and those of the
-    runs that reach into them, so a late reading can join two runs into one.
+    Runs are stored under the day they start, and a table of one row per day says how far they
+    reach. A delivery opens only the days that reach into its own, and writes only the runs of its
+    machines. A late reading can join two runs into one; the run that is absorbed is written once
+    more, without readings.
     """
     folder = f"{target or scratch_folder(spark, 'stream')}/machine_runs"
-    table = VersionedTable(spark, folder, _RUN)
+    key = ["machineid", "first_time"]
+    table = VersionedTable(spark, folder, _RUN, key)
+    reach = VersionedTable(spark, f"{folder}/reach", _REACH)
     seen = SeenReadings(spark, folder)
 
     def merge(readings: DataFrame, delivery: int) -> None:
         with seen.first_arrivals(readings, delivery) as new:
-            if new_days := days_in(new):
-                days = {*new_days, *days_in(table.read().where(_reaches(new_days)))}
-                stretches = _stretches(new).unionByName(table.read(days).drop(*_RUN_DAYS))
-                table.replace(_joined_up(stretches), days, delivery)
+            if not (new_days := days_in(new)):
+                return
+            days = days_in(reach.read().where(_reaches(new_days)).selectExpr("start_day AS day"))
+            stored = table.read(days, among=new.select("machineid")).where("readings > 0")
+            with persisted(_joined_up(_stretches(new).unionByName(stored.drop("day")))) as runs:
+                reach.replace(_widened(reach.read(), runs), delivery=delivery)
+                absorbed = stored.join(runs, key, "left_anti").withColumn("readings", F.lit(0))
+                table.upsert(runs.unionByName(absorbed), delivery)
 
     readings = dated(treating(arriving(spark, source, "machine_readings", schedule)))
     readings = readings.where("machineid != ''").select("id", "day", "machineid", "hddate")
     run_stream(readings, merge, folder, schedule)
     previous_end = F.lag("last_time").over(Window.partitionBy("machineid").orderBy("first_time"))
     silence = seconds_between(previous_end, "first_time")
-    return table.read().withColumn("silence_seconds", silence).drop(*_RUN_DAYS)
+    return table.read().where("readings > 0").withColumn("silence_seconds", silence).drop("day")
+
+
+def _widened(reach: DataFrame, runs: DataFrame) -> DataFrame:
+    gap = f"INTERVAL {RUN_GAP_MINUTES} MINUTES"
+    added = runs.selectExpr("day", f"date(first_time - {gap})", f"date(last_time + {gap})")
+    ends = F.expr("min(reach_from) AS reach_from"), F.expr("max(reach_to) AS reach_to")
+    return reach.union(added).groupBy("start_day").agg(*ends)
 
 
 def _reaches(days: Sequence[date]) -> Column:
-    """Whether a reading of `days` could join a run. Parquet skips files by these dates."""
+    """Whether a reading of `days` could join one of a day's runs."""
     spans = (
         f"reach_to >= DATE '{first}' AND reach_from <= DATE '{last}'"
         for first, last in day_ranges(days)
@@ -152,5 +162,6 @@ def _joined_up(stretches: DataFrame) -> DataFrame:
             F.expr("max(last_time) AS last_time"),
             F.expr("sum(readings) AS readings"),
         )
-        .withColumns({name: F.expr(day) for name, day in _RUN_DAYS.items()})
+        .withColumn("day", F.expr("date(first_time)"))
+        .drop("run")
     )

@@ -2,12 +2,17 @@
 
 import inspect
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from renalflow import cli
 from renalflow.sources.database import Database
+from renalflow.sources.schemas import SCHEMAS
+from renalflow.sources.source import SchemaError
 from tests.test_database import embedded_database
+from tests.ward import arrow_table
 
 
 @pytest.fixture
@@ -21,10 +26,26 @@ def command(spark, small_tables, target, capsys):
     return run
 
 
-def test_the_run_date_is_the_local_date_of_the_run_time(command):
-    status, records = command("run cohort static --time 2024-02-29T17:00:00 --stand-in")
-    shown = [(record["job"], record["outcome"], record["rows_appended"]) for record in records]
-    assert (status, shown) == (0, [("static", "sent", 0), ("cohort", "sent", 12)])
+@pytest.fixture(scope="module")
+def lacking_tables(tmp_path_factory) -> str:
+    """Every table without its last column."""
+    folder = tmp_path_factory.mktemp("lacking")
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema.rpartition(",")[0], []), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_the_run_date_is_that_of_the_stored_times_even_late_in_the_day(command):
+    status, records = command("run cohort monitor static --time 2024-03-01T17:00:00 --stand-in")
+    shown = [(record["job"], record["outcome"], record["rows_selected"]) for record in records]
+    assert (status, shown) == (0, [("static", "sent", 4), ("monitor", "sent", 6), ("cohort", "sent", 3)])
+
+
+def test_what_a_second_build_replaced_is_listed(command, target):
+    for _ in range(2):
+        command("build reply_outcome_log")
+    listed = [record["path"].partition(target)[2] for record in command("unused")[1]]
+    assert listed == ["/reply_outcomes/data/write=000000001", "/reply_outcomes/versions/000000001.json"]
 
 
 def test_a_failed_run_sets_the_exit_status_until_it_is_resent(command, monkeypatch):
@@ -94,6 +115,8 @@ def test_a_query_is_written_to_the_target(command, spark, target):
         "stream stream_latest_readings",
         "train missing_height_model",
         "catch-up --stand-in",
+        "poll --stand-in --first 2024-03-01T14:00 --last 2024-03-01T14:02",
+        "replay --date 2024-03-01 --minutes 60",
         "resend score_once --stand-in",
     ],
 )
@@ -101,6 +124,16 @@ def test_the_other_commands_run(command, line):
     assert command(line)[0] == 0
 
 
+@pytest.mark.parametrize("job", cli.BUILDS + cli.STREAMS + cli.MODELS, ids=lambda job: job.__name__)
+def test_no_job_writes_from_tables_that_lack_a_column(spark, lacking_tables, target, job):
+    taken = inspect.signature(job).parameters
+    if "source" in taken:
+        service = {"service": cli.STAND_INS["monitor"]} if "service" in taken else {}
+        with pytest.raises(SchemaError, match="is missing"):
+            job(spark, lacking_tables, target, **service)
+        assert not list(Path(target).rglob("part-*"))
+
+
 def test_every_listed_function_can_be_given_all_that_it_needs():
     given = {"spark", "source", "target", "inbox", "service"}
     for function in cli.QUERIES + cli.BUILDS + cli.STREAMS + cli.MODELS:

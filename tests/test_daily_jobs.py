@@ -10,19 +10,19 @@ import pytest
 from pyspark import TaskContext
 
 from renalflow.jobs.cohort import score_missed_sessions
-from renalflow.jobs.daily import run_cycle, run_job
-from renalflow.jobs.examples import live_service_scoring
+from renalflow.jobs.daily import http_services, run_cycle, run_job
 from renalflow.jobs.ledger import run_date_range
 from renalflow.jobs.outbox import JOBS, Outbox
 from renalflow.jobs.predictions import append_predictions, copy_predictions, predictions_table
 from renalflow.operators.units import UnitRules
+from renalflow.reports.subjects import patient_risk_board
 from renalflow.service.calls import Reply
 from renalflow.service.stand_ins import STAND_INS, cohort_scorer, monitor_scorer, with_outage
 from renalflow.settings import DEFAULTS
 from renalflow.sources.source import SchemaError, read_table
 from tests.comparison import assert_rows
 from tests.stops import stop_at
-from tests.ward import TODAY, YESTERDAY, answer, at, rows, small_ward, write_ward
+from tests.ward import TODAY, YESTERDAY, answer, at, deliver, rows, small_ward, write_ward
 
 COUNTS = "outcome", "rows_selected", "rows_sent", "rows_appended"
 ONE_BY_ONE = replace(DEFAULTS, request_size=1)
@@ -149,7 +149,7 @@ def test_nothing_is_stored_from_a_bad_reply(spark, small_tables, target, reply,
     assert_rows(run.record().select(*COUNTS), [("failed", 3, 3, 0)])
 
 
-@pytest.mark.parametrize("step", [1, 3, 4, 5])
+@pytest.mark.parametrize("step", [1, 4, 5, 6, 7])
 def test_a_stopped_run_resumes_without_calling_or_storing_twice(
     spark, small_tables, tmp_path, target, step
 ):
@@ -199,10 +199,44 @@ def test_the_cycle_uploads_before_it_scores(spark, small_tables, tmp_path, targe
     assert_rows(records.select("job", *COUNTS), expected)
 
 
-def test_stand_ins_never_fill_in_for_part_of_a_real_service(spark, small_tables):
-    settings = replace(DEFAULTS, service_urls={"static": "http://scoring.invalid/static"})
-    with pytest.raises(ValueError, match="no service for: monitor, cohort"):
-        live_service_scoring(spark, small_tables, settings)
+@pytest.mark.parametrize("urls", [{}, {"static": "http://scoring.invalid/static"}])
+def test_the_cycle_needs_an_address_for_every_job(spark, small_tables, target, urls):
+    services = http_services(replace(DEFAULTS, service_urls=urls))
+    with pytest.raises(ValueError, match="no service for: .*monitor, cohort"):
+        run_cycle(spark, small_tables, target, TODAY, at("14:00"), services)
+    assert not Path(target).exists()
+
+
+def test_the_board_shows_the_score_of_the_newest_reading(spark, small_tables, target):
+    # At the size of one, the chart's readings go in separate requests.
+    first, second = (
+        run_job(spark, small_tables, target, "monitor", TODAY, at(clock), monitor_scorer, ONE_BY_ONE)
+        for clock in ("14:00", "14:03")
+    )
+    earlier, later = ([row.id for row in run.predictions().collect()] for run in (first, second))
+    assert len({*earlier, *later}) == 24 and max(earlier) < min(later)
+    tables = {"hd_sessions": read_table(spark, small_tables, "hd_sessions")}
+    board = patient_risk_board(spark, tables | {"predictions": first.outbox.predictions.read()})
+    shown = board.where("patientid = 'P1'").select("category", "probability")
+    assert_rows(shown, [("hypotension", str((160 - 150) / 128)), ("tachycardia", "0")])
+    assert [path.name for path in Path(target, "predictions").iterdir()] == [f"day={TODAY}"]
+
+
+def test_a_repeated_attempt_gives_the_same_ids(spark, small_tables, tmp_path, target):
+    def run(target: str):
+        return run_job(spark, small_tables, target, "cohort", TODAY, at("01:00"), cohort_scorer)
+
+    with stop_at(f"{target}/predictions"):
+        run(target)
+    assert_rows(run(target).predictions(), run(str(tmp_path / "unstopped")).predictions())
+
+
+def test_catching_up_heeds_what_the_source_has_gained(spark, tmp_path, target):
+    source = write_ward(tmp_path / "source", small_ward())
+    score_missed_sessions(spark, source, target, cohort_scorer, [TODAY])
+    deliver(source, "predictions", rows("id patientid predictiondate", (1, "P6", at("01:00"))))
+    second = score_missed_sessions(spark, source, target, cohort_scorer, [YESTERDAY, TODAY])
+    assert_rows(second.selected.select("hdid"), [(107,)])
 
 
 def test_catching_up_twice_appends_once(spark, tmp_path, target):

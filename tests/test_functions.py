@@ -149,10 +149,8 @@ def test_days_are_selected_from_midnight_to_midnight(check):
     check("timestamp_ntz", lambda moment: times.on_days(moment, []), dict.fromkeys(cases, False))
 
 
-def test_run_times_are_utc_and_run_dates_local():
+def test_run_times_are_utc():
     assert times.as_utc(at("07:00").replace(tzinfo=timezone(timedelta(hours=7)))) == at("00:00")
-    assert times.local_date(at("16:00"), "+08:00") == date(2024, 3, 2)
-    assert times.local_date(at("15:59"), "Asia/Taipei") == TODAY
 
 
 def test_factors_multiply_divide_or_do_nothing():

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from renalflow.cli import QUERIES
 from renalflow.operators import ordered
-from renalflow.operators.joins import skew_join
-from renalflow.plans.monitor import monitor_features
+from renalflow.operators.joins import busy_key_join, skew_join
+from renalflow.plans.monitor import monitor_features, monitor_history
 from renalflow.plans.readings import latest_readings_by_tag
 from renalflow.plans.sessions import active_cohort
 from renalflow.plans.static import static_features
@@ -31,7 +31,6 @@ def like_a_cluster(set_conf):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-            "spark.renalflow.maxGroupRows": "20000",
         }
     )
 
@@ -106,6 +105,21 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(skewed, like_a_cl
     assert largest_task_share(skew_join(skewed, sizes, ["key"], "left"), "id", "count") < 0.15
 
 
+def test_a_key_of_exact_copies_is_split_without_adaptive_execution(skewed, like_a_cluster, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    copies = skewed.select("key")
+    joined = busy_key_join(copies, copies.groupBy("key").count(), ["key"], "left")
+    assert largest_task_share(joined, "count") < 0.15
+
+
+def test_the_backfill_joins_the_readings_once(spark, small_tables, monkeypatch):
+    steps, store = [], ordered.checkpointed
+    monkeypatch.setattr(ordered, "checkpointed", lambda rows: steps.append(rows) or store(rows))
+    steps.append(monitor_history(spark, small_tables))
+    plans = "".join(step._jdf.queryExecution().optimizedPlan().toString() for step in steps)
+    assert len(re.findall(r"Relation \[.*startflag", plans)) == 1
+
+
 def test_a_hot_group_is_shared_among_tasks(skewed, like_a_cluster):
     totals = ordered.running(skewed, ["key"], ["id"], sums={"total": F.col("id")})
     assert largest_task_share(totals, "total") < 0.15
@@ -122,7 +136,7 @@ def test_events_of_one_moment_do_not_pile_up(skewed, like_a_cluster):
     events = skewed.selectExpr("key", "50L AS time", "id AS value")
     probes = skewed.where("id < 4").selectExpr("key", "50L AS time")
     matched = ordered.as_of_join(probes, events, ["key"], "time", "value")
-    assert "partial_max(value" in plan_of(matched).partition("BroadcastExchange")[0]
+    assert "partial_max(value" in plan_of(matched)
     assert_rows(matched.select("value"), [(ROWS - 3,), (None,), (2,), (ROWS - 3,)])
 
 

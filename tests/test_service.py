@@ -4,7 +4,7 @@ import io
 import json
 import urllib.request
 import urllib.response
-from collections import Counter
+from collections import Counter, defaultdict
 from email.message import Message
 
 import pytest
@@ -58,6 +58,21 @@ def test_requests_are_bounded_nearly_full_and_lose_nothing(spark):
     assert_rows([(r.day, str(n)) for r in requests for n in json.loads(r.body)], items)
 
 
+def test_a_session_is_split_only_if_it_exceeds_a_request(spark):
+    widths = "CASE id WHEN 0 THEN 3000 WHEN 1 THEN 20 WHEN 2 THEN 11 ELSE id % 7 + 1 END"
+    items = spark.range(600).selectExpr("id AS hdid", f"explode(sequence(1, {widths})) AS moment")
+    items = items.withColumns({"day": F.lit(TODAY), "element": F.expr("to_json(array(hdid, moment))")})
+    bodies = [json.loads(row.body) for row in pack_requests(items.repartition(5), 20).collect()]
+    assert_rows([item for body in bodies for item in body], items.select("hdid", "moment"))
+    assert max(map(len, bodies)) <= 20 and len(bodies) < 1.5 * items.count() / 20
+    requests_of = defaultdict(set)
+    for number, body in enumerate(bodies):
+        assert body == sorted(body)
+        for hdid, _ in body:
+            requests_of[hdid].add(number)
+    assert [hdid for hdid, requests in requests_of.items() if len(requests) > 1] == [0]
+
+
 @pytest.mark.parametrize("tables", ["messy_tables", "sample_tables"])
 def test_cohort_requests_hold_every_session_once(spark, request, tables):
     source = request.getfixturevalue(tables)

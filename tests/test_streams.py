@@ -6,16 +6,19 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from renalflow.definitions import definition_of
 from renalflow.jobs.outbox import Outbox
 from renalflow.service.calls import Reply
+from renalflow.service.formats import MONITOR_FORMAT
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
 from renalflow.sources import versioned_table
 from renalflow.sources.schemas import SCHEMAS
+from renalflow.sources.source import SchemaError
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
-from renalflow.streaming.deliveries import Schedule
+from renalflow.streaming.deliveries import DRAIN, Schedule
 from tests.comparison import assert_rows, run_sql
 from tests.side_by_side import side_by_side
 from tests.stops import stop_at
@@ -63,11 +66,11 @@ def interrupted_runs(request, spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "query, run, streamed, writes_per_delivery",
     [
-        (monitor.monitor_stream, monitored, READINGS, 7),
-        (monitor.stream_score_once, scored_once, READINGS, 6),
+        (monitor.monitor_stream, monitored, READINGS, 9),
+        (monitor.stream_score_once, scored_once, READINGS, 9),
         (gap_fill.stream_vitals_gap_fill, None, [*READINGS, "manual_vitals"], 2),
         (trends.stream_vitals_trend, None, READINGS, 2),
-        (trends.stream_machine_runs, None, READINGS, 2),
+        (trends.stream_machine_runs, None, READINGS, 3),
         (latest.stream_latest_readings, None, READINGS, 1),
         (latest.stream_current_session, None, ["hd_sessions"], 1),
         (latest.stream_latest_prediction, None, ["predictions"], 1),
@@ -113,6 +116,65 @@ def test_answers_out_of_turn_are_refused_and_can_be_asked_for_again(spark, small
     assert_rows(scored, [(1, 102), (2, 102), (3, 102), (6, 102), (8, 105)])
 
 
+def test_a_reading_waits_for_its_session_and_is_sent_once_in_full(spark, ward, target):
+    tables = small_ward()
+    tables["hd_plans"] *= 2
+    source = ward(**tables | {"hd_sessions": tables["hd_sessions"][2:]})
+    assert_rows(scored_once(spark, source, target, DRAIN).select("reading_id"), [(8,)])
+    deliver(source, "hd_sessions", tables["hd_sessions"][1:2])
+    with stop_at(f"{target}/score_once/monitor/requests"):
+        scored_once(spark, source, target, DRAIN)
+    deliver(source, "hd_sessions", [tables["hd_sessions"][1] | {"id": 200}])
+    deliver(source, "machine_readings", tables["machine_readings"])
+    scored = scored_once(spark, source, target, DRAIN).select("reading_id", "patientuuid")
+    assert_rows(scored, [(1, "C1"), (2, "C1"), (3, "C1"), (6, "C1"), (8, "C4")])
+    requests = monitor.score_once_outbox(spark, target).requests.read().orderBy("batch_id")
+    sent = [item for request in requests.collect() for item in json.loads(request.body)]
+    assert [list(item) for item in sent] == [[field.name for field in MONITOR_FORMAT]] * 5
+    assert (sent[0]["DryWeight"], sent[0]["UFRate"]) == (70, 300)
+
+
+def test_a_missing_signal_stops_the_monitor_before_any_request(spark, ward, target):
+    source = ward(**small_ward())
+    [file] = Path(source, "machine_readings.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("ufrate"), file)
+    with pytest.raises(SchemaError, match="ufrate is missing"):
+        monitored(spark, source, target, DRAIN)
+    assert not Path(target).exists()
+
+
+@pytest.mark.parametrize(
+    "run, table, written",
+    [
+        (monitored, "monitor_stream/snapshot", 3),
+        (gap_fill.stream_vitals_gap_fill, "vitals_gap_fill/readings", 1),
+        (trends.stream_machine_runs, "machine_runs", 1),
+    ],
+)
+def test_a_delivery_of_one_reading_writes_only_its_own_key(spark, ward, target, run, table, written):
+    source = ward(
+        hd_sessions=rows(
+            "id patientid hddate rcdstatus", *((n, f"P{n}", at("08:00"), "2") for n in range(50))
+        ),
+        hd_plans=rows("hdid hddate", *((n, at("07:00")) for n in range(50))),
+        device_tags=rows("nfcno patientid", *((f"T{n}", f"P{n}") for n in range(50))),
+        machine_readings=rows(READING, *((n, f"T{n}", f"M{n}", at("09:00"), "1", 99) for n in range(50))),
+    )
+    run(spark, source, target, DRAIN)
+    deliver(source, "machine_readings", rows(READING, (50, "T7", "M7", at("09:03"), "1", 99)))
+    run(spark, source, target, DRAIN)
+    assert pq.read_table(max(Path(target, table, "data").iterdir())).num_rows == written
+
+
+def test_the_files_in_force_hold_three_readings_per_tag(spark, ward, target):
+    source = ward(**small_ward())
+    for n in range(3):
+        deliver(source, "machine_readings", rows(READING, (20 + n, "T1", "M", at("14:00"), "1", 99)))
+    files = latest.stream_latest_readings(spark, source, target, ONE_BY_ONE).inputFiles()
+    stored = spark.read.parquet(*files).where("nfcno = 'T1'")
+    assert_rows(stored.select("reading_id"), [(20,), (21,), (22,)])
+
+
 def test_a_late_reading_joins_two_runs_across_midnight(spark, tmp_path, target):
     moments = [at("23:15", YESTERDAY), at("23:45", YESTERDAY), at("00:45"), at("01:15:00.000001")]
     readings = rows(

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from renalflow.session import scratch_folder, shared_folder
+from renalflow.session import run_together, scratch_folder, shared_folder
 from renalflow.sources import versioned_table
 from renalflow.sources.append_table import AppendTable
+from renalflow.sources.folder import Folder
+from renalflow.sources.sequence import batch_number
 from renalflow.sources.versioned_table import VersionedTable
 from tests.comparison import assert_rows
 from tests.stops import stop_at
@@ -60,6 +62,14 @@ def test_batch_ids_must_be_plain_names(spark, frame, target, batch_id):
         table.append_batches(frame("value int, batch_id string", (1, batch_id)))
 
 
+def test_batches_that_are_numbered_at_once_get_numbers_of_their_own(spark, target):
+    def number(batch_id: str) -> int:
+        return batch_number(Folder(spark, target), batch_id)
+
+    numbers = run_together(spark, number, "abcdefghi")
+    assert sorted(numbers) == list(range(9)) and list(map(number, "abcdefghi")) == numbers
+
+
 def test_replacing_days_leaves_the_others_and_can_empty_one(spark, frame, target):
     table = VersionedTable(spark, target, DAILY)
     table.replace(frame(DAILY, ("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 3, None)))
