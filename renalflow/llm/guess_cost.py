@@ -4,8 +4,10 @@ A cost is the decimal logarithm of a number of guesses, so the costs of segments
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator, Mapping
-from itertools import groupby, pairwise
+from functools import lru_cache
+from itertools import groupby
 from math import inf, log10
 from typing import NamedTuple
 
@@ -17,12 +19,16 @@ iloveyou monkey dragon football baseball master shadow sunshine princess superma
 """.split()
 
 WORD_LENGTHS = range(2, 21)
-WALK_LENGTHS = range(3, 25)
 REPEAT_PERIODS = range(1, 13)
+MIN_WALK_KEYS = 3
+MAX_COST = 100.0
 
 # Each further segment multiplies the guesses by the number of patterns that it could follow.
 JOINT_COST = log10(5)
 
+# No word, date or walk is longer than this, and neither is the shortest repeat of any period.
+_LOOK_BACK = 24
+
 _LOOK_ALIKES = str.maketrans("@4310$5!7", "aaeiossit")
 _KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _SHIFTED_KEY_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
@@ -52,59 +58,83 @@ class Segment(NamedTuple):
 
 
 def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
-    """The cost of the cheapest way to spell `value`; 0 for the empty text."""
-    segments = cheapest_segmentation(value, ranks)
-    return sum(segment.cost for segment in segments) + JOINT_COST * max(len(segments) - 1, 0)
+    """The cost of the cheapest way to spell `value`, or MAX_COST if that is less.
+
+    The search ends as soon as every prefix that a later segment could extend costs more.
+    """
+    recent = deque([0.0], maxlen=_LOOK_BACK + 1)
+    for cost, _ in _cheapest_prefixes(value, ranks):
+        recent.append(cost)
+        if min(recent) >= MAX_COST:
+            break
+    return min(recent[-1], MAX_COST)
 
 
 def cheapest_segmentation(value: str, ranks: Mapping[str, int]) -> list[Segment]:
     """Cut `value` into words, dates, repeats, keyboard walks and brute-force spans at least cost.
 
-    `ranks` gives lower-case words their rank by frequency, from 1. Brute force is priced per
-    character, so only its cheapest start so far is tracked, and the time is linear in the length.
+    `ranks` gives lower-case words their rank by frequency, from 1.
     """
-    least, last = [0.0], [None]
-    forced = Segment("brute force", 0, 0, inf)
-    for end, matches in enumerate(matches_by_end(value, ranks), 1):
-        if least[end - 1] < least[forced.start] + forced.cost:
-            forced = forced._replace(start=end - 1, cost=0.0)
-        forced = forced._replace(end=end, cost=forced.cost + brute_force_cost(value[end - 1]))
-        best = min([*matches, forced], key=lambda segment: least[segment.start] + segment.cost)
-        least.append(least[best.start] + best.cost + JOINT_COST)
-        last.append(best)
+    last = [segment for _, segment in _cheapest_prefixes(value, ranks)]
     segments, end = [], len(value)
     while end:
-        segments.append(last[end])
-        end = last[end].start
+        segments.append(last[end - 1])
+        end = segments[-1].start
     return segments[::-1]
 
 
+def _cheapest_prefixes(value: str, ranks: Mapping[str, int]) -> Iterator[tuple[float, Segment]]:
+    """For each prefix, its least cost and the segment that it then ends with.
+
+    Brute force is priced per character, so only its cheapest start so far is tracked, and the time
+    is linear in the length.
+    """
+    before = [0.0]
+    forced = Segment("brute force", 0, 0, inf)
+    for at, matches in enumerate(matches_by_end(value, ranks)):
+        if before[at] < before[forced.start] + forced.cost:
+            forced = forced._replace(start=at, cost=0.0)
+        forced = forced._replace(end=at + 1, cost=forced.cost + brute_force_cost(value[at]))
+        cost, segment = min((before[last.start] + last.cost, last) for last in [*matches, forced])
+        before.append(cost + JOINT_COST)
+        yield cost, segment
+
+
 def matches_by_end(value: str, ranks: Mapping[str, int]) -> Iterator[list[Segment]]:
     """For each character, the words, dates, walks and repeats that end with it."""
-    echoes, walked = dict.fromkeys(REPEAT_PERIODS, 0), 0
+
+    @lru_cache(maxsize=256)
+    def endings(tail: str) -> list[tuple[str, int, float]]:
+        return [
+            (pattern, len(part), cost)
+            for part in (tail[start:] for start in range(len(tail) - 1))
+            for pattern, cost in _pattern_costs(part, ranks).items()
+            if cost < inf
+        ]
+
+    @lru_cache(maxsize=256)
+    def unit_cost(unit: str) -> float:
+        return min(brute_force_cost(unit), *_pattern_costs(unit, ranks).values())
+
+    echoes = dict.fromkeys(REPEAT_PERIODS, 0)
     for end, character in enumerate(value, 1):
-        walked = walked + 1 if end > 1 and _key_step(value[end - 2], character) else 1
-        found = []
-        for length in range(2, min(end, max(WORD_LENGTHS[-1], WALK_LENGTHS[-1])) + 1):
-            part = value[end - length : end]
-            found.append(("word", length, _word_cost(part, ranks)))
-            if character.isdigit():
-                found.append(("date", length, _date_cost(part)))
-            if length <= walked and length in WALK_LENGTHS:
-                found.append(("walk", length, _walk_cost(part)))
+        found = list(endings(value[max(end - _LOOK_BACK, 0) : end]))
         for period in REPEAT_PERIODS[: end - 1]:
             echoes[period] = echoes[period] + 1 if character == value[end - 1 - period] else 0
             if (times := echoes[period] // period + 1) > 1:
-                unit = value[end - period : end]
-                unit_cost = min(brute_force_cost(unit), _word_cost(unit, ranks), _date_cost(unit))
-                found.append(("repeat", times * period, unit_cost + log10(times)))
-        yield [Segment(name, end - length, end, cost) for name, length, cost in found if cost < inf]
+                cost = unit_cost(value[end - period : end]) + log10(times)
+                found.append(("repeat", times * period, cost))
+        yield [Segment(pattern, end - length, end, cost) for pattern, length, cost in found]
 
 
 def brute_force_cost(part: str) -> float:
     return sum(log10(10 if c.isdigit() else 26 if c.islower() else 60) for c in part)
 
 
+def _pattern_costs(part: str, ranks: Mapping[str, int]) -> dict[str, float]:
+    return {"word": _word_cost(part, ranks), "date": _date_cost(part), "walk": _walk_cost(part)}
+
+
 def _word_cost(part: str, ranks: Mapping[str, int]) -> float:
     lower = part.lower()
     rank = ranks.get(lower) or 4 * ranks.get(lower.translate(_LOOK_ALIKES), 0)
@@ -124,7 +154,9 @@ def _date_cost(part: str) -> float:
 
 def _walk_cost(part: str) -> float:
     """A first key, a length, a direction and length for each straight stretch, and the shifts."""
-    stretches = len(list(groupby(_key_step(*keys) for keys in pairwise(part))))
+    if len(part) < MIN_WALK_KEYS or not all(map(_key_step, part, part[1:])):
+        return inf
+    stretches = len(list(groupby(map(_key_step, part, part[1:]))))
     shifts = len(list(groupby(key in "".join(_KEY_ROWS) for key in part))) - 1
     return log10(len(_KEYS) * len(part) ** (1 + shifts) * (2 * len(_KEY_STEPS)) ** stretches)
 

@@ -52,7 +52,7 @@ class Secret(NamedTuple):
     start: int
     end: int
     value_start: int
-    guess_cost: float
+    guess_cost: float | None = None
 
 
 def find_secrets(
@@ -61,13 +61,14 @@ def find_secrets(
     """Add `secrets`, the spans found in each whole `text`, by start and then in the order of KINDS.
 
     Matches of BASE_PATTERNS are always reported. Besides, every value in a credential context is
-    priced by its cheapest segmentation, and reported as 'credential' if that takes at least
-    10^`min_cost` guesses. So a real password is found whatever its characters, while prose and
-    placeholders are not. `words` are what a guesser would try, the most frequent first.
+    priced by its cheapest segmentation, and reported as 'credential', with its `guess_cost`, if
+    that takes at least 10^`min_cost` guesses. So a real password is found whatever its characters,
+    while prose and placeholders are not. `words` are what a guesser would try, in that order.
 
     Places count code points, ends are exclusive, and a span's value runs from `value_start` to its
-    end. A null or empty text has no spans. Rows are scanned one by one, without a shuffle, so
-    repeated rows stay repeated. A column `secrets` is replaced.
+    end. A null or empty text has no spans, and one of any length is scanned to its end. There is
+    no shuffle: repeated rows stay repeated, and an empty table stays empty. Other columns are kept,
+    null or not, and a column `secrets` is replaced.
     """
     scan = _scanner(docs, words, min_cost)
     secrets_type = to_arrow_type(DataType.fromDDL(_SECRETS))
@@ -115,7 +116,7 @@ def secrets_in(text: str, ranks: Mapping[str, int], min_cost: float) -> list[Sec
             yield match.start(), *match.span(match.lastindex)
 
     found = [
-        Secret(kind, start, end, value_start, guess_cost(text[value_start:end], ranks))
+        Secret(kind, start, end, value_start)
         for kind, (pattern, min_length) in BASE_PATTERNS.items()
         for start, value_start, end in matches(pattern)
         if end - value_start >= min_length

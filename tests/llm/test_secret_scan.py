@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from renalflow.llm.guess_cost import (
     COMMON_WORDS,
     JOINT_COST,
+    MAX_COST,
     brute_force_cost,
     cheapest_segmentation,
     guess_cost,
@@ -64,6 +65,12 @@ def test_no_segmentation_is_cheaper(parts):
     assert guess_cost(value, RANKS) == pytest.approx(max(cheapest_from(0) - JOINT_COST, 0))
 
 
+def test_a_long_value_is_cheap_only_if_it_is_so_to_its_end():
+    noise = random.Random(0).randbytes(500_000).hex()
+    assert guess_cost("ab" * 5000, RANKS) < 8
+    assert guess_cost("ab" * 5000 + noise, RANKS) == MAX_COST
+
+
 @pytest.mark.parametrize(
     "text, values",
     [
@@ -86,7 +93,7 @@ def test_base_spans_equal_a_plain_search(spark):
     parts = ["token", "API_KEY", "paſſword", "=", ":", " ", '"', "abc", "😀", "\n"]
     parts += [HEX, HEX[:23], ACCESS, ACCESS[:19]]
     texts = ["".join(draw.choices(parts, k=12)) for _ in range(400)]
-    texts += ["token=token: abcdefg", "x " * 500_000 + HEX, "", None]
+    texts += ["token=token: abcdefg", "x " * 500_000 + HEX, "a" * 2_000_000, "", None]
     for row in find_secrets(documents(spark, texts)).select("doc_id", "secrets").collect():
         found = [tuple(secret[:3]) for secret in row.secrets if secret.kind != "credential"]
         assert found == base_spans(texts[row.doc_id] or "")
