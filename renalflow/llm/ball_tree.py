@@ -41,7 +41,8 @@ def top_k_by_inner_product(
     Both tables have `vec_id` and `vector`, an array of integers. A query never finds its own id,
     and ties go to the smaller id. Rows with a null id, vector or component take no part, and rows
     that share an id count once, with the greatest of their vectors. Shorter vectors are filled up
-    with zeros, and scores beyond the range of a long stop at its ends.
+    with zeros, and scores beyond the range of a long stop at its ends. If either table is empty, so
+    is the result. Other columns are ignored.
 
     Each query first searches one shard. Its k-th score there is then shared with all other shards,
     which skip every ball that cannot beat it. A task holds one shard and one block of queries, both

@@ -46,8 +46,9 @@ def near_duplicate_classes(
 
     `n_links` counts the other documents that are similar to it, copies included. A class is all
     that links connect, and is named after its least id. A text that is null or has no word is
-    linked to nothing. Rows with the same id are one document, for which one of their texts stands,
-    always the same. Rows without an id take no part; other columns are ignored.
+    linked to nothing, and one of any length is compared by all its shingles. Rows with the same id
+    are one document, for which one of their texts stands, always the same. Rows without an id take
+    no part, an empty table gives no rows, and other columns are ignored.
     """
     sketches = stored(_sketches(docs, similarity), "sketches")
     worded = sketches.where("n_shingles > 0")

@@ -80,8 +80,9 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judged from each whole `text` alone.
 
     A text that is null or has no letter is 'und' with score 0, and so is every text if nothing was
-    learned. Equal distances go to the language that sorts first. Rows are judged one by one, without
-    a shuffle. Other columns are kept, and those named like a result are replaced.
+    learned. A text of any length is counted to its end. Equal distances go to the language that
+    sorts first. There is no shuffle: repeated rows stay repeated, and an empty table stays empty.
+    Other columns are kept, null or not, and those named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -46,7 +46,7 @@ class Similarity:
         return self.bands * self.band_values
 
     def shingles(self, text: str) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes of a text's shingles; a shorter text is one shingle."""
+        """The sorted, distinct 64-bit hashes of the shingles; a shorter text is one shingle."""
         words = np.fromiter(map(xxh3_64_intdigest, text.encode().split()), np.uint64)
         if not len(words):
             return words

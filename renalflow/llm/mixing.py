@@ -5,13 +5,13 @@ Only DataFrame functions touch the rows.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renalflow.llm.batches import WORD
 from renalflow.llm.tables import boxed, salted_join, stored
+from renalflow.operators.ordered import numbered
 
 # Up to this many sources, their rows of fixed width are broadcast; more are joined in slices.
 MAX_BROADCAST_SOURCES = 100_000
@@ -44,9 +44,10 @@ def word_count(text: Column | str) -> Column:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as the mix takes it.
 
-    Sizes are the words of `text`, 0 for null. Rows with a null `source` form one source, and a
-    source without words gives nothing. The draw depends on `doc_id` and the seed alone, so reruns
-    agree, and rows with the same id, or with none, draw alike.
+    Sizes are the words of each whole `text`, 0 if it is null or empty. Rows with a null `source`
+    form one source; a source without words gives nothing, and so does an empty table. The draw
+    depends on `doc_id` and the seed alone, so reruns agree. Rows with the same id, or with none,
+    each count and draw alike. No column is added or changed, whatever its name.
     """
     targets = source_targets(docs.select("source", word_count("text").alias("size")), mix)
     copies = emit_copies(with_targets(boxed(docs, "doc_id", "source"), targets), mix.seed)
@@ -100,17 +101,9 @@ def _weighted(totals: DataFrame, weights: Mapping | Sequence) -> DataFrame:
         by_key = F.map_from_arrays(keys, F.lit([float(weight) for weight in weights.values()]))
         weight = F.coalesce(by_key[_source_key(F.col("source"))], F.lit(0.0))
         return stored(totals.withColumn("weight", weight), "sources")
-    # Sources are ranked without a window over all of them: each sorted partition numbers its own,
-    # and only the partitions' counts are collected.
-    ordered = totals.orderBy(F.asc_nulls_last("source")).withColumns(
-        {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % 2**33}
-    )
-    ordered = stored(ordered, "sources")
-    counts = dict(ordered.groupBy("part").count().collect())
-    firsts = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
-    turn = F.lit([first % len(weights) for first in firsts])[F.col("part")] + F.col("place")
-    weight = F.lit([float(weight) for weight in weights])[turn % len(weights)]
-    return ordered.withColumn("weight", weight).drop("part", "place")
+    weight = F.lit([float(weight) for weight in weights])[F.col("place") % len(weights)]
+    ranked = numbered(totals, [F.asc_nulls_last("source")], "place")
+    return ranked.withColumn("weight", weight).drop("place")
 
 
 def _water_level(sources: DataFrame, ceiling: Column, budget: float) -> float:

@@ -41,8 +41,9 @@ def pack_sequences(
     `partition_id` tells where a row was packed last, and `partition_gap` how many sequences that
     partition used beyond its bound.
 
-    Every row is packed, repeated ones too. A null length counts as 0; a negative one, or one above
-    the capacity, is refused. Other columns are kept, and those named like a result are replaced.
+    Every row is packed, repeated ones too, and equal lengths go in the order of the input. A null
+    length counts as 0; a negative one, or one above the capacity, is refused. An empty table stays
+    empty. Other columns are kept, null or not, and those named like a result are replaced.
     """
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
     items = stored(boxed(pieces, length, F.monotonically_increasing_id().alias("item")), "pieces")

@@ -104,8 +104,9 @@ def judge_quality(
 
     `quality` is the posterior probability. A document fails the base if it has fewer than MIN_WORDS
     words or over half of them lie in repeated windows; it is kept if it does not and its quality is
-    at least `min_probability`. So a null or empty text is not kept. Repeated rows stay repeated and
-    each counts in the fit; other columns are ignored.
+    at least `min_probability`. So a null or empty text is not kept; one of any length is counted to
+    its end. Rows with a null or repeated id stay as they are, and each counts in the fit. An empty
+    table stays empty, and other columns are ignored.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be 1 to {MAX_RULES} rules")
@@ -205,7 +206,8 @@ def _sorted_windows(words: Column) -> Column:
 
 def _words_in_repeats(windows: Column) -> Column:
     def covered(at: Column) -> Column:
-        return F.array(*(windows[at - back]["place"] + step for back in (0, 1) for step in range(3)))
+        starts = windows[at - 1]["place"], windows[at]["place"]
+        return F.array(*(start + step for start in starts for step in range(3)))
 
     later = F.sequence(F.lit(1), F.size(windows) - 1)
     echoes = F.filter(later, lambda at: windows[at]["words"] == windows[at - 1]["words"])

@@ -70,7 +70,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Pack `docs` into sequences. A checksum stands for each piece's ids, which are not shuffled."""
+    """Pack `docs` into sequences. A checksum stands for a piece's ids, which are not shuffled."""
     tokenizer = tokenizer_path("word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

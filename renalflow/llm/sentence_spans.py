@@ -66,8 +66,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     a text is unchanged. `n_sentences`, `n_removed_sentences` and `n_removed_chars` are added, or
     replaced, and other columns are kept.
 
-    Every row is returned, even if nothing is left of it, and a null text stays null. Rows with the
-    same id take nothing from each other. A row without an id loses only its own repeats.
+    Every row is returned, even if nothing is left of it. A null text stays null, an empty text or
+    table stays empty, and a text of any length is compared to its end. Rows with the same id take
+    nothing from each other. A row without an id loses only its own repeats.
     """
 
     def span_keys(text: str) -> list[tuple[int, int]]:

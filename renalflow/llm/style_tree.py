@@ -37,9 +37,10 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     a host with one page. So branches that the markup declares to be furniture have no importance,
     nor has the text of links, nor what lies outside a declared article.
 
-    Character references are decoded, and blocks and white space become single spaces. Null html
-    gives an empty text. A page without a host, or whose whole content repeats across its host, is
-    judged by its markup alone. Repeated rows stay repeated; other columns are ignored.
+    Character references are decoded, and blocks and white space become single spaces. Null or empty
+    html gives an empty text, and no length is cut. A page without a host, or whose whole content
+    repeats across its host, is judged by its markup alone. Rows with a null or repeated id stay as
+    they are, an empty table stays empty, and other columns are ignored.
     """
     pages = pages.select(
         "page_id",
@@ -65,8 +66,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
 
     # The html is shuffled once, to meet its measures, at half the size that Spark's codec gives.
     packed = pages.withColumn("html", per_text(_packed, "binary")("html"))
-    text = per_text(main_text, "string")("html", "host", "measures")
-    return skew_join(packed, branches, ["page"], "left").select("page_id", "url", text.alias("text"))
+    text = per_text(main_text, "string")("html", "host", "measures").alias("text")
+    return skew_join(packed, branches, ["page"], "left").select("page_id", "url", text)
 
 
 def site_style_tree(features: DataFrame) -> DataFrame:

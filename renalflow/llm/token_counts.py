@@ -37,8 +37,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """Add `n_tokens`, the length of each whole `text` under a byte-level BPE tokenizer.
 
     The count is that of the `tokenizers` library without added tokens; the string of a special
-    token in a text is one token. A null or empty text has none. Rows are counted one by one, without
-    a shuffle, and a column `n_tokens` is replaced. Executors need no copy of the file.
+    token in a text is one token. A null or empty text has none, and none is truncated. There is no
+    shuffle: repeated rows stay repeated, and an empty table stays empty. Other columns are kept,
+    null or not, and a column `n_tokens` is replaced. Executors need no copy of the file.
     """
     counter = TokenCounter(json.loads(Path(tokenizer_file).read_text("utf-8")))
     shared = docs.sparkSession.sparkContext.broadcast(counter)

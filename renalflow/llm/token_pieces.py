@@ -22,7 +22,8 @@ def token_pieces(
 
     A row has `doc_id`, `piece` from 0, `start` (its document's ids before it), `length` and `ids`
     as little-endian unsigned 32-bit numbers. Only a document's last piece can be short. A null or
-    empty text is the end id alone. Repeated rows give repeated pieces; other columns are ignored.
+    empty text is the end id alone. Repeated rows give repeated pieces, a null id stays null, and an
+    empty table gives no pieces. Other columns are ignored.
 
     The tokenizer must drop white space, so that each distinct word needs encoding only once.
     Executors need no copy of its file.

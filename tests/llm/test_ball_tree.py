@@ -50,7 +50,8 @@ def test_odd_rows(spark):
     vectors = {1: [2**30, 3], 2: [2**30 + 1, 1, 5], 3: [], 4: [-1], 5: [0, 0]}
     rows = [*vectors.items(), (4, [-1]), (4, [-2]), (None, [1]), (6, None), (7, [1, None])]
     rows = table(spark, f"{VECTORS}, shard string", [(*row, "mine") for row in rows])
-    assert_rows(top_k_by_inner_product(rows, rows, 9, shard_rows=2), brute_force(vectors, vectors, 9))
+    found = top_k_by_inner_product(rows, rows, 9, shard_rows=2)
+    assert_rows(found, brute_force(vectors, vectors, 9))
 
 
 def test_scores_stop_at_the_range_of_a_long(spark):

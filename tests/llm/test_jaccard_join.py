@@ -41,7 +41,8 @@ def test_classes_and_links_equal_brute_force(spark):
 
     origin, passage = words(draw, 150), words(draw, 60)
     large_group = [edited(origin, draw.randint(0, 4)) for _ in range(150)]
-    small_groups = [edited(own, n) for own in (words(draw, 90) for _ in range(20)) for n in range(3)]
+    originals = [words(draw, 90) for _ in range(20)]
+    small_groups = [edited(original, edits) for original in originals for edits in range(3)]
     share_a_passage = [" ".join(passage + words(draw, draw.randint(5, 40))) for _ in range(40)]
     chain = [numbered("c", 8 * n, 8 * n + 104) for n in range(25)]
     # 80 of 100 shingles are just enough, and 79 are not.

@@ -22,11 +22,17 @@ def profiles(spark):
 
 def ranked_grams(text: str, size: int) -> list[str]:
     words = (f" {''.join(run)} " for letters, run in groupby(text.lower(), str.isalpha) if letters)
-    counts = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
+def out_of_place(own: list[str], profile: list[str]) -> int:
+    return sum(abs(profile.index(g) - at) if g in profile else 1000 for at, g in enumerate(own))
+
+
 def test_distances_equal_brute_force(profiles):
     learned = {
         name: ranked_grams(" ".join(text for lang, text in TRAINING if lang == name), 1000)
@@ -35,10 +41,7 @@ def test_distances_equal_brute_force(profiles):
     draw = random.Random(2)
     for text in ["a", "Ñ-the 日本", *(prose(draw, n, name) for name in SYLLABLES for n in (1, 1500))]:
         own = ranked_grams(text, 300)
-        distance, best = min(
-            (sum(abs(grams.index(g) - at) if g in grams else 1000 for at, g in enumerate(own)), name)
-            for name, grams in learned.items()
-        )
+        distance, best = min((out_of_place(own, grams), name) for name, grams in learned.items())
         assert profiles.closest(text) == (best, pytest.approx(1 - distance / (1000 * len(own))))
 
 

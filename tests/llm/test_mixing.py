@@ -15,7 +15,7 @@ def targets(spark, sizes: dict, mix: Mix):
     return source_targets(rows, mix).select("source", "target")
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(spark, set_conf):
+def test_weights_are_dealt_in_code_point_order_with_null_last(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     order = ["", "B", "a", "￮", "😀", None]
     found = targets(spark, dict.fromkeys(reversed(order), 200), Mix((3, 1, 2)))

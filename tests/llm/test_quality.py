@@ -3,7 +3,14 @@ from collections import Counter
 
 import pytest
 
-from renalflow.llm.quality import ABSTAIN, BAD, GOOD, fit_label_model, judge_quality, quality_signals
+from renalflow.llm.quality import (
+    ABSTAIN,
+    BAD,
+    GOOD,
+    fit_label_model,
+    judge_quality,
+    quality_signals,
+)
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, plan_of, prose, table, words
 
@@ -16,8 +23,8 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     windows = list(zip(own, own[1:], own[2:]))
     counts = Counter(windows)
     covered = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
-    symbols = sum(byte in b"#*$%&|<>" for byte in raw)
-    return len(own), len(b"".join(own).decode()), symbols, len(lines) - len(set(lines)), len(covered)
+    chars, symbols = len(b"".join(own).decode()), sum(byte in b"#*$%&|<>" for byte in raw)
+    return len(own), chars, symbols, len(lines) - len(set(lines)), len(covered)
 
 
 def test_base_counts_equal_brute_force(spark):

@@ -74,7 +74,8 @@ def test_nearest_embeddings(spark, sample_tables):
         connection.execute(view)
         expected = connection.sql(definition_of(queries.nearest_embeddings)).to_arrow_table()
     found = queries.nearest_embeddings(spark, sample_tables).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, expected)
 
 
@@ -109,7 +110,8 @@ def test_document_languages(spark, sample_tables, docs):
 
 
 def test_near_duplicate_documents(spark, sample_tables, texts):
-    assert_rows(queries.near_duplicate_documents(spark, sample_tables), linked_by_brute_force(texts))
+    found = queries.near_duplicate_documents(spark, sample_tables)
+    assert_rows(found, linked_by_brute_force(texts))
 
 
 def test_document_token_counts(spark, sample_tables, texts):

@@ -31,11 +31,11 @@ def unlabelled_page(paragraphs: list[str]) -> str:
         ('<p title="a>b">c<p>d<div', "c d"),
         ("<nav><ul><li>m<li>n</ul></nav><p>a<aside>s</aside>b<footer>f", "a b"),
         ('<div class="ad top">x</div><p>a</p><div id=comments><article>c</article></div>', "a"),
-        ("<header>site</header><article><header><h1>t</h1></header>a<form>f</form></article>", "t a"),
+        ("<header>site</header><article><header><h1>t</h1></header>a<form>f</form>", "t a"),
         ("<div>A long unlabelled notice</div><article><h1>t</h1></article>", "t"),
         ('<form><div class="sidebar-layout"><main>a</main><aside>s</aside></div></form>', "a"),
         ('<div class="has-sidebar"><p>a <span class="sponsored">x</span>b</p></div>', "a b"),
-        ('<ul><li><a href="/">home</a></ul><div><p>see <a href="/x">this</a> too</div>', "see this too"),
+        ('<ul><li><a href="/">home</a></ul><div><p>see <a href=/x>this</a> too', "see this too"),
         ("<article><table><tr><td>1<td>2<tr><td>3</table></article>", "1 2 3"),
         ("<p>a</p><p hidden>b</p><div style='display: none'>c</div>", "a"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep nesting"),
@@ -63,7 +63,7 @@ def test_a_template_without_any_label_is_learned_from_its_host(spark):
     urls = [f"https://NEWS.example:80/{n}" if n % 2 else f"//news.example?{n}" for n in range(300)]
     rows = [(n, urls[n], unlabelled_page(article)) for n, article in enumerate(articles)]
     rows.append((300, "http://other.example/", unlabelled_page(["Alone."])))
-    found = {row.page_id: row.text for row in extract_main_text(table(spark, PAGES, rows)).collect()}
+    found = dict(extract_main_text(table(spark, PAGES, rows)).drop("url").collect())
     assert [found[n] for n in range(300)] == [" ".join(article) for article in articles]
     assert found[300].startswith("The Daily Example") and found[300].endswith("reserved")
 
