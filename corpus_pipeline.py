@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before has kept. All but the
-last return the columns of the documents.
+last return the columns of the documents, further ones of any name included. Every stage reads whole
+texts, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,44 @@ from renalflow.llm.tables import read_table, stored
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fit none of the languages learned from the labelled ones."""
+    """Drop the documents that fit none of the languages learned from the labelled ones.
+
+    Null, empty and letterless texts go. A null `lang` only keeps a row out of the learning, and
+    repeated rows share their fate.
+    """
     return keep_known_languages(docs, fit_profiles(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies: that with the least id.
+
+    Of rows with the same id, one stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in every text, and count its characters anew."""
-    return redact_secrets(docs, frequent_words(docs)).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """Replace the secrets in every text, and count its characters anew.
+
+    Every row stays, repeated ones too. A null text stays null, with a null count.
+    """
+    redacted = redact_secrets(docs, frequent_words(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until their sources have their target weights."""
+    """Repeat and sample documents until their sources have their target weights.
+
+    Copies keep their id. Null is a source like any other, and a null or empty text has no words.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy of a document in a training sequence."""
+    """Place every piece of every copy of a document in a training sequence.
+
+    A long document is cut into pieces, and a null or empty one is its end mark alone.
+    """
     return sequence_layout(docs)
 
 
