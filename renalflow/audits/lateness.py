@@ -12,7 +12,7 @@ from renalflow.sources.source import SourceLike, open_source
 def arrival_lateness_report(
     spark: SparkSession, source: SourceLike, late_seconds: int = 180
 ) -> DataFrame:
-    """Per day, for 'machine' and 'manual' rows: how many came early, late or unlogged, and how late.
+    """Per day, the 'machine' and 'manual' rows that came early, late or unlogged, and how late.
 
     `missed_day` counts those that came after their day, when no monitor run reads them any more.
     The percentiles are exact. They are read off the running counts of the delays in whole seconds,

@@ -290,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "DATE"}
     days = {**day, "nargs": 2, "help": "the first and last day; default: all"}
-    minutes = {"type": lambda text: timedelta(minutes=int(text)), "help": "between runs; default: 3"}
+    minutes = {"type": lambda n: timedelta(minutes=int(n)), "help": "between runs; default: 3"}
     jobs = {"nargs": "+", "choices": JOBS}
 
     option = add(Command.run)

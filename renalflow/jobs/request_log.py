@@ -139,7 +139,7 @@ def served_feature_skew(
     matched = counterparts.selectExpr(*moment, "true AS matched").distinct()
     sent = by_field(skew_join(objects, matched, moment, "left"), "matched")
     sent = sent.withColumn("limit", F.col("value") + tolerance)
-    known = by_field(counterparts).selectExpr(*moment, "field", "value AS limit", "value AS nearest")
+    known = by_field(counterparts).selectExpr("*", "value AS limit", "value AS nearest")
     agrees = F.coalesce(F.col("value") - F.col("nearest") <= tolerance, F.lit(False))
     return (
         as_of_join(sent, known, [*moment, "field"], "limit", "nearest")
@@ -156,7 +156,8 @@ def _parsed_requests(tables: Source, *jobs: str) -> DataFrame:
     """The requests of `jobs` with the `elements` of their body, null unless that is an array."""
     requests = use_all_cores(tables.read("service_requests").where(F.col("job").isin(*jobs)))
     elements = F.when(F.col("body").rlike(r"\A\s*\["), json_array("body"))
-    return requests.withColumnRenamed("id", "request_id").withColumn("elements", elements).drop("body")
+    parsed = requests.withColumn("elements", elements).drop("body")
+    return parsed.withColumnRenamed("id", "request_id")
 
 
 def _sent_objects(requests: DataFrame, settings: Settings) -> DataFrame:

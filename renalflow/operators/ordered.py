@@ -110,7 +110,9 @@ def as_of_join(
     return matched.where("_probe").drop("_probe", "_block", "_lane")
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0
+) -> DataFrame:
     """Number all rows in `order`, from `first`. Computed once, by this call.
 
     Each partition of a distributed sort numbers its own rows, and only their counts are collected.

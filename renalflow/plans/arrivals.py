@@ -1,6 +1,6 @@
 """When rows reached the database, and what the monitor's runs could therefore see."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,14 +58,15 @@ def replayed_runs(
         since = F.greatest(F.ceil(exact_seconds(midnight, F.expr(arrival)) / step), F.lit(0))
         return rows.withColumn("since", since.cast("bigint")).where(f"since < {runs}")
 
-    def logged(name: str, usable) -> DataFrame:
+    def logged(name: str, usable: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = with_arrival(usable(tables.read(name, [day])), tables, name, few=True)
         return visible(rows, "coalesce(arrived_at, hddate)")
 
     readings = logged("machine_readings", tagged_readings)
     readings = top_n_per_key(readings, ["nfcno", "since"], ["hddate", "id"], n).drop("rn")
     listings = top_n_per_key(tables.read("device_tags"), ["nfcno"], ["patientid"], n).drop("rn")
-    pairs = _spans(readings.join(listings, "nfcno"), "nfcno", ["hddate", "id", "patientid"], n, runs)
+    pairs = readings.join(listings, "nfcno")
+    pairs = _spans(pairs, "nfcno", ["hddate", "id", "patientid"], n, runs)
 
     sessions = visible(active_sessions(tables.read("hd_sessions", [day])))
     sessions = _spans(sessions, "patientid", ["hddate", "hdid"], 1, runs)

@@ -39,7 +39,9 @@ SCHEMAS = WARD_SCHEMAS | {
     "service_replies": (
         "id bigint, job string, received_at timestamp_ntz, http_status int, body string"
     ),
-    "service_requests": "id bigint, job string, sent_at timestamp_ntz, reply_id bigint, body string",
+    "service_requests": (
+        "id bigint, job string, sent_at timestamp_ntz, reply_id bigint, body string"
+    ),
     "reading_arrivals": "reading_id bigint, arrived_at timestamp_ntz",
     "record_arrivals": "record_id bigint, arrived_at timestamp_ntz",
 }

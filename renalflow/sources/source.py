@@ -45,7 +45,7 @@ class Source(ABC):
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
         """The table's rows as they arrive."""
-        raise TypeError(f"{type(self).__name__} cannot be read as a stream; the monitor can poll it")
+        raise TypeError(f"{type(self).__name__} cannot be streamed; the monitor can poll it")
 
     @abstractmethod
     def _table(self, name: str) -> DataFrame: ...
@@ -141,7 +141,7 @@ class MixedSource(Source):
 
 
 class CheckedSource(MixedSource):
-    """Checks each table before its first use; a column that has gone missing would read as nulls."""
+    """Checks each table before its first use, since a missing column would be read as nulls."""
 
     def __init__(self, source: Source):
         super().__init__(source)

@@ -70,7 +70,8 @@ def run_monitor_stream(
             current = kept.read(days, among=touched).selectExpr("*", last_change)
             rows = monitor_rows(current, tables, days, settings)
             # A blank row for each key replaces its earlier rows even if it has none now.
-            snapshot.upsert(rows.unionByName(touched.distinct(), allowMissingColumns=True), delivery)
+            rows = rows.unionByName(touched.distinct(), allowMissingColumns=True)
+            snapshot.upsert(rows, delivery)
             refreshed = snapshot.read(days, among=touched).where(f"refreshed_by = {delivery}")
             with persisted(as_items(refreshed, "monitor", settings)) as items:
                 outbox.submit(f"monitor_stream_{delivery:09d}", items, service, _now())

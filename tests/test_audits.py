@@ -134,11 +134,12 @@ def test_repeated_message_audit(spark, ward):
 
 def test_monitor_staleness_audit_allows_exactly_an_hour(spark, ward):
     clocks = ["07:59:59", "08:00", "10:00:01"]
+    readings = [(n, "T", "M", at(clock), "1", 99) for n, clock in enumerate(clocks)]
     source = ward(
         hd_sessions=rows(SESSION, (1, "A", at("08:00"), "2")),
         hd_plans=rows("hdid hddate", *[(1, at("07:00"))] * 2),
         device_tags=rows("nfcno patientid", ("T", "A")),
-        machine_readings=rows(READING, *((n, "T", "M", at(t), "1", 99) for n, t in enumerate(clocks))),
+        machine_readings=rows(READING, *readings),
         manual_vitals=rows("id hdid hddate systolic diastolic", (1, 1, at("09:00"), 120, 80)),
     )
     assert_rows(machines.monitor_staleness_audit(spark, source), [(TODAY, 6, 2, 6, 4)])

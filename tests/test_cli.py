@@ -38,14 +38,15 @@ def lacking_tables(tmp_path_factory) -> str:
 def test_the_run_date_is_that_of_the_stored_times_even_late_in_the_day(command):
     status, records = command("run cohort monitor static --time 2024-03-01T17:00:00 --stand-in")
     shown = [(record["job"], record["outcome"], record["rows_selected"]) for record in records]
-    assert (status, shown) == (0, [("static", "sent", 4), ("monitor", "sent", 6), ("cohort", "sent", 3)])
+    assert status == 0
+    assert shown == [("static", "sent", 4), ("monitor", "sent", 6), ("cohort", "sent", 3)]
 
 
 def test_what_a_second_build_replaced_is_listed(command, target):
     for _ in range(2):
         command("build reply_outcome_log")
-    listed = [record["path"].partition(target)[2] for record in command("unused")[1]]
-    assert listed == ["/reply_outcomes/data/write=000000001", "/reply_outcomes/versions/000000001.json"]
+    listed = [record["path"].partition("/reply_outcomes/")[2] for record in command("unused")[1]]
+    assert listed == ["data/write=000000001", "versions/000000001.json"]
 
 
 def test_a_failed_run_sets_the_exit_status_until_it_is_resent(command, monkeypatch):

@@ -209,10 +209,8 @@ def test_the_cycle_needs_an_address_for_every_job(spark, small_tables, target, u
 
 def test_the_board_shows_the_score_of_the_newest_reading(spark, small_tables, target):
     # At the size of one, the chart's readings go in separate requests.
-    first, second = (
-        run_job(spark, small_tables, target, "monitor", TODAY, at(clock), monitor_scorer, ONE_BY_ONE)
-        for clock in ("14:00", "14:03")
-    )
+    job = spark, small_tables, target, "monitor", TODAY
+    first, second = (run_job(*job, at(t), monitor_scorer, ONE_BY_ONE) for t in ("14:00", "14:03"))
     earlier, later = ([row.id for row in run.predictions().collect()] for run in (first, second))
     assert len({*earlier, *later}) == 24 and max(earlier) < min(later)
     tables = {"hd_sessions": read_table(spark, small_tables, "hd_sessions")}

@@ -105,7 +105,7 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(skewed, like_a_cl
     assert largest_task_share(skew_join(skewed, sizes, ["key"], "left"), "id", "count") < 0.15
 
 
-def test_a_key_of_exact_copies_is_split_without_adaptive_execution(skewed, like_a_cluster, set_conf):
+def test_exact_copies_are_split_without_adaptive_execution(skewed, like_a_cluster, set_conf):
     set_conf({"spark.sql.adaptive.enabled": "false"})
     copies = skewed.select("key")
     joined = busy_key_join(copies, copies.groupBy("key").count(), ["key"], "left")

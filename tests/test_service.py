@@ -61,7 +61,8 @@ def test_requests_are_bounded_nearly_full_and_lose_nothing(spark):
 def test_a_session_is_split_only_if_it_exceeds_a_request(spark):
     widths = "CASE id WHEN 0 THEN 3000 WHEN 1 THEN 20 WHEN 2 THEN 11 ELSE id % 7 + 1 END"
     items = spark.range(600).selectExpr("id AS hdid", f"explode(sequence(1, {widths})) AS moment")
-    items = items.withColumns({"day": F.lit(TODAY), "element": F.expr("to_json(array(hdid, moment))")})
+    element = F.to_json(F.array("hdid", "moment"))
+    items = items.withColumns({"day": F.lit(TODAY), "element": element})
     bodies = [json.loads(row.body) for row in pack_requests(items.repartition(5), 20).collect()]
     assert_rows([item for body in bodies for item in body], items.select("hdid", "moment"))
     assert max(map(len, bodies)) <= 20 and len(bodies) < 1.5 * items.count() / 20

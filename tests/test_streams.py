@@ -151,14 +151,15 @@ def test_a_missing_signal_stops_the_monitor_before_any_request(spark, ward, targ
         (trends.stream_machine_runs, "machine_runs", 1),
     ],
 )
-def test_a_delivery_of_one_reading_writes_only_its_own_key(spark, ward, target, run, table, written):
+def test_one_more_reading_writes_only_its_own_key(spark, ward, target, run, table, written):
+    readings = [(n, f"T{n}", f"M{n}", at("09:00"), "1", 99) for n in range(50)]
     source = ward(
         hd_sessions=rows(
             "id patientid hddate rcdstatus", *((n, f"P{n}", at("08:00"), "2") for n in range(50))
         ),
         hd_plans=rows("hdid hddate", *((n, at("07:00")) for n in range(50))),
         device_tags=rows("nfcno patientid", *((f"T{n}", f"P{n}") for n in range(50))),
-        machine_readings=rows(READING, *((n, f"T{n}", f"M{n}", at("09:00"), "1", 99) for n in range(50))),
+        machine_readings=rows(READING, *readings),
     )
     run(spark, source, target, DRAIN)
     deliver(source, "machine_readings", rows(READING, (50, "T7", "M7", at("09:03"), "1", 99)))
@@ -168,8 +169,8 @@ def test_a_delivery_of_one_reading_writes_only_its_own_key(spark, ward, target,
 
 def test_the_files_in_force_hold_three_readings_per_tag(spark, ward, target):
     source = ward(**small_ward())
-    for n in range(3):
-        deliver(source, "machine_readings", rows(READING, (20 + n, "T1", "M", at("14:00"), "1", 99)))
+    for n in range(20, 23):
+        deliver(source, "machine_readings", rows(READING, (n, "T1", "M", at("14:00"), "1", 99)))
     files = latest.stream_latest_readings(spark, source, target, ONE_BY_ONE).inputFiles()
     stored = spark.read.parquet(*files).where("nfcno = 'T1'")
     assert_rows(stored.select("reading_id"), [(20,), (21,), (22,)])
