@@ -231,7 +231,7 @@ def test_every_call_gets_an_outcome(spark, tables):
 
 def test_imports_take_each_reply_once_across_stops_and_new_arrivals(spark, tmp_path, target):
     source = write_ward(tmp_path / "source", {"service_replies": reply_rows([f"[{GOOD}]"])})
-    with stop_at(target, write=2):
+    with stop_at(f"{target}/cohort/imported_replies"):
         reply_import.cohort_reply_import(spark, source, target)
     deliver(source, "service_replies", reply_rows([f"[{GOOD}]"], first_id=10))
     assert_rows(reply_import.cohort_reply_import(spark, source, target).select("reply_id"), [(10,)])
