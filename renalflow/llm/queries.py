@@ -48,12 +48,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     docs = read_table(spark, folder, "documents")
-    sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    size, row = word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")
+    sizes = stored(docs.select(row, "doc_id", "source", size), "sizes")
     planned = with_targets(sizes, source_targets(sizes, TRAINING_MIX))
     emitted = emit_copies(planned, TRAINING_MIX.seed)
-    copies = emitted.groupBy("doc_id", "rate").agg((F.max("copy") + 1).alias("copies"))
-    return planned.join(copies, ["doc_id", "rate"], "left").selectExpr(
-        "doc_id", "size", "source_size", "target", "size * coalesce(copies, 0) AS taken"
+    taken = emitted.groupBy("row").agg(F.sum("size").alias("taken"))
+    return planned.join(taken, "row", "left").selectExpr(
+        "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
     )
 
 
