@@ -77,6 +77,18 @@ def pack_sequences(
     return items.join(places.drop("length"), "item").select(row.alias("row")).select("row.*")
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """From packed `token_pieces`, one row per sequence: its `ids`, and its pieces' `doc_ids` and
+    `offsets`. A group is one sequence, so the capacity bounds it."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    return packed.groupBy("sequence_id").agg(pieces).selectExpr(
+        "sequence_id",
+        "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
+    )
+
+
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """For each item, the index of the item that opened its bin."""
     openers = np.empty(len(lengths), np.int64)

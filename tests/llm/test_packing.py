@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from renalflow.llm.packing import best_fit_decreasing, lower_bound, pack_sequences
+from renalflow.llm.packing import (
+    assemble_sequences,
+    best_fit_decreasing,
+    lower_bound,
+    pack_sequences,
+)
 from tests.comparison import assert_rows
 from tests.llm.corpus import table
 
@@ -72,6 +77,13 @@ def test_copies_of_one_row_are_spread_over_the_partitions(spark):
     assert max(row["count"] for row in packed.groupBy("partition_id").count().collect()) < 150
 
 
+def test_sequences_are_assembled_from_their_pieces(spark):
+    rows = [(1, 1, b"aaaa"), (2, 2, b"bbbbcccc"), (3, 3, b"ddddeeeeffff")]
+    packed = pack_sequences(table(spark, f"{PIECES}, ids binary", rows), 3)
+    expected = [(b"bbbbccccaaaa", [2, 1], [0, 2]), (b"ddddeeeeffff", [3], [0])]
+    assert_rows(assemble_sequences(packed).drop("sequence_id"), expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, 6, "a", "b"), (1, 6, "a", "b"), (None, 4, None, None), (2, None, "a", "b")]
     rows.append((3, 10, "a", "b"))
