@@ -59,7 +59,6 @@ class Node:
     plain: bool = False
     furniture: bool = False
     article: "Node | None" = None
-    titled: bool = False
     layout: list[str] = field(default_factory=list)
     children: dict[str, list["Node"]] = field(default_factory=dict)
     runs: list[str] = field(default_factory=list)
@@ -71,12 +70,13 @@ class Page:
 
     A node is `plain` if it is an unlabelled part of its parent's running text, and `furniture` if
     the markup declares it to be a menu, advert, comment or the like. Its `article` is the outermost
-    element around it that the markup declares to be main content, which is `titled` if it is the
-    page's <main> or holds a first-level heading.
+    element around it that the markup declares to be content. `main` is the first such element,
+    outside sidebars and footers, that is a <main> or holds a first-level heading.
     """
 
     def __init__(self, html: str, host: str):
         self.nodes = [Node(digest(host))]
+        self.main: Node | None = None
         self._pieces: list[tuple[Node | None, str]] = []
         self._open: list[tuple[str, Node]] = [("", self.nodes[0])]
         self._open_tags: Counter[str] = Counter()
@@ -123,8 +123,17 @@ class Page:
             node.furniture = furniture
             self._open.append((tag, node))
             self._open_tags[tag] += 1
-            if node.article and not node.article.titled and tag in ("h1", "main"):
-                _confirm(node.article)
+            if node.article and tag in ("h1", "main"):
+                self._confirm(node.article)
+
+    def _confirm(self, article: Node) -> None:
+        """What encloses the page's main content is a wrapper, whatever it is called."""
+        if self.main or any(self._open_tags[tag] for tag in ("aside", "nav", "footer")):
+            return
+        node = self.main = article
+        while node:
+            node.furniture = False
+            node = node.parent
 
     def _child(self, parent: Node, tag: str, names: str) -> Node:
         label = f"{tag} {names}"
@@ -133,7 +142,8 @@ class Page:
         if not alike or tag not in FLOW_TAGS:
             node = Node(digest(f"{parent.key} {len(alike)} {label}"), parent)
             node.article = parent.article or (node if tag in ("article", "main") else None)
-            node.plain = not names and (tag in FLOW_TAGS or bool(parent.article) and tag != "div")
+            in_text = tag in FLOW_TAGS or bool(parent.article) and tag not in ("div", "header")
+            node.plain = in_text and not names
             alike.append(node)
             self.nodes.append(node)
         return alike[-1]
@@ -175,12 +185,3 @@ def _is_furniture(tag: str, names: str, parent: Node) -> bool:
     signs = FURNITURE_WORDS.intersection(names.split()) | (FURNITURE_TAGS & {tag})
     # An article's own header holds its title.
     return bool(signs - {"header"} if parent.article else signs)
-
-
-def _confirm(article: Node) -> None:
-    """What encloses the main content is a wrapper, whatever it is called."""
-    article.titled = True
-    node = article
-    while node:
-        node.furniture = False
-        node = node.parent

@@ -21,12 +21,15 @@ from renalflow.operators.joins import skew_join
 
 MIN_IMPORTANCE = 0.4
 
+# A node on a smaller share of its host's pages is no template, but part of a few similar articles.
+MIN_TEMPLATE_SHARE = 0.1
+
 # With each further style of a node, its children's share in its importance shrinks by this factor.
 ATTENUATION = 0.9
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_FEATURES = "array<struct<node:long, is_style:boolean, feature:long, weight:long>>"
-_SEEN_ONCE = {"styles": 1, "presentation": 1.0, "content": 1.0}
+_FEATURES = "array<struct<text_key:long, node:long, is_style:boolean, feature:long, weight:long>>"
+_SEEN_ONCE = {"n_rows": 1, "styles": 1, "presentation": 1.0, "content": 1.0}
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
@@ -55,7 +58,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     tree = stored(site_style_tree(features), "style-tree")
 
     own_nodes = features.where("is_style").select("page", "node")
-    measures = F.collect_set(F.struct("node", "styles", "presentation", "content"))
+    measures = F.collect_set(F.struct("node", *_SEEN_ONCE))
     branches = salted_join(own_nodes, tree, ["node"], "page").groupBy("page")
     branches = stored(branches.agg(measures.alias("measures")), "page-branches")
 
@@ -75,9 +78,11 @@ def site_style_tree(features: DataFrame) -> DataFrame:
 
     `presentation` is the entropy of the node's `styles`, the sequences of its children. `content`
     is one minus the mean entropy of its runs of text over the pages, weighted by their length. Both
-    take logarithms to the base `n_rows`: 0 if all pages agree, and 1 if no two do.
+    take logarithms to the base `n_rows`: 0 if all pages agree, and 1 if no two do. Pages with the
+    same `text_key` count once, or an article with many copies would look like a template.
     """
-    shared = features.groupBy("node", "is_style", "feature").agg(
+    distinct = features.drop("page").distinct()
+    shared = distinct.groupBy("node", "is_style", "feature").agg(
         F.count("*").alias("pages"), F.sum("weight").alias("weight")
     )
     is_style = F.col("is_style")
@@ -110,14 +115,16 @@ def kept_nodes(page: Page, tree: Mapping[int, Mapping], min_importance: float) -
     sizes = {node: sum(map(len, node.runs)) for node in kept}
     inside = {node for node in kept if node.article}
     inside_size = sum(sizes[node] for node in inside)
-    titled = any(node.titled for node in inside)
-    return inside if inside_size and (titled or 2 * inside_size >= sum(sizes.values())) else kept
+    is_declared = page.main in kept or 2 * inside_size >= sum(sizes.values())
+    return inside if inside_size and is_declared else kept
 
 
 def _noisy_nodes(page: Page, tree: Mapping[int, Mapping], min_importance: float) -> set[Node]:
     """Fold the composite importance from the leaves up, along this page's own styles."""
     below: defaultdict[Node | None, list[float]] = defaultdict(list)
     meaningful, noisy = set(), set()
+    enough = MIN_TEMPLATE_SHARE * tree.get(page.nodes[0].key, _SEEN_ONCE)["n_rows"]
+    tree = {key: measures for key, measures in tree.items() if measures["n_rows"] >= enough}
     for node in reversed(page.nodes):
         measures, parts = tree.get(node.key, _SEEN_ONCE), below[node]
         if node.runs:
@@ -134,12 +141,13 @@ def _noisy_nodes(page: Page, tree: Mapping[int, Mapping], min_importance: float)
     return noisy
 
 
-def _features(html: str, host: str) -> list[tuple[int, bool, int, int]]:
+def _features(html: str, host: str) -> list[tuple[int, int, bool, int, int]]:
     """What a page adds to its host's tree: each node's style and its distinct runs of text."""
-    features = []
-    for node in Page(html, host).nodes:
-        features.append((node.key, True, digest(",".join(node.layout)), 1))
-        features += [(node.key, False, digest(run), len(run)) for run in dict.fromkeys(node.runs)]
+    page, features = Page(html, host), []
+    text_key = digest(page.text_of(kept_nodes(page, {}, MIN_IMPORTANCE)))
+    for node in page.nodes:
+        features.append((text_key, node.key, True, digest(",".join(node.layout)), 1))
+        features += [(text_key, node.key, False, digest(run), len(run)) for run in set(node.runs)]
     return features
 
 

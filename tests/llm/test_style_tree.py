@@ -33,6 +33,7 @@ def unlabelled_page(paragraphs: list[str]) -> str:
         ('<div class="ad top">x</div><p>a</p><div id=comments><article>c</article></div>', "a"),
         ("<header>site</header><article><header><h1>t</h1></header>a<form>f</form>", "t a"),
         ("<div>A long unlabelled notice</div><article><h1>t</h1></article>", "t"),
+        ("<aside><article><h1>teaser</h1></article></aside><article><h1>t</h1>a", "t a"),
         ('<form><div class="sidebar-layout"><main>a</main><aside>s</aside></div></form>', "a"),
         ('<div class="has-sidebar"><p>a <span class="sponsored">x</span>b</p></div>', "a b"),
         ('<ul><li><a href="/">home</a></ul><div><p>see <a href=/x>this</a> too', "see this too"),
@@ -51,8 +52,8 @@ def test_the_entropies_of_a_node(spark):
     styles = [(page, 1, True, page % 2, 1) for page in range(4)]
     everywhere = [(page, 1, False, 100, 30) for page in range(4)]
     once = [(page, 1, False, page, 10) for page in range(4)]
-    schema = "page long, node long, is_style boolean, feature long, weight long"
-    features = table(spark, schema, [*styles, *everywhere, *once, (0, 2, True, 0, 1)])
+    schema = "text_key long, node long, is_style boolean, feature long, weight long"
+    features = table(spark, schema, [*styles, *everywhere, *once, *once, (0, 2, True, 0, 1)])
     assert_rows(site_style_tree(features), [(1, 4, 2, 0.5, 0.25)])
 
 
@@ -78,6 +79,17 @@ def test_a_repeated_box_inside_an_article_goes_and_its_repeated_paragraphs_stay(
     assert_rows(found, [(f"Title {n} Same line",) for n in range(3)])
 
 
+def test_what_only_copies_and_near_copies_share_is_no_template(spark):
+    exact = ["<p>Prices</p><table><tr><td>12</td></tr></table>"] * 20
+    near = [f"<p>Poem {n}</p><figure>A verse</figure>" for n in range(2)]
+    articles = exact + near + [f"<p>Story {n}</p>" for n in range(38)]
+    pages = [f"<div>{article}</div><div>Imprint</div>" for article in articles]
+    rows = [(n, "//a.example", f'{page}<p class="ad">Ad {n}') for n, page in enumerate(pages)]
+    expected = ["Prices 12"] * 20 + ["Poem 0 A verse", "Poem 1 A verse"]
+    expected += [f"Story {n}" for n in range(38)]
+    assert_rows(extract_main_text(table(spark, PAGES, rows)).drop("url"), enumerate(expected))
+
+
 def test_odd_rows(spark):
     copy = (1, "http://a.example/", "<div>Only <i>copies</i></div><nav>menu</nav>", "x", "y")
     long = " ".join(["word"] * 300_000)
