@@ -34,7 +34,7 @@ from renalflow.service.stand_ins import STAND_INS
 from renalflow.session import build_session
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.database import Database
-from renalflow.sources.source import MixedSource, ParquetSource, Source
+from renalflow.sources.source import MixedSource, ParquetSource, Source, checked_source
 from renalflow.sources.versioned_table import unused_paths_under
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
 from renalflow.streaming.deliveries import DRAIN, Schedule
@@ -202,7 +202,9 @@ class Command:
 
     def query(self) -> int:
         """Write a feature query, audit or report to the target, which must not exist yet."""
-        self._call(self._named(QUERIES), days=self._days()).write.parquet(self._target)
+        source = checked_source(self._spark, self._source)
+        result = self._call(self._named(QUERIES), source=source, days=self._days())
+        result.write.parquet(self._target)
         return 0
 
     def build(self) -> int:
@@ -234,7 +236,7 @@ class Command:
         if stray := options.keys() - taken.keys():
             raise SystemExit(f"{function.__name__} takes no {', '.join(sorted(stray))}")
         common = {"source": self._source, "target": self._target, "settings": self._settings}
-        return function(self._spark, **{n: v for n, v in common.items() if n in taken}, **options)
+        return function(self._spark, **{n: v for n, v in (common | options).items() if n in taken})
 
     def _named(self, functions: Sequence[Callable]) -> Callable:
         return next(function for function in functions if function.__name__ == self._args.name)

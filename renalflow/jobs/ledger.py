@@ -12,7 +12,7 @@ from renalflow.jobs.outbox import JOBS, Outbox
 from renalflow.service.calls import Service
 from renalflow.session import run_together
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.append_table import AppendTable, next_in_series
+from renalflow.sources.append_table import AppendTable
 from renalflow.sources.source import SourceLike
 
 _SCHEMA = "job string, run_date date, rows_selected bigint, outcome string"
@@ -59,13 +59,13 @@ def run_date_range(
         outbox.finish_open_runs(service, prefix)
         packed = {row.day: row.failed for row in _by_date(outbox, prefix).collect()}
         if service and any(packed.values()):
-            outbox.resend_failed(next_in_series(prefix, outbox.runs.batch_ids()), service, prefix)
+            outbox.resend_failed(outbox.runs.next_batch_id(prefix), service, prefix)
         if new_dates := [run_date for run_date in open_dates if run_date not in packed]:
             rows = select_rows(spark, source, job, new_dates, settings)
             items = as_items(rows.withColumn("run_time", stamp), job, settings)
-            outbox.submit(next_in_series(prefix, outbox.runs.batch_ids()), items, service, stamp)
+            outbox.submit(outbox.runs.next_batch_id(prefix), items, service, stamp)
         outcomes = _outcomes(job, open_dates, _by_date(outbox, prefix))
-        ledger.append(outcomes, next_in_series(prefix, ledger.batch_ids()))
+        ledger.append(outcomes, ledger.next_batch_id(prefix))
 
     finished = {(row.job, row.run_date) for row in entries().where("outcome != 'failed'").collect()}
     # A service must hold the static features before it scores; files can be written in any order.

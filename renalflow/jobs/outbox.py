@@ -93,9 +93,8 @@ class Outbox:
 
     def finish_open_runs(self, service: Service | None, prefix: str = "") -> None:
         """Complete the runs, named with `prefix`, that stored their requests and then stopped."""
-        for run_id in sorted(self.requests.batch_ids() - self.runs.batch_ids()):
-            if run_id.startswith(prefix):
-                self._finish(run_id, service)
+        for run_id in sorted(self.requests.batch_ids(prefix) - self.runs.batch_ids(prefix)):
+            self._finish(run_id, service)
 
     def standing(self, prefix: str = "") -> DataFrame:
         """Each request of the runs named with `prefix`, and whether it `failed` every time."""

@@ -39,9 +39,7 @@ def import_replies(spark: SparkSession, source: SourceLike, target: str, job: st
     predictions = predictions_table(spark, target, "reply_id bigint")
     log = import_log(spark, target, job)
     prefix = f"{job}_import_"
-    earlier = {
-        batch for batch in predictions.batch_ids() | log.batch_ids() if batch.startswith(prefix)
-    }
+    earlier = predictions.batch_ids(prefix) | log.batch_ids(prefix)
     batch_id = next_in_series(prefix, earlier)
 
     replies = use_all_cores(_recorded_replies(spark, source).where(F.col("job") == job))

@@ -32,7 +32,7 @@ def busy_key_join(
 ) -> DataFrame:
     """A `skew_join` that does not leave the busiest keys of `left` to adaptive execution.
 
-    That judges by compressed bytes, and overlooks a key whose rows are copies. So the keys are
+    That goes by compressed bytes, and overlooks a key whose rows are copies. So the keys are
     counted first, which reads the key columns of `left` once more. The rows of the SALTED_KEYS
     busiest keep their input partition as a salt, and their matches are copied to every salt.
     """

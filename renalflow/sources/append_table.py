@@ -52,9 +52,12 @@ class AppendTable:
         self._format = file_format
         self._rows_per_file = rows_per_file
 
-    def batch_ids(self) -> set[str]:
-        """The batches that have rows."""
-        return {leaf.rpartition("=")[2] for leaf in self._folder.glob(self._leaves("*"))}
+    def batch_ids(self, prefix: str = "") -> set[str]:
+        """The batches that have rows and whose names start with the pattern `prefix`."""
+        return {leaf.rpartition("=")[2] for leaf in self._folder.glob(self._leaves(f"{prefix}*"))}
+
+    def next_batch_id(self, prefix: str) -> str:
+        return next_in_series(prefix, self.batch_ids(prefix))
 
     def has(self, batch_id: str) -> bool:
         return bool(self._folder.glob(self._leaves(batch_id)))
