@@ -1,11 +1,11 @@
 """Running Python steps over text columns in batches of bounded size, and ragged arrays."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,7 +13,9 @@ from pyspark.sql.types import DataType
 # A word is a run of anything but ASCII white space, as `bytes.split` finds them too.
 WORD = r"[^\x20\x09-\x0D]+"
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 5 << 20
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: Column | str) -> Column:
@@ -29,9 +31,13 @@ def per_batch(step: Callable[..., pa.Array], result_type: str) -> Callable[...,
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(columns[0])
-        return pa.concat_arrays([step(*(column[part] for column in columns)) for part in parts])
+        parts = bounded_slices(pc.binary_length(columns[0]).to_numpy(), BATCH_BYTES)
+        result = pa.concat_arrays([step(*(column[part] for column in columns)) for part in parts])
+        # A worker lives on through later jobs, and would otherwise keep the peak of this one.
+        pa.default_memory_pool().release_unused()
+        return result
 
+    _limit_transfers(SparkSession.active())
     apply.__name__ = step.__name__
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
@@ -47,8 +53,28 @@ def per_text(step: Callable, result_type: str) -> Callable[..., Column]:
     return per_batch(apply, result_type)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), BATCH_BYTES)
+def map_batches(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows that `step` makes of each batch of `rows`, a few megabytes at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from step(batch)
+        pa.default_memory_pool().release_unused()
+
+    _limit_transfers(rows.sparkSession)
+    apply.__name__ = step.__name__
+    return rows.mapInArrow(apply, schema)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark send batches that fit BATCH_BYTES.
+
+    Its default of 64 MB is held several times over, in Python and outside the executor's heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, BATCH_BYTES * 4 // 5)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

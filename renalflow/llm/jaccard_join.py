@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 from renalflow.llm.batches import (
     bounded_slices,
     list_offsets,
+    map_batches,
     offsets_of,
     per_text,
     run_sums,
@@ -142,21 +143,20 @@ def _gathered(tiles: DataFrame, *columns: str) -> DataFrame:
 def _pruned(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of each tile that have a pair there which survives the pruning."""
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch["members"].flatten()
-            raw = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
-            signatures = np.frombuffer(raw, "<u2").reshape(-1, similarity.values)
-            needed = np.zeros(len(members), bool)
-            for left, right in _hopeful_pairs(batch, signatures, similarity):
-                needed[left] = needed[right] = True
-            places = batch.select(_TILE).take(_tile_of_members(batch))
-            for name in ("is_high", "doc_id"):
-                places = places.append_column(name, members.field(name))
-            yield places.filter(needed)
+    def prune(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        members = batch["members"].flatten()
+        raw = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
+        signatures = np.frombuffer(raw, "<u2").reshape(-1, similarity.values)
+        needed = np.zeros(len(members), bool)
+        for left, right in _hopeful_pairs(batch, signatures, similarity):
+            needed[left] = needed[right] = True
+        places = batch.select(_TILE).take(_tile_of_members(batch))
+        for name in ("is_high", "doc_id"):
+            places = places.append_column(name, members.field(name))
+        yield places.filter(needed)
 
     schema = "band int, bucket long, low_block long, high_block long, is_high boolean, doc_id long"
-    return _gathered(tiles, "signature").mapInArrow(prune, schema)
+    return map_batches(_gathered(tiles, "signature"), prune, schema)
 
 
 def _verified(
@@ -164,16 +164,15 @@ def _verified(
 ) -> DataFrame:
     """Per tile and linked member: `doc_id`, its `n_links` there, and the `least` of its group."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_links_in(batch[at : at + 1], similarity) for at in range(len(batch))]
-            yield pa.record_batch(list(np.hstack(found)), ["doc_id", "n_links", "least"])
+    def verify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = [_links_in(batch[at : at + 1], similarity) for at in range(len(batch))]
+        yield pa.record_batch(list(np.hstack(found)), ["doc_id", "n_links", "least"])
 
     identity = ["doc_id", "text_hash"]
     wanted = hopeful.join(sets.select(*identity, "n_rows"), "doc_id")
     texts = docs.select(*_identity(), whole_text("text").alias("text")).dropDuplicates(identity)
     tiles = _gathered(wanted.join(texts, identity), "n_rows", "text")
-    return tiles.mapInArrow(verify, "doc_id long, n_links long, least long")
+    return map_batches(tiles, verify, "doc_id long, n_links long, least long")
 
 
 def _links_in(tile: pa.RecordBatch, similarity: Similarity) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from renalflow.llm.batches import per_text, text_slices, whole_text
+from renalflow.llm.batches import map_batches, per_text, whole_text
 from renalflow.llm.tables import boxed
 
 UNDETERMINED = "und"
@@ -64,7 +64,7 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE_GRAMS) -> LanguageProf
     """
     texts = labelled.where("lang IS NOT NULL")
     texts = texts.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
-    tallies = texts.mapInArrow(_tally_grams, "lang string, gram long, n long")
+    tallies = map_batches(texts, _tally_grams, "lang string, gram long, n long")
     totals = tallies.groupBy("lang", "gram").agg((-F.sum("n")).alias("rarity"))
     own_slice = Window.partitionBy("lang", F.pmod(F.xxhash64("gram"), F.lit(_PROFILE_SLICES)))
     place = F.row_number().over(own_slice.orderBy("rarity", "gram"))
@@ -133,11 +133,9 @@ def _letter_table() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
-def _tally_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_grams(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     letters = _letter_table()
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            for language, texts in batch[part].to_pandas().groupby("lang")["text"]:
-                grams, counts = gram_counts(" ".join(texts), letters)
-                languages = pa.repeat(language, len(grams))
-                yield pa.record_batch([languages, grams, counts], ["lang", "gram", "n"])
+    for language, texts in batch.to_pandas().groupby("lang")["text"]:
+        grams, counts = gram_counts(" ".join(texts), letters)
+        languages = pa.repeat(language, len(grams))
+        yield pa.record_batch([languages, grams, counts], ["lang", "gram", "n"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from renalflow.llm.batches import per_batch, text_slices, whole_text
+from renalflow.llm.batches import map_batches, per_batch, whole_text
 from renalflow.llm.guess_cost import COMMON_WORDS, WORD_LENGTHS, guess_cost
 from renalflow.llm.tables import stored
 
@@ -97,7 +97,7 @@ def frequent_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
 
     Words rarer than one in RAREST_WORD are no guesser's words, so at most that many are ranked.
     """
-    tallies = docs.select(whole_text("text")).mapInArrow(_tally_words, "word string, n long")
+    tallies = map_batches(docs.select(whole_text("text")), _tally_words, "word string, n long")
     totals = stored(tallies.groupBy("word").agg(F.sum("n").alias("n")), "words")
     all_words = totals.agg(F.sum("n")).first()[0] or 0
     usual = totals.where(F.col("n") >= all_words / RAREST_WORD)
@@ -150,14 +150,10 @@ def _redacted(text: str, secrets: list[Secret]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    usable = rf"^\pL{{{WORD_LENGTHS[0]},{WORD_LENGTHS[-1]}}}$"
-    for batch in batches:
-        for part in text_slices(batch[0]):
-            chunks = pc.ascii_split_whitespace(batch[0][part]).flatten()
-            raw, counts = chunks.value_counts().flatten()
-            words = pc.utf8_lower(pc.ascii_trim(raw, ".,;:!?\"'()"))
-            tally = pa.table({"word": words, "n": counts})
-            tally = tally.filter(pc.match_substring_regex(words, usable))
-            totals = tally.group_by("word", use_threads=False).aggregate([("n", "sum")])
-            yield from totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+def _tally_words(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    raw, counts = pc.ascii_split_whitespace(batch[0]).flatten().value_counts().flatten()
+    words = pc.utf8_lower(pc.ascii_trim(raw, ".,;:!?\"'()"))
+    usable = pc.match_substring_regex(words, rf"^\pL{{{WORD_LENGTHS[0]},{WORD_LENGTHS[-1]}}}$")
+    tally = pa.table({"word": words, "n": counts}).filter(usable)
+    totals = tally.group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return totals.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
