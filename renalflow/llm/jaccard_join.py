@@ -32,7 +32,7 @@ from renalflow.llm.tables import boxed, salted_join, stored
 from renalflow.operators.components import linked_groups
 
 # A block holds about this many documents, or fewer if they have more shingles than this together.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 1_000_000
 
 _PAIRS_AT_ONCE = 1 << 18
