@@ -1,10 +1,12 @@
 """Running Python steps over text columns in batches of bounded size, and ragged arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,6 +19,8 @@ BATCH_BYTES = 5 << 20
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Model = TypeVar("Model")
+
 
 def whole_text(column: Column | str) -> Column:
     """The text with null as empty, and bytes that are not UTF-8 as replacement characters."""
@@ -68,6 +72,21 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def per_worker(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of bounded size; return a function that gives a task its worker's copy.
+
+    The model's class travels with it, which a plain broadcast would expect to be installed.
+    """
+    holder = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(model)})
+
+    def own_copy() -> Model:
+        if "packed" in holder.value:
+            holder.value["model"] = cloudpickle.loads(holder.value.pop("packed"))
+        return holder.value["model"]
+
+    return own_copy
+
+
 def _limit_transfers(spark: SparkSession) -> None:
     """Unless the session has its own limit, have Spark send batches that fit BATCH_BYTES.
 

@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from renalflow.llm.batches import map_batches, per_text, whole_text
+from renalflow.llm.batches import map_batches, per_text, per_worker, whole_text
 from renalflow.llm.tables import boxed
 
 UNDETERMINED = "und"
 PROFILE_GRAMS = 1000
 DOCUMENT_GRAMS = 300
-MAX_LANGUAGES = 500
+MAX_LANGUAGES = 250
 
 # Below this score, most of a text's n-grams are foreign even to the closest profile.
 MIN_SCORE = 0.5
@@ -37,7 +37,8 @@ class LanguageProfiles:
         self._letters = _letter_table()
         self._grams = np.array(sorted({2**63 - 1}.union(*grams.values())))
         # The last row is for all n-grams that no profile holds, and is as far as can be from any.
-        self._ranks = np.full((len(self._grams), len(grams)), size + DOCUMENT_GRAMS, np.int32)
+        absent = size + DOCUMENT_GRAMS
+        self._ranks = np.full((len(self._grams), len(grams)), absent, np.min_scalar_type(absent))
         for column, language in enumerate(self.languages):
             rows = np.searchsorted(self._grams, grams[language])
             self._ranks[rows, column] = np.arange(len(rows))
@@ -84,10 +85,10 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     sorts first. There is no shuffle: repeated rows stay repeated, and an empty table stays empty.
     Other columns are kept, null or not, and those named like a result are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    own_profiles = per_worker(docs.sparkSession, profiles)
 
     def closest_language(text: str) -> tuple[str, float]:
-        return shared.value.closest(text)
+        return own_profiles().closest(text)
 
     found = per_text(closest_language, "struct<lang:string, score:double>")(whole_text("text"))
     row = F.col("row").withField("lang_pred", F.col("found.lang"))

@@ -4,8 +4,9 @@ The pruning is BayesLSH-Lite of Satuluri and Parthasarathy, "Bayesian Locality S
 for Fast Similarity Search" (VLDB 2012).
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from math import comb
 
 import numpy as np
@@ -17,7 +18,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 1024
 
 
-@dataclass(frozen=True)
+@dataclass
 class Similarity:
     """When two texts are linked, and how such pairs are searched for.
 
@@ -40,10 +41,11 @@ class Similarity:
             raise ValueError("the threshold must be above 0 and at most 1")
         if (missed := (1 - self.threshold**self.band_values) ** self.bands) > 1e-3:
             raise ValueError(f"these bands would miss {missed:.1%} of the pairs at the threshold")
-
-    @property
-    def values(self) -> int:
-        return self.bands * self.band_values
+        self.values = self.bands * self.band_values
+        stops = [*range(self.step, self.values, self.step), self.values]
+        self._matches_needed = {compared: self._fewest_matches(compared) for compared in stops}
+        drawn = [xxh3_64_intdigest(b"", seed) >> 32 | 1 for seed in range(self.values)]
+        self._multipliers = np.array(drawn, np.uint32)[:, None]
 
     def shingles(self, text: str) -> np.ndarray:
         """The sorted, distinct 64-bit hashes of the shingles; a shorter text is one shingle."""
@@ -78,7 +80,7 @@ class Similarity:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that may still reach the threshold after all values were compared."""
         matches, start = np.zeros(len(left), np.int64), 0
-        for compared, needed in self.matches_needed.items():
+        for compared, needed in self._matches_needed.items():
             part = signatures[:, start:compared]
             matches += np.count_nonzero(part[left] == part[right], axis=1)
             hopeful = matches >= needed
@@ -90,18 +92,10 @@ class Similarity:
         trials, p = compared + 1, self.threshold
         return sum(comb(trials, n) * p**n * (1 - p) ** (trials - n) for n in range(matches + 1))
 
-    @cached_property
-    def matches_needed(self) -> dict[int, int]:
-        """By the number of values compared, the fewest matches that keep a pair."""
-        return {
-            seen: next((n for n in range(seen) if self.posterior(n, seen) >= self.tolerance), seen)
-            for seen in [*range(self.step, self.values, self.step), self.values]
-        }
-
-    @cached_property
-    def _multipliers(self) -> np.ndarray:
-        drawn = [xxh3_64_intdigest(b"", seed) >> 32 | 1 for seed in range(self.values)]
-        return np.array(drawn, np.uint32)[:, None]
+    def _fewest_matches(self, compared: int) -> int:
+        """The fewest matches that keep a pair."""
+        chance = partial(self.posterior, compared=compared)
+        return bisect_left(range(compared), self.tolerance, key=chance)
 
 
 def jaccard(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

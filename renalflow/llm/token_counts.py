@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +15,7 @@ from renalflow.llm.batches import (
     list_offsets,
     offsets_of,
     per_batch,
+    per_worker,
     run_sums,
     whole_text,
 )
@@ -41,11 +41,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     shuffle: repeated rows stay repeated, and an empty table stays empty. Other columns are kept,
     null or not, and a column `n_tokens` is replaced. Executors need no copy of the file.
     """
-    counter = TokenCounter(json.loads(Path(tokenizer_file).read_text("utf-8")))
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    definition = json.loads(Path(tokenizer_file).read_text("utf-8"))
+    counter = per_worker(docs.sparkSession, TokenCounter(definition))
 
     def n_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.count(texts))
+        return pa.array(counter().count(texts))
 
     return docs.withColumn("n_tokens", per_batch(n_tokens, "long")(whole_text("text")))
 
@@ -107,6 +107,7 @@ class TokenCounter:
         self._symbol_of = np.zeros(max(map(ord, ByteLevel.alphabet())) + 1, np.int64)
         for character in ByteLevel.alphabet():
             self._symbol_of[ord(character)] = vocabulary[character]
+        self._memo = ChunkMemo(self._count_chunks)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         if not self._specials:
@@ -119,10 +120,6 @@ class TokenCounter:
         chunks, offsets = _word_chunks(texts)
         return run_sums(self._memo(chunks).to_numpy(), offsets)
 
-    @cached_property
-    def _memo(self) -> ChunkMemo:
-        return ChunkMemo(self._count_chunks)
-
     def _count_chunks(self, chunks: list[str]) -> pa.Array:
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         by_chunk = [split(chunk) for chunk in chunks]

@@ -1,7 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from renalflow.llm.batches import ChunkMemo, list_offsets, per_batch, whole_text
+from renalflow.llm.batches import ChunkMemo, list_offsets, per_batch, per_worker, whole_text
 
 
 def token_pieces(
@@ -30,12 +29,11 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    encoder = WordEncoder(Path(tokenizer_file).read_text("utf-8"))
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    encoder = per_worker(docs.sparkSession, WordEncoder(Path(tokenizer_file).read_text("utf-8")))
     end, width = end_id.to_bytes(4, "little"), 4 * max_tokens
 
     def pieces(texts: pa.Array) -> pa.Array:
-        ids, offsets = shared.value.encode(texts)
+        ids, offsets = encoder().encode(texts)
         documents = (ids[start:stop].tobytes() + end for start, stop in pairwise(offsets))
         cut = [[raw[at : at + width] for at in range(0, len(raw), width)] for raw in documents]
         return pa.array(cut, pa.list_(pa.binary()))
@@ -55,30 +53,25 @@ class WordEncoder:
     """Encodes batches of texts word by word. A worker keeps one, and its memo, across tasks."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         plain, spaced, first, second = (
-            tokenizer.encode(probe, add_special_tokens=False).ids
+            self._tokenizer.encode(probe, add_special_tokens=False).ids
             for probe in ("one two", " one \t\n two\r", "one", "two")
         )
         if not plain == spaced == first + second:
             raise ValueError("the tokenizer must drop the white space between words")
+        self._memo = ChunkMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's run of them."""
+        # Spark gives a task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         words = pc.ascii_split_whitespace(texts)
         ids = self._memo(words.flatten())
         return ids.flatten().to_numpy().astype("<u4"), list_offsets(ids)[list_offsets(words)]
 
-    @cached_property
-    def _memo(self) -> ChunkMemo:
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-
-        def encode_words(words: list[str]) -> pa.Array:
-            encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-
-        return ChunkMemo(encode_words)
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
