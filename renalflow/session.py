@@ -74,6 +74,17 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """`persisted` and computed at once, so that Spark plans a join by the rows' true size.
+
+    If they are few, it then broadcasts them and never starts to shuffle the other side.
+    """
+    with persisted(rows):
+        rows.count()
+        yield rows
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer partitions than there are cores, ahead of heavy work per row.
 

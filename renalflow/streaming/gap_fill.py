@@ -7,8 +7,8 @@ from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.operators.ordered import as_of_join
 from renalflow.plans.readings import tag_holders, tagged_readings
 from renalflow.plans.vitals import RECORD, VITALS, complete_records, fill_vitals
-from renalflow.session import persisted, scratch_folder
-from renalflow.sources.source import SourceLike, checked_source
+from renalflow.session import measured, scratch_folder
+from renalflow.sources.source import Days, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable, days_in
 from renalflow.streaming.deliveries import DRAIN, Schedule, arriving, run_stream
 
@@ -32,19 +32,25 @@ def stream_vitals_gap_fill(
     filled = VersionedTable(spark, f"{folder}/readings", _FILLED, key=["id", "patientid"])
     key = ["patientid", "day"]
 
+    def due(new: DataFrame, news: DataFrame, days: Days) -> DataFrame:
+        """The new readings, and the stored ones that a new record could concern."""
+        stale = skew_join(filled.read(days, among=news.select(*key)), news, key)
+        columns = *key, "hddate", "id", *VITALS.values()
+        stale = stale.where("hddate >= since").select(*columns)
+        return new.select(*columns).union(stale).distinct()
+
     def match(arrivals: DataFrame, delivery: int) -> None:
         days = days_in(arrivals)
         charted = _with_patient(arrivals.where("record IS NOT NULL"), tables.read("hd_sessions"))
         records.upsert(charted.selectExpr("*", f"{delivery}L AS delivery"), delivery)
 
-        news = records.read(days).where(f"delivery = {delivery}").groupBy(*key)
-        news = news.agg(F.expr("min(record.hddate) AS since"))
-        stale = skew_join(filled.read(days, among=news.select(*key)), news, key)
         holders = tag_holders(tables.read("device_tags"))
         new = busy_key_join(arrivals.where("record IS NULL"), holders, ["nfcno"])
-        columns = *key, "hddate", "id", *VITALS.values()
-        due = new.select(*columns).union(stale.where("hddate >= since").select(*columns))
-        with persisted(due.distinct()) as readings:
+        news = records.read(days).where(f"delivery = {delivery}").groupBy(*key)
+        with (
+            measured(news.agg(F.expr("min(record.hddate) AS since"))) as news,
+            measured(due(new, news, days)) as readings,
+        ):
             known = records.read(days, among=readings.select(*key)).selectExpr("*", "record.hddate")
             filled.upsert(as_of_join(readings, known, key, "hddate", "record"), delivery)
 

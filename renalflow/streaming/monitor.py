@@ -1,5 +1,8 @@
 """Scoring machine readings as they arrive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +26,10 @@ from renalflow.service.formats import MONITOR_FORMAT
 from renalflow.service.payloads import payload_json
 from renalflow.service.replies import SCORES
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
-from renalflow.session import persisted, scratch_folder
+from renalflow.session import measured, persisted, scratch_folder
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.schemas import SCHEMAS, column_names
-from renalflow.sources.source import Days, Source, SourceLike, checked_source
+from renalflow.sources.source import Days, FrameSource, Source, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable, days_in
 from renalflow.streaming.deliveries import DRAIN, Schedule, SeenReadings, arriving, run_stream
 
@@ -68,10 +71,11 @@ def run_monitor_stream(
             kept.merge(contenders, newest, delivery)
             last_change = "max(delivery) OVER (PARTITION BY nfcno, day) AS refreshed_by"
             current = kept.read(days, among=touched).selectExpr("*", last_change)
-            rows = monitor_rows(current, tables, days, settings)
-            # A blank row for each key replaces its earlier rows even if it has none now.
-            rows = rows.unionByName(touched.distinct(), allowMissingColumns=True)
-            snapshot.upsert(rows, delivery)
+            with _tables_of_tags(tables, touched, days) as concerned:
+                rows = monitor_rows(current, concerned, None, settings)
+                # A blank row for each key replaces its earlier rows even if it has none now.
+                rows = rows.unionByName(touched.distinct(), allowMissingColumns=True)
+                snapshot.upsert(rows, delivery)
             refreshed = snapshot.read(days, among=touched).where(f"refreshed_by = {delivery}")
             with persisted(as_items(refreshed, "monitor", settings)) as items:
                 outbox.submit(f"monitor_stream_{delivery:09d}", items, service, _now())
@@ -160,6 +164,22 @@ def stream_score_once(spark: SparkSession, source: SourceLike) -> DataFrame:
     return predictions.select("reading_id", "hdid", "patientuuid", "category", *SCORES)
 
 
+@contextmanager
+def _tables_of_tags(tables: Source, tags: DataFrame, days: Days) -> Iterator[Source]:
+    """Only the listings of `tags`, and their holders' sessions, plans and records of `days`."""
+
+    def matching(name: str, keys: DataFrame, days: Days = days) -> DataFrame:
+        return skew_join(tables.read(name, days), keys, keys.columns, "left_semi")
+
+    with (
+        measured(matching("device_tags", tags.select("nfcno"), days=None)) as listings,
+        measured(matching("hd_sessions", listings.select("patientid"))) as sessions,
+    ):
+        ids = sessions.selectExpr("id AS hdid")
+        charted = {name: matching(name, ids) for name in ("hd_plans", "manual_vitals")}
+        yield FrameSource({"device_tags": listings, "hd_sessions": sessions, **charted})
+
+
 def _treatments(tables: Source, days: Days) -> DataFrame:
     """Each patient's current session of each of `days`, with its newest plan if it has any."""
     sessions = current_sessions(tables.read("hd_sessions", days))
