@@ -60,7 +60,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     own_nodes = features.where("is_style").select("page", "node")
     measures = F.collect_set(F.struct("node", *_SEEN_ONCE))
     branches = salted_join(own_nodes, tree, ["node"], "page").groupBy("page")
-    branches = stored(branches.agg(measures.alias("measures")), "page-branches")
+    # These rows compress so well that their files' size is no ground for a broadcast.
+    branches = stored(branches.agg(measures.alias("measures")), "page-branches").hint("merge")
 
     def main_text(packed: bytes, host: str, measures: list[dict] | None) -> str:
         page = Page(zstandard.decompress(packed).decode(), host)
