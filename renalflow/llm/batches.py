@@ -123,9 +123,14 @@ def list_offsets(lists: pa.ListArray) -> np.ndarray:
 class ChunkMemo:
     """Remembers the results of a function of short strings, since most words of a corpus recur."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity_bytes: int = 8 << 20):
+    def __init__(
+        self,
+        compute: Callable[[list[str]], pa.Array],
+        capacity_bytes: int = 8 << 20,
+        step_bytes: int = 1 << 17,
+    ):
         self._compute = compute
-        self._capacity_bytes = capacity_bytes
+        self._capacity_bytes, self._step_bytes = capacity_bytes, step_bytes
         self._known = pa.array([], pa.large_string())
         self._results = compute([])
 
@@ -134,7 +139,7 @@ class ChunkMemo:
         known = len(self._known)
         encoded = pa.concat_arrays([self._known, chunks.cast(self._known.type)]).dictionary_encode()
         fresh = encoded.dictionary[known:]
-        parts = bounded_slices(pc.binary_length(fresh).to_numpy(), 1 << 17)
+        parts = bounded_slices(pc.binary_length(fresh).to_numpy(), self._step_bytes)
         computed = [self._compute(fresh[part].to_numpy(False).tolist()) for part in parts]
         results = pa.concat_arrays([self._results, *computed])
         if encoded.dictionary.nbytes <= self._capacity_bytes:

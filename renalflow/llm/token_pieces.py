@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from renalflow.llm.batches import ChunkMemo, list_offsets, per_batch, per_worker, whole_text
+from renalflow.llm.batches import (
+    ChunkMemo,
+    list_offsets,
+    offsets_of,
+    per_batch,
+    per_worker,
+    whole_text,
+)
 
 
 def token_pieces(
@@ -56,13 +63,17 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        plain, spaced, first, second = (
-            self._tokenizer.encode(probe, add_special_tokens=False).ids
-            for probe in ("one two", " one \t\n two\r", "one", "two")
-        )
+        probes = "one two", " one \t\n two\r", "one", "two"
+        plain, spaced, first, second = map(self._ids_of, probes)
         if not plain == spaced == first + second:
             raise ValueError("the tokenizer must drop the white space between words")
-        self._memo = ChunkMemo(self._encode_words)
+        self._is_byte_level = "ByteLevel" in repr(self._tokenizer.pre_tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._sizes[[*vocabulary.values()]] = [len(t.removesuffix(word_end)) for t in vocabulary]
+        self._steady: dict[str, bool] = {}
+        self._memo = ChunkMemo(self._encode_words, step_bytes=2048)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's run of them."""
@@ -73,5 +84,26 @@ class WordEncoder:
         return ids.flatten().to_numpy().astype("<u4"), list_offsets(ids)[list_offsets(words)]
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        """Encode the words as one text, which is faster, if its ids can be parted again.
+
+        A byte-level tokenizer spells out every byte. So if normalising changes the size of no
+        character, nor of the whole, a word's ids end where its bytes do.
+        """
+        text = " ".join(words)
+        if self._is_byte_level and text.split() == words and all(map(self._keeps_size, set(text))):
+            ids = np.array(self._ids_of(text), np.uint32)
+            token_ends = offsets_of(self._sizes[ids])
+            word_ends = offsets_of([*map(len, text.encode().split())])
+            if token_ends[-1] == word_ends[-1]:
+                return pa.ListArray.from_arrays(np.searchsorted(token_ends, word_ends), ids)
+        return pa.array(map(self._ids_of, words), pa.list_(pa.uint32()))
+
+    def _keeps_size(self, character: str) -> bool:
+        if character not in self._steady:
+            normalizer = self._tokenizer.normalizer
+            normal = normalizer.normalize_str(character) if normalizer else character
+            self._steady[character] = len(normal.encode()) == len(character.encode())
+        return self._steady[character]
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

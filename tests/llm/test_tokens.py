@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, plan_of, prose, table
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x00\x85\xa0 　́", "  ", "\n\n", "'s", "'", "aaa", "ΟΣ"]
-AWKWARD += ["The", "é", "İ", "12", "...", "日本", "😀", "<|endoftext|>", "<|startoftext|>", "<|"]
+AWKWARD += ["The", "é", "İ", "12", "...", "日本", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "</w>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1)
 
 
@@ -59,6 +59,8 @@ def test_counts_equal_the_library(counters, texts):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(TEXTS)
+@example(["İİ \u212a1 e\u0301 x<|endoftext|>y <|ENDOFTEXT|> it's"])
+@example(["\xa0 p\xa0q"])
 def test_ids_equal_the_library(encoders, texts):
     encoder, tokenizer = encoders
     ids, offsets = encoder.encode(pa.array(["sliced away", *texts])[1:])
