@@ -16,7 +16,8 @@ from tests.llm.corpus import documents, plan_of, prose, table
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x00\x85\xa0 　́", "  ", "\n\n", "'s", "'", "aaa", "ΟΣ"]
-AWKWARD += ["The", "é", "İ", "12", "...", "日本", "😀", "<|endoftext|>", "<|startoftext|>", "<|", "</w>"]
+AWKWARD += ["The", "é", "İ", "12", "...", "日本", "😀"]
+AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|", "</w>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1)
 
 
