@@ -4,11 +4,11 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from renalflow.llm.batches import per_text, whole_text
 from renalflow.llm.tables import boxed, salted_join, stored
@@ -22,6 +22,10 @@ _SENTENCE = re.compile(
     re.VERBOSE,
 )
 
+# A sentence of more words than this runs on, and is cut into clauses that count as sentences.
+RUN_ON_WORDS = 50
+_CLAUSE_REACH = 3
+
 _SPAN_KEY = ["high", "low"]
 _CLEANED = "struct<text:string, n_sentences:long, n_removed_sentences:long, n_removed_chars:long>"
 
@@ -64,7 +68,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     First means in the smallest `doc_id`, and there at the earliest place. Spans are equal if their
     words are, whatever white space lies between; they are compared by 96-bit hashes. What stays of
     a text is unchanged. `n_sentences`, `n_removed_sentences` and `n_removed_chars` are added, or
-    replaced, and other columns are kept.
+    replaced, and other columns are kept. In text without full stops, clauses stand for sentences.
 
     Every row is returned, even if nothing is left of it. A null text stays null, an empty text or
     table stays empty, and a text of any length is compared to its end. Rows with the same id take
@@ -105,7 +109,25 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 def split_sentences(text: str) -> list[str]:
     """Sentences that, joined, give `text` without its leading white space."""
-    return _SENTENCE.findall(text.lstrip())
+    return [part for sentence in _SENTENCE.findall(text.lstrip()) for part in _clauses(sentence)]
+
+
+def _clauses(sentence: str) -> list[str]:
+    """Cut a run-on sentence before each word that has the least hash of those around it.
+
+    A cut depends only on the words nearby, so a passage without full stops falls into the same
+    clauses wherever it is pasted.
+    """
+    if len(sentence) <= 2 * RUN_ON_WORDS or len(words := sentence.split()) <= RUN_ON_WORDS:
+        return [sentence]
+    hashes = [xxh3_64_intdigest(word.encode()) for word in words]
+    starts = [word.start() for word in re.finditer(r"\S+", sentence)]
+    cuts = [
+        starts[at]
+        for at in range(_CLAUSE_REACH, len(words) - _CLAUSE_REACH)
+        if hashes[at] == min(hashes[at - _CLAUSE_REACH : at + _CLAUSE_REACH + 1])
+    ]
+    return [sentence[start:end] for start, end in pairwise([0, *cuts, len(sentence)])]
 
 
 def _spans(sentences: list[str], rule: SpanRule) -> Iterator[tuple[tuple[int, int], int, int]]:
