@@ -8,6 +8,9 @@ so it is judged exactly once. Tiles are visited twice:
 1. With signatures only, to prune the candidates and name the documents that are left.
 2. With the texts of those documents, to verify. A tile returns, for each member, its number of
    links and the least document that it is connected with there.
+
+Counting links needs every tile. Dropping near duplicates needs only the classes, and leaves out the
+tiles whose members are already connected.
 """
 
 from collections.abc import Iterator
@@ -36,9 +39,14 @@ BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 1_000_000
 
 _PAIRS_AT_ONCE = 1 << 18
-_TILE = ["band", "bucket", "low_block", "high_block"]
+_BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
 _SKETCH = "struct<fingerprint:binary, n_shingles:long, signature:binary>"
 
+# The blocks of its bucket that a block meets: all, or itself and its neighbours in a binary tree.
+_ALL_BLOCKS = "sequence(0L, blocks - 1)"
+_NEIGHBOURS = "array_distinct(array((block - 1) DIV 2, block, 2 * block + 1, 2 * block + 2))"
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
@@ -52,18 +60,14 @@ def near_duplicate_classes(
     no part, an empty table gives no rows, and other columns are ignored.
     """
     sketches = stored(_sketches(docs, similarity), "sketches")
-    worded = sketches.where("n_shingles > 0")
-    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first")
-    sets = worded.groupBy("fingerprint").agg(first, F.count("*").alias("n_rows"))
-    sets = stored(sets.select("fingerprint", "n_rows", "first.*"), "shingle-sets")
-
-    hopeful = stored(_pruned(_tiles(sets, similarity, block_documents), similarity), "candidates")
-    links = stored(_verified(hopeful, sets, docs, similarity), "links")
+    sets = stored(_shingle_sets(sketches), "shingle-sets")
+    entries = _entries(sets, similarity, block_documents)
+    buckets = stored(_crowded_buckets(entries), "buckets")
+    links = _links(_tiles(_dealt(entries, buckets), _ALL_BLOCKS), sets, docs, similarity)
     degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    groups = linked_groups(links.selectExpr("doc_id AS member", "least AS link"))
     classes = (
         sets.join(degrees, "doc_id", "left")
-        .join(groups.withColumnRenamed("member", "doc_id"), "doc_id", "left")
+        .join(_groups(links), "doc_id", "left")
         .selectExpr(
             "fingerprint",
             "n_rows",
@@ -71,16 +75,36 @@ def near_duplicate_classes(
             "coalesce(n_links, 0) + n_rows - 1 AS n_links",
         )
     )
-    members = worded.select("doc_id", "fingerprint")
+    members = sketches.where("n_shingles > 0").select("doc_id", "fingerprint")
     members = salted_join(members, stored(classes, "classes"), ["fingerprint"], "doc_id")
     wordless = sketches.where("n_shingles = 0").selectExpr("doc_id", "doc_id", "0L")
     return members.select("doc_id", "class_id", "n_links").union(wordless)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each class: that with the least id. Rows without an id all stay."""
-    classes = near_duplicate_classes(docs, similarity)
-    leaders = classes.where("doc_id = class_id").select("doc_id")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """One unchanged row of each class: that with the least id. Rows without an id all stay.
+
+    The classes are those of `near_duplicate_classes`, but a group of near copies costs time by its
+    size, not by the square of it. Each block first meets only its neighbours in a tree, which
+    connects such a group. Then the members that are still apart meet all others of their bucket.
+    """
+    sketches = stored(_sketches(docs, similarity), "sketches")
+    sets = stored(_shingle_sets(sketches), "shingle-sets")
+    entries = _entries(sets, similarity, block_documents)
+    buckets = stored(_crowded_buckets(entries), "buckets")
+    links = _links(_tiles(_dealt(entries, buckets), _NEIGHBOURS), sets, docs, similarity)
+    groups = _groups(links)
+    # A tree over one or two blocks leaves no tile out.
+    if not (large := buckets.where("blocks > 2")).isEmpty():
+        tiles = stored(_unsettled_tiles(entries, large, groups), "unsettled-tiles")
+        if not tiles.isEmpty():
+            groups = _groups(links.union(_links(tiles, sets, docs, similarity)))
+
+    followers = groups.where("doc_id != group_id")
+    leaders = sets.select("doc_id").join(followers, "doc_id", "left_anti")
+    leaders = leaders.union(sketches.where("n_shingles = 0").select("doc_id"))
     rows = boxed(docs.where("doc_id IS NOT NULL"), *_identity())
     rows = rows.groupBy("doc_id").agg(F.min_by("row", "text_hash").alias("row"))
     kept = rows.join(leaders, "doc_id", "left_semi").select("row.*")
@@ -103,35 +127,85 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return chosen.select("doc_id", "chosen.*")
 
 
-def _tiles(sets: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    """Each member of a bucket with company, once for every tile that its block takes part in."""
+def _shingle_sets(sketches: DataFrame) -> DataFrame:
+    """The first of the `n_rows` documents with each set of shingles."""
+    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first")
+    equal = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    return equal.agg(first, F.count("*").alias("n_rows")).select("fingerprint", "n_rows", "first.*")
+
+
+def _entries(sets: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
+    """Each set's bucket in every band, and its `load`: the share of a block that it takes up."""
     width = VALUE_BYTES * similarity.band_values
     buckets = [
         F.xxhash64(F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    entries = F.posexplode(F.array(*buckets)).alias("band", "bucket")
-    entries = sets.select("doc_id", "n_shingles", entries)
-    blocks = F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = entries.groupBy("band", "bucket").agg(
-        F.count("*").alias("n_rows"), F.ceil(blocks).alias("blocks")
+    load = F.greatest(F.lit(1 / block_documents), F.col("n_shingles") / BLOCK_SHINGLES)
+    places = F.posexplode(F.array(*buckets)).alias(*_BUCKET)
+    return sets.select("doc_id", load.alias("load"), places)
+
+
+def _crowded_buckets(entries: DataFrame) -> DataFrame:
+    """The buckets with more than one member, and the number of `blocks` that they fill."""
+    sizes = F.count("*").alias("n_rows"), F.ceil(F.sum("load")).alias("blocks")
+    return entries.groupBy(_BUCKET).agg(*sizes).where("n_rows > 1")
+
+
+def _dealt(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of `buckets`, each in one `block`."""
+    members = salted_join(entries.drop("load"), buckets, _BUCKET, "doc_id")
+    return members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+
+def _tiles(members: DataFrame, partners: str) -> DataFrame:
+    """Each member once for every tile of its block with one of the blocks `partners`."""
+    paired = members.withColumn("partner", F.explode(F.expr(partners)))
+    return paired.where("partner < blocks").selectExpr(
+        *_BUCKET,
+        "least(block, partner) AS low_block",
+        "greatest(block, partner) AS high_block",
+        "block > partner AS is_high",
+        "doc_id",
     )
-    crowded = stored(sizes.where("n_rows > 1"), "buckets")
-    members = salted_join(entries.drop("n_shingles"), crowded, ["band", "bucket"], "doc_id")
-    return (
-        members.join(sets.select("doc_id", "signature"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("partner", F.expr("explode(sequence(0L, blocks - 1))"))
-        .selectExpr(
-            "band",
-            "bucket",
-            "least(block, partner) AS low_block",
-            "greatest(block, partner) AS high_block",
-            "block > partner AS is_high",
-            "doc_id",
-            "signature",
-        )
+
+
+def _unsettled_tiles(entries: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tiles that hold every pair of `buckets`, except those within a bucket's largest group.
+
+    The members outside that group fill the first blocks, and only those meet all others.
+    """
+    members = salted_join(entries, buckets, _BUCKET, "doc_id").join(groups, "doc_id", "left")
+    group = F.coalesce("group_id", "doc_id").alias("group_id")
+    members = stored(members.select(*_BUCKET, "doc_id", "load", group), "large-buckets")
+    shares = members.groupBy(*_BUCKET, "group_id").agg(
+        F.count("*").alias("n_rows"), F.sum("load").alias("load")
+    )
+    layouts = shares.groupBy(_BUCKET).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max(F.struct("load", "group_id"))["group_id"].alias("largest"),
+        F.ceil(F.max("load")).alias("inside"),
+        F.ceil(F.sum("load") - F.max("load")).alias("outside"),
     )
+    layouts = stored(layouts.where("outside > 0"), "unsettled-buckets")
+    draw = F.xxhash64("doc_id")
+    block = F.when(F.col("group_id") != F.col("largest"), F.pmod(draw, "outside"))
+    block = block.otherwise(F.col("outside") + F.pmod(draw, "inside"))
+    dealt = salted_join(members, layouts, _BUCKET, "doc_id")
+    dealt = dealt.withColumns({"block": block, "blocks": F.expr("outside + inside")})
+    return _tiles(dealt, "sequence(0L, IF(block < outside, blocks, outside) - 1)")
+
+
+def _links(tiles: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Prune the pairs of `tiles` and verify the rest."""
+    signed = tiles.join(sets.select("doc_id", "signature"), "doc_id")
+    hopeful = stored(_pruned(signed, similarity), "candidates")
+    return stored(_verified(hopeful, sets, docs, similarity), "links")
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    groups = linked_groups(links.selectExpr("doc_id AS member", "least AS link"))
+    return groups.withColumnRenamed("member", "doc_id")
 
 
 def _gathered(tiles: DataFrame, *columns: str) -> DataFrame:

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from renalflow.llm import jaccard_join
 from renalflow.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from renalflow.llm.minhash import Similarity, jaccard
 from tests.comparison import assert_rows
@@ -30,7 +31,7 @@ def numbered(prefix: str, first: int, last: int) -> str:
     return " ".join(f"{prefix}{n}" for n in range(first, last))
 
 
-def test_classes_and_links_equal_brute_force(spark):
+def tangled_texts() -> list[str | None]:
     draw = random.Random(1)
 
     def edited(original: list[str], edits: int) -> str:
@@ -50,10 +51,45 @@ def test_classes_and_links_equal_brute_force(spark):
     texts = large_group + small_groups + share_a_passage + chain + boundary
     texts += [" ".join(origin)] * 140 + ["one two", "one\ntwo ", "two one", "", " ", None]
     draw.shuffle(texts)
+    return texts
+
+
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many members each pass sends to tiles."""
+    counts, links = [], jaccard_join._links
+
+    def counted(tiles, *rest):
+        counts.append(tiles.count())
+        return links(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    return counts
+
+
+def test_classes_and_links_equal_brute_force(spark):
+    texts = tangled_texts()
     found = near_duplicate_classes(documents(spark, texts), block_documents=32)
     assert_rows(found, brute_force(texts))
 
 
+def test_links_between_distant_blocks_of_a_bucket_are_not_lost(spark, tile_rows):
+    # These share most of their buckets, but only twins are similar enough.
+    shared = numbered("s", 0, 150)
+    twins = [f"{shared} {numbered(f'{n}-', 0, own)}" for n in range(40) for own in (24, 25)]
+    texts = tangled_texts() + twins
+    kept = drop_near_duplicates(documents(spark, texts), block_documents=8)
+    leaders = {class_id for _, class_id, _ in brute_force(texts)}
+    assert_rows(kept, [(doc_id, texts[doc_id]) for doc_id in leaders])
+    assert len(tile_rows) == 2
+
+
+def test_a_large_group_of_near_copies_costs_by_its_size(spark, tile_rows):
+    texts = [f"{numbered('w', 0, 200)} page{n}" for n in range(1000)]
+    assert_rows(drop_near_duplicates(documents(spark, texts), block_documents=16), [(0, texts[0])])
+    assert sum(tile_rows) <= 3.2 * Similarity().bands * len(texts)
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**24 * (1 - grid) ** 8
@@ -91,6 +127,7 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_bands_that_would_miss_pairs_are_refused():
