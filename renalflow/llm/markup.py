@@ -20,12 +20,19 @@ FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav select svg template".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice popup promo related share sidebar sponsor sponsored
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog footer
+    gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
+    popup promo related replies reply share sharing sidebar signup sponsor sponsored subscribe
+    toolbar topbar
     """.split()
 )
 
+# Tags and roles that declare content; words for the top of a site; words for a piece of writing.
+CONTENT_ROLES = ("article", "main")
+_MASTHEAD_WORDS = frozenset(["banner", "header", "masthead", "topbar"])
+_WRITING_WORDS = frozenset(["article", "entry", "post", "story"])
+
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ROOT_TAGS = frozenset(["html", "head", "body"])
 
@@ -71,7 +78,7 @@ class Page:
     A node is `plain` if it is an unlabelled part of its parent's running text, and `furniture` if
     the markup declares it to be a menu, advert, comment or the like. Its `article` is the outermost
     element around it that the markup declares to be content. `main` is the first such element,
-    outside sidebars and footers, that is a <main> or holds a first-level heading.
+    outside sidebars and footers, that is the main one or holds a first-level heading.
     """
 
     def __init__(self, html: str, host: str):
@@ -81,6 +88,8 @@ class Page:
         self._open: list[tuple[str, Node]] = [("", self.nodes[0])]
         self._open_tags: Counter[str] = Counter()
         self._link_depth = 0
+        self._headlines: set[Node] = set()
+        self._mastheads: set[Node] = set()
         parts = _MARKUP.split(html)
         self._text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
@@ -90,6 +99,8 @@ class Page:
                 self._start(tag.lower(), attributes)
             if text:
                 self._text(text)
+        if self._headlines and not self.main:
+            self._unwrap()
 
     def text_of(self, nodes: set[Node]) -> str:
         """The text of `nodes` in page order, with one space for white space and between blocks."""
@@ -116,32 +127,50 @@ class Page:
         if tag == "a" and "href" in attributes.lower():
             self._link_depth = len(self._open)
         parent = self._open[-1][1]
-        names, hidden = _names(attributes)
-        furniture = hidden or _is_furniture(tag, names, parent)
+        names, role, hidden = _names(attributes)
+        signs = _furniture_signs(tag, names, parent)
+        furniture = hidden or bool(signs)
         if is_block or furniture:
             node = self._child(parent, tag, names + "!" * furniture)
             node.furniture = furniture
             self._open.append((tag, node))
             self._open_tags[tag] += 1
-            if node.article and tag in ("h1", "main"):
-                self._confirm(node.article)
-
-    def _confirm(self, article: Node) -> None:
+            if tag in CONTENT_ROLES or role in CONTENT_ROLES:
+                node.article = parent.article or node
+            if signs & _MASTHEAD_WORDS:
+                self._mastheads.add(node)
+            if tag in ("h1", "main") or role == "main":
+                self._confirm(node)
+
+    def _confirm(self, landmark: Node) -> None:
         """What encloses the page's main content is a wrapper, whatever it is called."""
         if self.main or any(self._open_tags[tag] for tag in ("aside", "nav", "footer")):
             return
-        node = self.main = article
+        self._headlines.add(landmark)
+        node = self.main = landmark.article
         while node:
             node.furniture = False
             node = node.parent
 
+    def _unwrap(self) -> None:
+        """With no content declared, what holds a headline and most of the text is a wrapper too."""
+        sizes = Counter({node: sum(map(len, node.runs)) - node.link_chars for node in self.nodes})
+        total, headed = sizes.total(), set(self._headlines)
+        for node in reversed(self.nodes):
+            if node in headed and node not in self._mastheads and 2 * sizes[node] > total:
+                node.furniture = False
+            if not node.furniture:
+                sizes[node.parent] += sizes[node]
+                if node in headed:
+                    headed.add(node.parent)
+
     def _child(self, parent: Node, tag: str, names: str) -> Node:
         label = f"{tag} {names}"
         parent.layout.append(label)
         alike = parent.children.setdefault(label, [])
         if not alike or tag not in FLOW_TAGS:
             node = Node(digest(f"{parent.key} {len(alike)} {label}"), parent)
-            node.article = parent.article or (node if tag in ("article", "main") else None)
+            node.article = parent.article
             in_text = tag in FLOW_TAGS or bool(parent.article) and tag not in ("div", "header")
             node.plain = in_text and not names
             alike.append(node)
@@ -168,20 +197,22 @@ def digest(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _names(attributes: str) -> tuple[str, str, bool]:
+    """The words of an element's class, id and role, the role alone, and whether it is hidden."""
     attributes = attributes.lower()
     if not any(name in attributes for name in ("class", "id", "role", "style")):
-        return "", False
+        return "", "", False
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(re.findall("[a-z]+", _STATE_CLASS.sub("", named))), hidden
+    words = re.findall("[a-z]+", _STATE_CLASS.sub("", named))
+    return " ".join(words), values.get("role", ""), hidden
 
 
-def _is_furniture(tag: str, names: str, parent: Node) -> bool:
+def _furniture_signs(tag: str, names: str, parent: Node) -> frozenset[str]:
     if not names and tag not in FURNITURE_TAGS:
-        return False
-    signs = FURNITURE_WORDS.intersection(names.split()) | (FURNITURE_TAGS & {tag})
+        return frozenset()
+    words = names.split()
+    signs = FURNITURE_WORDS.intersection(words) | (FURNITURE_TAGS & {tag})
     # An article's own header holds its title.
-    return bool(signs - {"header"} if parent.article else signs)
+    return signs - {"header"} if parent.article or _WRITING_WORDS.intersection(words) else signs

@@ -39,6 +39,12 @@ def unlabelled_page(paragraphs: list[str]) -> str:
         ('<ul><li><a href="/">home</a></ul><div><p>see <a href=/x>this</a> too', "see this too"),
         ("<article><table><tr><td>1<td>2<tr><td>3</table></article>", "1 2 3"),
         ("<p>a</p><p hidden>b</p><div style='display: none'>c</div>", "a"),
+        ('<div>A long unlabelled notice</div><div role="main"><p>a</div>', "a"),
+        ('<div>A long unlabelled notice</div><div role="article"><h1>t</h1>a</div>', "t a"),
+        ('<div class="post-header"><h1>t</h1></div><p>a</p><ol class="replies"><li>r', "t a"),
+        ('<form><div id="sidebar-layout"><h1>t</h1><p>Story</p><aside>s</aside>', "t Story"),
+        ('<div class="sidebar"><h1>About</h1></div><p>The whole story', "The whole story"),
+        ("<form><header><h1>Site</h1><p>All the news</p></header></form><p>a", "a"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep nesting"),
         pytest.param("<p>&#" + "9" * 5000 + ";", "�", id="endless reference"),
     ],
