@@ -6,9 +6,9 @@ from datetime import date
 from os import PathLike
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from renalflow.functions.times import on_days
 from renalflow.session import run_together
@@ -16,6 +16,17 @@ from renalflow.sources.schemas import SCHEMAS, column_names, time_column
 
 Days = Sequence[date] | None
 
+# By type, what a stream reads from a file that lacks a column: a value that no ward system writes.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "date": "DATE '0001-02-03'",
+    "double": "-1.234567E300D",
+    "float": "CAST(-1.234567E38 AS float)",
+    "int": "-2147483629",
+    "string": "'(renalflow: no such column in this file)'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-02-03 04:05:06.789012'",
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -78,11 +89,18 @@ class ParquetSource(Source):
         return True
 
     def stream(self, name: str, files_per_delivery: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        """The table's rows as they arrive. A file that lacks a column in use fails its delivery.
+
+        The stream goes on from there when it is started again with that file repaired.
+        """
+        fields = StructType.fromDDL(SCHEMAS[name]).fields
+        reader = self._spark.readStream.schema(StructType([*map(_marked_if_absent, fields)]))
+        reader = reader.option("recursiveFileLookup", True)
         if files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         # A file stream wants a folder or a pattern; the braces make a pattern of a single file.
-        return reader.parquet(f"{self._folder}/{{{name}{self._suffix}}}")
+        rows = reader.parquet(f"{self._folder}/{{{name}{self._suffix}}}")
+        return rows.select(*(_required(name, field) for field in fields))
 
     def _table(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
@@ -161,6 +179,18 @@ class CheckedSource(MixedSource):
         return super().stream(name, files_per_delivery)
 
 
+def _marked_if_absent(field: StructField) -> StructField:
+    """Give a column a default, by which a file without it differs from one that holds nulls."""
+    default = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+    return StructField(field.name, field.dataType, metadata=default)
+
+
+def _required(table: str, field: StructField) -> Column:
+    value, absent = F.col(field.name), F.expr(_ABSENT[field.dataType.simpleString()])
+    failure = F.raise_error(f"table {table}: {field.name} is missing from a delivered file")
+    return F.when(value == absent, failure).otherwise(value).alias(field.name)
+
+
 def _without_partitions(rows: DataFrame, name: str) -> DataFrame:
     """Drop the columns that Spark added from the names of partition folders."""
     added = set(rows.columns) - set(column_names(SCHEMAS[name]))

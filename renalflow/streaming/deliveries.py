@@ -1,4 +1,4 @@
-"""Running a stream delivery by delivery, and telling new readings from copies."""
+"""Running a stream delivery by delivery, and remembering which rows were seen and which wait."""
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalflow.operators.joins import skew_join
+from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.session import persisted
-from renalflow.sources.source import SourceLike, checked_source
+from renalflow.sources.source import Days, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
 
@@ -57,6 +57,27 @@ def run_stream(
         query.stop()
 
 
+class WaitingRows:
+    """Rows, each with a `day` and a unique `key`, that came before what they must be matched to."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
+        self._table = VersionedTable(spark, path, f"{schema}, released_by bigint", key)
+        self._key = key
+
+    def ready(self, rows: DataFrame, matches: DataFrame, days: Days, delivery: int) -> DataFrame:
+        """What to join with `matches` now: `rows`, and those waiting on `days` that it releases.
+
+        Rows without a match are stored first, so that a repeated delivery decides the same.
+        """
+        early = busy_key_join(rows, matches, matches.columns, "left_anti")
+        due = self._table.read(days, among=matches).where("released_by IS NULL")
+        due = due.withColumn("released_by", F.expr(f"{delivery}L"))
+        self._table.upsert(due.unionByName(early, allowMissingColumns=True), delivery)
+        held = self._table.read(days, among=matches)
+        released = held.where(f"released_by = {delivery}").drop("released_by")
+        return rows.join(held, self._key, "left_anti").unionByName(released)
+
+
 class SeenReadings:
     """The ids of all readings handled so far, by day.
 

@@ -26,12 +26,19 @@ from renalflow.service.formats import MONITOR_FORMAT
 from renalflow.service.payloads import payload_json
 from renalflow.service.replies import SCORES
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
-from renalflow.session import measured, persisted, scratch_folder
+from renalflow.session import checkpointed, measured, persisted, scratch_folder
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.schemas import SCHEMAS, column_names
 from renalflow.sources.source import Days, FrameSource, Source, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable, days_in
-from renalflow.streaming.deliveries import DRAIN, Schedule, SeenReadings, arriving, run_stream
+from renalflow.streaming.deliveries import (
+    DRAIN,
+    Schedule,
+    SeenReadings,
+    WaitingRows,
+    arriving,
+    run_stream,
+)
 
 _READING = f"{SCHEMAS['machine_readings']}, day date"
 _TAG_DAY, _PATIENT_DAY, _PAIR = ["nfcno", "day"], ["patientid", "day"], ["id", "patientid"]
@@ -97,34 +104,27 @@ def run_score_once_stream(
 
     A reading is sent, in the monitor's full format, for each holder of its tag who has an active
     session on its day, with that session's newest plan. For a holder without one it waits in a
-    table, until a delivery of that day's sessions or readings finds the session entered.
+    table, until a delivery of that day's sessions or readings finds the session entered. A reading
+    whose tag nobody holds yet waits likewise, for the tag's first holders.
     Predictions carry `reading_id` and `hdid`, and are stamped with the write time.
     """
     tables = checked_source(spark, source, "hd_sessions", "hd_plans", "device_tags")
     folder = f"{target}/score_once"
     seen = SeenReadings(spark, folder)
-    columns = f"{_READING}, patientid string, released_by bigint"
-    waiting = VersionedTable(spark, f"{folder}/waiting", columns, _PAIR)
+    unlisted = WaitingRows(spark, f"{folder}/unlisted", _READING, ["id"])
+    waiting = WaitingRows(spark, f"{folder}/waiting", f"{_READING}, patientid string", _PAIR)
     outbox = score_once_outbox(spark, target, settings)
 
-    def ready(pairs: DataFrame, sessions: DataFrame, days: Days, delivery: int) -> DataFrame:
-        """Who waits is stored before anything is sent, so a repeated delivery decides the same."""
-        early = skew_join(pairs, sessions, _PATIENT_DAY, "left_anti")
-        due = waiting.read(days, among=sessions).where("released_by IS NULL")
-        due = due.withColumn("released_by", F.expr(f"{delivery}L"))
-        waiting.upsert(due.unionByName(early, allowMissingColumns=True), delivery)
-        held = waiting.read(days, among=sessions)
-        released = held.where(f"released_by = {delivery}").drop("released_by")
-        return pairs.join(held, _PAIR, "left_anti").unionByName(released)
-
     def score(arrivals: DataFrame, delivery: int) -> None:
         days = days_in(arrivals)
         with (
             seen.first_arrivals(arrivals.where("nfcno IS NOT NULL"), delivery) as new,
+            persisted(tag_holders(tables.read("device_tags"))) as holders,
             persisted(_treatments(tables, days)) as treatments,
         ):
-            pairs = busy_key_join(new, tag_holders(tables.read("device_tags")), ["nfcno"])
-            pairs = ready(pairs, treatments.select(*_PATIENT_DAY), days, delivery)
+            listed = unlisted.ready(new, holders.select("nfcno"), days, delivery)
+            pairs = checkpointed(busy_key_join(listed, holders, ["nfcno"]))
+            pairs = waiting.ready(pairs, treatments.select(*_PATIENT_DAY), days, delivery)
             rows = skew_join(pairs, treatments, _PATIENT_DAY)
             rows = rows.withColumnsRenamed({column: vital for vital, column in VITALS.items()})
             items = reading_features(rows, settings).select(

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from renalflow.definitions import definition_of
 from renalflow.jobs.outbox import Outbox
@@ -67,7 +68,7 @@ def interrupted_runs(request, spark, tmp_path_factory):
     "query, run, streamed, writes_per_delivery",
     [
         (monitor.monitor_stream, monitored, READINGS, 9),
-        (monitor.stream_score_once, scored_once, READINGS, 9),
+        (monitor.stream_score_once, scored_once, READINGS, 10),
         (gap_fill.stream_vitals_gap_fill, None, [*READINGS, "manual_vitals"], 2),
         (trends.stream_vitals_trend, None, READINGS, 2),
         (trends.stream_machine_runs, None, READINGS, 3),
@@ -134,6 +135,39 @@ def test_a_reading_waits_for_its_session_and_is_sent_once_in_full(spark, ward, t
     assert (sent[0]["DryWeight"], sent[0]["UFRate"]) == (70, 300)
 
 
+def test_a_reading_waits_for_its_tag_to_be_listed(spark, ward, target):
+    tables = small_ward()
+    source = ward(**tables | {"device_tags": tables["device_tags"][:3]})
+    first = scored_once(spark, source, target, DRAIN).select("reading_id")
+    assert_rows(first, [(1,), (2,), (3,), (6,)])
+    deliver(source, "device_tags", tables["device_tags"][3:])
+    deliver(source, "machine_readings", tables["machine_readings"][:1])
+    with stop_at(f"{target}/score_once/monitor/requests"):
+        scored_once(spark, source, target, DRAIN)
+    deliver(source, "machine_readings", tables["machine_readings"])
+    scored = scored_once(spark, source, target, DRAIN).select("reading_id")
+    assert_rows(scored, [(1,), (2,), (3,), (6,), (8,)])
+
+
+def test_a_later_file_without_a_signal_is_not_scored_until_it_is_repaired(spark, ward, target):
+    source = ward(**small_ward())
+    monitored(spark, source, target, DRAIN)
+    requests = Path(target, "monitor", "requests")
+    sent = set(requests.rglob("*.parquet"))
+    reading = rows("id nfcno hddate startflag ufrate", (20, "T1", at("14:00"), "1", 7.0))
+    deliver(source, "machine_readings", reading)
+    file = max(Path(source, "machine_readings.parquet").iterdir())
+    whole = pq.read_table(file)
+    pq.write_table(whole.drop_columns("ufrate"), file)
+    with pytest.raises(StreamingQueryException, match="ufrate is missing"):
+        monitored(spark, source, target, DRAIN)
+    assert set(requests.rglob("*.parquet")) == sent
+    pq.write_table(whole, file)
+    repaired = monitored(spark, source, target, DRAIN).where("reading_id = 20")
+    assert_rows(repaired.select("uf_rate").distinct(), [(7.0,)])
+    assert set(requests.rglob("*.parquet")) > sent
+
+
 def test_a_missing_signal_stops_the_monitor_before_any_request(spark, ward, target):
     source = ward(**small_ward())
     [file] = Path(source, "machine_readings.parquet").iterdir()
