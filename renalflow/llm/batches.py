@@ -136,12 +136,21 @@ class ChunkMemo:
 
     def __call__(self, chunks: pa.Array) -> pa.Array:
         """The result for each of `chunks`; only those not seen before are computed."""
-        known = len(self._known)
-        encoded = pa.concat_arrays([self._known, chunks.cast(self._known.type)]).dictionary_encode()
-        fresh = encoded.dictionary[known:]
+        encoded = chunks.dictionary_encode()
+        distinct = encoded.dictionary.cast(self._known.type)
+        places = self._places_of(distinct)
+        fresh = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(fresh))
         parts = bounded_slices(pc.binary_length(fresh).to_numpy(), self._step_bytes)
         computed = [self._compute(fresh[part].to_numpy(False).tolist()) for part in parts]
         results = pa.concat_arrays([self._results, *computed])
-        if encoded.dictionary.nbytes <= self._capacity_bytes:
-            self._known, self._results = encoded.dictionary, results
-        return results.take(encoded.indices[known:])
+        if self._known.nbytes + fresh.nbytes <= self._capacity_bytes:
+            self._known, self._results = pa.concat_arrays([self._known, fresh]), results
+        return results.take(places).take(encoded.indices)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is remembered, or -1. The hash table is built on the smaller side."""
+        found = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return places
