@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Results depend on none of these; they only make the jobs faster or tidier.
 RECOMMENDED_CONF = {
@@ -94,6 +95,12 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < rows.rdd.getNumPartitions() < cores else rows
 
 
+def rows_per_task(rows: DataFrame, column: str) -> float:
+    """How many `rows` with one value of `column` a partition holds, on average. Reads them once."""
+    groups = rows.select(column).groupBy(F.spark_partition_id(), column).count()
+    return groups.select(F.avg("count")).first()[0] or 0
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

@@ -32,6 +32,7 @@ class AppendTable:
 
     A table that is `dated_by` a timestamp is divided by its date, as `day`, without that column.
     `rows_per_file` is for tables of very large rows; it bounds what a reader holds at a time.
+    `compression` names a codec to write with in place of the session's.
     """
 
     def __init__(
@@ -43,6 +44,7 @@ class AppendTable:
         file_format: str = "parquet",
         rows_per_file: int = 0,
         dated_by: str | None = None,
+        compression: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -50,7 +52,9 @@ class AppendTable:
         self._dated_by = dated_by
         self._divided_by = ["day"] if dated_by else [divided_by] if divided_by else []
         self._format = file_format
-        self._rows_per_file = rows_per_file
+        self._options = {"maxRecordsPerFile": rows_per_file}
+        if compression:
+            self._options["compression"] = compression
 
     def batch_ids(self, prefix: str = "") -> set[str]:
         """The batches that have rows and whose names start with the pattern `prefix`."""
@@ -107,7 +111,7 @@ class AppendTable:
         path = self._folder.claim(staging)
         try:
             writer = rows.write.partitionBy(*self._divided_by, "batch_id")
-            writer.option("maxRecordsPerFile", self._rows_per_file).save(path, self._format)
+            writer.options(**self._options).save(path, self._format)
             for leaf in self._folder.glob(f"{staging}/{self._leaves('*')}"):
                 destination = leaf.partition("/")[2]
                 if not self._folder.exists(destination):

@@ -9,12 +9,15 @@ from renalflow.functions.times import day_of
 from renalflow.jobs.outbox import DIALECTS, FAILED
 from renalflow.jobs.predictions import SUBJECT_COLUMNS
 from renalflow.service.replies import EXACT, SCORES, unpivot_predictions, with_predictions
-from renalflow.session import persisted, scratch_folder, use_all_cores
+from renalflow.session import persisted, rows_per_task, scratch_folder, use_all_cores
 from renalflow.sources.append_table import AppendTable
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.sources.source import SourceLike
 from renalflow.streaming.deliveries import DRAIN, Schedule, SeenReadings, arriving, run_stream
 
+# A delivery is shuffled by day only if its files would otherwise hold fewer readings than this.
+MIN_FILE_ROWS = 10_000
+
 _MESSAGE = SCHEMAS["machine_readings"]
 _PREDICTION = (
     "reply_id bigint, patientid string, patientuuid string, category string, result double, "
@@ -40,7 +43,9 @@ def ingest_readings(
     Equal lines without a usable id are set aside once per delivery.
     """
     folder = f"{target}/readings_ingest"
-    stored = AppendTable(spark, f"{folder}/readings", f"{_MESSAGE}, day date", divided_by="day")
+    stored = AppendTable(
+        spark, f"{folder}/readings", f"{_MESSAGE}, day date", divided_by="day", compression="zstd"
+    )
     quarantine = AppendTable(
         spark, f"{folder}/quarantine", f"{_MESSAGE}, line string, reason string"
     )
@@ -52,7 +57,9 @@ def ingest_readings(
         with seen.first_arrivals(messages, delivery) as new:
             batch_id = f"{delivery:09d}"
             usable = new.where("reason IS NULL").drop("line", "reason")
-            stored.append(usable.hint("rebalance", "day"), batch_id)
+            if rows_per_task(usable, "day") < MIN_FILE_ROWS:
+                usable = usable.hint("rebalance", "day")
+            stored.append(usable, batch_id)
             quarantine.append(new.where("reason IS NOT NULL").drop("day"), batch_id)
 
     reader = spark.readStream.schema(f"{_MESSAGE}, line string")

@@ -16,6 +16,7 @@ from renalflow.service.calls import Reply
 from renalflow.service.formats import MONITOR_FORMAT
 from renalflow.service.stand_ins import hypotension_scorer, monitor_scorer
 from renalflow.sources import versioned_table
+from renalflow.sources.append_table import AppendTable
 from renalflow.sources.schemas import SCHEMAS
 from renalflow.sources.source import SchemaError
 from renalflow.streaming import gap_fill, ingest, latest, monitor, trends
@@ -262,6 +263,26 @@ def test_ingest_stores_each_message_once_and_quarantines_the_rest(spark, tmp_pat
     assert_rows(others, [("unparsable", broken[0]), ("unparsable", broken[1]), ("no_id", None)])
 
 
+@pytest.mark.parametrize("messages, gathered", [(1000, True), (100_000, False)])
+def test_ingest_shuffles_by_day_only_to_avoid_small_files(
+    spark, tmp_path, target, monkeypatch, messages, gathered
+):
+    plans, write = [], AppendTable._write
+
+    def noting_the_plan(table, batch):
+        plans.append(batch._jdf.queryExecution().analyzed().toString())
+        write(table, batch)
+
+    monkeypatch.setattr(AppendTable, "_write", noting_the_plan)
+    twice = spark.range(2 * messages).selectExpr(f"id % {messages} AS id")
+    moment = "TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(int(id % 2)) AS hddate"
+    inbox = str(tmp_path / "inbox")
+    twice.selectExpr("id", "'T' AS nfcno", moment).write.json(inbox, compression="gzip")
+    stored = ingest.ingest_readings(spark, inbox, target).stored.read()
+    assert stored.selectExpr("count(*)", "count(DISTINCT id)").first() == (messages, messages)
+    assert ("Rebalance" in plans[0]) == gathered
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, target):
     source = write_ward(tmp_path / "source", small_ward())
 
