@@ -1,5 +1,8 @@
 """A job's dealings with the scoring service, written down step by step."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from renalflow.service.replies import (
 )
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.append_table import AppendTable
+from renalflow.task_sizes import task_per_file
 
 JOBS = ("static", "monitor", "cohort")
 # How each job reads its replies. The static job gets only a receipt.
@@ -70,8 +74,9 @@ class Outbox:
         if origin:
             content += f", origins array<struct<subject string, {origin}>>"
         judged = f"{_STATUS}, {content}, predictions {PREDICTIONS_TYPE}"
-        self.requests = table("requests", f"{_REQUEST}, {content}", rows_per_file=REQUESTS_PER_TASK)
-        self.replies = table("replies", judged, rows_per_file=REQUESTS_PER_TASK)
+        bulky = {"rows_per_file": REQUESTS_PER_TASK, "compression": "zstd"}
+        self.requests = table("requests", f"{_REQUEST}, {content}", **bulky)
+        self.replies = table("replies", judged, **bulky)
         self.payloads = table(
             "payloads", "body string, day date", divided_by="day", file_format="text"
         )
@@ -132,8 +137,8 @@ class Outbox:
 
     def _exchange(self, run_id: str, service: Service) -> None:
         if not self.replies.has(run_id):
-            requests = self._spread(self.requests.read(run_id))
-            self.replies.append(self._judge(call_service(requests, service)), run_id)
+            with self._spread(self.requests.read(run_id)) as requests:
+                self.replies.append(self._judge(call_service(requests, service)), run_id)
         replies = self.replies.read(run_id)
         if self._job in DIALECTS:
             self.predictions.append(self._prediction_rows(replies, run_id), run_id)
@@ -141,13 +146,19 @@ class Outbox:
         status = "request_id", "day", "items", "http_status", "outcome", "error"
         self.statuses.append(replies.selectExpr(*status, appended), run_id)
 
-    def _spread(self, requests: DataFrame) -> DataFrame:
-        """Share the requests among tasks by their number, since their cost is the waiting."""
-        count = requests.count()
-        tasks = self._settings.parallel_requests or max(
-            self._spark.sparkContext.defaultParallelism, -(-count // REQUESTS_PER_TASK)
-        )
-        return requests.repartition(min(tasks, count), "request_id")
+    @contextmanager
+    def _spread(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Share stored requests among tasks by their number, since their cost is the waiting.
+
+        Their files are of a task's size, so a run with enough of them for all cores is not moved.
+        """
+        count, limit = requests.count(), self._settings.parallel_requests
+        cores = self._spark.sparkContext.defaultParallelism
+        if limit or count <= cores * REQUESTS_PER_TASK:
+            yield requests.repartition(min(limit or cores, count), "request_id")
+        else:
+            with task_per_file(self._spark):
+                yield requests
 
     def _judge(self, replies: DataFrame) -> DataFrame:
         if self._job in DIALECTS:

@@ -1,7 +1,9 @@
 """Rows as JSON elements, elements as bounded requests, and requests back as rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from renalflow.functions.numbers import finite
 from renalflow.functions.times import local_time_text, parse_time_text
 from renalflow.operators.joins import skew_join
 from renalflow.service.formats import Field
+from renalflow.session import rows_per_task
 
 # Elements are dealt to lanes of about this many requests.
 REQUESTS_PER_LANE = 20
+# Partitions serve as lanes if their items of a day fill this many requests on average.
+MIN_REQUESTS_IN_PLACE = 3
 
 
 def wire_value(field: Field, zone: str) -> Column:
@@ -69,29 +74,63 @@ def pack_requests(items: DataFrame, size: int, prefix: str = "request") -> DataF
 
     A day of any size is spread over many lanes, so no task numbers or gathers all of it. `items`
     is also read to count the days and sessions: checkpoint it first if it is costly.
+    Items that are told apart by their `origin`, and are many, are packed where they lie.
     """
+    content = [column for column in ("moment", "element", "origin") if column in items.columns]
+    independent = "origin" in content and "hdid" not in items.columns
+    in_place = independent and rows_per_task(items, "day") >= size * MIN_REQUESTS_IN_PLACE
+    packed = (_packed_in_place if in_place else _packed_in_lanes)(items, content, size)
+    return packed.select(
+        F.concat_ws("_", F.lit(prefix), "day", "lane", "number").alias("request_id"),
+        "day",
+        F.expr("size(content) AS items"),
+        F.expr("concat('[', array_join(content.element, ','), ']') AS body"),
+        *(F.expr(f"content.{column} AS {column}s") for column in content if column != "element"),
+    )
+
+
+def _packed_in_lanes(items: DataFrame, content: list[str], size: int) -> DataFrame:
+    """A row per request: its `day`, `lane`, `number` in that lane, and its items as `content`."""
     # One row per day: it grows with the calendar, not with the data, and can be broadcast.
     lanes_of_day = items.groupBy("day").agg(
         F.expr(f"ceil(count(*) / {size * REQUESTS_PER_LANE}) AS lanes")
     )
-    content = [column for column in ("moment", "element", "origin") if column in items.columns]
     # The input partition spreads identical items and, unlike a random number, is the same again
     # when a task is repeated.
     loose = F.xxhash64(*content, F.spark_partition_id())
     lane = F.pmod(F.when(F.isnull("bundle"), loose).otherwise(F.xxhash64("bundle")), "lanes")
     dealt = _bundled(items, size).join(F.broadcast(lanes_of_day), "day")
-    packed = (
+    return (
         _with_request_number(dealt.select("day", lane.alias("lane"), "bundle", *content), size)
         .groupBy("day", "lane", "number")
         .agg(F.sort_array(F.collect_list(F.struct("bundle", *content))).alias("content"))
     )
-    return packed.select(
-        F.concat_ws("_", F.lit(prefix), "day", "lane", "number").alias("request_id"),
-        "day",
-        F.expr("size(content) AS items"),
-        F.expr("concat('[', array_join(content.element, ','), ']') AS body"),
-        *(F.expr(f"content.{column} AS {column}s") for column in content if column != "element"),
-    )
+
+
+def _packed_in_place(items: DataFrame, content: list[str], size: int) -> DataFrame:
+    """The same without a shuffle or a sort. A task holds back less than one request per day."""
+
+    def request(day: pa.Scalar, rows: pa.Array) -> pa.RecordBatch:
+        listed = pa.ListArray.from_arrays([0, len(rows)], rows)
+        return pa.record_batch([pa.repeat(day, 1), listed], names=["day", "content"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left_over = {}
+        for batch in batches:
+            for day in pc.unique(batch["day"]).drop_null():
+                own = batch["item"].filter(pc.equal(batch["day"], day))
+                rows = pa.concat_arrays([left_over.pop(day, own[:0]), own])
+                full = len(rows) - len(rows) % size
+                yield from (request(day, rows.slice(start, size)) for start in range(0, full, size))
+                if full < len(rows):
+                    # A copy, because a slice would keep all of `rows` in memory.
+                    left_over[day] = pa.concat_arrays([rows[full:]])
+        yield from (request(day, rows) for day, rows in left_over.items())
+
+    rows = items.select("day", F.struct(*content).alias("item"))
+    schema = f"day date, content array<{rows.schema['item'].dataType.simpleString()}>"
+    places = {"lane": F.spark_partition_id(), "number": F.monotonically_increasing_id() % 2**33}
+    return rows.mapInArrow(pack, schema).withColumns(places)
 
 
 def _bundled(items: DataFrame, size: int) -> DataFrame:

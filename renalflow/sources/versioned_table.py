@@ -57,6 +57,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._version()["number"] > 0
 
+    def has_applied(self, delivery: int) -> bool:
+        return _applied(self._version(), delivery)
+
     def read(self, days: Parts = None, among: DataFrame | None = None) -> DataFrame:
         """The rows in force, of all days or of those given. `None` among them means undated.
 

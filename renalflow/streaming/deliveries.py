@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalflow.operators.joins import busy_key_join, skew_join
-from renalflow.session import persisted
+from renalflow.operators.joins import skew_join
+from renalflow.session import checkpointed, persisted
 from renalflow.sources.source import Days, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
 
@@ -58,24 +58,38 @@ def run_stream(
 
 
 class WaitingRows:
-    """Rows, each with a `day` and a unique `key`, that came before what they must be matched to."""
+    """Rows, each with a `day` and a unique `key`, that came before what they must be matched to.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str]):
-        self._table = VersionedTable(spark, path, f"{schema}, released_by bigint", key)
-        self._key = key
-
-    def ready(self, rows: DataFrame, matches: DataFrame, days: Days, delivery: int) -> DataFrame:
-        """What to join with `matches` now: `rows`, and those waiting on `days` that it releases.
+    `awaited` names a column that a match brings, and that is null without one.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], awaited: str):
+        self._table = VersionedTable(spark, path, f"{schema}, released_by bigint", key)
+        self._key, self._awaited = key, awaited
+
+    def ready(
+        self,
+        joined: DataFrame,
+        matches: DataFrame,
+        join: Callable[[DataFrame], DataFrame],
+        days: Days,
+        delivery: int,
+    ) -> DataFrame:
+        """The rows of the left join `joined` that found a match, and those that `matches` releases.
+
+        The latter waited on `days`, and `join` gives them the columns of the others.
         Rows without a match are stored first, so that a repeated delivery decides the same.
         """
-        early = busy_key_join(rows, matches, matches.columns, "left_anti")
+        repeated, found = self._table.has_applied(delivery), F.isnotnull(self._awaited)
+        early, rows = joined.where(~found), joined.where(found)
         due = self._table.read(days, among=matches).where("released_by IS NULL")
         due = due.withColumn("released_by", F.expr(f"{delivery}L"))
         self._table.upsert(due.unionByName(early, allowMissingColumns=True), delivery)
         held = self._table.read(days, among=matches)
-        released = held.where(f"released_by = {delivery}").drop("released_by")
-        return rows.join(held, self._key, "left_anti").unionByName(released)
+        if repeated:
+            rows = rows.join(held, self._key, "left_anti")
+        released = checkpointed(held.where(f"released_by = {delivery}").drop("released_by"))
+        return rows if released.isEmpty() else rows.unionByName(checkpointed(join(released)))
 
 
 class SeenReadings:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,8 +112,9 @@ def run_score_once_stream(
     tables = checked_source(spark, source, "hd_sessions", "hd_plans", "device_tags")
     folder = f"{target}/score_once"
     seen = SeenReadings(spark, folder)
-    unlisted = WaitingRows(spark, f"{folder}/unlisted", _READING, ["id"])
-    waiting = WaitingRows(spark, f"{folder}/waiting", f"{_READING}, patientid string", _PAIR)
+    unlisted = WaitingRows(spark, f"{folder}/unlisted", _READING, ["id"], "patientid")
+    columns = f"{_READING}, patientid string"
+    waiting = WaitingRows(spark, f"{folder}/waiting", columns, _PAIR, "checked_in")
     outbox = score_once_outbox(spark, target, settings)
 
     def score(arrivals: DataFrame, delivery: int) -> None:
@@ -122,10 +124,12 @@ def run_score_once_stream(
             persisted(tag_holders(tables.read("device_tags"))) as holders,
             persisted(_treatments(tables, days)) as treatments,
         ):
-            listed = unlisted.ready(new, holders.select("nfcno"), days, delivery)
-            pairs = checkpointed(busy_key_join(listed, holders, ["nfcno"]))
-            pairs = waiting.ready(pairs, treatments.select(*_PATIENT_DAY), days, delivery)
-            rows = skew_join(pairs, treatments, _PATIENT_DAY)
+            by_tag = partial(_with_holders, holders=holders, treatments=treatments)
+            by_patient = partial(skew_join, right=treatments, keys=_PATIENT_DAY)
+            pairs = checkpointed(by_tag(new))
+            pairs = unlisted.ready(pairs, holders.select("nfcno"), by_tag, days, delivery)
+            treated = treatments.select(*_PATIENT_DAY)
+            rows = waiting.ready(pairs, treated, by_patient, days, delivery)
             rows = rows.withColumnsRenamed({column: vital for vital, column in VITALS.items()})
             items = reading_features(rows, settings).select(
                 "day",
@@ -188,5 +192,15 @@ def _treatments(tables: Source, days: Days) -> DataFrame:
     return sessions.selectExpr(*_PATIENT_DAY, *SESSION_DETAILS).join(plans, ["hdid", "day"], "left")
 
 
+def _with_holders(readings: DataFrame, holders: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Each reading with each holder of its tag and their treatment, null where there is none.
+
+    The small tables are put together per tag and day, so that the readings are joined only once.
+    """
+    listings = skew_join(holders, readings.select(*_TAG_DAY).distinct(), ["nfcno"])
+    tag_days = skew_join(listings, treatments, _PATIENT_DAY, "left")
+    return busy_key_join(readings, tag_days, _TAG_DAY, "left")
+
+
 def _now() -> Column:
     return timestamp_literal(utc_now())
