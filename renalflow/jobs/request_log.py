@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from renalflow.functions.json_values import json_array, json_field, json_object, json_string
 from renalflow.functions.numbers import finite
-from renalflow.functions.times import day_of, midnight_of, seconds_between
+from renalflow.functions.times import day_of, midnight_of, period_start, seconds_between
 from renalflow.jobs.outbox import DIALECTS
-from renalflow.operators.joins import skew_join
+from renalflow.operators.joins import busy_key_join, skew_join
 from renalflow.operators.ordered import as_of_join
-from renalflow.plans.monitor import monitor_history
+from renalflow.plans.monitor import HISTORY_FEATURES, monitor_history
+from renalflow.plans.readings import tag_holders, tagged_readings
+from renalflow.plans.sessions import active_sessions, dated
 from renalflow.service.formats import MONITOR_FORMAT
 from renalflow.service.payloads import sent_value
 from renalflow.service.replies import (
@@ -22,7 +24,7 @@ from renalflow.service.replies import (
 )
 from renalflow.session import checkpointed, persisted, scratch_folder, use_all_cores
 from renalflow.settings import DEFAULTS, Settings
-from renalflow.sources.source import Source, SourceLike, checked_source, open_source
+from renalflow.sources.source import FrameSource, Source, SourceLike, checked_source, open_source
 from renalflow.sources.versioned_table import VersionedTable
 
 _FED_FIELDS = [field for field in MONITOR_FORMAT if field.column]
@@ -30,6 +32,8 @@ _REQUEST = "request_id bigint, job string, sent_at timestamp_ntz, reply_id bigin
 _REPLY = "reply_id bigint, job string, received_at timestamp_ntz, http_status int"
 # Stands for null where values are compared as numbers; no 32-bit value comes near it.
 _ABSENT = -1e300
+# Sent times are traced back to tags in periods of this length.
+_PERIOD_MINUTES = 15
 
 
 def monitor_inference_log(
@@ -115,43 +119,91 @@ def served_feature_skew(
     """Per day and feature, the sent objects whose value is not one that a model is trained on.
 
     An object's counterparts are the rows of `monitor_history` with its chart and second. It is
-    `unmatched` without any, and `differing` if none has its value within `tolerance`. An as-of join
-    along the values finds that out, so a busy chart's objects and counterparts are never paired.
+    `unmatched` without any, and `differing` if none has its value within `tolerance`. Their least
+    and greatest value mostly settle that. For a value in between, an as-of join along the values
+    finds it out, so a busy chart's objects and counterparts are never paired.
     """
     tables, moment = open_source(spark, source), ["patient_uuid", "transfer_time"]
-    history = monitor_history(spark, tables, settings=settings)
-    fields = [f for f in _FED_FIELDS if f.column in history.columns and f.column not in moment]
+    fields = [f for f in _FED_FIELDS if f.column in HISTORY_FEATURES and f.column not in moment]
     names = [field.column for field in fields]
-
-    def by_field(rows: DataFrame, *kept: str) -> DataFrame:
-        numbers = {name: F.coalesce(F.col(name).cast("double"), F.lit(_ABSENT)) for name in names}
-        return rows.withColumns(numbers).unpivot([*moment, *kept], names, "field", "value")
+    numbers = [F.coalesce(F.col(name).cast("double"), F.lit(_ABSENT)).alias(name) for name in names]
 
     objects = _sent_objects(_parsed_requests(tables, "monitor"), settings)
-    objects = checkpointed(objects.select(*moment, *names)).where("transfer_time IS NOT NULL")
+    objects = checkpointed(objects.select(*moment, *numbers)).where("transfer_time IS NOT NULL")
+    served = objects.select(*moment).distinct()
+    history = monitor_history(spark, _tables_behind(tables, objects), settings=settings)
     midnight = midnight_of("transfer_time")
     second = midnight + F.make_dt_interval(secs=seconds_between(midnight, "transfer_time"))
     as_sent = {f.column: F.coalesce(finite(f.column), F.lit(f.default)) for f in fields}
-    history = history.withColumns(as_sent | {"transfer_time": second}).select(*moment, *names)
-    served = objects.select(*moment).distinct()
+    history = history.withColumns(as_sent | {"transfer_time": second}).select(*moment, *numbers)
     counterparts = checkpointed(skew_join(history, served, moment, "left_semi").distinct())
 
-    matched = counterparts.selectExpr(*moment, "true AS matched").distinct()
-    sent = by_field(skew_join(objects, matched, moment, "left"), "matched")
-    sent = sent.withColumn("limit", F.col("value") + tolerance)
-    known = by_field(counterparts).selectExpr("*", "value AS limit", "value AS nearest")
-    agrees = F.coalesce(F.col("value") - F.col("nearest") <= tolerance, F.lit(False))
+    ranges = counterparts.groupBy(*moment).agg(
+        F.expr("count(*) AS counterparts"),
+        F.array(*map(F.min, names)).alias("low"),
+        F.array(*map(F.max, names)).alias("high"),
+    )
+    sent = (
+        checkpointed(skew_join(objects, ranges, moment, "left"))
+        .withColumns({"field": F.lit(names), "value": F.array(*names)})
+        .selectExpr(
+            *moment,
+            "counterparts",
+            "inline(arrays_zip(field, value, nvl(low, array()), nvl(high, array())))"
+            " AS (field, value, low, high)",
+        )
+        .withColumn("limit", F.col("value") + tolerance)
+    )
+
+    def agrees(known: str) -> Column:
+        near = (F.col(known) <= F.col("limit")) & (F.col("value") - F.col(known) <= tolerance)
+        return F.coalesce(near, F.lit(False))
+
+    at_an_end = agrees("low") | agrees("high")
+    inside = F.expr("nvl(counterparts > 2 AND value BETWEEN low AND high, false)") & ~at_an_end
+    unsettled = sent.where(inside).drop("low", "high")
+    known = skew_join(counterparts, unsettled.select(*moment).distinct(), moment, "left_semi")
+    known = known.unpivot(moment, names, "field", "nearest").selectExpr("*", "nearest AS limit")
+    searched = as_of_join(unsettled, known, [*moment, "field"], "limit", "nearest")
+    kept = day_of("transfer_time").alias("day"), "field", "counterparts"
     return (
-        as_of_join(sent, known, [*moment, "field"], "limit", "nearest")
-        .groupBy(day_of("transfer_time").alias("day"), "field")
+        sent.where(~inside)
+        .select(*kept, at_an_end.alias("agreed"))
+        .union(searched.select(*kept, agrees("nearest")))
+        .groupBy("day", "field")
         .agg(
             F.expr("count(*) AS objects"),
-            F.expr("count_if(matched IS NULL) AS unmatched"),
-            F.count_if(F.col("matched") & ~agrees).alias("differing"),
+            F.expr("count_if(counterparts IS NULL) AS unmatched"),
+            F.expr("count_if(counterparts IS NOT NULL AND NOT agreed) AS differing"),
         )
     )
 
 
+def _tables_behind(tables: Source, objects: DataFrame) -> Source:
+    """The monitor's tables without the rows from which no counterpart of `objects` can come.
+
+    A reading stays if a holder of its tag has a chart that was sent with a time in its period.
+    A day has few periods, so a chart that many patients share multiplies each of them by no more.
+    """
+    sent = objects.selectExpr("patient_uuid AS chartid", "transfer_time AS hddate")
+    period = period_start("hddate", _PERIOD_MINUTES).alias("period")
+    periods = checkpointed(dated(sent).select("chartid", "day", period).distinct())
+    # One row per day: it grows with the calendar, not with the data, and can be broadcast.
+    days = F.broadcast(periods.select("day").distinct())
+    frames = {
+        name: dated(tables.read(name)).join(days, "day", "left_semi").drop("day")
+        for name in ("hd_sessions", "hd_plans", "manual_vitals", "machine_readings")
+    }
+    tags = tables.read("device_tags")
+    charts = active_sessions(frames["hd_sessions"]).select("chartid", "day", "patientid").distinct()
+    patients = skew_join(charts, periods, ["chartid", "day"]).select("patientid", "period")
+    wanted = skew_join(tag_holders(tags), patients.distinct(), ["patientid"]).drop("patientid")
+    readings = tagged_readings(frames["machine_readings"]).select("*", period)
+    readings = busy_key_join(readings, wanted.distinct(), ["nfcno", "period"], "left_semi")
+    readings = readings.drop("day", "period")
+    return FrameSource(frames | {"device_tags": tags, "machine_readings": readings})
+
+
 def _parsed_requests(tables: Source, *jobs: str) -> DataFrame:
     """The requests of `jobs` with the `elements` of their body, null unless that is an array."""
     requests = use_all_cores(tables.read("service_requests").where(F.col("job").isin(*jobs)))
