@@ -11,6 +11,7 @@ from renalflow.operators.joins import skew_join
 from renalflow.session import checkpointed, persisted
 from renalflow.sources.source import Days, SourceLike, checked_source
 from renalflow.sources.versioned_table import VersionedTable
+from renalflow.task_sizes import small_scans, wide_shuffles
 
 
 class Schedule(NamedTuple):
@@ -43,18 +44,25 @@ def run_stream(
 
     Progress is kept in `folder`. After a stop, the delivery that was under way comes again with
     the same number and rows, so `handle` must do each of its writes once per number.
+    A large delivery, such as a backlog, gets more tasks instead of larger ones.
     """
+
+    def in_small_tasks(rows: DataFrame, delivery: int) -> None:
+        with wide_shuffles(rows):
+            handle(rows, delivery)
+
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{folder}/progress")
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with small_scans(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(in_small_tasks)
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{folder}/progress")
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 class WaitingRows:

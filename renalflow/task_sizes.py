@@ -6,7 +6,24 @@ They change settings of the session, on which no result depends, and put them ba
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Readings take over ten times as much room in a sort or a hash table as in a compressed file.
+SCAN_BYTES = 16 * 2**20
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager:
+    """Give a task at most SCAN_BYTES of files, for scans that sort or fold before their shuffle."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return _configured(spark, setting, min(as_bytes(spark.conf.get(setting)), SCAN_BYTES))
+
+
+def wide_shuffles(scan: DataFrame) -> AbstractContextManager:
+    """Start shuffles with at least as many partitions as `scan` has. Spark merges small ones."""
+    spark, setting = scan.sparkSession, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return _configured(spark, setting, max(int(usual), scan.rdd.getNumPartitions()), usual)
 
 
 def task_per_file(spark: SparkSession) -> AbstractContextManager:
