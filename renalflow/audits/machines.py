@@ -12,6 +12,7 @@ from renalflow.plans.readings import newest_readings, tag_holders, tagged_readin
 from renalflow.session import checkpointed
 from renalflow.settings import DEFAULTS, Settings
 from renalflow.sources.source import SourceLike, open_source, read_table
+from renalflow.task_sizes import small_scans, wide_shuffles
 
 # No fluid removal rate in mL/h lies outside this range.
 PLAUSIBLE_UF_RATES = (10, 10_000)
@@ -126,6 +127,8 @@ def repeated_message_audit(spark: SparkSession, source: SourceLike) -> DataFrame
     """Per machine, the rows that repeat a message: as `copies`, or `renumbered` under a new id.
 
     Both kinds crowd older readings out of a tag's newest, and no job can spot the second by id.
+    A task holds all the distinct messages that it meets, so they are counted by this call, in
+    tasks of a fixed size.
     """
     readings = read_table(spark, source, "machine_readings").where("machineid IS NOT NULL")
     contents = readings.drop("id").distinct()
@@ -133,9 +136,11 @@ def repeated_message_audit(spark: SparkSession, source: SourceLike) -> DataFrame
     arrivals = readings.groupBy("machineid").agg(
         F.expr("count(*) AS arrivals"), F.expr("count(DISTINCT id) AS ids")
     )
-    return messages.join(arrivals, "machineid").selectExpr(
+    counts = messages.join(arrivals, "machineid").selectExpr(
         "machineid", "messages", "arrivals - ids AS copies", "ids - messages AS renumbered"
     )
+    with small_scans(spark), wide_shuffles(readings):
+        return checkpointed(counts)
 
 
 def monitor_staleness_audit(

@@ -7,7 +7,7 @@ from renalflow.plans.monitor import combined_features
 from renalflow.plans.prescriptions import interdialytic_weight_gain
 from renalflow.plans.readings import treatment_summary
 from tests.comparison import assert_rows
-from tests.ward import INF, NAN, TODAY, TOMORROW, YESTERDAY, at, rows, small_ward
+from tests.ward import INF, NAN, TODAY, TOMORROW, YESTERDAY, at, deliver, rows, small_ward
 
 SESSION = "id patientid hddate rcdstatus"
 READING = "id nfcno machineid hddate startflag systolic"
@@ -132,6 +132,19 @@ def test_repeated_message_audit(spark, ward):
     assert_rows(machines.repeated_message_audit(spark, source), [("M", 2, 2, 1)])
 
 
+def test_repeated_messages_are_counted_in_small_tasks(spark, tmp_path, set_conf):
+    # Spark counts a file as 4 MB at least, so these stand for 160 MB on one core.
+    set_conf({"spark.sql.files.minPartitionNum": "1"})
+    for n in range(40):
+        deliver(tmp_path, "machine_readings", rows("id machineid systolic", (n % 20, "M", n % 5)))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_rows(machines.repeated_message_audit(spark, tmp_path), [("M", 5, 20, 15)])
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) == 10
+
+
 def test_monitor_staleness_audit_allows_exactly_an_hour(spark, ward):
     clocks = ["07:59:59", "08:00", "10:00:01"]
     readings = [(n, "T", "M", at(clock), "1", 99) for n, clock in enumerate(clocks)]
